@@ -1,15 +1,17 @@
 """What the models share: encoding categories, logistic regression, and reporting their quality."""
 
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.arithmetic import or_zero
 from crewledger.runtime import freeze_and_count
 from crewledger.sources.database import open_output
 
@@ -40,6 +42,23 @@ def fit_encoder(
     return Pipeline(stages=stages).fit(rows)
 
 
+def linear_score(
+    encoder: PipelineModel, model: LinearRegressionModel | LogisticRegressionModel
+) -> Column:
+    """Express a fitted model over the plain columns, so that scoring builds no vector per row."""
+    indexer, _, assembler = encoder.stages
+    categories = indexer.getInputCols()
+    weights = iter(model.coefficients.toArray().tolist())
+    score = F.lit(model.intercept)
+    for name, labels in zip(categories, indexer.labelsArray, strict=True):
+        effects = json.dumps({label: next(weights) for label in labels})
+        lookup = F.from_json(F.lit(effects), "map<string, double>")
+        score += or_zero(F.try_element_at(lookup, F.col(name)))
+    for name in assembler.getInputCols()[len(categories) :]:
+        score += next(weights) * F.col(name)
+    return score
+
+
 def estimate_probability(
     examples: DataFrame, label: str, rows: DataFrame, categories: Sequence[str], caution: float
 ) -> DataFrame:
@@ -62,9 +81,9 @@ def estimate_probability(
     model = LogisticRegression(
         weightCol="count", regParam=caution / total, standardization=False, maxIter=_MAX_ITERATIONS
     ).fit(encoder.transform(cells))
-    probability = F.round(vector_to_array(F.col("probability"))[1], _PROBABILITY_DIGITS)
-    scored = model.transform(encoder.transform(rows))
-    return scored.select(*rows.columns, probability.alias("probability"))
+    log_odds = linear_score(encoder, model)
+    probability = F.round(1 / (1 + F.exp(-log_odds)), _PROBABILITY_DIGITS)
+    return rows.withColumn("probability", probability)
 
 
 def publish_report(name: str, report: DataFrame, output: str | None) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.calendar import years_between
 from crewledger.plans.directory.positions import positions
-from crewledger.plans.models.learning import category, fit_encoder, publish_report
+from crewledger.plans.models.learning import category, fit_encoder, linear_score, publish_report
 from crewledger.runtime import freeze, freeze_and_count
 from crewledger.sources.database import Database
 
@@ -62,17 +62,15 @@ def salary_model(
 def _with_expected_salary(past: DataFrame, recent: DataFrame) -> DataFrame:
     encoder = fit_encoder(past, _CATEGORIES, ["years"])
     examples = encoder.transform(past).withColumn("label", F.log("salary"))
-    rough = LinearRegression(regParam=_RIDGE, predictionCol="rough").fit(examples)
+    rough = LinearRegression(regParam=_RIDGE).fit(examples)
 
-    is_absurd = F.abs(F.col("label") - F.col("rough")) > _ABSURD_LOG_ERROR
-    weight = F.when(is_absurd, _ABSURD_WEIGHT).otherwise(1.0)
-    weighted = rough.transform(examples).withColumn("weight", weight)
+    is_absurd = F.abs(F.col("label") - linear_score(encoder, rough)) > _ABSURD_LOG_ERROR
+    weighted = examples.withColumn("weight", F.when(is_absurd, _ABSURD_WEIGHT).otherwise(1.0))
     model = LinearRegression(regParam=_RIDGE, weightCol="weight").fit(weighted)
 
     limit = F.lit(_LOG_SALARY_LIMIT)
-    expected = F.exp(F.greatest(F.least("prediction", limit), -limit))
-    scored = model.transform(encoder.transform(recent))
-    return scored.select(*recent.columns, expected.alias("expected_salary"))
+    log_salary = F.greatest(F.least(linear_score(encoder, model), limit), -limit)
+    return recent.withColumn("expected_salary", F.exp(log_salary))
 
 
 def _error_report(past: DataFrame, scored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -54,11 +54,16 @@ def freeze(rows: DataFrame, as_table: bool = False) -> DataFrame:
 def freeze_and_count(
     rows: DataFrame, where: Column | None = None, as_table: bool = False
 ) -> tuple[DataFrame, int]:
-    """Freeze rows and, in the same pass, count them or those that satisfy ``where``."""
-    observed = Observation()
+    """Freeze rows and count them, or those that satisfy ``where``, without reading them again."""
     count = F.count("*") if where is None else F.count_if(where)
-    frozen = freeze(rows.observe(observed, count.alias("rows")), as_table)
-    return frozen, observed.get["rows"]
+    if as_table:
+        frozen = freeze(rows, as_table)
+        return frozen, frozen.agg(count).first()[0]
+    # The metric is read by name. In Spark 4.1 an ``Observation`` object would leave the session
+    # unserializable, and every MLlib classifier fitted in it afterwards unusable.
+    observed = rows.observe("frozen", count)
+    frozen = freeze(observed)
+    return frozen, observed._jdf.queryExecution().observedMetrics().apply("frozen").getLong(0)
 
 
 def group_rows(spark: SparkSession) -> int:

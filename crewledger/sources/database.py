@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.dedupe import first_per_key
@@ -187,17 +187,16 @@ class Draft(Database):
         if isinstance(table, TableSpec):
             rows = rows.select(*table.typed_columns(), *annotations)
         path = f"{_name(table)}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self.folder / path)
+        written = self.spark.read.schema(rows.schema).parquet(self.folder / path)
+
         highest_id = None
         if isinstance(table, TableSpec) and table.generated:
-            ids = Observation()
-            rows.observe(ids, F.max(table.key).alias("highest")).write.parquet(self.folder / path)
-            held = (self.highest_id(table), ids.get["highest"])
-            highest_id = max(value for value in held if value is not None)
-        else:
-            rows.write.parquet(self.folder / path)
+            ever_held = F.greatest(F.max(table.key), F.lit(self.highest_id(table)))
+            highest_id = written.agg(ever_held).first()[0]
         columns = (f"`{name}` {kind}" for name, kind in rows.dtypes if name not in annotations)
         self._entries[_name(table)] = _Entry([*kept_paths, path], ", ".join(columns), highest_id)
-        return self.spark.read.schema(rows.schema).parquet(self.folder / path)
+        return written
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
