@@ -1,8 +1,4 @@
-"""Sort keys that are plain ascending values.
-
-Unlike ``desc`` and ``asc_nulls_last`` they can go into a struct, so the same order serves a sort,
-a ``min`` in a streaming aggregation and the operators that cut an order into slices.
-"""
+"""Sort keys that say where nulls go, since Spark and SQL databases disagree on the default."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,14 +6,9 @@ from pyspark.sql import functions as F
 
 def nulls_last(*columns: str) -> list[Column]:
     """Order by the columns, ascending, with nulls after all values."""
-    return [key for name in columns for key in (F.col(name).isNull(), F.col(name))]
-
-
-def latest_first(*dates: str) -> list[Column]:
-    """Order by the date columns, descending, with nulls after all dates."""
-    return [key for name in dates for key in (F.col(name).isNull(), -F.unix_date(name))]
+    return [F.asc_nulls_last(name) for name in columns]
 
 
-def sort_struct(keys: list[Column]) -> Column:
-    """Pack sort keys into one value that compares as they do."""
-    return F.struct(*(key.alias(f"k{place}") for place, key in enumerate(keys)))
+def latest_first(*columns: str) -> list[Column]:
+    """Order by the columns, descending, with nulls after all values."""
+    return [F.desc_nulls_last(name) for name in columns]

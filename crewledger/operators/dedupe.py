@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.ordering import nulls_last
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep each key's first row. For a repeatable pick, only equal rows may tie in ``order``."""
@@ -17,7 +19,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one whole row per key where any will do: the smallest, so that every run agrees."""
-    return first_per_key(rows, keys, [F.asc_nulls_last(name) for name in rows.columns])
+    return first_per_key(rows, keys, nulls_last(*rows.columns))
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

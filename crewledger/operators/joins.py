@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.runtime import group_rows, shuffle_partitions
-
-_SAMPLES_PER_GROUP = 32
-# A key that is not among this many largest holds less than a thousandth of the rows.
-_MAX_SALTED_KEYS = 1_000
+from crewledger.operators.skew import find_hot_keys
 
 
 def join_salted(
@@ -24,12 +20,11 @@ def join_salted(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = _hot_hashes(rows, key_hash)
-    if not hot_hashes:
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return rows.join(partners, list(keys), how)
 
-    salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(hot.condition, hot.pieces).otherwise(1)
     # The partition tells copies of one row apart, and is the same when a lost task runs again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -45,14 +40,6 @@ def resolve_id(
 
 
 def mark_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a never-null ``flag`` for whether a row's key is in ``known``, which has each key once."""
+    """Add a never-null ``flag``: is the row's key in ``known``, which has each key once?"""
     marks = known.select(key, F.lit(True).alias(flag))
     return rows.join(marks, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
-
-
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    limit = group_rows(rows.sparkSession)
-    needed = min(_SAMPLES_PER_GROUP, limit)
-    sample = rows.select(key_hash.alias("hash")).sample(needed / limit, seed=0)
-    hot = sample.groupBy("hash").count().where(F.col("count") >= needed)
-    return [row["hash"] for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]

@@ -1,27 +1,19 @@
-"""Running aggregates and row numbers for keys of any size, or across a whole table.
+"""Running aggregates for keys of any size, or across a whole table.
 
-A window sends all the rows of a key to one task. Here a sample picks cut points inside the keys
-that are too large for that, and the window runs over each slice between two cuts. What a slice
-lacks, the aggregate of the slices before it, comes from a table with one row per slice. Keys
-without a cut are ordinary windows. The sample decides only where the work is cut, not the result.
+A window sends all the rows of a key to one task. Here the rows of hot keys are range-partitioned
+into slices, and the window runs over each slice. What a slice lacks, the aggregate of the slices
+before it, comes from a table with one row per slice. All other keys are ordinary windows.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from crewledger.functions.arithmetic import or_zero
-from crewledger.functions.ordering import sort_struct
-from crewledger.runtime import freeze_and_count, group_rows, shuffle_partitions
-
-_SAMPLES_PER_SLICE = 32
-_SLICES_PER_TASK = 4
-# Bounds the sample, the list of cuts and the broadcast table of carries, whatever the input.
-_MAX_SLICES = 65_536
+from crewledger.operators.skew import find_hot_keys
+from crewledger.runtime import freeze, group_rows
 
 
 @dataclass(frozen=True)
@@ -55,30 +47,27 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    measures: dict[str, Running],
+    measures: Mapping[str, Running],
     row_count: int | None = None,
 ) -> DataFrame:
     """Add a column per measure, taken over the rows of the same key that come earlier.
 
-    ``order`` holds ascending values. Rows that tie in it stay in one slice, so end it with a unique
-    column. ``rows`` is read more than once and should be a stored or frozen table; give its
-    ``row_count`` if that is known.
+    Rows that tie in ``order`` stay in one slice, so end it with a unique column. ``rows`` is read
+    more than once and should be a stored or frozen table. A known ``row_count`` saves looking for
+    hot keys in a table too small to have any.
     """
-    spark = rows.sparkSession
-    row_count = rows.count() if row_count is None else row_count
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
-    slice_rows = max(group_rows(spark), math.ceil(row_count / slices))
-
-    group = sort_struct([F.col(key) for key in keys] or [F.lit(0)])
-    point = F.struct(group.alias("group"), sort_struct(list(order)).alias("place"))
-    cuts = _sample_cuts(rows, point, slice_rows) if row_count > slice_rows else None
-
-    if cuts is None:
+    is_small = row_count is not None and row_count <= group_rows(rows.sparkSession)
+    hot = None if is_small else find_hot_keys(rows, keys)
+    if hot is None:
         extended, parts = rows, list(keys)
         carries = dict.fromkeys(measures, F.lit(None))
     else:
-        sliced = _with_slice(rows.withColumn("_point", point), cuts)
-        extended, parts = _with_carries(sliced, cuts, measures), [*keys, "_slice"]
+        spread = rows.where(hot.condition).repartitionByRange(hot.pieces, *keys, *order)
+        sliced = freeze(spread.withColumn("_slice", F.spark_partition_id()))
+        extended = _with_carries(sliced, keys, measures).unionByName(
+            rows.where(~hot.condition), allowMissingColumns=True
+        )
+        parts = [*keys, "_slice"]
         carries = {name: F.col(f"_carry_{name}") for name in measures}
 
     earlier = _earlier_rows(parts, order)
@@ -89,79 +78,28 @@ def with_running(
     return extended.select(*rows.columns, *results)
 
 
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[Column],
-    after: Column | int = 0,
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Number rows consecutively from ``after + 1``, across the table or within each key.
-
-    Rows that tie in ``order`` take consecutive numbers. They get a tag, frozen so that a retried
-    task sees the same one, which lets even a great many copies of one row be cut into slices.
-    """
-    tagged, row_count = freeze_and_count(rows.withColumn("_tag", F.monotonically_increasing_id()))
-    counted = with_running(tagged, keys, [*order, F.col("_tag")], {name: rows_before()}, row_count)
-    return counted.select((F.col(name) + after + 1).alias(name), *rows.columns)
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """A constant, sorted array of the points at which slices end."""
-
-    points: Column
-    count: int
-
-
-def _earlier_rows(parts: Sequence[str], order: Sequence[Column | str]):
+def _earlier_rows(parts: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(rows: DataFrame, point: Column, slice_rows: int) -> _Cuts | None:
-    """Pick a cut about every ``slice_rows`` rows of a key; none if no key is that large."""
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("point.group").orderBy("point"))
-    chosen = sample.withColumn("place", place).where(F.col("place") % stride == 0)
-    listed, count = chosen.agg(F.to_json(F.collect_list("point")), F.count("*")).first()
-    if count == 0:
-        return None
-    points = F.from_json(F.lit(listed), ArrayType(sample.schema["point"].dataType))
-    return _Cuts(F.sort_array(points), count)
-
-
-def _with_slice(rows: DataFrame, cuts: _Cuts) -> DataFrame:
-    """Add ``_slice``, the number of cuts below ``_point``, by a binary search in generated code."""
-    found = F.col("_slice")
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(cuts.count.bit_length())):
-        beyond = F.get(cuts.points, found + (2**bit - 1)) < F.col("_point")
-        rows = rows.withColumn("_slice", F.when(beyond, found + 2**bit).otherwise(found))
-    return rows
-
-
-def _with_carries(sliced: DataFrame, cuts: _Cuts, measures: dict[str, Running]) -> DataFrame:
+def _with_carries(
+    sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
     """Add each measure's aggregate over the earlier slices of the row's key.
 
-    Only a key that is cut at one end of a slice goes on beyond it, so there are at most two
-    carries per cut.
+    The carries can be broadcast: there are no more than slices and hot keys together, and both of
+    those have a limit that doesn't depend on the data.
     """
-    group, number = F.col("_point.group"), F.col("_slice")
-    cut_below, cut_above = (F.get(cuts.points, at)["group"] for at in (number - 1, number))
-    totals = (
-        sliced.where((cut_below == group) | (cut_above == group))
-        .groupBy(group.alias("_cut_group"), number.alias("_cut_slice"))
-        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+    part = F.struct(*keys, "_slice")
+    totals = sliced.groupBy(*keys, "_slice").agg(
+        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
-    earlier = _earlier_rows(["_cut_group"], ["_cut_slice"])
+    earlier = _earlier_rows(keys, ["_slice"])
     carries = totals.select(
-        "_cut_group",
-        "_cut_slice",
+        part.alias("_part"),
         *(
             measure.aggregate(F.col(name)).over(earlier).alias(f"_carry_{name}")
             for name, measure in measures.items()
         ),
     )
-    same_slice = (group == F.col("_cut_group")) & (number == F.col("_cut_slice"))
-    return sliced.join(F.broadcast(carries), same_slice, "left")
+    return sliced.join(F.broadcast(carries), part == F.col("_part")).drop("_part")

@@ -100,9 +100,8 @@ def column_privileges(spark: SparkSession, folder: str) -> DataFrame:
     listed = (
         coverage(Database.open(spark, folder))
         .where(F.col("privilege_type").isin(_COLUMN_OPERATIONS))
-        .select(
-            "grantee", "table_name", F.explode("open_columns").alias("column_name"), "privilege_type"
-        )
+        .withColumn("column_name", F.explode("open_columns"))
+        .select("grantee", "table_name", "column_name", "privilege_type")
     )
     return listed.orderBy(*listed.columns)
 

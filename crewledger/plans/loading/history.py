@@ -9,7 +9,7 @@ from crewledger.operators.constraints import enforce, key_report
 from crewledger.operators.dedupe import first_per_key
 from crewledger.operators.frames import split_by_reason
 from crewledger.operators.joins import join_salted, mark_known
-from crewledger.operators.running import number_rows
+from crewledger.operators.numbering import number_rows
 from crewledger.plans.staging import rules
 from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Draft, open_draft
@@ -25,7 +25,7 @@ _TERMS = ["salary", "end_dt"]
 def write_history(draft: Draft, resolved: DataFrame) -> DataFrame:
     """Write one history row, numbered from 1, for every staged row; these have a ``title_id``."""
     positions = rules.cleanse(resolved.select(*_POSITION, *_TERMS))
-    order = [*map(F.col, _POSITION), F.col("salary"), *nulls_last("end_dt")]
+    order = nulls_last(*_POSITION, *_TERMS)
     return draft.replace(HISTORY, number_rows(positions, "history_id", order))
 
 
@@ -48,9 +48,8 @@ def upsert_history(draft: Draft, resolved: DataFrame) -> DataFrame:
         | {"outcome": F.when(terms != stored_terms, "updated").otherwise("unchanged")}
     )
     new = staged.join(stored.select(*_POSITION).distinct(), _POSITION, "left_anti")
-    inserted = number_rows(
-        new, "history_id", [*map(F.col, _POSITION)], after=draft.highest_id(HISTORY)
-    ).withColumn("outcome", F.lit("inserted"))
+    numbered = number_rows(new, "history_id", _POSITION, after=draft.highest_id(HISTORY))
+    inserted = numbered.withColumn("outcome", F.lit("inserted"))
     return draft.replace(HISTORY, corrected.drop("terms").unionByName(inserted), ["outcome"])
 
 

@@ -11,8 +11,8 @@ from crewledger.functions.arithmetic import or_zero
 from crewledger.functions.cleansing import reasons
 from crewledger.operators.frames import split_by_reason
 from crewledger.operators.joins import join_salted, mark_known
+from crewledger.operators.numbering import number_rows
 from crewledger.operators.periods import close_periods, is_open
-from crewledger.operators.running import number_rows
 from crewledger.plans.maintenance.change_log import (
     END_EMPLOYMENT,
     NEW_POSITION,
@@ -114,8 +114,7 @@ def start_positions(draft: Draft, log: DataFrame) -> DataFrame:
         .agg(*(F.max_by(name, "change_id").alias(name) for name in ("title_id", "salary")))
         .withColumns({"end_dt": next_start, "outcome": F.lit("added")})
     )
-    order = [F.col("emp_id"), F.col("start_dt")]
-    added = number_rows(periods, "history_id", order, after=draft.highest_id(HISTORY))
+    added = number_rows(periods, "history_id", ["emp_id", "start_dt"], draft.highest_id(HISTORY))
 
     first_starts = accepted.groupBy("emp_id").agg(F.min("effective_dt").alias("ended_on"))
     stored = (

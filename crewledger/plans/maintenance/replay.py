@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.constraints import enforce, table_report
 from crewledger.operators.joins import join_salted, mark_known
-from crewledger.operators.running import number_rows
+from crewledger.operators.numbering import number_rows
 from crewledger.plans.maintenance.change_log import (
     ADD_TITLE,
     DROP_TITLE,
@@ -40,8 +40,9 @@ def replay_titles(draft: Draft, log: DataFrame) -> DataFrame:
 
     inserts = results.where((F.col("action") == ADD_TITLE) & (F.col("outcome") == "applied"))
     new_ids = number_rows(
-        inserts.select("title.added_by"), "new_id", [F.col("added_by")], draft.highest_id(JOB_TITLE)
+        inserts.select("title.added_by"), "new_id", ["added_by"], draft.highest_id(JOB_TITLE)
     )
+    draft.use_up_ids(JOB_TITLE, new_ids.count())
     title_id = F.coalesce("stored_id", "new_id").alias("title_id")
 
     last_writes = _last_writes(results, "name")
@@ -82,18 +83,26 @@ def _replay_until_settled(log: DataFrame, stored: DataFrame) -> DataFrame:
         return freeze(_replay_blocks(changes, touched))
 
     guess = touched = freeze(touched)
-    # A name has one row per block here, however many changes touch it.
-    earlier = Window.partitionBy("name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    left_by_earlier = F.coalesce(F.last("write", ignorenulls=True).over(earlier), F.struct("holder"))
     while True:
         results = freeze(_replay_blocks(changes, guess))
-        with_writes = touched.join(_last_writes(results, "name", "block"), ["name", "block"], "left")
-        better = freeze(with_writes.select("name", "block", left_by_earlier["holder"].alias("holder")))
+        better = freeze(_left_by_earlier_blocks(touched, results))
         if better.subtract(guess).isEmpty():
             return results
         guess = better
 
 
+def _left_by_earlier_blocks(touched: DataFrame, results: DataFrame) -> DataFrame:
+    """Give each name in each block the holder that an earlier block wrote last, else the stored."""
+    # A name has one row per block here, however many changes touch it.
+    earlier = Window.partitionBy("name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last_write = F.coalesce(F.last("write", ignorenulls=True).over(earlier), F.struct("holder"))
+    return (
+        touched.join(_last_writes(results, "name", "block"), ["name", "block"], "left")
+        .withColumn("holder", last_write["holder"])
+        .select(*touched.columns)
+    )
+
+
 def _changes_in_blocks(log: DataFrame) -> DataFrame:
     action = F.col("action")
     new_name = F.when(action == RENAME_TITLE, F.col("new_title_nm"))
@@ -105,7 +114,7 @@ def _changes_in_blocks(log: DataFrame) -> DataFrame:
         new_name.alias("new_title_nm"),
         is_valid_title(wanted_name).alias("valid"),
     )
-    numbered = number_rows(changes.distinct(), "place", [F.col("change_id")], after=-1)
+    numbered = number_rows(changes.distinct(), "place", ["change_id"], after=-1)
     block = F.floor(F.col("place") / group_rows(log.sparkSession))
     return numbered.select(block.alias("block"), *changes.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.ordering import nulls_last
 from crewledger.operators.changes import delete_where, update_where, without_conflicts
 from crewledger.operators.constraints import enforce, restrict_report, table_report, width_report
-from crewledger.operators.running import number_rows
+from crewledger.operators.numbering import number_rows
 from crewledger.sources.database import Draft
 from crewledger.spec import TableSpec
 from crewledger.tables import children_of

@@ -9,7 +9,7 @@ from crewledger.functions.arithmetic import or_zero
 from crewledger.operators.constraints import ConstraintViolation, enforce, table_report
 from crewledger.operators.frames import union_all
 from crewledger.operators.joins import join_salted, mark_known
-from crewledger.operators.running import number_rows
+from crewledger.operators.numbering import number_rows
 from crewledger.plans.maintenance import statements
 from crewledger.plans.maintenance.change_log import (
     ADD_TITLE,
@@ -80,7 +80,7 @@ def insert_titles_strict(spark: SparkSession, folder: str, output: str | None =
     ).select(*adds.columns, F.coalesce("fault", "fate", F.lit("inserted")).alias("outcome"))
     is_inserted = F.col("outcome") == "inserted"
     inserted = number_rows(
-        outcomes.where(is_inserted), "title_id", [F.col("change_id")], draft.highest_id(JOB_TITLE)
+        outcomes.where(is_inserted), "title_id", ["change_id"], draft.highest_id(JOB_TITLE)
     )
 
     draft.append(JOB_TITLE, inserted)
@@ -114,7 +114,8 @@ def rename_titles(spark: SparkSession, folder: str, output: str | None = None) -
         .agg(F.max_by("new_title_nm", "change_id").alias("wanted"), F.lit(True).alias("requested"))
     )
     titles = freeze(draft.read(JOB_TITLE).join(requests, "title_nm", "left"))
-    claims = titles.select(F.explode(F.array_distinct(F.array("title_nm", "wanted"))).alias("wanted"))
+    claimed_names = F.array_distinct(F.array("title_nm", "wanted"))
+    claims = titles.select(F.explode(claimed_names).alias("wanted"))
     contested = claims.groupBy("wanted").count().where("count > 1")
 
     granted = is_valid_title(F.col("wanted")) & ~F.col("contested")

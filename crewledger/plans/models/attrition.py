@@ -47,7 +47,7 @@ def attrition_model(
 
 
 def risk_report(risks: DataFrame) -> DataFrame:
-    """Give the exact area under the ROC curve, ties counting half, and the mean risk and outcome."""
+    """Give the exact area under the ROC curve, with ties as halves, and mean risk and outcome."""
     leavers, stayers = F.col("leavers"), F.col("stayers")
     levels, count = freeze_and_count(
         risks.groupBy("risk").agg(

@@ -1,10 +1,10 @@
 """Finding the stored employee behind a staged row whose id is missing or damaged.
 
-A row offers four clues: name, email, hire date and office. An employee is a candidate if some
-combination of the row's clues fits them and nobody else. A shared mailbox or a common name thus
-proposes no one by itself, yet still counts together with other clues, and a row never has more
-candidates than there are combinations. How much each kind of agreement is worth is learned from
-the rows with sound ids, where it is known which candidate is right.
+A row offers four clues: name, email, hire date and office. Every combination of them is looked up
+among the employees, and proposes the one whom it fits. Where it fits several, as a shared mailbox
+does, one of them stands for all: either a fuller combination singles somebody out, or the row is
+ambiguous. So a row never has more candidates than there are combinations. How much each kind of
+agreement is worth is learned from the rows with sound ids, where the right candidate is known.
 """
 
 from itertools import combinations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.cleansing import any_null, squashed
+from crewledger.operators.joins import join_salted
 from crewledger.plans.models.learning import estimate_probability
 from crewledger.plans.staging.rules import with_lookup_ids
 from crewledger.runtime import freeze
@@ -53,12 +54,14 @@ def link_rows_without_id(
     is_known = F.col("known_id").isNotNull()
     examples = pairs.where(is_known).withColumn("right", F.col("known_id") == F.col("candidate"))
     scored = estimate_probability(examples, "right", pairs.where(~is_known), _CLUES, _CAUTION)
-    ranking = F.sort_array(F.collect_list(F.struct("probability", "candidate")), asc=False)
+    contender = F.struct("probability", "singled_out", "candidate")
+    ranking = F.sort_array(F.collect_list(contender), asc=False)
     rankings = freeze(scored.groupBy("clues").agg(ranking.alias("ranking")))
 
     best, second = (F.get("ranking", place) for place in (0, 1))
     likely = best["probability"] > min_probability
-    linked = likely & ~best["probability"].eqNullSafe(second["probability"])
+    linked = likely & best["singled_out"] & ~best["probability"].eqNullSafe(second["probability"])
+    decision = F.when(linked, "linked").when(likely, "ambiguous").otherwise("no_match")
     return (
         rows.where(~is_known)
         .join(rankings, "clues", "left")
@@ -66,7 +69,7 @@ def link_rows_without_id(
             *STAGING.columns,
             F.when(linked, best["candidate"]).alias("matched_emp_id"),
             best["probability"].alias("match_probability"),
-            F.when(linked, "linked").when(likely, "ambiguous").otherwise("no_match").alias("decision"),
+            decision.alias("decision"),
         )
     )
 
@@ -80,18 +83,18 @@ def _compared_candidates(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Pair each distinct row with each ``candidate``, and grade their agreement on every clue."""
     profiles = freeze(rows.distinct().withColumn("profile", F.monotonically_increasing_id()))
     stored = employees.select(F.col("emp_id").alias("candidate"), _clues().alias("clues"))
-    telling_keys = (
+    proposals = (
         _keys(stored, "candidate")
         .groupBy("key")
-        .agg(F.min("candidate").alias("candidate"), F.count("*").alias("employees"))
-        .where("employees = 1")
+        .agg(F.min("candidate").alias("candidate"), (F.count("*") == 1).alias("singled_out"))
     )
-    candidates = _keys(profiles, "profile").join(telling_keys, "key").select("profile", "candidate")
     return (
-        candidates.distinct()
+        join_salted(_keys(profiles, "profile"), proposals, ["key"], "inner")
+        .groupBy("profile", "candidate")
+        .agg(F.bool_or("singled_out").alias("singled_out"))
         .join(profiles, "profile")
         .join(stored.withColumnRenamed("clues", "stored"), "candidate")
-        .select("clues", "known_id", "candidate", *(_agreement(clue) for clue in _CLUES))
+        .select("clues", "known_id", "candidate", "singled_out", *map(_agreement, _CLUES))
     )
 
 

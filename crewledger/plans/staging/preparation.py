@@ -7,7 +7,7 @@ from crewledger.functions.cleansing import any_null, period_status, reasons
 from crewledger.functions.ordering import nulls_last
 from crewledger.operators.dedupe import first_per_key
 from crewledger.operators.frames import split_by_reason
-from crewledger.operators.running import number_rows
+from crewledger.operators.numbering import number_rows
 from crewledger.plans.staging import rules
 from crewledger.runtime import concurrently
 from crewledger.sources.database import Database, open_draft, read_table
@@ -60,7 +60,7 @@ def number_rows_by_education(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["education_lvl", "emp_id", "start_dt"]
     rank = rules.education_rank(F.col("education_lvl")).alias("edu_rank")
     ranked = read_table(spark, folder, STAGING).select(rank, *columns)
-    return number_rows(ranked, "row_no", [F.col("edu_rank"), *nulls_last(*columns)])
+    return number_rows(ranked, "row_no", nulls_last("edu_rank", *columns))
 
 
 def quarantine_staged_rows(

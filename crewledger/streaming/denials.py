@@ -37,7 +37,8 @@ def count_denials(
     )
 
     def count(draft: Draft, batch: DataFrame) -> None:
-        new = draft.append(SEEN_REQUESTS, first_deliveries(batch, draft, SEEN_REQUESTS, "request_id"))
+        unseen = first_deliveries(batch, draft, SEEN_REQUESTS, "request_id")
+        new = draft.append(SEEN_REQUESTS, unseen)
         counts = freeze(
             mark_known(decide(new, granted), salary_tables, "table_name", "has_salary")
             .groupBy(utc_hour(F.col("requested_at")).alias("hour_start"), "grantee")

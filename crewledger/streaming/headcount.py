@@ -99,8 +99,6 @@ def _shifted(headcounts: DataFrame, steps: DataFrame) -> DataFrame:
         F.sum(F.when(has_left, step)).alias("more_leavers"),
         F.sum(F.when(~has_left, step)).alias("more_headcount"),
     )
-    return (
-        headcounts.join(shifts, "dept_id", "left")
-        .withColumns({name: F.col(name) + or_zero(f"more_{name}") for name in ("leavers", "headcount")})
-        .select(*headcounts.columns)
-    )
+    totals = {name: F.col(name) + or_zero(f"more_{name}") for name in ("leavers", "headcount")}
+    shifted = headcounts.join(shifts, "dept_id", "left").withColumns(totals)
+    return shifted.select(*headcounts.columns)
