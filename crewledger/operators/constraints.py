@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.cells import too_long
 from crewledger.operators.frames import labelled_rows, union_all
-from crewledger.operators.joins import mark_known
+from crewledger.operators.joins import join_salted, mark_known
 from crewledger.spec import TableSpec
 
 
@@ -42,7 +42,8 @@ def unique_violations(rows: DataFrame, columns: Sequence[str], *details: Column)
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Find the rows whose foreign key has no parent. A null passes."""
-    return children.where(F.col(key).isNotNull()).join(parents.select(key), key, "left_anti")
+    referring = children.where(F.col(key).isNotNull())
+    return join_salted(referring, parents.select(key), [key], "left_anti")
 
 
 def cell_violations(rows: DataFrame, row_id: str, faults: Mapping[str, Column]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Hierarchies and networks, followed to any depth by repeated joins.
 
-Every pass ends in a durable checkpoint. That keeps plans short, survives the loss of an executor,
-and leaves both sides of the next join as plain tables, whose hot keys adaptive execution splits.
+Every pass is frozen in the shared folder, which keeps plans short and survives the loss of an
+executor. Many nodes soon point at the same few, so the joins are salted.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,39 +9,38 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.frames import union_all
-from crewledger.runtime import freeze, freeze_and_count
-
-_PASSES_PER_TABLE = 4
+from crewledger.operators.joins import join_salted
+from crewledger.runtime import freeze
 
 
 def climb(links: DataFrame) -> DataFrame:
-    """Follow ``parent`` from every ``node`` to its ``root``, counting the steps as ``depth``.
+    """Follow ``parent`` from every ``node``, and add its ``root`` and the steps as ``depth``.
 
     Every parent must be a node, and a root has a null parent. Both results are null for a node that
-    is on a loop or leads into one. Each pass doubles the steps taken, so 1,000 levels need 10.
+    is on a loop or leads into one. Each pass doubles the steps taken, so 1,000 levels need 10. Only
+    nodes with children take part; a last join serves the others. ``links`` should be frozen.
     """
-    arrived = F.col("arrived")
+    arrived, is_root = F.col("arrived"), F.col("parent").isNull()
 
     def double(state: DataFrame, _stride: int) -> DataFrame:
         above = state.toDF("ancestor", "_next", "_further", "_arrives")
-        moved = (
-            state.where(~arrived)
-            .join(above, "ancestor")
-            .select("node", "_next", F.col("depth") + F.col("_further"), "_arrives")
+        moved = join_salted(state.where(~arrived), above, ["ancestor"], "inner", "node")
+        return state.where(arrived).union(
+            moved.select("node", "_next", F.col("steps") + F.col("_further"), "_arrives")
         )
-        return state.where(arrived).union(moved)
 
-    first_step = links.select(
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    first_step = links.join(parents, "node", "left_semi").select(
         "node",
         F.coalesce("parent", "node").alias("ancestor"),
-        F.col("parent").isNotNull().cast("long").alias("depth"),
-        F.col("parent").isNull().alias("arrived"),
+        (~is_root).cast("long").alias("steps"),
+        is_root.alias("arrived"),
     )
-    return _keep_doubling(first_step, double, ~arrived).select(
-        "node",
-        F.when(arrived, F.col("ancestor")).alias("root"),
-        F.when(arrived, F.col("depth")).cast("int").alias("depth"),
+    ends = _keep_doubling(first_step, double, ~arrived).where(arrived)
+    return join_salted(links, ends.withColumnRenamed("node", "parent"), ["parent"]).select(
+        *links.columns,
+        F.when(is_root, F.col("node")).otherwise(F.col("ancestor")).alias("root"),
+        F.when(is_root, 0).otherwise(F.col("steps") + 1).cast("int").alias("depth"),
     )
 
 
@@ -57,7 +56,7 @@ def roll_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     def double(state: DataFrame, stride: int) -> DataFrame:
         senders = state.where(climbing)
         above = state.select(F.col("node").alias("parent"), F.col("parent").alias("_next"))
-        jumps = senders.join(above, "parent").select("node", F.col("_next").alias("parent"))
+        jumps = join_salted(senders, above, ["parent"], "inner", "node").select("node", "_next")
         handed_up = senders.select(
             F.col("parent").alias("node"), (F.col("height") + stride).alias("height"), *measures
         )
@@ -67,7 +66,7 @@ def roll_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:
             .groupBy("node")
             .agg(F.max("height").alias("height"), *(F.sum(name).alias(name) for name in measures))
         )
-        return totals.join(jumps, "node", "left")
+        return totals.join(jumps.toDF("node", "parent"), "node", "left")
 
     alone = links.select("node", "parent", F.lit(0).cast("long").alias("height"), *measures)
     summed = _keep_doubling(alone, double, climbing).where(~climbing)
@@ -81,15 +80,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if that is smaller than itself, and each resulting tree shrinks to its root. That at least
     halves the nodes in two passes, however long the chains are.
     """
-    edges, remaining = freeze_and_count(_distinct_edges(edges))
-    labels = None
-    while remaining:
+    edges, labels = freeze(_distinct_edges(edges)), None
+    while not edges.isEmpty():
         ends = edges.select("high", "low").union(edges.select("low", F.lit(None)))
         links = ends.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = climb(links).select("node", "root")
+        roots = freeze(climb(freeze(links)).select("node", "root"))
         labels = roots if labels is None else freeze(_relabel(labels, "root", roots))
-        shrunk = _relabel(_relabel(edges, "low", roots), "high", roots)
-        edges, remaining = freeze_and_count(_distinct_edges(shrunk), as_table=True)
+        edges = freeze(_distinct_edges(_relabel(_relabel(edges, "high", roots), "low", roots)))
     return (edges if labels is None else labels).toDF("node", "component")
 
 
@@ -104,27 +101,21 @@ def nearest_source(sources: DataFrame, edges: DataFrame, topic: str) -> DataFram
     found = freeze(
         sources.select("node", topic, F.lit(0).alias("hops"), F.col("node").alias("source"))
     )
-    tails = freeze(edges.select(F.col("tail").alias("node")).distinct())
-    inner_edges = freeze(edges.join(tails.toDF("head"), "head", "left_semi"))
+    tails = edges.select("tail").distinct()
+    inner_edges = freeze(join_salted(edges, tails.toDF("head"), ["head"], "left_semi"))
 
     def step(reached: DataFrame, along: DataFrame) -> DataFrame:
-        return reached.join(along, F.col("node") == F.col("tail")).select(
-            F.col("head").alias("node"), topic, (F.col("hops") + 1).alias("hops"), "source"
-        )
+        taken = join_salted(along, reached.withColumnRenamed("node", "tail"), ["tail"], "inner")
+        return taken.select("head", topic, F.col("hops") + 1, "source")
 
     def nearest(routes: DataFrame) -> DataFrame:
         best = F.min(F.struct("hops", "source")).alias("_best")
         return routes.groupBy("node", topic).agg(best).select("node", topic, "_best.*")
 
-    hops = 0
-    inner, frontier_size = freeze_and_count(found.join(tails, "node", "left_semi"))
-    while frontier_size:
-        further = step(inner.where(F.col("hops") == hops), inner_edges)
-        hops += 1
-        inner, frontier_size = freeze_and_count(
-            nearest(inner.unionByName(further)), F.col("hops") == hops
-        )
-    return nearest(union_all([found, step(inner, edges)]))
+    hops, inner = 0, freeze(found.join(tails.toDF("node"), "node", "left_semi"))
+    while not (frontier := inner.where(F.col("hops") == hops)).isEmpty():
+        hops, inner = hops + 1, freeze(nearest(inner.union(step(frontier, inner_edges))))
+    return nearest(found.union(step(inner, edges)))
 
 
 def _keep_doubling(
@@ -134,12 +125,9 @@ def _keep_doubling(
 
     While any line that ends is unfinished, some node on it finishes in every pass.
     """
-    state, remaining = freeze_and_count(state, climbing)
-    before, passes = None, 0
-    while remaining not in (0, before):
-        doubled = double(state, 2**passes)
-        before, passes = remaining, passes + 1
-        state, remaining = freeze_and_count(doubled, climbing, passes % _PASSES_PER_TABLE == 0)
+    state, stride, before = freeze(state), 1, None
+    while (remaining := state.where(climbing).count()) not in (0, before):
+        state, stride, before = freeze(double(state, stride)), 2 * stride, remaining
     return state
 
 
@@ -150,5 +138,5 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their roots, where they have one."""
-    joined = rows.join(roots.toDF(column, "_root"), column, "left")
+    joined = join_salted(rows, roots.toDF(column, "_root"), [column])
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

@@ -1,4 +1,4 @@
-"""Joins that recur in loads: spreading hot keys, and replacing names by ids."""
+"""Joins of many rows to few partners, where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,29 +6,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.skew import find_hot_keys
+from crewledger.runtime import fits_broadcast
 
 
 def join_salted(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Join many rows to their few partners, spreading the rows of hot keys over all tasks.
+    """Join rows to their partners without sending all the rows of a hot key to one task.
 
-    Adaptive execution splits a hot key only where both sides come straight from a shuffle. Use
-    this where ``partners`` is an aggregate on the same keys, or the next step groups by them. The
-    partners of a hot key are repeated once per salt, and all other keys join as usual, so the
-    result equals a plain join's. ``how`` is inner, left, left_semi or left_anti.
+    Partners that are small enough are left for Spark to broadcast. Otherwise the rows of hot keys
+    are salted and their partners repeated per salt, so the result equals a plain join's. Adaptive
+    execution alone isn't enough: it splits no key next to an aggregate on that key, and it goes by
+    bytes, which the similar rows of a hot key compress away.
+
+    ``how`` is inner, left, left_semi or left_anti. ``rows`` is sampled and should be cheap to read.
+    Name its unique column as ``row_id``, if it has one, and filters and pruning reach its scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    hot = find_hot_keys(rows, keys)
+    hot = None if fits_broadcast(partners) else find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(partners, list(keys), how)
 
-    salts = F.when(hot.condition, hot.pieces).otherwise(1)
     # The partition tells copies of one row apart, and is the same when a lost task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    identity = [row_id] if row_id else [F.spark_partition_id(), *rows.columns]
+    salts = F.when(hot.condition, hot.pieces).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
     repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def mark_known(
+    rows: DataFrame, known: DataFrame, key: str, flag: str, salted: bool = False
+) -> DataFrame:
+    """Add a never-null ``flag``: is the row's key in ``known``, which has each key once?
+
+    Ask for a ``salted`` join where a key may be hot and ``known`` grows with the data.
+    """
+    marks = known.select(key, F.lit(True).alias(flag))
+    marked = join_salted(rows, marks, [key]) if salted else rows.join(marks, key, "left")
+    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def resolve_id(
@@ -37,9 +58,3 @@ def resolve_id(
     """Add the id of the lookup row whose ``name`` equals ``text``, or null. No row is doubled."""
     ids = lookup.groupBy(F.col(name).alias("_name")).agg(F.min(id_column).alias(id_column))
     return rows.join(ids, text == F.col("_name"), "left").drop("_name")
-
-
-def mark_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a never-null ``flag``: is the row's key in ``known``, which has each key once?"""
-    marks = known.select(key, F.lit(True).alias(flag))
-    return rows.join(marks, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.patterns import like_pattern, literal_runs, wildcards
+from crewledger.operators.frames import union_all
+from crewledger.operators.joins import join_salted
+from crewledger.runtime import freeze, measured
 
 _ANCHOR_LENGTH = 4
 
@@ -15,38 +18,26 @@ _ANCHOR_LENGTH = 4
 def match_patterns(patterns: DataFrame, pattern: str, texts: DataFrame, text: str) -> DataFrame:
     """Pair each distinct ``pattern`` with each distinct ``text`` that it matches, ignoring case.
 
-    Every pattern has one anchor, and every text offers all the anchors that it could satisfy:
-
-    - a pattern without wildcards is anchored on its whole text;
-    - one that has letters, on a few in a row that a matching text must contain;
-    - one of ``_`` alone, on its length;
-    - any other consists of wildcards, asks only for a least length, and is tried on every text.
+    A pattern without wildcards is an equality. Any other has one anchor that a matching text must
+    offer: a few of its letters in a row, or its length if it consists of ``_`` alone. What is left
+    asks only for a least length, and has the empty anchor, which every text offers.
     """
     like, folded = F.col("_like"), F.col("_folded")
     longest = F.array_max(
         F.transform(literal_runs(like), lambda run: F.struct(F.length(run), run.alias("run")))
     )
     run, wild = F.coalesce(longest["run"], F.lit("")), wildcards(like)
-    anchor = (
-        F.when(wild == "", _tagged("=", run))
-        .when((run == "") & ~wild.contains("%"), _tagged("#", F.length(wild)))
-        .otherwise(_tagged("~", F.right(run, F.lit(_ANCHOR_LENGTH))))
-    )
-    anchored = (
-        patterns.select(pattern)
-        .distinct()
-        .withColumn("_like", like_pattern(pattern))
-        .where(like.isNotNull())
-        .withColumn("_anchor", anchor)
+    anchor = F.when((run == "") & ~wild.contains("%"), _length_anchor(wild)).otherwise(
+        F.right(run, F.lit(_ANCHOR_LENGTH))
     )
+    patterns = patterns.select(pattern).distinct().withColumn("_like", like_pattern(pattern))
+    plain = patterns.where(wild == "").select(pattern, run.alias("_folded"))
+    anchored = measured(patterns.where(wild != "").withColumn("_anchor", anchor))
 
-    distinct_texts = texts.select(text).distinct().withColumn("_folded", F.lower(text))
-    whole = F.array(_tagged("=", folded), _tagged("#", F.length(folded)), F.lit("~"))
-    pieces = [_pieces(folded, size) for size in range(1, _ANCHOR_LENGTH + 1)]
-    offered = distinct_texts.withColumn(
-        "_anchor", F.explode(F.array_distinct(F.concat(whole, *pieces)))
-    )
-    return offered.join(anchored, "_anchor").where(F.like(folded, like)).select(pattern, text)
+    texts = freeze(texts.select(text).distinct().withColumn("_folded", F.lower(text)))
+    met = join_salted(_offered_anchors(texts), anchored, ["_anchor"], "inner")
+    found = [texts.join(plain, "_folded"), met.where(F.like(folded, like))]
+    return union_all(pairs.select(pattern, text) for pairs in found)
 
 
 def nearest_spelling(
@@ -94,11 +85,21 @@ def nearest_spelling(
     )
 
 
-def _tagged(tag: str, value: Column) -> Column:
-    return F.concat(F.lit(tag), value.cast("string"))
+def _length_anchor(text: Column) -> Column:
+    """Padding makes it longer than any anchor of letters, so the two kinds never meet."""
+    return F.lpad(F.length(text).cast("string"), _ANCHOR_LENGTH + 10, "0")
 
 
-def _pieces(text: Column, size: int) -> Column:
-    """List the anchors for all stretches of ``size`` characters in a text."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    return F.transform(starts, lambda start: _tagged("~", F.substr(text, start, F.lit(size))))
+def _offered_anchors(texts: DataFrame) -> DataFrame:
+    """Repeat each text for its length and for every different short stretch in it."""
+    folded, size, start = F.col("_folded"), F.col("_size"), F.col("_start")
+    sizes = F.sequence(F.lit(0), F.least(F.length(folded), F.lit(_ANCHOR_LENGTH)))
+    last_start = F.when(size == 0, 1).otherwise(F.length(folded) - size + 1)
+    stretches = (
+        texts.withColumn("_size", F.explode(sizes))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("_anchor", F.substr(folded, start, size))
+        .where(F.position("_anchor", folded) == start)
+        .drop("_size", "_start")
+    )
+    return stretches.union(texts.withColumn("_anchor", _length_anchor(folded)))

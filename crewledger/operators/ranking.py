@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.running import sum_before, with_running
-from crewledger.runtime import freeze, freeze_and_count
+from crewledger.runtime import freeze
 
 
 def top_values(rows: DataFrame, group: str, value: str, ranks: int) -> DataFrame:
@@ -32,12 +32,12 @@ def value_standings(rows: DataFrame, group: str, value: str) -> DataFrame:
     ``rows_below`` counts the rows with a lower value and ``group_rows`` all of them. ``median`` is
     exact: the middle value, or the mean of the two middle ones. No task holds a whole group.
     """
-    counted, distinct = freeze_and_count(
+    counted = freeze(
         rows.dropna(subset=[value]).groupBy(group, value).agg(F.count("*").alias("_rows"))
     )
     sizes = freeze(counted.groupBy(group).agg(F.sum("_rows").alias("group_rows")))
     below = {"rows_below": sum_before(F.col("_rows"))}
-    placed = freeze(with_running(counted, [group], [F.col(value)], below, distinct))
+    placed = freeze(with_running(counted, [group], [F.col(value)], below))
 
     half = F.col("group_rows") / 2
     in_the_middle = half.between(F.col("rows_below"), F.col("rows_below") + F.col("_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.arithmetic import or_zero
 from crewledger.operators.skew import find_hot_keys
-from crewledger.runtime import freeze, group_rows
+from crewledger.runtime import freeze
 
 
 @dataclass(frozen=True)
@@ -44,20 +44,14 @@ def max_before(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    measures: Mapping[str, Running],
-    row_count: int | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, Running]
 ) -> DataFrame:
     """Add a column per measure, taken over the rows of the same key that come earlier.
 
     Rows that tie in ``order`` stay in one slice, so end it with a unique column. ``rows`` is read
-    more than once and should be a stored or frozen table. A known ``row_count`` saves looking for
-    hot keys in a table too small to have any.
+    more than once and should be a stored or frozen table.
     """
-    is_small = row_count is not None and row_count <= group_rows(rows.sparkSession)
-    hot = None if is_small else find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         extended, parts = rows, list(keys)
         carries = dict.fromkeys(measures, F.lit(None))

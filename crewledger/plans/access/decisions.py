@@ -17,7 +17,7 @@ from crewledger.plans.access.grants import (
     per_catalog_column,
     table_widths,
 )
-from crewledger.runtime import freeze_and_count
+from crewledger.runtime import freeze, measured
 from crewledger.sources.database import Database
 from crewledger.tables import CATALOG, GRANT_LOG, REQUESTS
 
@@ -40,7 +40,8 @@ def decide(requests: DataFrame, granted: DataFrame) -> DataFrame:
 def access_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Mark every logged request, once, as allowed or denied under the grants now in force."""
     db = Database.open(spark, folder)
-    return decide(db.read(REQUESTS).select("request_id", *_ASKED), coverage(db)).distinct()
+    requests = db.read(REQUESTS).select("request_id", *_ASKED)
+    return decide(requests, measured(coverage(db))).distinct()
 
 
 def access_decisions_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +52,15 @@ def access_decisions_at_request_time(spark: SparkSession, folder: str) -> DataFr
     """
     db = Database.open(spark, folder)
     requests = db.read(REQUESTS).select("request_id", *_ASKED, F.col("requested_at").alias("at"))
-    decided = decide(requests, coverage(db)).distinct()
+    decided = decide(requests, measured(coverage(db))).distinct()
 
     column = F.col("catalog_column")
     timelines = F.array_compact(F.array(F.nullif(column, F.lit(ALL_COLUMNS)), F.lit(ALL_COLUMNS)))
     switches = _switches(db).select(*SCOPE, F.explode(timelines).alias("column_name"), "at", "step")
-    events, count = freeze_and_count(decided.unionByName(switches, allowMissingColumns=True))
+    events = freeze(decided.unionByName(switches, allowMissingColumns=True))
     # A switch has no request_id, which sorts it before the requests of its instant.
     order = [F.unix_micros("at"), F.col("request_id")]
-    replayed = with_running(events, _ASKED, order, {"open": sum_before(F.col("step"))}, count)
+    replayed = with_running(events, _ASKED, order, {"open": sum_before(F.col("step"))})
 
     needed = F.when(F.col("column_name") == ALL_COLUMNS, F.col("total_columns")).otherwise(1)
     return (
@@ -80,7 +81,7 @@ def _switches(db: Database) -> DataFrame:
     An entry exists from the time it was logged, but outranks others by its ``seq``, and the two
     orders need not agree. So the state of a column is the highest seq so far of each kind of entry.
     """
-    entries, count = freeze_and_count(per_catalog_column(db.read(GRANT_LOG), db.read(CATALOG)))
+    entries = per_catalog_column(db.read(GRANT_LOG), db.read(CATALOG))
     is_grant, is_revoke = F.col("action") == GRANT, F.col("action") == REVOKE
     on_table = F.col("column_name").isNull()
     own = {
@@ -102,7 +103,6 @@ def _switches(db: Database) -> DataFrame:
             [*SCOPE, "catalog_column"],
             [F.unix_micros("logged_at"), F.col("seq")],
             {kind: max_before(seq) for kind, seq in own.items()},
-            count,
         )
         .groupBy(*SCOPE, "catalog_column", F.col("logged_at").alias("at"))
         .agg(F.sum(is_open(after) - is_open(before)).alias("step"))

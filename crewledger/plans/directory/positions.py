@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from crewledger.operators.joins import join_salted
 from crewledger.operators.periods import is_open
 from crewledger.sources.database import Database
 from crewledger.spec import TableSpec
@@ -23,17 +24,24 @@ def with_names(rows: DataFrame, db: Database, *lookups: TableSpec) -> DataFrame:
 
 
 def positions(
-    db: Database, *lookups: TableSpec, current: bool = False, with_salary: bool = True
+    db: Database,
+    *lookups: TableSpec,
+    current: bool = False,
+    with_salary: bool = True,
+    employees: DataFrame | None = None,
 ) -> DataFrame:
     """Give one row per period, or per open period, with its employee and the given lookups.
 
-    Department, office and manager are the employee's present ones, also for a past period. Both
-    large sides come straight from their files, so adaptive execution splits a pooled employee id.
-    Without ``with_salary`` the column is gone before the join, beyond the reach of a later filter.
+    Department, office and manager are the employee's present ones, also for a past period.
+    ``employees`` narrows the join to some rows of that table. Without ``with_salary`` the column is
+    gone before the join, beyond the reach of a later filter.
     """
     periods = db.read(HISTORY)
     if current:
         periods = periods.where(is_open())
     if not with_salary:
         periods = periods.drop("salary")
-    return with_names(periods.join(db.read(EMPLOYEE), "emp_id"), db, *lookups)
+    if employees is None:
+        employees = db.read(EMPLOYEE)
+    held = join_salted(periods, employees, ["emp_id"], "inner", row_id="history_id")
+    return with_names(held, db, *lookups)

@@ -1,15 +1,16 @@
 """Job history by name: for one exact name, for one pattern, or for a whole table of patterns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.cleansing import period_status
 from crewledger.functions.patterns import like_pattern, like_pattern_sql
+from crewledger.operators.joins import join_salted
 from crewledger.operators.matching import match_patterns
-from crewledger.plans.directory.positions import positions
-from crewledger.runtime import freeze
+from crewledger.plans.directory.positions import positions, with_names
+from crewledger.runtime import freeze, measured
 from crewledger.sources.database import Database
-from crewledger.tables import DEPARTMENT, EMPLOYEE, JOB_TITLE, REQUESTS
+from crewledger.tables import DEPARTMENT, EMPLOYEE, HISTORY, JOB_TITLE, REQUESTS
 
 HISTORY_FUNCTION = "sp_get_employee_job_history"
 NOT_FOUND_NOTICE = "No employee found matching name: "
@@ -17,10 +18,10 @@ NOT_FOUND_NOTICE = "No employee found matching name: "
 _SEARCHED_VIEW = "vw_job_history"
 
 
-def named_history(db: Database) -> DataFrame:
-    """All positions as searches return them, after their ``history_id``. Salary is not there."""
-    return positions(db, DEPARTMENT, JOB_TITLE, with_salary=False).select(
-        "history_id",
+def named_history(db: Database, employees: DataFrame, *leading: str) -> DataFrame:
+    """The positions of employees as searches show them, after any ``leading`` columns."""
+    return positions(db, DEPARTMENT, JOB_TITLE, with_salary=False, employees=employees).select(
+        *leading,
         F.col("emp_nm").alias("employee_name"),
         F.col("title_nm").alias("job_title"),
         F.col("dept_nm").alias("department"),
@@ -33,30 +34,31 @@ def named_history(db: Database) -> DataFrame:
 
 def history_matching(db: Database, pattern: str) -> DataFrame:
     """The positions of everyone whose name matches a pattern, by start date."""
-    history = named_history(db).withColumn("pattern", F.lit(pattern).cast("string"))
-    matches = F.like(F.lower("employee_name"), like_pattern("pattern"))
-    return _by_start_date(history, matches).drop("pattern")
+    employees = db.read(EMPLOYEE).withColumn("pattern", F.lit(pattern).cast("string"))
+    return _by_start_date(db, employees.where(F.like(F.lower("emp_nm"), like_pattern("pattern"))))
 
 
 def search_history(db: Database, patterns: DataFrame) -> DataFrame:
     """The positions that each distinct ``pattern`` finds."""
-    matches = match_patterns(patterns, "pattern", db.read(EMPLOYEE), "emp_nm")
-    history = named_history(db)
-    found = history.join(freeze(matches.toDF("pattern", "employee_name")), "employee_name")
-    return found.select("pattern", *history.columns)
+    employees = db.read(EMPLOYEE)
+    matches = freeze(match_patterns(patterns, "pattern", employees, "emp_nm"))
+    wanted = measured(join_salted(employees, matches, ["emp_nm"], "inner", row_id="emp_id"))
+    return named_history(db, wanted, "pattern", "history_id")
 
 
 def unmatched_patterns(db: Database, patterns: DataFrame) -> DataFrame:
     """Each distinct ``pattern`` that finds no position, with the ``notice`` for its caller."""
     patterns = patterns.select("pattern").dropna().distinct()
-    matches = match_patterns(patterns, "pattern", named_history(db), "employee_name")
+    with_history = with_names(db.read(HISTORY), db, JOB_TITLE).select("emp_id").distinct()
+    findable = with_names(db.read(EMPLOYEE), db, DEPARTMENT).join(with_history, "emp_id")
+    matches = match_patterns(patterns, "pattern", findable, "emp_nm")
     unmatched = patterns.join(matches.select("pattern").distinct(), "pattern", "left_anti")
     return unmatched.withColumn("notice", F.concat(F.lit(NOT_FOUND_NOTICE), "pattern"))
 
 
 def register_history_function(db: Database) -> None:
     """Offer ``sp_get_employee_job_history(pattern)`` to the session's SQL users."""
-    named_history(db).drop("history_id").createOrReplaceTempView(_SEARCHED_VIEW)
+    named_history(db, db.read(EMPLOYEE)).createOrReplaceTempView(_SEARCHED_VIEW)
     db.spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {HISTORY_FUNCTION}(name_pattern STRING)
@@ -72,8 +74,8 @@ def job_history_by_name(
     spark: SparkSession, folder: str, name: str = "Orvella Quindemar"
 ) -> DataFrame:
     """Show the current and past positions of everyone with exactly this name, by start date."""
-    history = named_history(Database.open(spark, folder))
-    return _by_start_date(history, F.col("employee_name") == name).withColumnsRenamed(
+    db = Database.open(spark, folder)
+    return _by_start_date(db, db.read(EMPLOYEE).where(F.col("emp_nm") == name)).withColumnsRenamed(
         {"manager_name": "manager_nm", "start_date": "start_dt", "end_date": "end_dt"}
     )
 
@@ -99,8 +101,10 @@ def job_history_not_found(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_patterns(db, _logged_patterns(db))
 
 
-def _by_start_date(history: DataFrame, wanted: Column) -> DataFrame:
-    return history.where(wanted).orderBy("start_date", "history_id").drop("history_id")
+def _by_start_date(db: Database, employees: DataFrame) -> DataFrame:
+    """Few employees usually match, and then job history is scanned but not shuffled."""
+    history = named_history(db, measured(employees), "history_id")
+    return history.orderBy("start_date", "history_id").drop("history_id")
 
 
 def _logged_patterns(db: Database) -> DataFrame:

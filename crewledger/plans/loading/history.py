@@ -71,7 +71,8 @@ def load_job_history(spark: SparkSession, folder: str, output: str | None = None
 def merge_job_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert staged positions of stored employees, so that a repeated load doubles nothing."""
     draft = open_draft(spark, folder, output)
-    staging = mark_known(draft.read(STAGING), draft.read(EMPLOYEE), "emp_id", "employed")
+    employees = draft.read(EMPLOYEE)
+    staging = mark_known(draft.read(STAGING), employees, "emp_id", "employed", salted=True)
     usable, rejected = _split_positions(draft, staging, {"unknown_employee": ~F.col("employed")})
     merged, _ = concurrently(
         spark,

@@ -16,7 +16,7 @@ from crewledger.operators.dedupe import most_frequent
 from crewledger.operators.frames import labelled_rows, union_all
 from crewledger.operators.running import rows_before, with_running
 from crewledger.plans.staging.rules import NAME_SOURCES, cleansed, education_rank
-from crewledger.runtime import concurrently, freeze_and_count
+from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Database, Draft, open_draft, open_output, read_table
 from crewledger.spec import TableSpec
 from crewledger.tables import (
@@ -117,8 +117,7 @@ def _write_numbered(
 ) -> None:
     table, name = F.col("table_name"), F.col("lookup_name")
     order = [F.when(table == EDUCATION.name, education_rank(name)), name]
-    names, count = freeze_and_count(names)
-    numbered = with_running(names, ["table_name"], order, {"earlier": rows_before()}, count)
+    numbered = with_running(freeze(names), ["table_name"], order, {"earlier": rows_before()})
 
     def write_lookup(spec: TableSpec) -> None:
         columns = {spec.key: F.col("earlier") + ids_after(spec) + 1, spec.unique[0]: name}

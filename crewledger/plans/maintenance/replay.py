@@ -21,7 +21,7 @@ from crewledger.plans.maintenance.change_log import (
     RENAME_TITLE,
     is_valid_title,
 )
-from crewledger.runtime import freeze, freeze_and_count, group_rows
+from crewledger.runtime import freeze, group_rows
 from crewledger.sources.database import Database, Draft, open_draft
 from crewledger.tables import CHANGES, HISTORY, JOB_TITLE
 
@@ -76,10 +76,10 @@ def _stored_holders(db: Database) -> DataFrame:
 
 
 def _replay_until_settled(log: DataFrame, stored: DataFrame) -> DataFrame:
-    changes, beyond_first_block = freeze_and_count(_changes_in_blocks(log), F.col("block") > 0)
+    changes = _changes_in_blocks(log)
     name = F.explode(F.array_compact(F.array("title_nm", "new_title_nm"))).alias("name")
     touched = changes.select("block", name).distinct().join(stored, "name", "left")
-    if not beyond_first_block:
+    if changes.where("block > 0").isEmpty():
         return freeze(_replay_blocks(changes, touched))
 
     guess = touched = freeze(touched)

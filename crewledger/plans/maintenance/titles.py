@@ -149,17 +149,14 @@ def delete_titles_restricted(
         .select("title_id", "title_nm", or_zero("count").alias("referencing_rows"))
     )
     drops = draft.read(CHANGES).where(F.col("action") == DROP_TITLE)
-    targets = drops.select("statement_id", "title_nm").join(titles, "title_nm").distinct()
+    targets = freeze(drops.select("statement_id", "title_nm").join(titles, "title_nm").distinct())
     blockers = targets.where("referencing_rows > 0")
 
     refused = blockers.select("statement_id").distinct()
     outcome = F.when(F.bool_and("refused"), "refused").otherwise("deleted")
-    verdicts = mark_known(targets, refused, "statement_id", "refused").groupBy("title_id")
-    judged = freeze(
-        titles.join(verdicts.agg(outcome.alias("outcome")), "title_id", "left").fillna(
-            {"outcome": "kept"}
-        )
-    )
+    marked = mark_known(targets, refused, "statement_id", "refused", salted=True)
+    verdicts = marked.groupBy("title_id").agg(outcome.alias("outcome"))
+    judged = freeze(titles.join(verdicts, "title_id", "left").fillna({"outcome": "kept"}))
 
     concurrently(
         spark,

@@ -9,7 +9,7 @@ from crewledger.functions.calendar import years_between
 from crewledger.operators.periods import covers
 from crewledger.operators.running import sum_before, with_running
 from crewledger.plans.models.learning import category, estimate_probability, publish_report
-from crewledger.runtime import freeze, freeze_and_count
+from crewledger.runtime import freeze
 from crewledger.sources.database import Database
 from crewledger.tables import EMPLOYEE, HISTORY
 
@@ -49,13 +49,13 @@ def attrition_model(
 def risk_report(risks: DataFrame) -> DataFrame:
     """Give the exact area under the ROC curve, with ties as halves, and mean risk and outcome."""
     leavers, stayers = F.col("leavers"), F.col("stayers")
-    levels, count = freeze_and_count(
+    levels = freeze(
         risks.groupBy("risk").agg(
             F.count_if("has_left").cast("double").alias("leavers"),
             F.count_if(~F.col("has_left")).cast("double").alias("stayers"),
         )
     )
-    ranked = with_running(levels, [], [F.col("risk")], {"safer": sum_before(stayers)}, count)
+    ranked = with_running(levels, [], [F.col("risk")], {"safer": sum_before(stayers)})
     pairs_in_order = F.sum(leavers * (F.col("safer") + stayers / 2))
     employees = F.sum(leavers + stayers)
     return ranked.agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.arithmetic import or_zero
-from crewledger.runtime import freeze_and_count
+from crewledger.runtime import freeze
 from crewledger.sources.database import open_output
 
 # Tasks add up their sums in any order, which moves a fit in its last digits; reruns agree to these.
@@ -68,12 +68,9 @@ def estimate_probability(
     regression run over those counts and the examples are read once. ``caution`` pulls effects
     towards zero, with less force the more examples there are. Without any, the answer is one half.
     """
-    cells, cell_count = freeze_and_count(
-        examples.groupBy(*categories, F.col(label).cast("double").alias("label")).count()
-    )
-    if cell_count == 0:
-        return rows.withColumn("probability", F.lit(0.5))
-    total, positives = cells.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    cells = freeze(examples.groupBy(*categories, F.col(label).cast("int").alias("label")).count())
+    sums = (F.sum("count"), F.sum(F.col("count") * F.col("label")))
+    total, positives = cells.agg(*map(or_zero, sums)).first()
     if positives in (0, total):
         return rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
 

@@ -2,20 +2,20 @@
 
 Pay scales multiply: a title has a level, an office a premium, and every year adds a percentage. So
 the model is linear in the logarithm of salary. It is fitted twice, the second time without the
-salaries that the first fit finds absurd, so that typing errors don't bend it. Each fit solves the
-normal equations in one pass over the data.
+salaries that the first fit finds absurd, so that typing errors don't bend it. Each fit reads the
+positions once.
 """
 
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.calendar import years_between
 from crewledger.plans.directory.positions import positions
 from crewledger.plans.models.learning import category, fit_encoder, linear_score, publish_report
-from crewledger.runtime import freeze, freeze_and_count
+from crewledger.runtime import freeze
 from crewledger.sources.database import Database
 
 SALARY_REPORT = "salary_model_report"
@@ -38,7 +38,7 @@ def salary_model(
     ``salary_model_report`` compares the model's error with that of each title's median.
     """
     is_past = F.col("years") < 0
-    paid, past_count = freeze_and_count(
+    paid = freeze(
         positions(Database.open(spark, folder))
         .where("salary > 0")
         .select(
@@ -47,30 +47,38 @@ def salary_model(
             "salary",
             years_between(F.lit(since), F.col("start_dt")).alias("years"),
             *(category(name).alias(name) for name in _CATEGORIES),
-        ),
-        is_past,
+        )
     )
     past, recent = paid.where(is_past), paid.where(~is_past)
-    if past_count:
-        scored = freeze(_with_expected_salary(past, recent))
-    else:
+    if past.isEmpty():
         scored = recent.withColumn("expected_salary", F.lit(None).cast("double"))
+    else:
+        scored = recent.withColumn("expected_salary", _expected_salary(past))
     publish_report(SALARY_REPORT, _error_report(past, scored), output)
     return scored.select("history_id", "emp_id", "salary", "expected_salary")
 
 
-def _with_expected_salary(past: DataFrame, recent: DataFrame) -> DataFrame:
-    encoder = fit_encoder(past, _CATEGORIES, ["years"])
-    examples = encoder.transform(past).withColumn("label", F.log("salary"))
-    rough = LinearRegression(regParam=_RIDGE).fit(examples)
+def _expected_salary(past: DataFrame) -> Column:
+    is_absurd = F.abs(F.log("salary") - _fit_log_salary(past, F.lit(1.0))) > _ABSURD_LOG_ERROR
+    log_salary = _fit_log_salary(past, F.when(is_absurd, _ABSURD_WEIGHT).otherwise(1.0))
+    limit = F.lit(_LOG_SALARY_LIMIT)
+    return F.exp(F.greatest(F.least(log_salary, limit), -limit))
 
-    is_absurd = F.abs(F.col("label") - linear_score(encoder, rough)) > _ABSURD_LOG_ERROR
-    weighted = examples.withColumn("weight", F.when(is_absurd, _ABSURD_WEIGHT).otherwise(1.0))
-    model = LinearRegression(regParam=_RIDGE, weightCol="weight").fit(weighted)
 
-    limit = F.lit(_LOG_SALARY_LIMIT)
-    log_salary = F.greatest(F.least(linear_score(encoder, model), limit), -limit)
-    return recent.withColumn("expected_salary", F.exp(log_salary))
+def _fit_log_salary(past: DataFrame, weight: Column) -> Column:
+    """Fit on the means per combination of categories and year, whose number is bounded."""
+    cells = freeze(
+        past.withColumn("weight", weight)
+        .groupBy(*_CATEGORIES, F.floor("years").alias("year"), "weight")
+        .agg(
+            F.avg(F.log("salary")).alias("label"),
+            F.avg("years").alias("years"),
+            F.sum("weight").alias("total_weight"),
+        )
+    )
+    encoder = fit_encoder(cells, _CATEGORIES, ["years"])
+    regression = LinearRegression(regParam=_RIDGE, weightCol="total_weight")
+    return linear_score(encoder, regression.fit(encoder.transform(cells)))
 
 
 def _error_report(past: DataFrame, scored: DataFrame) -> DataFrame:

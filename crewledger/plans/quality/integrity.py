@@ -95,7 +95,9 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Find stored rows and pending changes that point to a missing employee or lookup row."""
     db = Database.open(spark, folder)
     dangling = (
-        constraints.orphans(db.read(child), db.read(parent), parent.key).select(
+        constraints.orphans(
+            db.read(child).select(child.key, parent.key), db.read(parent), parent.key
+        ).select(
             F.lit(child.name).alias("table_name"),
             F.lit(parent.key).alias("column_name"),
             F.col(child.key).cast("string").alias("row_key"),

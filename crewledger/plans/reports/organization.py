@@ -50,8 +50,8 @@ def manager_span(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each employee's line of managers to its top, or find that it loops."""
     links = freeze(manager_links(read_table(spark, folder, EMPLOYEE)))
-    tops = climb(links.toDF("node", "parent", "link")).toDF("emp_id", "top_id", "depth")
-    return links.join(tops, "emp_id").withColumn("loops", F.col("top_id").isNull())
+    chains = climb(links.toDF("node", "parent", "link")).toDF(*links.columns, "top_id", "depth")
+    return chains.withColumn("loops", F.col("top_id").isNull())
 
 
 def organization_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.arithmetic import or_zero
 from crewledger.functions.calendar import year_start, years_between
+from crewledger.operators.joins import join_salted
 from crewledger.operators.periods import is_open
 from crewledger.operators.ranking import top_values, value_standings
 from crewledger.plans.directory.positions import positions, with_names
@@ -41,7 +42,7 @@ def salary_standing_in_title(spark: SparkSession, folder: str) -> DataFrame:
     """Compare every current salary with the exact median and the other salaries of its title."""
     current = read_table(spark, folder, HISTORY).where(is_open())
     standings = value_standings(current, "title_id", "salary")
-    return current.join(standings, ["title_id", "salary"]).select(
+    return join_salted(current, standings, ["title_id", "salary"], "inner", "history_id").select(
         "history_id",
         "emp_id",
         "title_id",

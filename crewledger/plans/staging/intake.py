@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.cells import cell_fault, parse_cell
 from crewledger.operators.frames import split_by_reason
 from crewledger.operators.running import sum_before, with_running
-from crewledger.runtime import concurrently, freeze_and_count
+from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Draft, open_draft, read_table
 from crewledger.sources.delimited import MALFORMED_LINE, read_delimited
 from crewledger.spec import Field
@@ -95,14 +95,14 @@ def _line_faults(lines: DataFrame, fields: tuple[Field, ...]) -> Column:
 
 def _ledger(sheet: DataFrame, rows_before: int) -> DataFrame:
     staged = F.col("staged_rows")
-    batches, batch_count = freeze_and_count(
+    batches = freeze(
         sheet.groupBy("batch_id").agg(
             F.count("*").alias("line_count"),
             F.count_if(_line_faults(sheet, STAGING.fields).isNull()).alias("staged_rows"),
         )
     )
     earlier = {"earlier_rows": sum_before(staged)}
-    return with_running(batches, [], [F.col("batch_id")], earlier, batch_count).select(
+    return with_running(batches, [], [F.col("batch_id")], earlier).select(
         "batch_id",
         "line_count",
         "staged_rows",

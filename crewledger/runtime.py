@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from crewledger.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.crewledger.groupRows"
@@ -38,32 +39,40 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/crewledger-{uuid.uuid4().hex}"
 
 
-def freeze(rows: DataFrame, as_table: bool = False) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark's size estimate is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows to the shared folder. Spark's cleaner can remove them once out of use."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def freeze(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor.
 
-    A checkpoint is quicker to write, but inherits its plan's size estimate, which every self-join
-    squares until planning stalls. A loop must therefore now and then freeze ``as_table``.
+    What is known to be small is checkpointed. Anything else becomes a Parquet table that lasts
+    until the application ends. Later steps then read only the columns they need, and are planned
+    by its true size, where a checkpoint would inherit an estimate that every join multiplies.
+    """
+    if fits_broadcast(rows):
+        return checkpoint(rows)
+    spark = rows.sparkSession
+    own_folder = Folder(spark, scratch_folder(spark))
+    rows.write.parquet(own_folder.uri)
+    own_folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(own_folder.uri)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Freeze rows that may be few although Spark can't tell, so that a join can broadcast them.
+
+    That spares the other side of the join its shuffle. If they are many, the join still shuffles.
     """
-    path = scratch_folder(rows.sparkSession)
-    if not as_table:
-        return rows.checkpoint()
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def freeze_and_count(
-    rows: DataFrame, where: Column | None = None, as_table: bool = False
-) -> tuple[DataFrame, int]:
-    """Freeze rows and count them, or those that satisfy ``where``, without reading them again."""
-    count = F.count("*") if where is None else F.count_if(where)
-    if as_table:
-        frozen = freeze(rows, as_table)
-        return frozen, frozen.agg(count).first()[0]
-    # The metric is read by name. In Spark 4.1 an ``Observation`` object would leave the session
-    # unserializable, and every MLlib classifier fitted in it afterwards unusable.
-    observed = rows.observe("frozen", count)
-    frozen = freeze(observed)
-    return frozen, observed._jdf.queryExecution().observedMetrics().apply("frozen").getLong(0)
+    return rows if fits_broadcast(rows) else freeze(rows)
 
 
 def group_rows(spark: SparkSession) -> int:

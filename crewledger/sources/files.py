@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 import uuid
 
@@ -55,5 +55,9 @@ class Folder:
         owner_only = self._hadoop.permission.FsPermission("700")
         self._file_system.setPermission(self._child(name), owner_only)
 
+    def discard_at_exit(self) -> None:
+        """Have this folder removed when the application ends. Only for one that it just made."""
+        self._file_system.deleteOnExit(self._path)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

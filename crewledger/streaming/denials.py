@@ -31,7 +31,7 @@ def count_denials(
     granted = freeze(coverage(db))
     wants_salary = F.col("column_name").isin(*SALARY_COLUMNS)
     salary_tables = db.read(CATALOG).where(wants_salary).select("table_name").distinct()
-    denied = ~F.col("allowed")
+    hour, denied = utc_hour(F.col("requested_at")).alias("hour_start"), ~F.col("allowed")
     reads_salary = (F.col("privilege_type") == SELECT) & (
         wants_salary | ((F.col("column_name") == ALL_COLUMNS) & F.col("has_salary"))
     )
@@ -39,9 +39,9 @@ def count_denials(
     def count(draft: Draft, batch: DataFrame) -> None:
         unseen = first_deliveries(batch, draft, SEEN_REQUESTS, "request_id")
         new = draft.append(SEEN_REQUESTS, unseen)
-        counts = freeze(
+        counts = (
             mark_known(decide(new, granted), salary_tables, "table_name", "has_salary")
-            .groupBy(utc_hour(F.col("requested_at")).alias("hour_start"), "grantee")
+            .groupBy(hour, "grantee")
             .agg(
                 F.count("*").alias("requests"),
                 F.count_if(denied).alias("denied"),
@@ -49,7 +49,7 @@ def count_denials(
             )
         )
         if draft.has(HOURLY_COUNTS):
-            so_far = draft.read(HOURLY_COUNTS, counts.select(*_HOUR_KEY))
+            so_far = draft.read(HOURLY_COUNTS, new.select(hour, "grantee"))
             both = counts.unionByName(so_far).groupBy(*_HOUR_KEY)
             counts = both.agg(*(F.sum(name).alias(name) for name in _COUNTS))
         draft.upsert(HOURLY_COUNTS, counts, _HOUR_KEY)

@@ -46,11 +46,7 @@ def apply_batches(
             # Spark commits a batch's state only when all its rows have been read.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            apply(draft, batch)
-        finally:
-            batch.unpersist()
+        apply(draft, batch)
         draft.notes[_LAST_BATCH] = number
         draft.publish()
 

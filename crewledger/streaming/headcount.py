@@ -8,7 +8,7 @@ from crewledger.functions.arithmetic import or_zero
 from crewledger.operators.joins import mark_known
 from crewledger.plans.maintenance.change_log import END_EMPLOYMENT, TRANSFER
 from crewledger.plans.reports.service import employees_with_service
-from crewledger.runtime import concurrently, freeze
+from crewledger.runtime import checkpoint, concurrently
 from crewledger.sources.database import Database, Draft, open_output
 from crewledger.streaming.feeds import apply_batches
 from crewledger.tables import DEPARTMENT
@@ -43,7 +43,9 @@ def track_headcount(
     )
 
     def recount(draft: Draft, batch: DataFrame) -> None:
-        before = freeze(draft.read(PLACEMENTS, batch.select("emp_id")).join(batch, "emp_id"))
+        changed = checkpoint(batch)
+        placed = draft.read(PLACEMENTS, changed.select("emp_id"))
+        before = checkpoint(placed.join(changed, "emp_id"))
         after = before.select(
             "emp_id",
             F.coalesce("moved_to", "dept_id").alias("dept_id"),

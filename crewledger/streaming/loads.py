@@ -10,7 +10,7 @@ from crewledger.operators.frames import split_by_reason
 from crewledger.plans.loading.lookups import NAME_KEY, extend_lookups, staged_names, stored_names
 from crewledger.plans.staging import rules
 from crewledger.plans.staging.intake import REJECTED_LINES, split_lines
-from crewledger.runtime import concurrently, freeze
+from crewledger.runtime import concurrently
 from crewledger.sources.database import Database, Draft
 from crewledger.streaming.feeds import apply_batches
 from crewledger.tables import STAGING
@@ -55,14 +55,7 @@ def keep_lookups(staged: DataFrame, output: str, every: str | None = None) -> St
     """Give every new staged name an id in its lookup. Rows are only appended, so no id changes."""
 
     def extend(draft: Draft, batch: DataFrame) -> None:
-        names = freeze(staged_names(batch))
-        concurrently(
-            draft.spark,
-            [
-                lambda: extend_lookups(draft, names),
-                lambda: draft.append(NAME_COUNTS, names.select(*NAME_KEY, "staged_rows")),
-            ],
-        )
+        extend_lookups(draft, draft.append(NAME_COUNTS, staged_names(batch)))
 
     return apply_batches(staged, output, extend, every)
 

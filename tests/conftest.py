@@ -73,5 +73,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def small_groups(configure) -> None:
-    """Treat a key with a handful of rows as hot, so that small tables take the large-data paths."""
+    """Make small tables take the paths of large ones: nothing is broadcast, and 8 rows are hot."""
     configure(GROUP_ROWS, 8)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

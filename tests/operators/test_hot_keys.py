@@ -33,9 +33,8 @@ def largest_task_share(rows):
 
 @pytest.fixture
 def fixed_tasks(configure):
-    """Keep Spark from merging small tasks or broadcasting, as it would at a large scale."""
+    """Keep Spark from merging small tasks, which it would not do at a large scale."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

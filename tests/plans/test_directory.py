@@ -7,6 +7,7 @@ from crewledger import Database
 from crewledger.plans import access, directory, reports
 from crewledger.plans.directory import search
 from crewledger.plans.directory.sql_objects import register_database
+from crewledger.tables import EMPLOYEE
 from tests.brute_force import matches_pattern
 from tests.builders import employee, period, tuples
 
@@ -54,7 +55,8 @@ def test_salary_cannot_be_reached_through_the_public_view(spark, sample_firm):
     "pattern", ["PERSON 1_", "%o'vr%", r"\Orvella%", r"%\%)", "a\\", "' OR ''='", "{x}", "nobody"]
 )
 def test_the_history_function_takes_any_pattern_as_data(spark, odd_firm, pattern):
-    history = search.named_history(Database.open(spark, odd_firm)).drop("history_id")
+    db = Database.open(spark, odd_firm)
+    history = search.named_history(db, db.read(EMPLOYEE))
     expected = [row for row in tuples(history) if matches_pattern(pattern, row[0])]
 
     assert tuples(directory.job_history_function(spark, odd_firm, pattern)) == expected

@@ -33,17 +33,19 @@ def test_a_local_session_gets_one_temporary_folder():
     assert runtime.shared_folder(session) == runtime.shared_folder(session)
 
 
-@pytest.mark.parametrize("as_table", [False, True])
-def test_frozen_rows_are_counted_and_never_recomputed(spark, as_table):
+@pytest.mark.parametrize(("broadcast_limit", "is_table"), [("10m", False), ("-1", True)])
+def test_frozen_rows_are_never_recomputed(spark, configure, broadcast_limit, is_table):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = spark.range(10).withColumn("moment", F.unix_micros(F.current_timestamp()))
-    frozen, count = runtime.freeze_and_count(rows, F.col("id") > 6, as_table)
-    assert count == 3
+    frozen = runtime.freeze(rows)
+    assert bool(frozen.inputFiles()) == is_table
     assert sorted(frozen.collect()) == sorted(frozen.collect())
 
 
-def test_an_empty_join_is_counted_as_zero(spark):
-    nothing = spark.range(5).groupBy("id").count().where("count > 1")
-    assert runtime.freeze_and_count(nothing.join(spark.range(5), "id"))[1] == 0
+def test_measuring_shows_that_few_of_many_rows_can_be_broadcast(spark):
+    few = spark.range(5_000_000).where("id < 3")
+    assert not runtime.fits_broadcast(few)
+    assert runtime.fits_broadcast(runtime.measured(few))
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
