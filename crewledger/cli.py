@@ -9,8 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger import plans, streaming
+from crewledger.plans.access.roles import register_for_role
 from crewledger.plans.directory.sql_objects import register_database
-from crewledger.plans.loading.database import install, verify_installation
+from crewledger.plans.loading.database import install, refresh, verify_installation
+from crewledger.plans.staging.intake import stage_files
 from crewledger.session import build_session
 from crewledger.sources.database import Database
 from crewledger.sources.delimited import read_delimited
@@ -47,10 +49,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list)
 
-    installer = add("install", _install)
-    installer.add_argument("exports", help="folder of delimited files with the 15 headers")
-    installer.add_argument("database")
-    installer.add_argument("--separator", default=",")
+    for name, command in (("install", _install), ("refresh", _refresh)):
+        loader = add(name, command)
+        loader.add_argument("exports", help="folder of delimited files with the 15 headers")
+        loader.add_argument("database")
+        loader.add_argument("--separator", default=",")
 
     runner = add("run", _run, result)
     runner.add_argument("job", choices=plans.all_jobs(), metavar="job")
@@ -61,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     querier.add_argument("database")
     querier.add_argument("query")
     querier.add_argument("--version", type=int, help="an earlier version of the database")
+    querier.add_argument("--role", help="see only the tables and columns that this role may read")
 
     follower = add("stream", _stream)
     follower.add_argument("job", choices=_STREAMS)
@@ -87,6 +91,15 @@ def _install(options: argparse.Namespace) -> None:
     verify_installation(spark, options.database).show(truncate=False)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """merge newer spreadsheet exports into a database, keeping its ids"""
+    spark = _session()
+    draft = Database.open(spark, options.database).draft()
+    refresh(draft, stage_files(draft, options.exports, separator=options.separator))
+    draft.publish()
+    verify_installation(spark, options.database).show(truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     """run a job; one that writes changes nothing unless it is given output=FOLDER"""
     job = plans.all_jobs()[options.job]
@@ -101,8 +114,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """run Spark SQL on the tables, the views and the history function"""
-    spark = _session()
-    register_database(Database.open(spark, options.database, options.version))
+    spark = _session().newSession()
+    db = Database.open(spark, options.database, options.version)
+    if options.role:
+        register_for_role(db, options.role)
+    else:
+        register_database(db)
     _deliver(spark.sql(options.query), options)
 
 

@@ -1,22 +1,12 @@
-"""Constraint checks. Each returns its violations as rows; ``enforce`` turns them into an error."""
+"""Listing what breaks a constraint, so that it can be corrected."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.cells import too_long
-from crewledger.operators.frames import labelled_rows, union_all
-from crewledger.operators.joins import join_salted, mark_known
-from crewledger.spec import TableSpec
-
-
-class ConstraintViolation(ValueError):
-    """Rows break constraints. ``violations`` maps each broken one to its number of rows."""
-
-    def __init__(self, violations: Mapping[str, int]):
-        self.violations = dict(sorted(violations.items()))
-        super().__init__("; ".join(f"{name}: {n} rows" for name, n in self.violations.items()))
+from crewledger.operators.frames import labelled_rows
+from crewledger.operators.joins import join_salted
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,88 +47,3 @@ def cell_violations(rows: DataFrame, row_id: str, faults: Mapping[str, Column])
     }
     listed = rows.select(row_id, labelled_rows("column_name", cells))
     return listed.where(F.col("violation").isNotNull())
-
-
-def required_report(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Count the nulls in each required column.
-
-    Like all the reports here, it has one row per constraint: ``table_name``, ``column_name``,
-    ``rule`` and ``violating_rows``.
-    """
-    broken = {name: F.col(name).isNull() for name in spec.required}
-    return _row_rule_report(spec, rows, "not_null", broken)
-
-
-def width_report(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Count the values that exceed their column's width."""
-    limited = (field for field in spec.fields if field.width)
-    broken = {field.name: too_long(F.col(field.name), field.width) for field in limited}
-    return _row_rule_report(spec, rows, "width", broken)
-
-
-def key_report(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Count the rows that break the primary key or a unique column."""
-    reports = [_summary(spec, spec.key, "primary_key", key_violations(rows, spec.key))]
-    for name in spec.unique:
-        reports.append(_summary(spec, name, "unique", unique_violations(rows, [name])))
-    return union_all(reports)
-
-
-def foreign_key_report(spec: TableSpec, rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Count the rows whose foreign key has no parent."""
-    return _summary(spec, key, "foreign_key", _uses(rows, parents, key).where("NOT has_parent"))
-
-
-def restrict_report(spec: TableSpec, rows: DataFrame, doomed: DataFrame, key: str) -> DataFrame:
-    """Count the rows that would lose their parent if the ``doomed`` parents were deleted."""
-    return _summary(spec, key, "restrict", _uses(rows, doomed, key).where("has_parent"))
-
-
-def table_report(
-    spec: TableSpec, read: Callable[[TableSpec], DataFrame], changed: DataFrame | None = None
-) -> DataFrame:
-    """Check a table's required columns, keys and foreign keys, reading tables through ``read``.
-
-    Given the ``changed`` rows, only their foreign keys are checked, so that an old dangling one
-    doesn't block every later load.
-    """
-    rows = read(spec)
-    referring = rows if changed is None else changed
-    reports = [required_report(spec, rows), key_report(spec, rows)]
-    for parent in spec.parents:
-        reports.append(foreign_key_report(spec, referring, read(parent), parent.key))
-    return union_all(reports)
-
-
-def enforce(reports: Iterable[DataFrame]) -> None:
-    """Run reports as one job, and raise ``ConstraintViolation`` if any counts a violation."""
-    broken = union_all(reports).where(F.col("violating_rows") > 0).collect()
-    if broken:
-        raise ConstraintViolation(
-            {f"{row.table_name}.{row.column_name} {row.rule}": row.violating_rows for row in broken}
-        )
-
-
-def _row_rule_report(
-    spec: TableSpec, rows: DataFrame, rule: str, broken: Mapping[str, Column]
-) -> DataFrame:
-    counts = {
-        name: {"rule": F.lit(rule), "violating_rows": F.count_if(condition)}
-        for name, condition in broken.items()
-    }
-    return rows.select(F.lit(spec.name).alias("table_name"), labelled_rows("column_name", counts))
-
-
-def _uses(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Count rows per foreign key value before looking for its parent, so that no value is hot."""
-    used = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return mark_known(used, parents, key, "has_parent")
-
-
-def _summary(spec: TableSpec, column: str, rule: str, violations: DataFrame) -> DataFrame:
-    return violations.agg(
-        F.lit(spec.name).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("violating_rows"),
-    )

@@ -3,9 +3,17 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.constants import constant
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """Make one partition of a few given rows, without starting Python workers for them."""
+    listed = constant(list(rows), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeated rows."""

@@ -1,12 +1,12 @@
 """Consecutive row numbers and generated ids, without a window that ends in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.constants import constant
 from crewledger.runtime import freeze
 
 # A monotonically increasing id is the partition number, then this many bits of row number.
@@ -31,7 +31,7 @@ def number_rows(
     )
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = json.dumps(list(accumulate(in_order, initial=after + 1)))
-    first = F.get(F.from_json(F.lit(firsts), "array<bigint>"), partition)
-    return placed.select((first + F.col("_place") % 2**_ROW_BITS).alias(name), *rows.columns)
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    firsts = constant(list(accumulate(in_order, initial=after + 1)), "array<bigint>")
+    number = F.get(firsts, partition) + F.col("_place") % 2**_ROW_BITS
+    return placed.select(number.alias(name), *rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.graphs import nearest_source
 from crewledger.plans.access.grants import (
     GRANT,
+    MEMBER,
     REVOKE,
     SALARY_COLUMNS,
     SELECT,
@@ -15,12 +16,10 @@ from crewledger.plans.access.grants import (
 from crewledger.sources.database import Database
 from crewledger.tables import CATALOG, GRANT_LOG
 
-_MEMBER = "MEMBER"
-
 
 def memberships(log: DataFrame) -> DataFrame:
     """List each ``role_name`` and ``grantee`` whose latest membership entry is a grant."""
-    is_membership = (F.col("privilege_type") == _MEMBER) & F.col("role_name").isNotNull()
+    is_membership = (F.col("privilege_type") == MEMBER) & F.col("role_name").isNotNull()
     return (
         log.where(is_membership & F.col("action").isin(GRANT, REVOKE))
         .groupBy("role_name", "grantee")

@@ -5,54 +5,25 @@ copy really lacks it. Each role gets a database folder of its own, so that file
 keep it to that.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.frames import union_all
+from crewledger.operators.frames import constant_rows, union_all
 from crewledger.plans.access.decisions import ALL_COLUMNS
-from crewledger.plans.access.grants import SELECT, coverage
-from crewledger.plans.directory.views import (
-    FULL_VIEW,
-    PUBLIC_VIEW,
-    REPLICA_VIEW,
-    flat_positions,
-    full_view,
-    public_view,
-)
+from crewledger.plans.access.policy import HISTORY_WITHOUT_SALARY, STANDARD_ROLES
+from crewledger.plans.access.roles import read_object, readable_columns, restrict
+from crewledger.plans.directory.views import REPLICA_VIEW, VIEW_COLUMNS, flat_positions
 from crewledger.runtime import concurrently, freeze, scratch_folder
 from crewledger.sources.database import Database, Draft, read_table
-from crewledger.tables import CATALOG, HISTORY, NORMALIZED, SHEET_HEADERS
+from crewledger.tables import HISTORY
 
-# The roles for which extracts are published: non-managers, all employees, HR and management.
-STANDARD_ROLES = ("NoMgr", "general_emp", "hr_staff", "mgmt_staff")
-
-_HISTORY_WITHOUT_SALARY = tuple(name for name in HISTORY.columns if name != "salary")
 _SUMMARY = "grantee string, table_name string, column_list string, row_count bigint"
 
 
-class AccessDenied(PermissionError):
-    """A column was asked for, or found in an extract, that the role may not read."""
-
-
-def restrict(
-    rows: DataFrame, readable: Sequence[str], requested: Sequence[str] | None = None
-) -> DataFrame:
-    """Select the requested columns, by default all readable ones; ``*`` asks for every column.
-
-    A request that includes an unreadable column is refused whole, not masked.
-    """
-    wanted = list(readable if requested is None else requested)
-    if ALL_COLUMNS in wanted:
-        wanted = rows.columns
-    denied = [name for name in wanted if name not in readable]
-    if denied:
-        raise AccessDenied(f"Permission denied for {', '.join(denied)}")
-    return rows.select(*wanted).alias("extract")
-
-
 def publish_extracts(
     spark: SparkSession, output: str, extracts: Mapping[str, Mapping[str, DataFrame]]
 ) -> dict[str, Database]:
@@ -84,21 +55,14 @@ def publish_role_extracts(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    roles: Sequence[str] = STANDARD_ROLES,
+    roles: Sequence[str] = tuple(STANDARD_ROLES),
 ) -> DataFrame:
     """Publish for each role every table and view with only the columns that it may read."""
     db = Database.open(spark, folder)
-    views = {
-        PUBLIC_VIEW: public_view(db),
-        FULL_VIEW: full_view(db),
-        REPLICA_VIEW: flat_positions(db).toDF(*SHEET_HEADERS.values()),
-    }
-    objects = {spec.name: db.read(spec) for spec in NORMALIZED} | views
-    readable = _readable_columns(db, roles, objects)
-
-    shared = [name for name in views if sum(name in tables for tables in readable.values()) > 1]
-    frozen = concurrently(spark, [partial(freeze, views[name]) for name in shared])
-    objects.update(zip(shared, frozen, strict=True))
+    readable = readable_columns(db, roles)
+    readers = Counter(name for tables in readable.values() for name in tables)
+    sources = concurrently(spark, [partial(_source, db, *entry) for entry in readers.items()])
+    objects = dict(zip(readers, sources, strict=True))
     extracts = {
         role: {name: restrict(objects[name], columns) for name, columns in tables.items()}
         for role, tables in readable.items()
@@ -117,7 +81,7 @@ def publish_role_extracts(
         for role, tables in readable.items()
         for name, columns in tables.items()
     ]
-    return union_all(summaries) if summaries else spark.createDataFrame([], _SUMMARY)
+    return union_all(summaries) if summaries else constant_rows(spark, [], _SUMMARY)
 
 
 def history_extract_without_salary(
@@ -125,7 +89,7 @@ def history_extract_without_salary(
     folder: str,
     output: str | None = None,
     role: str = "NoMgr",
-    readable: Sequence[str] = _HISTORY_WITHOUT_SALARY,
+    readable: Sequence[str] = HISTORY_WITHOUT_SALARY,
     requested: Sequence[str] = (),
 ) -> DataFrame:
     """Publish job history as a non-management role's only extract: every row, but no salary.
@@ -138,23 +102,13 @@ def history_extract_without_salary(
     return published[role].read(HISTORY.name)
 
 
-def _readable_columns(
-    db: Database, roles: Sequence[str], objects: Mapping[str, DataFrame]
-) -> dict[str, dict[str, list[str]]]:
-    """Look up each role's readable columns per object: at most roles times columns entries."""
-    granted = (
-        coverage(db)
-        .where(F.col("grantee").isin(*roles) & (F.col("privilege_type") == SELECT))
-        .where(F.col("table_name").isin(*objects))
-        .select("grantee", "table_name", F.explode("open_columns").alias("column_name"))
-        .join(db.read(CATALOG), ["table_name", "column_name"])
-        .select("grantee", "table_name", "ordinal_position", "column_name")
-    )
-    readable = {role: {} for role in roles}
-    for role, table, _, column in sorted(granted.collect()):
-        if column in objects[table].columns:
-            readable[role].setdefault(table, []).append(column)
-    return readable
+def _source(db: Database, name: str, readers: int) -> DataFrame:
+    """Read what extracts are cut from. Files need no sorting, and a view is joined only once."""
+    if name == REPLICA_VIEW:
+        rows = flat_positions(db).toDF(*VIEW_COLUMNS[name])
+    else:
+        rows = read_object(db, name)
+    return freeze(rows) if name in VIEW_COLUMNS and readers > 1 else rows
 
 
 def _write_extract(draft: Draft, name: str, rows: DataFrame) -> None:

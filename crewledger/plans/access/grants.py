@@ -13,13 +13,13 @@ from crewledger.sources.database import Database, read_table
 from crewledger.tables import CATALOG, GRANT_LOG
 
 GRANT, REVOKE = "GRANT", "REVOKE"
-SELECT = "SELECT"
+SELECT, MEMBER = "SELECT", "MEMBER"
 SCOPE = ["grantee", "table_name", "privilege_type"]
 
 # The names under which salary appears in tables and views.
 SALARY_COLUMNS = ("salary", "SALARY")
 
-_TABLE_OPERATIONS = [SELECT, "INSERT", "UPDATE", "DELETE"]
+TABLE_OPERATIONS = [SELECT, "INSERT", "UPDATE", "DELETE"]
 _COLUMN_OPERATIONS = [SELECT, "INSERT", "UPDATE", "REFERENCES"]
 
 
@@ -95,21 +95,21 @@ def effective_grants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def column_privileges(spark: SparkSession, folder: str) -> DataFrame:
-    """List every grantee's privileges column by column; a table grant covers all its columns."""
+def column_privileges(spark: SparkSession, folder: str, grantee: str | None = None) -> DataFrame:
+    """List one or every grantee's privileges by column; a table grant covers all its columns."""
     listed = (
         coverage(Database.open(spark, folder))
-        .where(F.col("privilege_type").isin(_COLUMN_OPERATIONS))
+        .where(F.col("privilege_type").isin(_COLUMN_OPERATIONS) & _is_for(grantee))
         .withColumn("column_name", F.explode("open_columns"))
         .select("grantee", "table_name", "column_name", "privilege_type")
     )
     return listed.orderBy(*listed.columns)
 
 
-def table_privileges(spark: SparkSession, folder: str) -> DataFrame:
-    """List every grantee's privileges on whole tables and views; column grants don't appear."""
+def table_privileges(spark: SparkSession, folder: str, grantee: str | None = None) -> DataFrame:
+    """List one or every grantee's privileges on whole tables; column grants don't appear."""
     db = Database.open(spark, folder)
-    whole_tables = db.read(GRANT_LOG).where(F.col("column_name").isNull())
+    whole_tables = db.read(GRANT_LOG).where(F.col("column_name").isNull() & _is_for(grantee))
     known = whole_tables.join(db.read(CATALOG), "table_name", "left_semi")
     return grants_in_force(known).select(*SCOPE).orderBy(*SCOPE)
 
@@ -125,7 +125,7 @@ def access_matrix(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
         .withColumn("tables", tables.scalar())
         .select("grantee", F.inline("tables"))
-        .withColumn("privilege_type", F.explode(F.lit(_TABLE_OPERATIONS)))
+        .withColumn("privilege_type", F.explode(F.lit(TABLE_OPERATIONS)))
     )
     counts = coverage(db).select(*SCOPE, F.size("open_columns").cast("long").alias("granted"))
     granted = or_zero("granted")
@@ -136,3 +136,7 @@ def access_matrix(spark: SparkSession, folder: str) -> DataFrame:
         "total_columns",
         level.otherwise("some").alias("access_level"),
     )
+
+
+def _is_for(grantee: str | None) -> Column:
+    return F.lit(True) if grantee is None else F.col("grantee") == grantee

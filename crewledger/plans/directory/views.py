@@ -31,6 +31,12 @@ _DIRECTORY_COLUMNS = (
     "manager_nm",
     "location",
 )
+VIEW_COLUMNS = {
+    PUBLIC_VIEW: [*_DIRECTORY_COLUMNS, "office_city", "office_state", "education_level"],
+    FULL_VIEW: [*_DIRECTORY_COLUMNS, "salary", "start_dt", "end_dt", "education_level"],
+    REPLICA_VIEW: list(SHEET_HEADERS.values()),
+}
+
 _STAGING_NAMES = {
     "title_nm": "job_title",
     "dept_nm": "department_nm",
@@ -43,27 +49,24 @@ _STAGING_NAMES = {
 def public_view(db: Database) -> DataFrame:
     """Current positions with their office, and no way to salary."""
     current = positions(db, *LOOKUPS, current=True, with_salary=False)
-    return current.withColumnsRenamed(DISPLAY_NAMES).select(
-        *_DIRECTORY_COLUMNS, "office_city", "office_state", "education_level"
-    )
+    return current.withColumnsRenamed(DISPLAY_NAMES).select(VIEW_COLUMNS[PUBLIC_VIEW])
 
 
 def full_view(db: Database) -> DataFrame:
     """Current positions with their salary and dates."""
     current = positions(db, *LOOKUPS, current=True)
-    return current.withColumnsRenamed(DISPLAY_NAMES).select(
-        *_DIRECTORY_COLUMNS, "salary", "start_dt", "end_dt", "education_level"
-    )
+    return current.withColumnsRenamed(DISPLAY_NAMES).select(VIEW_COLUMNS[FULL_VIEW])
 
 
 def flat_positions(db: Database) -> DataFrame:
     """All positions in the 15 staging columns, with names in place of ids."""
-    return positions(db, *LOOKUPS).withColumnsRenamed(_STAGING_NAMES).select(*SHEET_HEADERS)
+    return _flattened(positions(db, *LOOKUPS))
 
 
 def replica_view(db: Database) -> DataFrame:
     """All positions under the spreadsheet's headers, by employee and start date."""
-    return flat_positions(db).orderBy("emp_id", "start_dt").toDF(*SHEET_HEADERS.values())
+    ordered = positions(db, *LOOKUPS).orderBy("emp_id", "start_dt", "history_id")
+    return _flattened(ordered).toDF(*VIEW_COLUMNS[REPLICA_VIEW])
 
 
 VIEWS = {PUBLIC_VIEW: public_view, FULL_VIEW: full_view, REPLICA_VIEW: replica_view}
@@ -117,3 +120,7 @@ def export_spreadsheet(spark: SparkSession, folder: str, output: str | None = No
     rows = flat_positions(Database.open(spark, folder)).withColumn("salary", salary)
     write_delimited(rows, output, SHEET_HEADERS)
     return read_delimited(spark.read, output, SHEET_HEADERS).drop(MALFORMED_LINE)
+
+
+def _flattened(held: DataFrame) -> DataFrame:
+    return held.withColumnsRenamed(_STAGING_NAMES).select(*SHEET_HEADERS)

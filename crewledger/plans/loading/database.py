@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.constraints import enforce, table_report
 from crewledger.operators.frames import row_counts
 from crewledger.operators.periods import is_open
+from crewledger.operators.validation import enforce, table_checks
+from crewledger.plans.access.policy import set_up_access
 from crewledger.plans.directory.sql_objects import register_database
 from crewledger.plans.directory.views import VIEWS, register_view
 from crewledger.plans.loading.employees import latest_employees, upsert_employees
@@ -28,16 +29,21 @@ from crewledger.tables import (
 QUARANTINE = "quarantine"
 
 _COMPLETE_TABLES = "complete_tables"
+_PUBLISHED_LOADS = "published_loads"
 
 
 def install(spark: SparkSession, exports: str, output: str, **dialect) -> Database:
     """Turn a folder of delimited spreadsheet exports into a database, and offer it to SQL users.
 
     Lines that don't fit the staging types go to ``rejected_lines``, and staged rows that lack a
-    required value to ``quarantine``. Installing again gives the same tables as a new version.
+    required value to ``quarantine``. A new database gets the standard roles. Installing again gives
+    the same tables as a new version.
     """
     draft = open_output(spark, output)
-    normalize(draft, stage_files(draft, exports, **dialect))
+    staging, _ = concurrently(
+        spark, [lambda: stage_files(draft, exports, **dialect), lambda: set_up_access(draft)]
+    )
+    normalize(draft, staging)
     db = draft.publish()
     register_database(db)
     return db
@@ -53,7 +59,7 @@ def normalize(draft: Draft, staging: DataFrame) -> None:
     concurrently(
         draft.spark, [lambda: _build_employee(draft, valid), lambda: _build_history(draft, valid)]
     )
-    enforce(table_report(spec, draft.read) for spec in NORMALIZED)
+    enforce(table_checks(NORMALIZED, draft.read))
 
 
 def normalize_resumably(
@@ -63,7 +69,8 @@ def normalize_resumably(
 
     Finished tables are recorded in a work area under ``load_name``. Called again with that name
     and the same rows, the load goes on where it stopped. Readers of ``output`` see nothing of it
-    until all tables are complete. ``stop_after`` names a table after which to pause.
+    until all tables are complete, and a load that has been published is never published again.
+    ``stop_after`` names a lookup or the employee table, after which to pause.
     """
     spark = staging.sparkSession
     valid, rejected = rules.split_valid(staging)
@@ -77,14 +84,17 @@ def normalize_resumably(
         if tables[0].name not in complete:
             draft = work.draft()
             build(draft, valid)
-            enforce(table_report(spec, draft.read) for spec in tables)
+            enforce(table_checks(tables, draft.read))
             draft.notes[_COMPLETE_TABLES] = [*complete, *(spec.name for spec in tables)]
             work = draft.publish()
 
     draft = open_output(spark, output)
-    draft.adopt(work)
-    draft.replace(QUARANTINE, rejected)
-    draft.publish()
+    published_loads = draft.notes.get(_PUBLISHED_LOADS, [])
+    if load_name not in published_loads:
+        draft.adopt(work)
+        draft.replace(QUARANTINE, rejected)
+        draft.notes[_PUBLISHED_LOADS] = [*published_loads, load_name]
+        draft.publish()
     return work.notes[_COMPLETE_TABLES]
 
 
@@ -107,7 +117,7 @@ def refresh(draft: Draft, staging: DataFrame) -> None:
     )
     is_changed = F.col("outcome") != "unchanged"
     changed = {EMPLOYEE: employees.where(is_changed), HISTORY: history.where(is_changed)}
-    enforce(table_report(spec, draft.read, changed.get(spec)) for spec in NORMALIZED)
+    enforce(table_checks(NORMALIZED, draft.read, changed))
 
 
 def normalize_staging(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.cleansing import reasons
 from crewledger.operators.changes import upsert
-from crewledger.operators.constraints import enforce, table_report
 from crewledger.operators.dedupe import first_per_key
 from crewledger.operators.frames import split_by_reason
+from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.staging import rules
 from crewledger.runtime import concurrently
 from crewledger.sources.database import Database, Draft, open_draft
@@ -54,7 +54,7 @@ def load_employee(spark: SparkSession, folder: str, output: str | None = None) -
             lambda: draft.replace(EMPLOYEE_QUARANTINE, rejected),
         ],
     )
-    enforce([table_report(EMPLOYEE, draft.read)])
+    enforce(table_checks([EMPLOYEE], draft.read))
     return draft.publish().read(EMPLOYEE)
 
 
@@ -69,6 +69,7 @@ def merge_employees(spark: SparkSession, folder: str, output: str | None = None)
             lambda: draft.replace(EMPLOYEE_QUARANTINE, rejected),
         ],
     )
-    enforce([table_report(EMPLOYEE, draft.read, merged.where("outcome <> 'unchanged'"))])
+    changed = merged.where("outcome <> 'unchanged'")
+    enforce(table_checks([EMPLOYEE], draft.read, {EMPLOYEE: changed}))
     draft.publish()
     return merged

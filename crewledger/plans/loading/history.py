@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.cleansing import reasons
 from crewledger.functions.ordering import nulls_last
-from crewledger.operators.constraints import enforce, key_report
 from crewledger.operators.dedupe import first_per_key
 from crewledger.operators.frames import split_by_reason
 from crewledger.operators.joins import join_salted, mark_known
 from crewledger.operators.numbering import number_rows
+from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.staging import rules
 from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Draft, open_draft
@@ -54,7 +54,10 @@ def upsert_history(draft: Draft, resolved: DataFrame) -> DataFrame:
 
 
 def load_job_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build job history from staging: one row per staged position, repeats included."""
+    """Build job history from staging: one row per staged position, repeats included.
+
+    Employees are not looked at, so it may run before they are loaded.
+    """
     draft = open_draft(spark, folder, output)
     usable, rejected = _split_positions(draft, draft.read(STAGING), {})
     concurrently(
@@ -64,7 +67,6 @@ def load_job_history(spark: SparkSession, folder: str, output: str | None = None
             lambda: draft.replace(HISTORY_QUARANTINE, rejected),
         ],
     )
-    enforce([key_report(HISTORY, draft.read(HISTORY))])
     return draft.publish().read(HISTORY)
 
 
@@ -81,7 +83,8 @@ def merge_job_history(spark: SparkSession, folder: str, output: str | None = Non
             lambda: draft.replace(HISTORY_QUARANTINE, rejected),
         ],
     )
-    enforce([key_report(HISTORY, merged)])
+    changed = merged.where("outcome <> 'unchanged'")
+    enforce(table_checks([HISTORY], draft.read, {HISTORY: changed}))
     draft.publish()
     return merged
 

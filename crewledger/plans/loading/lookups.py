@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.cleansing import any_null
-from crewledger.operators.constraints import enforce, table_report
 from crewledger.operators.dedupe import most_frequent
 from crewledger.operators.frames import labelled_rows, union_all
 from crewledger.operators.running import rows_before, with_running
+from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.staging.rules import NAME_SOURCES, cleansed, education_rank
 from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Database, Draft, open_draft, open_output, read_table
@@ -91,7 +91,7 @@ def merge_lookups(spark: SparkSession, folder: str, output: str | None = None) -
     draft = open_draft(spark, folder, output)
     highest = concurrently(spark, [partial(draft.highest_id, spec) for spec in LOOKUPS])
     extend_lookups(draft, staged_names(draft.read(STAGING)))
-    enforce(table_report(spec, draft.read) for spec in LOOKUPS)
+    enforce(table_checks(LOOKUPS, draft.read))
     is_new = F.coalesce(
         *(
             F.when(F.col("table_name") == spec.name, F.col("lookup_id") > highest_before)
@@ -133,5 +133,5 @@ def _load_lookup(
     if any(draft.has(child) for child in children_of(spec)):
         raise ValueError(f"Stored rows use the ids of {spec.name}; merge_lookups keeps them")
     build_lookups(draft, read_table(spark, folder, STAGING), [spec])
-    enforce([table_report(spec, draft.read)])
+    enforce(table_checks([spec], draft.read))
     return draft.publish().read(spec)

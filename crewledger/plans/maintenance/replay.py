@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.operators.constraints import enforce, table_report
 from crewledger.operators.joins import join_salted, mark_known
 from crewledger.operators.numbering import number_rows
+from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.maintenance.change_log import (
     ADD_TITLE,
     DROP_TITLE,
@@ -52,7 +52,7 @@ def replay_titles(draft: Draft, log: DataFrame) -> DataFrame:
         .select(F.col("name").alias("title_nm"), "holder.*")
     )
     draft.replace(JOB_TITLE, holders.join(new_ids, "added_by", "left").select(title_id, "title_nm"))
-    enforce([table_report(JOB_TITLE, draft.read)])
+    enforce(table_checks([JOB_TITLE], draft.read))
 
     outcomes = results.select("change_id", "action", "outcome", "title.*")
     return join_salted(outcomes, new_ids, ["added_by"]).select(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.ordering import nulls_last
 from crewledger.operators.changes import delete_where, update_where, without_conflicts
-from crewledger.operators.constraints import enforce, restrict_report, table_report, width_report
+from crewledger.operators.joins import join_salted
 from crewledger.operators.numbering import number_rows
+from crewledger.operators.validation import ConstraintViolation, enforce, table_checks
 from crewledger.sources.database import Draft
 from crewledger.spec import TableSpec
 from crewledger.tables import children_of
@@ -56,10 +57,11 @@ def update(draft: Draft, spec: TableSpec, where: Column, assignments: Mapping[st
 def delete(draft: Draft, spec: TableSpec, where: Column) -> None:
     """Remove the rows where the condition is true, or none if another table refers to any."""
     stored = draft.read(spec)
-    children = [child for child in children_of(spec) if draft.has(child)]
-    if children:
-        targets = stored.where(where)
-        enforce(restrict_report(child, draft.read(child), targets, spec.key) for child in children)
+    targets = stored.where(where).select(spec.key)
+    for child in filter(draft.has, children_of(spec)):
+        referring = draft.read(child).select(spec.key)
+        if blockers := join_salted(referring, targets, [spec.key], "left_semi").count():
+            raise ConstraintViolation({f"{child.name}.{spec.key} restrict": blockers})
     draft.replace(spec, delete_where(stored, where))
 
 
@@ -67,4 +69,4 @@ def _check(draft: Draft, spec: TableSpec, table: DataFrame, changed: DataFrame)
     def read(other: TableSpec) -> DataFrame:
         return table if other is spec else draft.read(other)
 
-    enforce([table_report(spec, read, changed), width_report(spec, changed)])
+    enforce(table_checks([spec], read, {spec: changed}, widths=True))

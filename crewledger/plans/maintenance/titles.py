@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.arithmetic import or_zero
-from crewledger.operators.constraints import ConstraintViolation, enforce, table_report
-from crewledger.operators.frames import union_all
+from crewledger.operators.frames import constant_rows, union_all
 from crewledger.operators.joins import join_salted, mark_known
 from crewledger.operators.numbering import number_rows
+from crewledger.operators.validation import ConstraintViolation, enforce, table_checks
 from crewledger.plans.maintenance import statements
 from crewledger.plans.maintenance.change_log import (
     ADD_TITLE,
@@ -39,7 +39,7 @@ def job_title_lifecycle(
     Every accepted statement is a published version. The second insert gets a new id.
     """
     name = F.col("title_nm")
-    new_title = spark.range(1, numPartitions=1).select(F.lit(title).alias("title_nm"))
+    new_title = constant_rows(spark, [{"title_nm": title}], "title_nm string")
     steps = (
         (statements.insert, [new_title]),
         (statements.update, [name == title, {"title_nm": F.lit(corrected_title)}]),
@@ -84,7 +84,7 @@ def insert_titles_strict(spark: SparkSession, folder: str, output: str | None =
     )
 
     draft.append(JOB_TITLE, inserted)
-    enforce([table_report(JOB_TITLE, draft.read)])
+    enforce(table_checks([JOB_TITLE], draft.read))
     draft.publish()
     return outcomes.where(~is_inserted).unionByName(inserted, allowMissingColumns=True)
 
@@ -128,7 +128,7 @@ def rename_titles(spark: SparkSession, folder: str, output: str | None = None) -
     )
 
     written = draft.replace(JOB_TITLE, renamed, ["old_title_nm", "outcome"])
-    enforce([table_report(JOB_TITLE, draft.read)])
+    enforce(table_checks([JOB_TITLE], draft.read))
     draft.publish()
     return written.select(*renamed.columns)
 

@@ -1,6 +1,5 @@
 """What the models share: encoding categories, logistic regression, and reporting their quality."""
 
-import json
 import logging
 from collections.abc import Sequence
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.arithmetic import or_zero
+from crewledger.functions.constants import constant
 from crewledger.runtime import freeze
 from crewledger.sources.database import open_output
 
@@ -51,9 +51,8 @@ def linear_score(
     weights = iter(model.coefficients.toArray().tolist())
     score = F.lit(model.intercept)
     for name, labels in zip(categories, indexer.labelsArray, strict=True):
-        effects = json.dumps({label: next(weights) for label in labels})
-        lookup = F.from_json(F.lit(effects), "map<string, double>")
-        score += or_zero(F.try_element_at(lookup, F.col(name)))
+        effects = constant({label: next(weights) for label in labels}, "map<string, double>")
+        score += or_zero(F.try_element_at(effects, F.col(name)))
     for name in assembler.getInputCols()[len(categories) :]:
         score += next(weights) * F.col(name)
     return score

@@ -7,6 +7,7 @@ from crewledger.functions.cells import cell_fault, parse_cell
 from crewledger.operators import constraints
 from crewledger.operators.frames import union_all
 from crewledger.operators.periods import sequence_faults
+from crewledger.operators.validation import table_checks, violation_counts
 from crewledger.plans.maintenance.change_log import ADD_TITLE, RENAME_TITLE, changes_of
 from crewledger.plans.reports.service import employees_with_service
 from crewledger.plans.staging.rules import salary_overflows
@@ -37,9 +38,7 @@ _REQUIRED_SOURCES = {
 def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Count the violations of every declared constraint of the six tables, zeros included."""
     db = Database.open(spark, folder)
-    reports = [constraints.table_report(spec, db.read) for spec in NORMALIZED]
-    widths = [constraints.width_report(spec, db.read(spec)) for spec in NORMALIZED]
-    return union_all(reports + widths)
+    return violation_counts(table_checks(NORMALIZED, db.read, widths=True))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ def ancestors(node, parents):
 def test_climbing_finds_roots_depths_and_loops(spark, parents):
     lines = {node: ancestors(node, parents) for node in sorted(parents)}
     assert tuples(climb(frame(spark, "node int, parent int", parents.items()))) == [
-        (node, None, None) if line is None else (node, [node, *line][-1], len(line))
+        (node, parents[node], *((None, None) if line is None else ([node, *line][-1], len(line))))
         for node, line in lines.items()
     ]
 

@@ -7,9 +7,11 @@ from pyspark.errors import AnalysisException
 
 from crewledger import Database
 from crewledger.plans import access
-from crewledger.plans.access.extracts import AccessDenied
-from crewledger.tables import DEPARTMENT, GRANT_LOG, HISTORY
-from tests.builders import NOON, catalog, grant_log, period, tuples, write_table
+from crewledger.plans.access import policy
+from crewledger.plans.access.roles import AccessDenied, read_as, register_for_role
+from crewledger.sources.database import open_draft
+from crewledger.tables import CATALOG, DEPARTMENT, GRANT_LOG, HISTORY
+from tests.builders import NOON, catalog, employee, grant_log, period, tuples, write_table
 
 TABLE = DEPARTMENT.name
 
@@ -78,3 +80,57 @@ def test_a_new_run_withdraws_what_is_no_longer_granted(spark, tiny_firm, output)
 def test_a_role_name_cannot_leave_the_output_folder(spark, sample_firm, output):
     with pytest.raises(ValueError, match="folder"):
         access.history_extract_without_salary(spark, sample_firm, output, role="../elsewhere")
+
+
+@pytest.fixture
+def with_standard_roles(spark, tiny_firm, output):
+    folder = tiny_firm(employee=[employee()], employee_job_history=[period(1)])
+    draft = Database.open(spark, folder).draft(output)
+    draft.withdraw(GRANT_LOG)
+    draft.withdraw(CATALOG)
+    policy.set_up_access(draft)
+    return draft.publish()
+
+
+@pytest.mark.usefixtures("with_standard_roles")
+def test_the_standard_roles_keep_salary_to_hr_and_management(spark, output):
+    assert access.table_privileges(spark, output, "NoMgr").count() == 6
+    assert access.column_privileges(spark, output, "NoMgr").count() == 37
+    readers = access.salary_exposure_audit(spark, output).groupBy("grantee").count()
+    assert tuples(readers) == [("hr_staff", 3), ("mgmt_staff", 3)]
+    writes = access.access_matrix(spark, output).where("privilege_type <> 'SELECT'")
+    writers = writes.where("access_level <> 'none'").groupBy("grantee").count()
+    assert tuples(writers) == [("hr_staff", 18), ("mgmt_staff", 18)]
+
+
+def test_a_non_manager_reads_everything_but_salary(with_standard_roles):
+    db = with_standard_roles
+    assert read_as(db, "NoMgr", "vw_employee_public", ["*"]).count() == 1
+    with pytest.raises(AnalysisException):
+        read_as(db, "NoMgr", HISTORY.name).where("salary > 0")
+    for request in [(HISTORY.name, ["salary"]), (HISTORY.name, ["*"]), ("vw_employee_full", None)]:
+        with pytest.raises(AccessDenied):
+            read_as(db, "NoMgr", *request)
+
+
+@pytest.mark.usefixtures("with_standard_roles")
+def test_sql_for_a_role_lacks_what_it_may_not_read(spark, output):
+    session = spark.newSession()
+    register_for_role(Database.open(session, output), "general_emp")
+    assert "salary" not in session.table(HISTORY.name).columns
+    with pytest.raises(AnalysisException):
+        session.table("vw_employee_full")
+
+
+@pytest.mark.usefixtures("with_standard_roles")
+def test_grants_and_revokes_take_effect_in_order(spark, output):
+    draft = open_draft(spark, output, output)
+    policy.grant(draft, "auditor", policy.reading(HISTORY.name))
+    policy.revoke(draft, "auditor", policy.reading(HISTORY.name))
+    policy.grant(draft, "auditor", policy.reading(HISTORY.name, ["emp_id"]))
+    policy.grant(draft, "intern", policy.membership("hr_staff"))
+    db = draft.publish()
+
+    assert read_as(db, "auditor", HISTORY.name).columns == ["emp_id"]
+    through_roles = access.salary_exposure_audit(spark, output).where("hops > 0")
+    assert set(tuples(through_roles, "grantee", "granted_to")) == {("intern", "hr_staff")}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger import Database
-from crewledger.operators.constraints import ConstraintViolation
+from crewledger.operators.validation import ConstraintViolation
 from crewledger.plans import directory, loading, quality, staging
 from crewledger.plans.loading import database
 from crewledger.sources.database import open_output, read_table

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger import Database
-from crewledger.operators.constraints import ConstraintViolation
+from crewledger.operators.validation import ConstraintViolation
 from crewledger.plans import directory, maintenance
 from crewledger.plans.maintenance import statements
 from crewledger.runtime import GROUP_ROWS

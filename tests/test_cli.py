@@ -23,10 +23,15 @@ def test_every_job_is_listed(capsys):
     assert all(f"  {name}" in printed for name in plans.all_jobs())
 
 
-def test_install_and_query(tmp_path, output, capsys):
+def test_install_refresh_and_query(tmp_path, output, capsys):
     main(["install", write_export(tmp_path / "exports", staged()), output])
+    promoted = staged(job_title="Archivist", start_dt=date(2024, 1, 1))
+    main(["refresh", write_export(tmp_path / "newer", promoted), output])
     main(["sql", output, "SELECT job_title FROM sp_get_employee_job_history('ada%')"])
-    assert "|Clerk" in capsys.readouterr().out
+    assert "|Clerk    |\n|Archivist|" in capsys.readouterr().out
+
+    main(["sql", output, "SELECT * FROM employee_job_history", "--role", "NoMgr"])
+    assert "|title_id|start_dt" in capsys.readouterr().out
 
 
 def test_parameters_take_the_type_of_their_default(spark, tiny_firm, output):
