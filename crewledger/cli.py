@@ -54,6 +54,11 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("exports", help="folder of delimited files with the 15 headers")
         loader.add_argument("database")
         loader.add_argument("--separator", default=",")
+        loader.add_argument(
+            "--split-files",
+            action="store_true",
+            help="read each file with many tasks; only if no cell holds a line break",
+        )
 
     runner = add("run", _run, result)
     runner.add_argument("job", choices=plans.all_jobs(), metavar="job")
@@ -87,7 +92,7 @@ def _list(_options: argparse.Namespace) -> None:
 def _install(options: argparse.Namespace) -> None:
     """build a database from spreadsheet exports"""
     spark = _session()
-    install(spark, options.exports, options.database, separator=options.separator)
+    install(spark, options.exports, options.database, **_dialect(options))
     verify_installation(spark, options.database).show(truncate=False)
 
 
@@ -95,7 +100,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """merge newer spreadsheet exports into a database, keeping its ids"""
     spark = _session()
     draft = Database.open(spark, options.database).draft()
-    refresh(draft, stage_files(draft, options.exports, separator=options.separator))
+    refresh(draft, stage_files(draft, options.exports, **_dialect(options)))
     draft.publish()
     verify_installation(spark, options.database).show(truncate=False)
 
@@ -142,6 +147,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _dialect(options: argparse.Namespace) -> dict[str, Any]:
+    return {"separator": options.separator, "line_breaks_in_cells": not options.split_files}
+
+
 def _defaults(job: plans.Job) -> dict[str, Any]:
     parameters = inspect.signature(job).parameters.values()
     return {each.name: each.default for each in parameters if each.default is not each.empty}

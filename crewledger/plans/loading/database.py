@@ -1,5 +1,7 @@
 """Whole-database loads. Each checks its tables and then publishes all six together, or none."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from crewledger.plans.staging import rules
 from crewledger.plans.staging.intake import stage_files
 from crewledger.runtime import concurrently, scratch_folder
 from crewledger.sources.database import Database, Draft, open_draft, open_output, read_table
+from crewledger.spec import TableSpec
 from crewledger.tables import (
     EMPLOYEE,
     HISTORY,
@@ -24,6 +27,7 @@ from crewledger.tables import (
     MONEY_TOTAL,
     NORMALIZED,
     STAGING,
+    children_of,
 )
 
 QUARANTINE = "quarantine"
@@ -101,6 +105,7 @@ def normalize_resumably(
 def refresh(draft: Draft, staging: DataFrame) -> None:
     """Merge staging into the six stored tables. No row is deleted and no id changes."""
     valid, rejected = rules.split_valid(staging)
+    concurrently(draft.spark, [partial(_reserve_dangling_ids, draft, spec) for spec in LOOKUPS])
     concurrently(
         draft.spark,
         [
@@ -181,6 +186,12 @@ def _tables(db: Database) -> dict[str, DataFrame]:
     return {spec.name: db.read(spec) for spec in NORMALIZED}
 
 
+def _reserve_dangling_ids(draft: Draft, lookup: TableSpec) -> None:
+    """A new name must not take an id at which stored rows already point, or it would adopt them."""
+    for child in children_of(lookup):
+        draft.reserve_ids(lookup, draft.read(child).agg(F.max(lookup.key)).first()[0] or 0)
+
+
 def _employees(draft: Draft, valid: DataFrame) -> DataFrame:
     """The lookups hold every valid row's names, so ids can wait until one row per id is left."""
     latest = latest_employees(rules.cleanse(valid), "emp_nm", "department_nm")

@@ -39,10 +39,9 @@ def replay_titles(draft: Draft, log: DataFrame) -> DataFrame:
     results = _replay_until_settled(log, stored)
 
     inserts = results.where((F.col("action") == ADD_TITLE) & (F.col("outcome") == "applied"))
-    new_ids = number_rows(
-        inserts.select("title.added_by"), "new_id", ["added_by"], draft.highest_id(JOB_TITLE)
-    )
-    draft.use_up_ids(JOB_TITLE, new_ids.count())
+    highest_id = draft.highest_id(JOB_TITLE)
+    new_ids = number_rows(inserts.select("title.added_by"), "new_id", ["added_by"], highest_id)
+    draft.reserve_ids(JOB_TITLE, highest_id + new_ids.count())
     title_id = F.coalesce("stored_id", "new_id").alias("title_id")
 
     last_writes = _last_writes(results, "name")

@@ -1,6 +1,7 @@
 """What the models share: encoding categories, logistic regression, and reporting their quality."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,7 @@ from crewledger.sources.database import open_output
 # Tasks add up their sums in any order, which moves a fit in its last digits; reruns agree to these.
 _PROBABILITY_DIGITS = 6
 _MAX_ITERATIONS = 50
+_CELLS_PER_TASK = 500_000
 
 _log = logging.getLogger(__name__)
 
@@ -68,15 +70,18 @@ def estimate_probability(
     towards zero, with less force the more examples there are. Without any, the answer is one half.
     """
     cells = freeze(examples.groupBy(*categories, F.col(label).cast("int").alias("label")).count())
-    sums = (F.sum("count"), F.sum(F.col("count") * F.col("label")))
-    total, positives = cells.agg(*map(or_zero, sums)).first()
+    sums = (F.count("*"), F.sum("count"), F.sum(F.col("count") * F.col("label")))
+    cell_count, total, positives = cells.agg(*map(or_zero, sums)).first()
     if positives in (0, total):
         return rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
 
+    # Few tasks keep the many iterations short, and a fixed order makes their sums repeatable.
+    tasks = math.ceil(cell_count / _CELLS_PER_TASK)
+    arranged = cells.repartition(tasks, *categories).sortWithinPartitions(*cells.columns)
     encoder = fit_encoder(cells, categories)
     model = LogisticRegression(
         weightCol="count", regParam=caution / total, standardization=False, maxIter=_MAX_ITERATIONS
-    ).fit(encoder.transform(cells))
+    ).fit(encoder.transform(arranged))
     log_odds = linear_score(encoder, model)
     probability = F.round(1 / (1 + F.exp(-log_odds)), _PROBABILITY_DIGITS)
     return rows.withColumn("probability", probability)

@@ -158,9 +158,9 @@ class Draft(Database):
         self.append(table, rows.withColumn(_PART, part), [_PART])
         self._entries[_name(table)] = replace(self._entry(table), upsert_keys=list(keys))
 
-    def use_up_ids(self, spec: TableSpec, count: int) -> None:
-        """Record that a table's next ids were handed out, even if no written row holds them."""
-        highest_id = self.highest_id(spec) + count
+    def reserve_ids(self, spec: TableSpec, up_to: int) -> None:
+        """Keep a table from handing out the ids up to this one, even if no row holds them."""
+        highest_id = max(self.highest_id(spec), up_to)
         self._entries[spec.name] = replace(self._entry(spec), highest_id=highest_id)
 
     def adopt(self, other: Database) -> None:

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables up to date as files arrive.
 
 Each takes a streaming DataFrame, such as one from ``read_feed``, and an output folder of its own,
-and returns the started query. No job has a watermark: a row counts however late it comes.
+and returns the started query. A row counts however late it comes, so no watermark could ever clear
+Spark's state store. What a job must remember is therefore kept in its own tables.
 """
 
 from crewledger.streaming.audit import audit_changes, audit_summary

@@ -27,7 +27,6 @@ def apply_batches(
     output: str,
     apply: Callable[[Draft, DataFrame], None],
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that publishes one version of the database in ``output`` per batch.
 
@@ -36,22 +35,19 @@ def apply_batches(
     caught up, unless it is to look for new rows ``every`` so often, as in ``"5 minutes"``.
     """
     folder = Folder(rows.sparkSession, output)
-    if _LAST_BATCH in Database.open(rows.sparkSession, output).notes:
-        if not folder.holds(_CHECKPOINT):
-            raise RuntimeError(f"{folder / _CHECKPOINT} is gone, so old and new rows look alike")
+    has_run = _LAST_BATCH in Database.open(rows.sparkSession, output).notes
+    if has_run and not folder.holds(_CHECKPOINT):
+        raise RuntimeError(f"{folder / _CHECKPOINT} is gone, so old and new rows look alike")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         draft = open_output(batch.sparkSession, output)
-        if number <= draft.notes.get(_LAST_BATCH, -1):
-            # Spark commits a batch's state only when all its rows have been read.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(draft, batch)
-        draft.notes[_LAST_BATCH] = number
-        draft.publish()
+        if number > draft.notes.get(_LAST_BATCH, -1):
+            apply(draft, batch)
+            draft.notes[_LAST_BATCH] = number
+            draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", folder / _CHECKPOINT)
+    writer = rows.writeStream.option("checkpointLocation", folder / _CHECKPOINT)
     return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 

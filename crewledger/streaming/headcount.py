@@ -1,6 +1,6 @@
 """Department headcounts that follow transfers and endings as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,34 +22,20 @@ def track_headcount(
 ) -> StreamingQuery:
     """Keep ``department_headcount`` current, starting from the current employees of ``db``.
 
-    Streaming state holds, per changed employee, the latest valid transfer and whether they have
-    left; neither depends on order or on repeats. A batch then takes its employees out of the counts
-    where they stood and puts them in where they stand now. Nobody else is counted again.
+    ``employee_placement`` holds each one's department, the transfer that set it, and whether they
+    have left; none of it depends on order or on repeats. A batch takes its employees out of the
+    counts where they stood and puts them in where they stand now. Nobody else is counted again.
     """
     departments = db.read(DEPARTMENT)
     _start(db, output)
 
-    action = F.col("action")
-    moves = (action == TRANSFER) & F.col("known_department")
-    leaves = (action == END_EMPLOYMENT) & F.col("effective_dt").isNotNull()
-    fates = (
-        mark_known(changes, departments, "dept_id", "known_department")
-        .where(moves | leaves)
-        .groupBy("emp_id")
-        .agg(
-            F.max_by("dept_id", F.when(moves, F.col("change_id"))).alias("moved_to"),
-            F.bool_or(leaves).alias("leaves"),
-        )
-    )
-
     def recount(draft: Draft, batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        placed = draft.read(PLACEMENTS, changed.select("emp_id"))
-        before = checkpoint(placed.join(changed, "emp_id"))
+        news = checkpoint(_news_per_employee(batch, departments))
+        before = checkpoint(draft.read(PLACEMENTS, news.select("emp_id")).join(news, "emp_id"))
         after = before.select(
             "emp_id",
-            F.coalesce("moved_to", "dept_id").alias("dept_id"),
-            F.col("leaves").alias("has_left"),
+            F.greatest("place", "new_place").alias("place"),
+            (F.col("has_left") | F.col("leaves")).alias("has_left"),
         )
         steps = _steps(before, -1).unionByName(_steps(after, 1))
         concurrently(
@@ -60,7 +46,7 @@ def track_headcount(
             ],
         )
 
-    return apply_batches(fates, output, recount, every, mode="update")
+    return apply_batches(changes, output, recount, every)
 
 
 def current_headcounts(db: Database) -> DataFrame:
@@ -74,10 +60,11 @@ def _start(db: Database, output: str) -> None:
     if draft.has(HEADCOUNTS):
         return
     current = employees_with_service(db).where("open_periods > 0")
+    stored_place = _place(F.lit(None).cast("long")).alias("place")
     placements = draft.replace(
-        PLACEMENTS, current.select("emp_id", "dept_id", F.lit(False).alias("has_left"))
+        PLACEMENTS, current.select("emp_id", stored_place, F.lit(False).alias("has_left"))
     )
-    sizes = db.read(DEPARTMENT).join(placements.groupBy("dept_id").count(), "dept_id", "left")
+    sizes = db.read(DEPARTMENT).join(placements.groupBy("place.dept_id").count(), "dept_id", "left")
     draft.replace(
         HEADCOUNTS,
         sizes.select(
@@ -91,8 +78,27 @@ def _start(db: Database, output: str) -> None:
     draft.publish()
 
 
+def _place(change_id: Column) -> Column:
+    """Of two places the greater is the later; the stored one has no change and is the least."""
+    return F.struct(change_id.alias("change_id"), "dept_id")
+
+
+def _news_per_employee(changes: DataFrame, departments: DataFrame) -> DataFrame:
+    moves = (F.col("action") == TRANSFER) & F.col("known_department")
+    leaves = (F.col("action") == END_EMPLOYMENT) & F.col("effective_dt").isNotNull()
+    return (
+        mark_known(changes, departments, "dept_id", "known_department")
+        .where(moves | leaves)
+        .groupBy("emp_id")
+        .agg(
+            F.max(F.when(moves, _place(F.col("change_id")))).alias("new_place"),
+            F.bool_or(leaves).alias("leaves"),
+        )
+    )
+
+
 def _steps(placements: DataFrame, step: int) -> DataFrame:
-    return placements.select("dept_id", "has_left", F.lit(step).alias("step"))
+    return placements.select("place.dept_id", "has_left", F.lit(step).alias("step"))
 
 
 def _shifted(headcounts: DataFrame, steps: DataFrame) -> DataFrame:

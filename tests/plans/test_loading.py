@@ -145,6 +145,16 @@ def test_a_refresh_keeps_ids_and_a_second_one_changes_nothing(spark, odd_firm, o
     assert contents(spark, odd_firm) == stored
 
 
+def test_a_new_title_does_not_adopt_a_dangling_period(spark, tiny_firm, output):
+    folder = tiny_firm(
+        hr_staging=[staged(job_title="Pilot")],
+        employee=[employee()],
+        employee_job_history=[period(1, title_id=8)],
+    )
+    loading.refresh_hr_database(spark, folder, output)
+    assert tuples(read_table(spark, output, HISTORY), "history_id", "title_id") == [(1, 8), (2, 9)]
+
+
 @pytest.mark.parametrize("merge", [loading.merge_employees, loading.merge_job_history])
 def test_merging_again_changes_nothing(spark, odd_firm, output, merge):
     assert merge(spark, odd_firm, output).select("outcome").distinct().count() == 3
