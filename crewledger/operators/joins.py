@@ -18,7 +18,7 @@ def join_salted(
 ) -> DataFrame:
     """Join rows to their partners without sending all the rows of a hot key to one task.
 
-    Partners that are small enough are left for Spark to broadcast. Otherwise the rows of hot keys
+    Partners whose size is within the session's limit are broadcast. Otherwise the rows of hot keys
     are salted and their partners repeated per salt, so the result equals a plain join's. Adaptive
     execution alone isn't enough: it splits no key next to an aggregate on that key, and it goes by
     bytes, which the similar rows of a hot key compress away.
@@ -28,7 +28,12 @@ def join_salted(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    hot = None if fits_broadcast(partners) else find_hot_keys(rows, keys)
+    own_types, partner_types = dict(rows.dtypes), dict(partners.dtypes)
+    if any(own_types[key] != partner_types[key] for key in keys):
+        raise ValueError("Hot keys are known by their hash, so both sides need the same key types")
+    if fits_broadcast(partners):
+        return rows.join(F.broadcast(partners), list(keys), how)
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(partners, list(keys), how)
 
@@ -40,15 +45,9 @@ def join_salted(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def mark_known(
-    rows: DataFrame, known: DataFrame, key: str, flag: str, salted: bool = False
-) -> DataFrame:
-    """Add a never-null ``flag``: is the row's key in ``known``, which has each key once?
-
-    Ask for a ``salted`` join where a key may be hot and ``known`` grows with the data.
-    """
-    marks = known.select(key, F.lit(True).alias(flag))
-    marked = join_salted(rows, marks, [key]) if salted else rows.join(marks, key, "left")
+def mark_known(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a never-null ``flag``: is the row's key in ``known``, which has each key once?"""
+    marked = join_salted(rows, known.select(key, F.lit(True).alias(flag)), [key])
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import join_salted
 from crewledger.operators.running import sum_before, with_running
 from crewledger.runtime import freeze
 
@@ -42,9 +43,9 @@ def value_standings(rows: DataFrame, group: str, value: str) -> DataFrame:
     half = F.col("group_rows") / 2
     in_the_middle = half.between(F.col("rows_below"), F.col("rows_below") + F.col("_rows"))
     medians = (
-        placed.join(sizes, group)
+        join_salted(placed, sizes, [group], "inner")
         .where(in_the_middle)
         .groupBy(group, "group_rows")
         .agg(F.avg(value).cast("double").alias("median"))
     )
-    return placed.join(freeze(medians), group).drop("_rows")
+    return join_salted(placed, freeze(medians), [group], "inner").drop("_rows")

@@ -14,8 +14,9 @@ _OFFICE_COLUMNS = {"city": "office_city", "state": "office_state"}
 def with_names(rows: DataFrame, db: Database, *lookups: TableSpec) -> DataFrame:
     """Join lookups on their ids. A row with an unknown id is left out, but education is optional.
 
-    An office's city and state come as ``office_city`` and ``office_state``. There is no broadcast
-    hint: Spark broadcasts a lookup whose files are small, and shuffles one that has outgrown that.
+    An office's city and state come as ``office_city`` and ``office_state``. These joins are left to
+    Spark, which broadcasts a lookup by the size of its files; salting them would mean computing
+    ``rows`` once more for every sample.
     """
     for spec in lookups:
         lookup = db.read(spec).withColumnsRenamed(_OFFICE_COLUMNS)

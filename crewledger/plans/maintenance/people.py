@@ -38,8 +38,8 @@ def transfer_employees(draft: Draft, log: DataFrame) -> DataFrame:
     null means no change. A transfer with an unknown employee, department or office is refused.
     """
     transfers = changes_of(log, TRANSFER, "emp_id", *_TRANSFERRED)
-    marked = mark_known(transfers, draft.read(EMPLOYEE), "emp_id", "known_emp_id", salted=True)
-    for spec in (DEPARTMENT, OFFICE):
+    marked = transfers
+    for spec in (EMPLOYEE, DEPARTMENT, OFFICE):
         marked = mark_known(marked, draft.read(spec), spec.key, f"known_{spec.key}")
     faults = {
         "unknown_employee": ~F.col("known_emp_id"),

@@ -154,7 +154,7 @@ def delete_titles_restricted(
 
     refused = blockers.select("statement_id").distinct()
     outcome = F.when(F.bool_and("refused"), "refused").otherwise("deleted")
-    marked = mark_known(targets, refused, "statement_id", "refused", salted=True)
+    marked = mark_known(targets, refused, "statement_id", "refused")
     verdicts = marked.groupBy("title_id").agg(outcome.alias("outcome"))
     judged = freeze(titles.join(verdicts, "title_id", "left").fillna({"outcome": "kept"}))
 

@@ -62,15 +62,11 @@ def link_rows_without_id(
     likely = best["probability"] > min_probability
     linked = likely & best["singled_out"] & ~best["probability"].eqNullSafe(second["probability"])
     decision = F.when(linked, "linked").when(likely, "ambiguous").otherwise("no_match")
-    return (
-        rows.where(~is_known)
-        .join(rankings, "clues", "left")
-        .select(
-            *STAGING.columns,
-            F.when(linked, best["candidate"]).alias("matched_emp_id"),
-            best["probability"].alias("match_probability"),
-            decision.alias("decision"),
-        )
+    return join_salted(rows.where(~is_known), rankings, ["clues"]).select(
+        *STAGING.columns,
+        F.when(linked, best["candidate"]).alias("matched_emp_id"),
+        best["probability"].alias("match_probability"),
+        decision.alias("decision"),
     )
 
 
@@ -88,12 +84,14 @@ def _compared_candidates(rows: DataFrame, employees: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.min("candidate").alias("candidate"), (F.count("*") == 1).alias("singled_out"))
     )
+    # Both sides are exploded and look smaller than they are, so neither may be broadcast.
+    met = join_salted(_keys(profiles, "profile"), proposals.hint("merge"), ["key"], "inner")
+    candidates = freeze(
+        met.groupBy("profile", "candidate").agg(F.bool_or("singled_out").alias("singled_out"))
+    )
     return (
-        join_salted(_keys(profiles, "profile"), proposals, ["key"], "inner")
-        .groupBy("profile", "candidate")
-        .agg(F.bool_or("singled_out").alias("singled_out"))
+        join_salted(candidates, stored.withColumnRenamed("clues", "stored"), ["candidate"], "inner")
         .join(profiles, "profile")
-        .join(stored.withColumnRenamed("clues", "stored"), "candidate")
         .select("clues", "known_id", "candidate", "singled_out", *map(_agreement, _CLUES))
     )
 

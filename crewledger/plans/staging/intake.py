@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.cells import cell_fault, parse_cell
 from crewledger.operators.frames import split_by_reason
+from crewledger.operators.joins import join_salted
 from crewledger.operators.running import sum_before, with_running
 from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Draft, open_draft, read_table
@@ -56,7 +57,7 @@ def append_batches(draft: Draft, sheet: DataFrame) -> DataFrame:
     to offer a batch again.
     """
     if draft.has(STAGED_BATCHES):
-        sheet = sheet.join(draft.read(STAGED_BATCHES), "batch_id", "left_anti")
+        sheet = join_salted(sheet, draft.read(STAGED_BATCHES), ["batch_id"], "left_anti", "line_id")
     rows_before = draft.read(STAGING).count() if draft.has(STAGING) else 0
     accepted, rejected = split_lines(sheet.select(*SHEET.columns))
     concurrently(

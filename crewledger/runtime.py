@@ -40,9 +40,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark's size estimate is within the session's limit for broadcast joins."""
+    """Tell whether Spark's size estimate is within the session's limit for broadcast joins.
+
+    The estimate ignores the rows that an explode adds, so it proves nothing for a plan with one.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= limit and "Generate " not in plan.treeString()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

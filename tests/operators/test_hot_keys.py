@@ -65,6 +65,11 @@ def test_a_salted_join_refuses_to_keep_unmatched_partners(spark):
         join_salted(spark.range(1), spark.range(1), ["id"], "full")
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_apart(spark):
+    with pytest.raises(ValueError, match="types"):
+        join_salted(spark.range(1), frame(spark, "id int", [(0,)]), ["id"])
+
+
 @pytest.mark.usefixtures("fixed_tasks")
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_follow_the_order_whatever_the_partitioning(spark, partitions):

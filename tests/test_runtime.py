@@ -48,6 +48,10 @@ def test_measuring_shows_that_few_of_many_rows_can_be_broadcast(spark):
     assert runtime.fits_broadcast(runtime.measured(few))
 
 
+def test_exploded_rows_are_not_taken_for_small(spark):
+    assert not runtime.fits_broadcast(spark.range(9).select(F.explode(F.sequence(F.lit(0), "id"))))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
