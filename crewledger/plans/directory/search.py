@@ -12,6 +12,7 @@ from crewledger.runtime import freeze, measured
 from crewledger.sources.database import Database
 from crewledger.tables import DEPARTMENT, EMPLOYEE, HISTORY, JOB_TITLE, REQUESTS
 
+# The name under which SQL users call the search, and what a caller is told if it finds nothing.
 HISTORY_FUNCTION = "sp_get_employee_job_history"
 NOT_FOUND_NOTICE = "No employee found matching name: "
 

@@ -15,6 +15,7 @@ from crewledger.operators.changes import delete_where, update_where, without_con
 from crewledger.operators.joins import join_salted
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.validation import ConstraintViolation, enforce, table_checks
+from crewledger.runtime import freeze
 from crewledger.sources.database import Draft
 from crewledger.spec import TableSpec
 from crewledger.tables import children_of
@@ -39,6 +40,8 @@ def insert(draft: Draft, spec: TableSpec, rows: DataFrame, skip_conflicts: bool
         rows = without_conflicts(rows, stored, identity)
     if spec.generated:
         rows = number_rows(rows, spec.key, nulls_last(*given), after=draft.highest_id(spec))
+    else:
+        rows = freeze(rows)
     rows = rows.select(*spec.typed_columns())
     _check(draft, spec, stored.unionByName(rows), rows)
     draft.append(spec, rows)

@@ -17,8 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +39,7 @@ class VersionConflict(RuntimeError):
     """Another writer published a version after this draft was begun."""
 
 
-@dataclass(frozen=True)
-class _Entry:
+class _Entry(NamedTuple):
     """Where a table's rows are. With ``upsert_keys``, later paths override earlier ones."""
 
     paths: list[str]
@@ -115,7 +113,7 @@ class Database:
             return 0
         entry = self._entry(spec)
         if entry.highest_id is None:
-            entry = replace(entry, highest_id=self.read(spec).agg(F.max(spec.key)).first()[0] or 0)
+            entry = entry._replace(highest_id=self.read(spec).agg(F.max(spec.key)).first()[0] or 0)
             self._entries[spec.name] = entry
         return entry.highest_id
 
@@ -156,18 +154,18 @@ class Draft(Database):
             self.replace(table, self.read(table))
         part = F.lit(len(self._stored_paths(table)))
         self.append(table, rows.withColumn(_PART, part), [_PART])
-        self._entries[_name(table)] = replace(self._entry(table), upsert_keys=list(keys))
+        self._entries[_name(table)] = self._entry(table)._replace(upsert_keys=list(keys))
 
     def reserve_ids(self, spec: TableSpec, up_to: int) -> None:
         """Keep a table from handing out the ids up to this one, even if no row holds them."""
         highest_id = max(self.highest_id(spec), up_to)
-        self._entries[spec.name] = replace(self._entry(spec), highest_id=highest_id)
+        self._entries[spec.name] = self._entry(spec)._replace(highest_id=highest_id)
 
     def adopt(self, other: Database) -> None:
         """Take over all tables of another database where they lie, without copying them."""
         for name in other.table_names():
             paths = [path.removeprefix(f"{self.folder.uri}/") for path in other.paths(name)]
-            self._entries[name] = replace(other._entry(name), paths=paths)
+            self._entries[name] = other._entry(name)._replace(paths=paths)
 
     def withdraw(self, table: Table) -> None:
         """Leave a written table out of this version. Earlier versions still have it."""
@@ -175,7 +173,7 @@ class Draft(Database):
 
     def publish(self) -> Database:
         """Show all the writes to readers at once."""
-        tables = {name: asdict(entry) for name, entry in sorted(self._entries.items())}
+        tables = {name: entry._asdict() for name, entry in sorted(self._entries.items())}
         listing = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
         try:
             self.folder.create_text(_version_file(self.version), listing)
