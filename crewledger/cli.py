@@ -1,22 +1,28 @@
-"""The command line: install a database, run a job or a query on it, or follow a feed."""
+"""The command line: load a database, query or change it, run its jobs, or follow a feed."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger import plans, streaming
+from crewledger.operators.validation import ConstraintViolation
 from crewledger.plans.access.roles import register_for_role
 from crewledger.plans.directory.sql_objects import register_database
 from crewledger.plans.loading.database import install, refresh, verify_installation
+from crewledger.plans.maintenance import statements
 from crewledger.plans.staging.intake import stage_files
 from crewledger.session import build_session
-from crewledger.sources.database import Database
+from crewledger.sources.database import Database, Draft
 from crewledger.sources.delimited import read_delimited
-from crewledger.tables import CHANGES, REQUESTS, SHEET, SHEET_HEADERS, STAGING
+from crewledger.tables import CHANGES, NORMALIZED, REQUESTS, SHEET, SHEET_HEADERS, STAGING
+
+_TABLES = {spec.name: spec for spec in NORMALIZED}
 
 # Each streaming job with the table whose Parquet files it follows; None means delimited exports.
 _STREAMS = {
@@ -71,6 +77,15 @@ def _parser() -> argparse.ArgumentParser:
     querier.add_argument("--version", type=int, help="an earlier version of the database")
     querier.add_argument("--role", help="see only the tables and columns that this role may read")
 
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("database")
+    table.add_argument("table", choices=_TABLES)
+    add("insert", _insert, table).add_argument("values", nargs="+", metavar="COLUMN=VALUE")
+    add("delete", _delete, table).add_argument("--where", required=True, help="a SQL condition")
+    updater = add("update", _update, table)
+    updater.add_argument("values", nargs="+", metavar="COLUMN=VALUE")
+    updater.add_argument("--where", required=True, help="a SQL condition")
+
     follower = add("stream", _stream)
     follower.add_argument("job", choices=_STREAMS)
     follower.add_argument("inbox", help="folder in which files arrive")
@@ -98,28 +113,24 @@ def _install(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """merge newer spreadsheet exports into a database, keeping its ids"""
-    spark = _session()
-    draft = Database.open(spark, options.database).draft()
-    refresh(draft, stage_files(draft, options.exports, **_dialect(options)))
-    draft.publish()
-    verify_installation(spark, options.database).show(truncate=False)
+    with _next_version(options) as draft:
+        refresh(draft, stage_files(draft, options.exports, **_dialect(options)))
+    verify_installation(draft.spark, options.database).show(truncate=False)
 
 
 def _run(options: argparse.Namespace) -> None:
     """run a job; one that writes changes nothing unless it is given output=FOLDER"""
     job = plans.all_jobs()[options.job]
-    defaults, parameters = _defaults(job), {}
-    for assignment in options.parameters:
-        name, equals, text = assignment.partition("=")
-        if not equals or name not in defaults:
-            raise SystemExit(f"{options.job} takes NAME=VALUE for: {', '.join(defaults) or 'none'}")
-        parameters[name] = _parse_like(defaults[name], text)
+    defaults = _defaults(job)
+    given = _assignments(options.parameters, defaults)
+    parameters = {name: _parse_like(defaults[name], text) for name, text in given.items()}
     _deliver(job(_session(), options.database, **parameters), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
     """run Spark SQL on the tables, the views and the history function"""
     spark = _session().newSession()
+    spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     db = Database.open(spark, options.database, options.version)
     if options.role:
         register_for_role(db, options.role)
@@ -128,6 +139,25 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.query), options)
 
 
+def _insert(options: argparse.Namespace) -> None:
+    """insert one row"""
+    with _next_version(options) as draft:
+        row = draft.spark.range(1, numPartitions=1).withColumns(_values(options)).drop("id")
+        statements.insert(draft, _TABLES[options.table], row)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """set columns on the rows that satisfy a condition; an empty value is null"""
+    with _next_version(options) as draft:
+        statements.update(draft, _TABLES[options.table], F.expr(options.where), _values(options))
+
+
+def _delete(options: argparse.Namespace) -> None:
+    """delete the rows that satisfy a condition, unless another table refers to one"""
+    with _next_version(options) as draft:
+        statements.delete(draft, _TABLES[options.table], F.expr(options.where))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """keep tables up to date from the files that arrive in a folder"""
     start, spec = _STREAMS[options.job]
@@ -147,6 +177,29 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+@contextmanager
+def _next_version(options: argparse.Namespace) -> Iterator[Draft]:
+    draft = Database.open(_session(), options.database).draft()
+    try:
+        yield draft
+    except ConstraintViolation as violation:
+        raise SystemExit(f"Refused, and nothing was changed: {violation}") from None
+    print(f"Published version {draft.publish().version}")
+
+
+def _assignments(given: Sequence[str], names: Collection[str]) -> dict[str, str]:
+    pairs = [assignment.partition("=") for assignment in given]
+    if any(not equals or name not in names for name, equals, _ in pairs):
+        raise SystemExit(f"Expected NAME=VALUE, with a name among: {', '.join(names) or 'none'}")
+    return {name: text for name, _, text in pairs}
+
+
+def _values(options: argparse.Namespace) -> dict[str, Column]:
+    spec = _TABLES[options.table]
+    given = _assignments(options.values, spec.columns)
+    return {name: F.lit(text or None).cast(spec.field(name).type) for name, text in given.items()}
+
+
 def _dialect(options: argparse.Namespace) -> dict[str, Any]:
     return {"separator": options.separator, "line_breaks_in_cells": not options.split_files}
 

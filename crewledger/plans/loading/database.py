@@ -125,11 +125,21 @@ def refresh(draft: Draft, staging: DataFrame) -> None:
     enforce(table_checks(NORMALIZED, draft.read, changed))
 
 
-def normalize_staging(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Normalize staging into a new database, and count the rows of each written table."""
-    draft = open_output(spark, output)
-    normalize(draft, read_table(spark, folder, STAGING))
-    db = draft.publish()
+def normalize_staging(
+    spark: SparkSession, folder: str, output: str | None = None, load_name: str | None = None
+) -> DataFrame:
+    """Normalize staging into a new database, and count the rows of each written table.
+
+    Give a long load a ``load_name``, and running it again after a failure resumes it.
+    """
+    staging, output = read_table(spark, folder, STAGING), output or scratch_folder(spark)
+    if load_name:
+        normalize_resumably(staging, output, load_name)
+    else:
+        draft = open_output(spark, output)
+        normalize(draft, staging)
+        draft.publish()
+    db = Database.open(spark, output)
     return row_counts(_tables(db) | {QUARANTINE: db.read(QUARANTINE)}, "table_name")
 
 

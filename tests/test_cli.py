@@ -4,7 +4,7 @@ import pytest
 
 from crewledger import Database, plans
 from crewledger.cli import main
-from crewledger.tables import SHEET_HEADERS, STAGING
+from crewledger.tables import JOB_TITLE, SHEET_HEADERS, STAGING
 from tests.builders import employee, period, staged, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,6 +34,29 @@ def test_install_refresh_and_query(tmp_path, output, capsys):
     assert "|title_id|start_dt" in capsys.readouterr().out
 
 
+def test_rows_are_changed_under_constraints(spark, tiny_firm):
+    folder = tiny_firm(employee=[employee()], employee_job_history=[period(1)])
+    main(["insert", folder, "job_title", "title_nm=Archivst"])
+    main(["update", folder, "job_title", "title_nm=Archivist", "--where", "title_id = 8"])
+    main(["delete", folder, "job_title", "--where", "title_nm = 'Courier'"])
+    with pytest.raises(SystemExit, match="restrict"):
+        main(["delete", folder, "job_title", "--where", "true"])
+    assert tuples(Database.open(spark, folder).read(JOB_TITLE)) == [(2, "Clerk"), (8, "Archivist")]
+
+
+def test_sql_takes_double_quoted_names(tiny_firm, capsys):
+    folder = tiny_firm(employee=[employee(edu_id=4)], employee_job_history=[period(1)])
+    main(["sql", folder, 'SELECT "EDUCATION LEVEL" FROM vw_excel_replica'])
+    assert "|Doctorate" in capsys.readouterr().out
+
+
+def test_a_named_load_is_published_once(spark, tiny_firm, output):
+    command = ["run", "normalize_staging", tiny_firm(hr_staging=[staged()])]
+    for _ in range(2):
+        main([*command, f"output={output}", "load_name=june"])
+    assert Database.open(spark, output).version == 1
+
+
 def test_parameters_take_the_type_of_their_default(spark, tiny_firm, output):
     history = [period(1, end_dt=date(2021, 1, 1)), period(2, start_dt=date(2021, 1, 1))]
     folder = tiny_firm(employee=[employee()], employee_job_history=history)
