@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crewledger import tables
+from crewledger.runtime import GROUP_ROWS
 from crewledger.spec import TableSpec
 
 SPECS = (
@@ -24,6 +25,9 @@ SPECS = (
     tables.REQUESTS,
 )
 
+# Settings under which small tables take the paths of large ones: no broadcast, and 8 rows are hot.
+AS_IF_LARGE = {GROUP_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 NOON = datetime(2025, 6, 1, 12, tzinfo=timezone.utc)
 
 _ARROW_TYPES = {

@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crewledger import build_session
-from crewledger.runtime import GROUP_ROWS
-from tests.builders import lookups, write_database
+from tests.builders import AS_IF_LARGE, lookups, write_database
 from tests.odd_firm import write_odd_firm
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -15,7 +14,13 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Keep no history of the thousands of small queries.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -73,6 +78,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def small_groups(configure) -> None:
-    """Make small tables take the paths of large ones: nothing is broadcast, and 8 rows are hot."""
-    configure(GROUP_ROWS, 8)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Make small tables take the paths of large ones."""
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)

@@ -1,8 +1,11 @@
 """Every job against the DuckDB query that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crewledger import plans
+from tests.builders import AS_IF_LARGE
 from tests.comparison import assert_same_table, run_duckdb
 
 JOBS = plans.all_jobs()
@@ -25,23 +28,32 @@ SENSITIVE_TO_EMPTY = [
     "workforce_subtotals",
 ]
 
-
-def check(spark, name, folder):
-    job = JOBS[name]
-    assert_same_table(job(spark, folder), run_duckdb(plans.duckdb_sql(job), folder))
+CASES = [
+    *((name, firm) for firm in ("sample_firm", "odd_firm") for name in WITH_SQL),
+    *((name, "empty_firm") for name in SENSITIVE_TO_EMPTY),
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_firm, name):
-    check(spark, name, sample_firm)
+def compare(spark, job, folder, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    assert_same_table(job(session, folder), run_duckdb(plans.duckdb_sql(job), folder))
 
 
-@pytest.mark.usefixtures("small_groups")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_firm, name):
-    check(spark, name, odd_firm)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons a few at a time, as one small job leaves most cores idle."""
+    items = (item for item in request.session.items if item.module is request.module)
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in items:
+        name, firm = item.callspec.params["name"], item.callspec.params["firm"]
+        folder, settings = request.getfixturevalue(firm), AS_IF_LARGE if firm == "odd_firm" else {}
+        started[name, firm] = pool.submit(compare, spark, JOBS[name], folder, settings)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY)
-def test_on_empty_tables(spark, empty_firm, name):
-    check(spark, name, empty_firm)
+@pytest.mark.parametrize(("name", "firm"), CASES)
+def test_job_matches_its_sql(comparisons, name, firm):
+    comparisons[name, firm].result()
