@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -97,11 +98,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(_options: argparse.Namespace) -> None:
     """list the jobs and their parameters"""
+    lines = []
     for area in plans.AREAS:
-        print(f"\n{area}")
+        lines.append(area)
         for name, job in plans.jobs_of(area).items():
             parameters = "".join(f" [{parameter}=]" for parameter in _defaults(job))
-            print(f"  {name}{parameters}\n      {inspect.getdoc(job).splitlines()[0]}")
+            lines += [f"  {name}{parameters}", f"      {inspect.getdoc(job).splitlines()[0]}"]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _install(options: argparse.Namespace) -> None:
