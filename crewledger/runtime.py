@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared folder, durable checkpoints and sizing settings."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -16,6 +17,7 @@ GROUP_ROWS = "spark.crewledger.groupRows"
 
 _DEFAULT_GROUP_ROWS = 50_000
 _CONCURRENT_JOBS = 8
+_ADDS_ROWS = re.compile(r"(Generate|InArrow|InPandas) ")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +44,12 @@ def scratch_folder(spark: SparkSession) -> str:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate is within the session's limit for broadcast joins.
 
-    The estimate ignores the rows that an explode adds, so it proves nothing for a plan with one.
+    The estimate ignores the rows that an explode or a Python step adds, so it proves nothing for a
+    plan with one.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= limit and "Generate " not in plan.treeString()
+    return plan.stats().sizeInBytes() <= limit and not _ADDS_ROWS.search(plan.treeString())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

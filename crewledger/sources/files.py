@@ -21,6 +21,10 @@ class Folder:
         """Resolve a name against this folder; an absolute one stays as it is."""
         return self._child(name).toString()
 
+    def create(self) -> None:
+        """Make this folder, and those above it, if they are missing."""
+        self._file_system.mkdirs(self._path)
+
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
