@@ -83,7 +83,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    numbered = number_rows(wrapped(rows), "row_number", [F.col("row")[name] for name in order])
+    keys = [F.col("row")[name] for name in order]
+    numbered = number_rows(wrapped(rows), "row_number", keys, after=-1)
     position = Permutation(numbered.count(), seed).forward(F.col("row_number"))
     placed = numbered.withColumn("position", position).withColumns(
         {
