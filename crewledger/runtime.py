@@ -41,6 +41,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/crewledger-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of a table's size, which for a stored one is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate is within the session's limit for broadcast joins.
 
@@ -49,7 +54,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= limit and not _ADDS_ROWS.search(plan.treeString())
+    return estimated_bytes(rows) <= limit and not _ADDS_ROWS.search(plan.treeString())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
