@@ -63,6 +63,23 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+class HashIndex:
+    """Sorted, evenly spread hashes. A table of their top bits spares most searches that miss."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 4
+        self._hashes, self._shift = hashes, np.uint64(64 - bits)
+        self._taken = np.zeros(1 << bits, bool)
+        self._taken[hashes >> self._shift] = True
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return which of the wanted hashes are known, and at which index each of those is."""
+        maybe = np.flatnonzero(self._taken.take((wanted >> self._shift).view(np.int64)))
+        at = np.searchsorted(self._hashes, wanted[maybe]).clip(max=len(self._hashes) - 1)
+        found = self._hashes[at] == wanted[maybe]
+        return maybe[found], at[found]
+
+
 def fold_case(character: str) -> int:
     """Return the one code point that stands for all cases of a character."""
     upper = character.upper()
@@ -89,13 +106,15 @@ class Characters:
 class Words:
     """The runs of letters, marks and digits in some ``Characters``, hashed without their case.
 
-    The words of text ``i`` are those from ``bounds[i]`` up to ``bounds[i + 1]``.
+    Text ``i`` begins at character ``origins[i]``, and has the words from ``bounds[i]`` up to
+    ``bounds[i + 1]``.
     """
 
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    origins: np.ndarray
 
     @classmethod
     def of(cls, characters: Characters) -> "Words":
@@ -106,7 +125,8 @@ class Words:
         powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), len(folded)))
         folded *= powers
         hashes = mix(np.add.reduceat(folded, starts) * powers[::-1][starts] * _undo(len(folded)))
-        return cls(starts, ends, hashes, np.searchsorted(starts, characters.bounds))
+        origins = characters.bounds
+        return cls(starts, ends, hashes, np.searchsorted(starts, origins), origins)
 
 
 def _word_character(character: str) -> int:

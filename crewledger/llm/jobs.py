@@ -9,20 +9,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.columns import or_empty
+from crewledger.llm.decontamination import flag_contamination
+from crewledger.llm.dedup import near_duplicate_classes
 from crewledger.llm.extraction import extract_main_text
+from crewledger.llm.language import identify_languages, train_identifier
 from crewledger.llm.licenses import scan_licenses
+from crewledger.llm.packing import pack_pieces
 from crewledger.llm.quality import clean_documents
 from crewledger.llm.sharding import assign_shards
+from crewledger.llm.tokens import tokenize_pieces
 from crewledger.llm.warc import PAGE_ID_HEADER, read_warc, write_warc
 from crewledger.operators.joins import join_salted
 from crewledger.runtime import freeze, scratch_folder
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+
+_EVALUATION_FOLDS = 5
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a corpus folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def packing_plan(
+    docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Place the pieces of documents in sequences, with a checksum in place of their ids."""
+    pieces = tokenize_pieces(docs, tokenizer_file, capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every piece of every document where in which training sequence it goes."""
+    return packing_plan(read_table(spark, folder, "documents"))
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language. A fifth is ``held_out`` from learning, to measure by."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % _EVALUATION_FOLDS
+    docs = read_table(spark, folder, "documents").withColumn("held_out", remainder.eqNullSafe(0))
+    return identify_languages(docs, train_identifier(docs.where(~F.col("held_out")))).select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, and which one matches best."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every page."""
     return extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
