@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.cleansing import any_of
 from crewledger.llm.columns import bind, or_empty, unwrapped, with_evaluated, wrapped
 
 # What a line may consist of when it is a link of a site's menu.
@@ -49,11 +50,11 @@ BOILERPLATE_PHRASES = (
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_SPACES = " \t\n\x0b\x0c\r"
-_WORD = r"[^\x20\x09-\x0D]+"
+_SPACES_IN_LINES = "\t\x0b\x0c\r"
 _SYMBOL = r"[#*$%&|<>]"
-_NOISE = r"[#*$%&|<>{}~^]|[!?](?=[!?])"
-_SEPARATOR = r"[|»›·•]| [>/] "
+# Symbols, and a ! or ? before another. One leading class makes a much faster scan than two branches.
+_NOISE = r"[#*$%&|<>{}~^!?](?:(?<![!?])|(?=[!?]))"
+_SEPARATOR = r"[|>»›·•]"
 _SENTENCE_END = r"[.!?…。！？।؟][\"'”’»)\]]*"
 _LAST_CHARACTER = r"[.!?…。！？।؟:;\"'”’»)\]]\s*+$"
 _WINDOW = 3
@@ -94,21 +95,16 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     not, unless they have the name of an added one.
     """
     text, lines = F.col("text"), F.col("lines")
-    rows = with_evaluated(
-        wrapped(docs, text=or_empty("text")),
-        words=_words(text),
-        lines=_numbered_lines(text),
-    )
+    rows = with_evaluated(wrapped(docs, text=or_empty("text")), lines=_lines(text))
+    rows = with_evaluated(rows, words=F.flatten("lines.words"))
     rows = with_evaluated(
         rows,
         n_words=F.size("words").cast("long"),
         word_chars=F.length(F.array_join("words", "")).cast("long"),
         n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
-        n_dup_lines=_count(lines, lambda line: line.repeated & line.text.rlike(_WORD)),
+        n_dup_lines=_count(lines, lambda line: line.repeated & (F.size(line.words) > 0)),
         n_repeat_words=_words_in_repeated_windows(F.col("words")),
-        judged=F.transform(
-            lines, lambda line: F.struct(line.text.alias("text"), _fault(line, rules).alias("fault"))
-        ),
+        judged=F.transform(lines, lambda line: _judged(line, rules)),
     )
     judged = F.col("judged")
     rows = with_evaluated(
@@ -133,22 +129,23 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     )
 
 
-def _words(text: Column) -> Column:
+def _words(line: Column) -> Column:
     """Split at white space. Plain replacements and a one-letter split need no regex engine."""
-    for space in _SPACES[1:]:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    for space in _SPACES_IN_LINES:
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _numbered_lines(text: Column) -> Column:
-    """List the lines in order, each with whether it is ``repeated``, which sorting reveals."""
+def _lines(text: Column) -> Column:
+    """List the lines in order, each with its ``words`` and whether it is ``repeated``."""
 
-    def mark_repeats(by_text: Column) -> Column:
+    def describe(by_text: Column) -> Column:
         return F.transform(
             by_text,
             lambda line, at: F.struct(
                 line.number.alias("number"),
                 line.text.alias("text"),
+                _words(line.text).alias("words"),
                 line.text.eqNullSafe(F.get(by_text, at - 1).text).alias("repeated"),
             ),
         )
@@ -156,31 +153,29 @@ def _numbered_lines(text: Column) -> Column:
     lines = F.transform(
         F.split(text, "\n"), lambda line, at: F.struct(line.alias("text"), at.alias("number"))
     )
-    return F.sort_array(bind(F.sort_array(lines), mark_repeats))
-
+    return F.sort_array(bind(F.sort_array(lines), describe))
 
-def _fault(line: Column, rules: QualityRules) -> Column:
-    """Name the first rule that a line fails, or give null."""
-    text = line.text
-
-    def judge(words: Column) -> Column:
-        menu = bind(
-            F.regexp_count(text, F.lit(_SEPARATOR)),
-            lambda gaps: (gaps >= 2) & (words - gaps <= rules.max_words_per_link * (gaps + 1)),
-        )
-        label = text.rlike(rf"(?iU)^\W*+{_any_of(rules.navigation_labels)}\W*+$")
-        notice = text.rlike(rf"(?iU)\b{_any_of(rules.boilerplate_phrases)}\b")
-        short = words <= rules.max_notice_words
-        repeat = line.repeated & (words >= rules.min_repeated_line_words)
-        noisy = F.regexp_count(text, F.lit(_NOISE)) > rules.max_noise_per_word * words
-        prose = text.rlike(rf"{_SENTENCE_END}\s") | text.rlike(_LAST_CHARACTER)
-        return (
-            F.when((short & label) | menu, "navigation")
-            .when((short & notice) | repeat, "boilerplate")
-            .when(~prose | noisy, "punctuation")
-        )
 
-    return F.when(text.rlike(_WORD), bind(F.size(_words(text)), judge))
+def _judged(line: Column, rules: QualityRules) -> Column:
+    """Pair a line's ``text`` with the first rule that it fails, its ``fault``, or with null."""
+    text, words = line.text, F.size(line.words)
+    menu = bind(
+        F.regexp_count(text, F.lit(_SEPARATOR)),
+        lambda gaps: (gaps >= 2) & (words - gaps <= rules.max_words_per_link * (gaps + 1)),
+    )
+    label = text.rlike(rf"(?iU)^\W*+{_alternatives(rules.navigation_labels)}\W*+$")
+    notice = bind(F.lower(text), lambda low: any_of(map(low.contains, rules.boilerplate_phrases)))
+    short = words <= rules.max_notice_words
+    repeat = line.repeated & (words >= rules.min_repeated_line_words)
+    noisy = F.regexp_count(text, F.lit(_NOISE)) > rules.max_noise_per_word * words
+    prose = text.rlike(rf"{_SENTENCE_END}\s") | text.rlike(_LAST_CHARACTER)
+    fault = (
+        F.when(words == 0, None)
+        .when((short & label) | menu, "navigation")
+        .when((short & notice) | repeat, "boilerplate")
+        .when(~prose | noisy, "punctuation")
+    )
+    return F.struct(text.alias("text"), fault.alias("fault"))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -191,7 +186,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
     """
 
     def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(_WINDOW)]
+        return [words[start], *(words[start + offset] for offset in range(1, _WINDOW))]
 
     def hashed(start: Column) -> Column:
         return F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start
@@ -203,8 +198,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
     suspects = _with_a_twin(F.transform(starts, hashed), lambda number: F.shiftright(number, 32))
     repeated = _with_a_twin(F.transform(suspects, spelled), lambda found: found.words).start
-    covered = F.flatten(F.transform(repeated, lambda at: F.sequence(at, at + _WINDOW - 1)))
-    count = F.when(F.size(words) > _WINDOW, F.size(F.array_distinct(covered)))
+    count = F.when(F.size(words) > _WINDOW, F.size(_covered(repeated, _WINDOW)))
     return count.otherwise(0).cast("long")
 
 
@@ -212,16 +206,22 @@ def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     """Keep the items whose ``key``, the part by which they sort first, another item has too."""
 
     def twins(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: (key(item) == key(F.get(ordered, at - 1)))
-            | (key(item) == key(F.get(ordered, at + 1))),
+        firsts = F.filter(
+            F.sequence(F.lit(0), F.size(ordered)),
+            lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at + 1)),
         )
+        return F.transform(_covered(firsts, 2), lambda at: ordered[at])
 
     return bind(F.sort_array(items), twins)
 
 
-def _any_of(phrases: Sequence[str]) -> str:
+def _covered(starts: Column, width: int) -> Column:
+    """List, once each, the places in stretches of one width."""
+    stretches = F.transform(starts, lambda start: F.sequence(start, start + width - 1))
+    return F.array_distinct(F.flatten(stretches))
+
+
+def _alternatives(phrases: Sequence[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, phrases))})" if phrases else "(?!)"
 
 
