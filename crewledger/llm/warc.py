@@ -111,14 +111,14 @@ def write_warc(
     if target.names():
         raise FileExistsError(f"{target.uri} is not empty")
     target.create()
-    uri = quote(target.uri, safe=":/@")
+    uri = target.uri
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        store, path = FileSystem.from_uri(uri)
+        store, path = _locate(uri)
         pending = f"{path}/.{uuid.uuid4().hex}.pending"
         with store.open_output_stream(pending, buffer_size=_BATCH_BYTES) as file:
             count = write_frames(file, (_record(row, date) for row in chain([first], rows)), level)
@@ -165,10 +165,15 @@ def _record(page: dict, date: str) -> bytes:
     return format_record(headers, http.encode() + (b"" if revisit else payload))
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Find a path as Spark spells it, without escapes, in PyArrow's file systems."""
+    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def _open(uri: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    store, path = FileSystem.from_uri(uri)
+    store, path = _locate(uri)
     return io.BufferedReader(store.open_input_file(path), _BATCH_BYTES)
 
 
