@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_HIDDEN = "_given_"
+
 
 def or_empty(text: Column | str) -> Column:
     """Read a null text as the empty one."""
@@ -28,12 +30,23 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def wrapped(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Move the caller's columns into the struct ``row``, where no working name can clash."""
-    added = (column.alias(name) for name, column in columns.items())
-    return rows.select(F.struct("*").alias("row"), *added)
+    """Add working columns, and hide the caller's under plain names with which none can clash."""
+    return rows.select("*", *columns.values()).toDF(*map(hidden_name, rows.columns), *columns)
+
+
+def hidden_name(name: str) -> str:
+    """Return the name that ``wrapped`` gives to a caller's column."""
+    return _HIDDEN + name.encode().hex()
+
 
+def unwrapped(rows: DataFrame, *results: str, **updates: Column) -> DataFrame:
+    """Restore the caller's columns, with ``updates`` for those that exist, and append ``results``.
 
-def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
-    """Undo ``wrapped`` and append the ``results``, which replace input columns of their names."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *results)
+    A result displaces a column of its name.
+    """
+    restored = []
+    for hidden in (name for name in rows.columns if name.startswith(_HIDDEN)):
+        name = bytes.fromhex(hidden.removeprefix(_HIDDEN)).decode()
+        if name.lower() not in results:
+            restored.append(updates.get(name, F.col(hidden)).alias(name))
+    return rows.select(*restored, *results)

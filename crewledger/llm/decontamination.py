@@ -112,13 +112,14 @@ def flag_contamination(
     best = matches.groupBy("document").agg(
         F.count("*").alias("items"), F.min_by(F.struct(*details), rank).alias("best")
     )
-    flagged = join_salted(wrapped(docs, document=document_key()), freeze(best), ["document"]).select(
-        "row",
+    keyed = wrapped(docs, document=document_key())
+    flagged = join_salted(keyed, freeze(best), ["document"]).select(
+        "*",
         F.isnotnull("items").alias("contaminated"),
         F.coalesce("items", F.lit(0)).alias("n_items"),
         "best.*",
     )
-    return unwrapped(flagged, *flagged.columns[1:])
+    return unwrapped(flagged, "contaminated", "n_items", *details)
 
 
 def decontaminate(

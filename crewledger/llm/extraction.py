@@ -1,13 +1,10 @@
 """The main text of web pages, found by scoring the tree of their elements."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.batches import slices
-from crewledger.llm.columns import or_empty, unwrapped
+from crewledger.llm.columns import hidden_name, or_empty, unwrapped, wrapped
 from crewledger.llm.page_tree import COMPOUNDS, PARAGRAPHS, Block, Element, parse_page
 
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
@@ -32,15 +29,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     that tie, the first wins. Other columns are kept, unless they have the name of an added one.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            texts = pa.array(map(main_text, batch["html"].to_pylist()), pa.string())
-            yield pa.record_batch({"row": batch["row"], "text": texts})
+    @F.arrow_udf("string")
+    def extract(column: pa.Array) -> pa.Array:
+        return pa.array((main_text(html.as_py()) for html in column), pa.string())
 
-    # The placeholder keeps the struct from being empty; the result takes its place.
-    others = F.struct("*").withField("text", F.lit("")).dropFields("html")
-    given = pages.select(others.alias("row"), or_empty("html").alias("html"))
-    texts = given.mapInArrow(extract, given.withColumnRenamed("html", "text").schema)
+    texts = wrapped(pages, text=extract(or_empty("html"))).drop(hidden_name("html"))
     return unwrapped(texts.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars")
 
 
@@ -66,18 +59,25 @@ def main_text(html: str) -> str:
 
     totals = _subtree_sums(elements, blocks, points)
     needed = _SIBLING_SHARE * totals[best] * (1 - density[best])
+    prose = _subtree_sums(elements, blocks, list(map(_is_prose, blocks)))
     kept: list[bool] = []
     for at, element in enumerate(elements):
+        only_links = density[at] > _MAX_LINK_DENSITY and not prose[at]
         if element.parent == elements[best].parent:
             strong = totals[at] * (1 - density[at]) >= needed
             wanted = at == best or _continues(element, elements[best], strong)
-            kept.append(wanted and density[at] <= _MAX_LINK_DENSITY)
+            kept.append(wanted and not only_links)
         else:
-            link_list = element.tag not in PARAGRAPHS and density[at] > _MAX_LINK_DENSITY
-            kept.append(at > 0 and kept[element.parent] and not link_list)
+            inside = at > 0 and kept[element.parent]
+            kept.append(inside and (element.tag in PARAGRAPHS or not only_links))
     return "\n\n".join(block.text for block in blocks if kept[block.element])
 
 
+def _is_prose(block: Block) -> bool:
+    size = len(block.text)
+    return size >= _FULL_PARAGRAPH_CHARS and block.link_chars <= _MAX_LINK_DENSITY * size
+
+
 def _points(text: str) -> float:
     commas = sum(map(text.count, ",،、，"))
     return min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
@@ -94,15 +94,23 @@ def _subtree_sums(elements: list[Element], blocks: list[Block], values: list) ->
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Prune what surrounds an article, but for wrappers with the headline and most of the prose."""
+    """Prune what surrounds an article.
+
+    A form or a class name may also wrap the whole page. Such an element stays if it holds the
+    ``main`` element, or all the top headings and most of the plain text.
+    """
     titled = [elements[block.element].tag == "h1" for block in blocks]
     plain = [0 if title else len(b.text) - b.link_chars for b, title in zip(blocks, titled)]
-    titles, prose = _subtree_sums(elements, blocks, titled), _subtree_sums(elements, blocks, plain)
+    titles, text = _subtree_sums(elements, blocks, titled), _subtree_sums(elements, blocks, plain)
+    wrappers = [0 < own == titles[0] and 2 * size > text[0] for own, size in zip(titles, text)]
+    at = next((at for at, element in enumerate(elements) if element.tag == "main"), 0)
+    while at > 0:
+        wrappers[at], at = True, elements[at].parent
+
     pruned = [False]
-    for at, element in enumerate(elements[1:], 1):
-        wrapper = element.tag != "header" and titles[at] > 0 and 2 * prose[at] > prose[0]
-        wrapper = wrapper and titles[at] == titles[0]
-        pruned.append(pruned[element.parent] or (element.furniture and not wrapper))
+    for element, wrapper in zip(elements[1:], wrappers[1:]):
+        spared = wrapper and element.tag != "header"
+        pruned.append(pruned[element.parent] or (element.furniture and not spared))
     return [block for block in blocks if not pruned[block.element]]
 
 

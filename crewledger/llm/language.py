@@ -117,5 +117,5 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     # The generator keeps a later filter from being moved below the scoring, and repeating it.
     judged = wrapped(docs, verdict=judge(or_empty("text")))
-    judged = judged.select("row", F.inline(F.array("verdict")))
-    return unwrapped(judged, *judged.columns[1:])
+    results = judged.schema["verdict"].dataType.names
+    return unwrapped(judged.select("*", F.inline(F.array("verdict"))), *results)

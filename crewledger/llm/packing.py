@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import bounds_of
-from crewledger.llm.columns import unwrapped, wrapped
+from crewledger.llm.columns import hidden_name, unwrapped, wrapped
 from crewledger.llm.genetic import Island, Packing
 from crewledger.operators.numbering import number_rows
 from crewledger.runtime import freeze
@@ -58,9 +58,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search
             unplaced = pa.array(number >= firsts[-1])
             yield pa.StructArray.from_arrays(place, ["sequence_id", "offset"], mask=unplaced)
 
-    order = [F.asc_nulls_last("length"), F.xxhash64(F.col("row").cast("string"))]
-    placed = number_rows(rows, "number", order, after=-1).select("row", slot("number").alias("slot"))
-    return unwrapped(placed.select("row", "slot.*"), "sequence_id", "offset")
+    row = F.struct(*map(hidden_name, pieces.columns))
+    order = [F.asc_nulls_last("length"), F.xxhash64(row.cast("string"))]
+    placed = number_rows(rows, "number", order, after=-1).withColumn("slot", slot("number"))
+    return unwrapped(placed.select("*", "slot.*"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

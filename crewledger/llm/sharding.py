@@ -7,7 +7,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.columns import unwrapped, wrapped
+from crewledger.llm.columns import hidden_name, unwrapped, wrapped
 from crewledger.operators.numbering import number_rows
 
 _FEISTEL_STEPS = 8
@@ -83,8 +83,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    keys = [F.col("row")[name] for name in order]
-    numbered = number_rows(wrapped(rows), "row_number", keys, after=-1)
+    numbered = number_rows(wrapped(rows), "row_number", list(map(hidden_name, order)), after=-1)
     position = Permutation(numbered.count(), seed).forward(F.col("row_number"))
     placed = numbered.withColumn("position", position).withColumns(
         {
