@@ -24,17 +24,13 @@ from crewledger.runtime import scratch_folder
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the failing lines of the others."""
     kept = clean_documents(wrapped(docs, text=F.col("text"))).where("kept")
-    row = F.col("row").withField("text", F.col("clean_text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("clean_text").cast("long"))
-    return unwrapped(kept.withColumn("row", row))
+    return unwrapped(kept, text=F.col("clean_text"), n_chars=F.length("clean_text").cast("long"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, drop what fits none, and set ``lang`` to the prediction."""
     judged = identify_languages(wrapped(docs, text=F.col("text")), train_identifier(docs))
-    row = F.col("row").withField("lang", F.col("lang_pred"))
-    return unwrapped(judged.where(~F.col("rejected")).withColumn("row", row))
+    return unwrapped(judged.where(~F.col("rejected")), lang=F.col("lang_pred"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
