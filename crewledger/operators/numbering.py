@@ -23,6 +23,13 @@ def number_rows(
     Rows that tie take consecutive numbers; sorting them by the partition that they came from lets
     even a great many copies of one row spread over several tasks.
     """
+    return number_rows_and_last(rows, name, order, after)[0]
+
+
+def number_rows_and_last(
+    rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0
+) -> tuple[DataFrame, int]:
+    """Do what ``number_rows`` does, and also return the last number, which costs no further job."""
     placed = freeze(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
@@ -34,4 +41,4 @@ def number_rows(
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = constant(list(accumulate(in_order, initial=after + 1)), "array<bigint>")
     number = F.get(firsts, partition) + F.col("_place") % 2**_ROW_BITS
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), *rows.columns), after + sum(sizes.values())

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.runtime import group_rows, shuffle_partitions
@@ -14,6 +14,8 @@ _MAX_HOT_KEYS = 1_000
 # Pieces go to tasks by hash, which evens out only if there are several for each task.
 _PIECES_PER_TASK = 4
 
+KeySample = Sequence[Sequence[int]]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -28,13 +30,43 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     Operators use this only to decide where to split their work, so chance never touches a result.
     """
+    return hot_keys_from(rows.sparkSession, keys, sample_hot_keys(rows, keys))
+
+
+def sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySample:
+    """List the hashes of the hot keys with their sampled rows, which can be kept for later."""
+    return [tuple(row) for row in _hottest(rows, keys).collect()]
+
+
+def hot_keys_from(spark: SparkSession, keys: Sequence[str], sample: KeySample) -> HotKeys | None:
+    """Turn the result of ``sample_hot_keys`` into that of ``find_hot_keys``, without a job."""
+    if not (hot := dict(sample)):
+        return None
+    pieces = min(1 + sum(hot.values()) // _samples_needed(spark), _most_pieces(spark))
+    return HotKeys(_key_hash(keys).isin(*hot), pieces)
+
+
+def hot_keys_when_run(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Leave the sample to a subquery, for a plan that must be built without running a job."""
+    hashes = _hottest(rows, keys).agg(F.collect_list("hash")).scalar()
+    return HotKeys(F.array_contains(hashes, _key_hash(keys)), _most_pieces(rows.sparkSession))
+
+
+def _hottest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    needed = min(_SAMPLES_PER_GROUP, group_rows(spark))
-    sample = rows.select(key_hash.alias("hash")).sample(needed / group_rows(spark), seed=0)
+    needed = _samples_needed(spark)
+    sample = rows.select(_key_hash(keys).alias("hash")).sample(needed / group_rows(spark), seed=0)
     counted = sample.groupBy("hash").count().where(F.col("count") >= needed)
-    hot = dict(counted.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-    if not hot:
-        return None
-    pieces = min(1 + sum(hot.values()) // needed, _PIECES_PER_TASK * shuffle_partitions(spark))
-    return HotKeys(key_hash.isin(*hot), pieces)
+    return counted.orderBy(F.desc("count"), "hash").limit(_MAX_HOT_KEYS)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _samples_needed(spark: SparkSession) -> int:
+    return min(_SAMPLES_PER_GROUP, group_rows(spark))
+
+
+def _most_pieces(spark: SparkSession) -> int:
+    return _PIECES_PER_TASK * shuffle_partitions(spark)

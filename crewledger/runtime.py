@@ -3,8 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+import warnings
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +22,9 @@ _DEFAULT_GROUP_ROWS = 50_000
 _CONCURRENT_JOBS = 8
 _ADDS_ROWS = re.compile(r"(Generate|InArrow|InPandas) ")
 
+# The folder of the innermost ``releasing_frozen`` block, if there is one.
+_released_folder: ContextVar[Folder | None] = ContextVar("released_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -27,10 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    on_cluster = context.master.partition("[")[0] != "local"
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if on_cluster:
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="crewledger-")
+    elif on_cluster and folder.startswith("file:"):
+        warnings.warn(f"{CHECKPOINT_DIR} is a local path, which every executor must have mounted")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -57,12 +66,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit and not _ADDS_ROWS.search(plan.treeString())
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows to the shared folder. Spark's cleaner can remove them once out of use."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor.
 
@@ -70,15 +73,29 @@ def freeze(rows: DataFrame) -> DataFrame:
     until the application ends. Later steps then read only the columns they need, and are planned
     by its true size, where a checkpoint would inherit an estimate that every join multiplies.
     """
-    if fits_broadcast(rows):
-        return checkpoint(rows)
-    spark = rows.sparkSession
-    own_folder = Folder(spark, scratch_folder(spark))
+    spark, released = rows.sparkSession, _released_folder.get()
+    if not released and fits_broadcast(rows):
+        shared_folder(spark)
+        return rows.checkpoint()
+    own_folder = Folder(spark, released / uuid.uuid4().hex if released else scratch_folder(spark))
     rows.write.parquet(own_folder.uri)
-    own_folder.discard_at_exit()
+    if not released:
+        own_folder.discard_at_exit()
     return spark.read.schema(rows.schema).parquet(own_folder.uri)
 
 
+@contextmanager
+def releasing_frozen(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block freezes in a new folder, and remove that when the block ends."""
+    own_folder = Folder(spark, scratch_folder(spark))
+    outer = _released_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _released_folder.reset(outer)
+        own_folder.discard()
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Freeze rows that may be few although Spark can't tell, so that a join can broadcast them.
 
@@ -97,8 +114,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """Start a session with the same settings, but with views and functions of its own."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        pending = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in pending]

@@ -15,37 +15,61 @@ and rows that were never published are never seen. A database has one writer at
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.dedupe import first_per_key
-from crewledger.runtime import scratch_folder
+from crewledger.operators.frames import union_all
+from crewledger.operators.skew import KeySample, sample_hot_keys
+from crewledger.runtime import fits_broadcast, scratch_folder
 from crewledger.sources.files import Folder
 from crewledger.spec import TableSpec
 
 Table = TableSpec | str
 
+# The note that keeps a version from being opened once there is a later one.
+LATEST_ONLY = "latest_only"
+
 _VERSIONS = "_versions"
 _PLAIN_SUFFIX = ".parquet"
-_PART = "_part"
-_PARTS_BEFORE_COMPACTION = 16
+_PART, _BUCKET, _ASIDE = "_part", "_bucket", "_aside"
+_WRITTEN_PATH = re.compile(r"[^/]+/\d{8}-[0-9a-f]{12}")
+_PARTS_PER_TIER = 8
+_MAX_LISTED_BUCKETS = 10_000
+
+# Per session and name: the folder that is followed, and what to do with each new version.
+_followers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
 
 
 class VersionConflict(RuntimeError):
     """Another writer published a version after this draft was begun."""
 
 
+class VersionWithdrawn(PermissionError):
+    """A version was asked for that may no longer be read."""
+
+
 class _Entry(NamedTuple):
-    """Where a table's rows are. With ``upsert_keys``, later paths override earlier ones."""
+    """Where a table's rows are, and what is known about them.
+
+    With ``upsert_keys``, later paths override earlier ones. The last paths were appended, and
+    ``tiers`` says how often the rows of each have been merged. ``bucket`` is the SQL expression by
+    which every path is partitioned.
+    """
 
     paths: list[str]
     schema: str | None = None
     highest_id: int | None = None
     upsert_keys: list[str] | None = None
+    tiers: Sequence[int] = ()
+    bucket: str | None = None
+    hot_keys: KeySample | None = None
 
 
 class Database:
@@ -69,14 +93,37 @@ class Database:
     def open(spark: SparkSession, path: str, version: int | None = None) -> Database:
         """Open the latest version, or the given one. Version 0 is the plain tables alone."""
         folder = Folder(spark, path)
-        if version is None:
-            version = _latest_version(folder)
+        return Database._load(spark, folder, _latest_version(folder) if version is None else version)
+
+    @staticmethod
+    def _load(spark: SparkSession, folder: Folder, version: int) -> Database:
         if version == 0:
             return Database(spark, folder, 0, {}, {})
         listing = json.loads(folder.read_text(_version_file(version)))
+        if listing["notes"].get(LATEST_ONLY) and version < _latest_version(folder):
+            raise VersionWithdrawn(f"Version {version} of {folder.uri} has been withdrawn")
         entries = {name: _Entry(**entry) for name, entry in listing["tables"].items()}
         return Database(spark, folder, version, entries, listing["notes"])
 
+    def latest(self, spark: SparkSession | None = None) -> Database:
+        """Move on to the newest version, without listing all the earlier ones."""
+        version = self.version
+        while self.folder.holds(_version_file(version + 1)):
+            version += 1
+        return Database._load(spark or self.spark, self.folder, version)
+
+    def follow(self, name: str, use: Callable[[Database], None]) -> None:
+        """Call ``use`` with this version, and with each one that this application publishes here.
+
+        That goes on until the session follows something else under ``name``, or stops following. An
+        earlier version was opened on purpose, and is not moved on from.
+        """
+        use(self)
+        followed = _followers.setdefault(self.spark, {})
+        followed.pop(name, None)
+        if not self.folder.holds(_version_file(self.version + 1)):
+            followed[name] = (self.folder.uri, use)
+
     def table_names(self) -> list[str]:
         plain = (name for name in self.folder.names() if name.endswith(_PLAIN_SUFFIX))
         return sorted({*self._entries, *(name.removesuffix(_PLAIN_SUFFIX) for name in plain)})
@@ -87,25 +134,25 @@ class Database:
     def paths(self, table: Table) -> list[str]:
         return [self.folder / path for path in self._entry(table).paths]
 
+    def unlisted_paths(self) -> list[str]:
+        """Find the rows that jobs wrote into this folder and that this version doesn't list."""
+        listed = {path.partition(f"/{_ASIDE}=")[0] for e in self._entries.values() for path in e.paths}
+        written = (f"{top}/{name}" for top in self.folder.names() for name in self.folder.names(top))
+        return [path for path in written if _WRITTEN_PATH.fullmatch(path) and path not in listed]
+
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Read a table with its declared schema, or by name with the schema it was written in.
 
-        Given ``keys``, only rows that equal one of its rows in its columns are read, nulls too.
+        Given ``keys``, only rows that equal one of its rows in its columns are read, nulls too. Of
+        a table with buckets, only the buckets of those keys are opened.
         """
         entry = self._entry(table)
         schema = table.schema if isinstance(table, TableSpec) else entry.schema
-        overridden = entry.upsert_keys and len(entry.paths) > 1
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, {_PART} int" if overridden else schema)
-        rows = reader.parquet(*self.paths(table))
-        if keys is not None:
-            key = F.struct(*keys.columns)
-            wanted = keys.distinct().select(key.alias("_key"))
-            rows = rows.join(wanted, key == F.col("_key"), "left_semi")
-        if overridden:
-            rows = first_per_key(rows, entry.upsert_keys, [F.desc(_PART)]).drop(_PART)
-        return rows
+        return self._read(entry._replace(schema=schema), keys)
+
+    def hot_keys(self, spec: TableSpec) -> KeySample | None:
+        """Return the sample of the table's ``skewed_key`` from when it was written, if any."""
+        return self._entry(spec).hot_keys
 
     def highest_id(self, spec: TableSpec) -> int:
         """Return the highest id that the table has ever held, so that none is handed out twice."""
@@ -126,6 +173,25 @@ class Database:
         draft.adopt(self)
         return draft
 
+    def _read(self, entry: _Entry, keys: DataFrame | None = None) -> DataFrame:
+        overridden = entry.upsert_keys and len(entry.paths) > 1
+        reader = self.spark.read
+        if entry.schema:
+            hidden = [overridden and f"{_PART} int", entry.bucket and f"{_BUCKET} bigint"]
+            reader = reader.schema(", ".join(filter(None, [entry.schema, *hidden])))
+        paths = [self.folder / path for path in entry.paths]
+        if entry.bucket:
+            rows = _in_buckets(union_all(map(reader.parquet, paths)), entry.bucket, keys)
+        else:
+            rows = reader.parquet(*paths)
+        if keys is not None:
+            key = F.struct(*keys.columns)
+            wanted = keys.distinct().select(key.alias("_key"))
+            rows = rows.join(wanted, key == F.col("_key"), "left_semi")
+        if overridden:
+            rows = first_per_key(rows, entry.upsert_keys, [F.desc(_PART)]).drop(_PART)
+        return rows
+
     def _entry(self, table: Table) -> _Entry:
         return self._entries.get(_name(table)) or _Entry([_name(table) + _PLAIN_SUFFIX])
 
@@ -133,28 +199,64 @@ class Database:
 class Draft(Database):
     """A version in the making. It reads its own writes; nobody else does until ``publish``."""
 
-    def replace(self, table: Table, rows: DataFrame, annotations: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        annotations: Sequence[str] = (),
+        *,
+        highest_id: int | None = None,
+        bucket: str | None = None,
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written.
 
         ``annotations`` are further columns, such as what a job did to each row. They are written
-        and returned with the rows, which saves a second pass, but are no part of the table.
+        and returned with the rows, which saves a second pass, but are no part of the table. A known
+        ``highest_id`` saves the pass that finds it. ``bucket`` is a SQL expression of the key
+        columns by whose whole-number value the table is partitioned from now on.
+        """
+        return self._write(table, rows, _Entry([], bucket=bucket), annotations, highest_id)
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        annotations: Sequence[str] = (),
+        *,
+        highest_id: int | None = None,
+        bucket: str | None = None,
+    ) -> DataFrame:
+        """Add rows, and return them as written. ``bucket`` applies only to a new table.
+
+        Eight small appends are merged into one part, eight such parts into a larger one, and so on.
+        After n appends a table has O(log n) parts, and a row has been written O(log n) times.
         """
-        return self._write(table, rows, [], annotations)
+        return self._add_part(table, rows, self._stored(table, bucket), annotations, highest_id)
 
-    def append(self, table: Table, rows: DataFrame, annotations: Sequence[str] = ()) -> DataFrame:
-        """Add rows without rewriting the stored ones, and return the added rows as written."""
-        return self._write(table, rows, self._stored_paths(table), annotations)
+    def upsert(
+        self, table: Table, rows: DataFrame, keys: Sequence[str], bucket: str | None = None
+    ) -> None:
+        """Append rows, at most one per key, that hide the stored rows with their keys."""
+        stored = self._stored(table, bucket)._replace(upsert_keys=list(keys))
+        self._add_part(table, rows, stored, (), None)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Let rows, at most one per key, replace the stored rows with their keys.
+    def replace_sifted(
+        self, table: Table, rows: DataFrame, aside: str, annotations: Sequence[str] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """In one pass, make the rows whose struct ``aside`` is null the table, and keep the others.
 
-        Only the given rows are written. Every so often the table is compacted into one part.
+        Returns the table's rows as written, and the fields of ``aside`` for the others.
         """
-        if len(self._stored_paths(table)) >= _PARTS_BEFORE_COMPACTION:
-            self.replace(table, self.read(table))
-        part = F.lit(len(self._stored_paths(table)))
-        self.append(table, rows.withColumn(_PART, part), [_PART])
-        self._entries[_name(table)] = self._entry(table)._replace(upsert_keys=list(keys))
+        rows = _typed(table, rows, [*annotations, aside])
+        path = self._new_path(table)
+        sifted = rows.withColumn(_ASIDE, F.isnotnull(aside))
+        sifted.write.partitionBy(_ASIDE).parquet(self.folder / path)
+        sides = [f"{path}/{_ASIDE}={side}" for side in ("false", "true")]
+        for side in sides:
+            Folder(self.spark, self.folder / side).create()
+        kept, others = (self.spark.read.schema(rows.schema).parquet(self.folder / s) for s in sides)
+        self._entries[_name(table)] = _Entry(sides[:1], _schema(rows, [*annotations, aside]))
+        return kept.drop(aside), others.select(f"{aside}.*")
 
     def reserve_ids(self, spec: TableSpec, up_to: int) -> None:
         """Keep a table from handing out the ids up to this one, even if no row holds them."""
@@ -172,36 +274,82 @@ class Draft(Database):
         del self._entries[_name(table)]
 
     def publish(self) -> Database:
-        """Show all the writes to readers at once."""
+        """Show all the writes to readers at once, and to whatever follows this folder."""
         tables = {name: entry._asdict() for name, entry in sorted(self._entries.items())}
         listing = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
         try:
             self.folder.create_text(_version_file(self.version), listing)
         except FileExistsError as taken:
             raise VersionConflict(f"{taken} was published by another writer") from None
-        return Database(self.spark, self.folder, self.version, self._entries, self.notes)
+        published = (self.folder, self.version, self._entries, self.notes)
+        for session, followed in list(_followers.items()):
+            for uri, use in list(followed.values()):
+                if uri == self.folder.uri:
+                    use(Database(session, *published))
+        return Database(self.spark, *published)
 
-    def _stored_paths(self, table: Table) -> list[str]:
-        return self._entry(table).paths if self.has(table) else []
+    def _stored(self, table: Table, bucket: str | None) -> _Entry:
+        return self._entry(table) if self.has(table) else _Entry([], bucket=bucket)
 
-    def _write(
-        self, table: Table, rows: DataFrame, kept_paths: list[str], annotations: Sequence[str]
+    def _new_path(self, table: Table) -> str:
+        return f"{_name(table)}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _add_part(
+        self,
+        table: Table,
+        rows: DataFrame,
+        stored: _Entry,
+        annotations: Sequence[str],
+        highest_id: int | None,
     ) -> DataFrame:
-        if isinstance(table, TableSpec):
-            rows = rows.select(*table.typed_columns(), *annotations)
-        path = f"{_name(table)}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self.folder / path)
-        written = self.spark.read.schema(rows.schema).parquet(self.folder / path)
+        stored = stored._replace(tiers=[*stored.tiers, 0])
+        written = self._write(table, rows, stored, annotations, highest_id)
+        while (entry := self._entry(table)).tiers.count(entry.tiers[-1]) >= _PARTS_PER_TIER:
+            merged = self._read(entry._replace(paths=entry.paths[-_PARTS_PER_TIER:]))
+            earlier = entry._replace(
+                paths=entry.paths[:-_PARTS_PER_TIER],
+                tiers=[*entry.tiers[:-_PARTS_PER_TIER], entry.tiers[-1] + 1],
+            )
+            self._write(table, merged, earlier, (), entry.highest_id)
+        return written
 
-        highest_id = None
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kept: _Entry,
+        annotations: Sequence[str],
+        highest_id: int | None,
+    ) -> DataFrame:
+        """Write one more part after those of ``kept``, and make that the table's entry."""
+        rows, path = _typed(table, rows, annotations), self._new_path(table)
+        stored = rows.withColumn(_PART, F.lit(len(kept.paths))) if kept.upsert_keys else rows
+        if kept.bucket:
+            bucketed = stored.withColumn(_BUCKET, _bucket_of(kept.bucket))
+            bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(self.folder / path)
+        else:
+            stored.write.parquet(self.folder / path)
+        written = self.spark.read.schema(rows.schema).parquet(self.folder / path).drop(_BUCKET)
+
+        entry = kept._replace(
+            paths=[*kept.paths, path], schema=_schema(rows, annotations), highest_id=None
+        )
         if isinstance(table, TableSpec) and table.generated:
-            ever_held = F.greatest(F.max(table.key), F.lit(self.highest_id(table)))
-            highest_id = written.agg(ever_held).first()[0]
-        columns = (f"`{name}` {kind}" for name, kind in rows.dtypes if name not in annotations)
-        self._entries[_name(table)] = _Entry([*kept_paths, path], ", ".join(columns), highest_id)
+            if highest_id is None:
+                highest_id = written.agg(F.max(table.key)).first()[0] or 0
+            entry = entry._replace(highest_id=max(highest_id, self.highest_id(table)))
+        skewed_key = isinstance(table, TableSpec) and table.skewed_key
+        if skewed_key and not fits_broadcast(written):
+            entry = entry._replace(hot_keys=sample_hot_keys(self._read(entry), [skewed_key]))
+        self._entries[_name(table)] = entry
         return written
 
 
+def stop_following(spark: SparkSession) -> None:
+    """End everything that ``Database.follow`` has begun for a session."""
+    _followers.pop(spark, None)
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table from the latest version of a database."""
     return Database.open(spark, folder).read(table)
@@ -225,6 +373,28 @@ def _name(table: Table) -> str:
     return table.name if isinstance(table, TableSpec) else table
 
 
+def _typed(table: Table, rows: DataFrame, annotations: Sequence[str]) -> DataFrame:
+    declared = isinstance(table, TableSpec)
+    return rows.select(*table.typed_columns(), *annotations) if declared else rows
+
+
+def _schema(rows: DataFrame, annotations: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name not in annotations)
+
+
+def _bucket_of(expression: str) -> Column:
+    return F.coalesce(F.expr(expression).cast("long"), F.lit(0))
+
+
+def _in_buckets(rows: DataFrame, expression: str, keys: DataFrame | None) -> DataFrame:
+    """Skip the buckets that hold none of the keys, unless those that do are too many to list."""
+    if keys is not None:
+        wanted = keys.select(_bucket_of(expression)).distinct().take(_MAX_LISTED_BUCKETS + 1)
+        if len(wanted) <= _MAX_LISTED_BUCKETS:
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in wanted]))
+    return rows.drop(_BUCKET)
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:08d}.json"
 

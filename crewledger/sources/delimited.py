@@ -1,12 +1,14 @@
 """Delimited exports of a spreadsheet, quoted as RFC 4180 describes.
 
 Commas, quotes, backslashes, line breaks and outer white space survive in both directions. An empty
-cell reads as null.
+cell reads as null. Null is written as nothing and empty text as ``""``, so that an exact reading can
+tell them apart.
 """
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -27,6 +29,8 @@ def read_delimited(
     headers: Mapping[str, str],
     separator: str = ",",
     line_breaks_in_cells: bool = True,
+    crlf: bool = False,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read all cells as text, through ``spark.read`` or ``spark.readStream``.
 
@@ -34,18 +38,32 @@ def read_delimited(
     the job; case is ignored. A line with too few or too many cells has its text in the extra column
     ``malformed_line``. Files whose cells may hold line breaks can't be split, so switch
     ``line_breaks_in_cells`` off to spread one very large file over many tasks.
+
+    Each file's line end is detected, and reads as LF inside a cell too. State that all lines end
+    with ``crlf``, and both kinds of break in a cell stay as they are. With ``keep_empty_text``, a
+    quoted empty cell is empty text and not null.
     """
-    schema = ", ".join(f"`{header}` string" for header in [*headers.values(), MALFORMED_LINE])
-    lines = reader.schema(schema).options(
-        **_DIALECT,
-        sep=separator,
-        multiLine=line_breaks_in_cells,
-        enforceSchema=False,
-        columnPruning=False,
-        columnNameOfCorruptRecord=MALFORMED_LINE,
-        recursiveFileLookup=True,
-    )
-    return lines.csv(path).toDF(*headers, MALFORMED_LINE)
+    options = _DIALECT | {
+        "sep": separator,
+        "multiLine": line_breaks_in_cells,
+        "enforceSchema": False,
+        "columnPruning": False,
+        "columnNameOfCorruptRecord": MALFORMED_LINE,
+        "recursiveFileLookup": True,
+    }
+    if keep_empty_text:
+        options["nullValue"] = uuid.uuid4().hex
+    expected, last = list(headers.values()), list(headers)[-1]
+    # The parser rewrites its line end even inside quotes. So lines end at LF, and lose their CR here.
+    if strips_return := crlf and line_breaks_in_cells:
+        options["lineSep"] = "\n"
+        expected[-1] += "" if _has_quoted_header(path) else "\r"
+    schema = ", ".join(f"`{header}` string" for header in [*expected, MALFORMED_LINE])
+    lines = reader.schema(schema).options(**options).csv(path).toDF(*headers, MALFORMED_LINE)
+    if strips_return:
+        cell = F.regexp_replace(F.nullif(last, F.lit("\r")), r"\r\z", "")
+        lines = lines.withColumn(last, cell)
+    return lines
 
 
 def write_delimited(
@@ -57,6 +75,10 @@ def write_delimited(
 ) -> None:
     """Write columns under their headers to a new folder, in files that one task can read."""
     lines = rows.select([F.col(name).alias(header) for name, header in headers.items()])
-    lines.write.options(
-        **_DIALECT, sep=separator, quoteAll=True, maxRecordsPerFile=lines_per_file
-    ).csv(path)
+    lines.write.options(**_DIALECT, sep=separator, maxRecordsPerFile=lines_per_file).csv(path)
+
+
+def _has_quoted_header(path: str) -> bool:
+    """The parser itself drops a CR after a closing quote."""
+    first = SparkSession.active().read.text(path, recursiveFileLookup=True).first()
+    return first is not None and first.value.endswith('"')

@@ -55,9 +55,15 @@ class Folder:
             raise FileExistsError(target.toString())
 
     def restrict_to_owner(self, name: str) -> None:
-        """Close an entry to everyone but its owner, where the file system has permissions."""
-        owner_only = self._hadoop.permission.FsPermission("700")
-        self._file_system.setPermission(self._child(name), owner_only)
+        """Close an entry to everyone but its owner. Storage that ignores this is an error."""
+        entry, owner_only = self._child(name), self._hadoop.permission.FsPermission("700")
+        self._file_system.setPermission(entry, owner_only)
+        if self._file_system.getFileStatus(entry).getPermission().toShort() & 0o077:
+            raise PermissionError(f"{entry.toString()} is still open, and must be expired by hand")
+
+    def discard(self) -> None:
+        """Remove this folder. Only for one that the caller has just made."""
+        self._file_system.delete(self._path, True)
 
     def discard_at_exit(self) -> None:
         """Have this folder removed when the application ends. Only for one that it just made."""

@@ -24,6 +24,7 @@ class TableSpec:
 
     ``generated`` marks a primary key whose values the table hands out itself. Each of the
     ``parents`` is the target of a foreign key, held in the column named like the parent's key.
+    Rows of a ``retained`` table are never deleted. One value of ``skewed_key`` may have most rows.
     """
 
     name: str
@@ -32,6 +33,8 @@ class TableSpec:
     generated: bool = False
     unique: tuple[str, ...] = ()
     parents: tuple[TableSpec, ...] = ()
+    retained: bool = False
+    skewed_key: str | None = None
 
     @property
     def columns(self) -> list[str]:

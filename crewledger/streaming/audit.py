@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crewledger.functions.calendar import utc_day
 from crewledger.sources.database import Database, Draft
-from crewledger.streaming.feeds import apply_batches, first_deliveries
+from crewledger.streaming.feeds import append_unseen, apply_batches
 
 AUDIT_TRAIL = "change_audit"
 
@@ -15,7 +15,7 @@ def audit_changes(changes: DataFrame, output: str, every: str | None = None) ->
     """Append every change to ``change_audit`` exactly once."""
 
     def record(draft: Draft, batch: DataFrame) -> None:
-        draft.append(AUDIT_TRAIL, first_deliveries(batch, draft, AUDIT_TRAIL, "change_id"))
+        append_unseen(draft, AUDIT_TRAIL, batch, "change_id")
 
     return apply_batches(changes, output, record, every)
 

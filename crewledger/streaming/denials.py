@@ -10,13 +10,14 @@ from crewledger.plans.access.decisions import ALL_COLUMNS, decide
 from crewledger.plans.access.grants import SALARY_COLUMNS, SELECT, coverage
 from crewledger.runtime import freeze
 from crewledger.sources.database import Database, Draft
-from crewledger.streaming.feeds import apply_batches, first_deliveries
+from crewledger.streaming.feeds import append_unseen, apply_batches
 from crewledger.tables import CATALOG
 
 SEEN_REQUESTS = "seen_requests"
 HOURLY_COUNTS = "hourly_requests"
 
 _HOUR_KEY = ["hour_start", "grantee"]
+_DAY_BUCKET = "unix_seconds(hour_start) div 86400"
 _COUNTS = ("requests", "denied", "salary_denied")
 
 
@@ -37,8 +38,7 @@ def count_denials(
     )
 
     def count(draft: Draft, batch: DataFrame) -> None:
-        unseen = first_deliveries(batch, draft, SEEN_REQUESTS, "request_id")
-        new = draft.append(SEEN_REQUESTS, unseen)
+        new = append_unseen(draft, SEEN_REQUESTS, batch, "request_id")
         counts = (
             mark_known(decide(new, granted), salary_tables, "table_name", "has_salary")
             .groupBy(hour, "grantee")
@@ -52,7 +52,7 @@ def count_denials(
             so_far = draft.read(HOURLY_COUNTS, new.select(hour, "grantee"))
             both = counts.unionByName(so_far).groupBy(*_HOUR_KEY)
             counts = both.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        draft.upsert(HOURLY_COUNTS, counts, _HOUR_KEY)
+        draft.upsert(HOURLY_COUNTS, counts, _HOUR_KEY, _DAY_BUCKET)
 
     return apply_batches(requests, output, count, every)
 

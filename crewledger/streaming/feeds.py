@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewledger.sources.database import Database, Draft, Table, open_output
-from crewledger.sources.files import Folder
+from crewledger.runtime import releasing_frozen, shuffle_partitions
+from crewledger.sources.database import Database, Draft
 from crewledger.spec import TableSpec
 
+_IDS_PER_BUCKET = 2**22
 _CHECKPOINT = "_stream"
 _LAST_BATCH = "last_batch"
 
@@ -34,31 +35,37 @@ def apply_batches(
     failure has either left no trace, or is recognized and passed over. The query stops when it has
     caught up, unless it is to look for new rows ``every`` so often, as in ``"5 minutes"``.
     """
-    folder = Folder(rows.sparkSession, output)
-    has_run = _LAST_BATCH in Database.open(rows.sparkSession, output).notes
-    if has_run and not folder.holds(_CHECKPOINT):
+    db = Database.open(rows.sparkSession, output)
+    folder = db.folder
+    if _LAST_BATCH in db.notes and not folder.holds(_CHECKPOINT):
         raise RuntimeError(f"{folder / _CHECKPOINT} is gone, so old and new rows look alike")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        draft = open_output(batch.sparkSession, output)
+        nonlocal db
+        draft = db.latest(batch.sparkSession).draft()
         if number > draft.notes.get(_LAST_BATCH, -1):
-            apply(draft, batch)
+            with releasing_frozen(draft.spark):
+                apply(draft, batch)
             draft.notes[_LAST_BATCH] = number
-            draft.publish()
+            db = draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", folder / _CHECKPOINT)
     return writer.trigger(**trigger).foreachBatch(apply_once).start()
 
 
-def first_deliveries(batch: DataFrame, db: Database, seen: Table, key: str) -> DataFrame:
-    """Keep, once, the rows of a batch whose numeric key isn't in the table ``seen``.
+def append_unseen(draft: Draft, seen: str, batch: DataFrame, key: str) -> DataFrame:
+    """Append, once, the rows of a batch whose numeric key the table ``seen`` lacks; return them.
 
-    The table takes the place of streaming state, which could never forget a key. Only the batch's
-    range of keys is read from it, so Parquet skips most old files while keys rise with time.
+    The table takes the place of streaming state, which could never forget a key. It is partitioned
+    into ranges of keys, so a very late row adds only its own range to what the batch reads.
     """
-    if not db.has(seen):
-        return batch.distinct()
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    known = db.read(seen).where(F.col(key).between(lowest, highest)).select(key)
-    return batch.distinct().join(known, key, "left_anti")
+    unseen = batch.distinct()
+    if draft.has(seen):
+        unseen = unseen.join(draft.read(seen, batch.select(key)), key, "left_anti")
+    return draft.append(seen, unseen, bucket=f"`{key}` div {_IDS_PER_BUCKET}")
+
+
+def employee_bucket(spark: SparkSession) -> str:
+    """Partition a new table of employees into as many buckets as the session's shuffles have."""
+    return f"pmod(xxhash64(emp_id), {shuffle_partitions(spark)})"

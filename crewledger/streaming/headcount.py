@@ -8,9 +8,9 @@ from crewledger.functions.arithmetic import or_zero
 from crewledger.operators.joins import mark_known
 from crewledger.plans.maintenance.change_log import END_EMPLOYMENT, TRANSFER
 from crewledger.plans.reports.service import employees_with_service
-from crewledger.runtime import checkpoint, concurrently
+from crewledger.runtime import concurrently, freeze
 from crewledger.sources.database import Database, Draft, open_output
-from crewledger.streaming.feeds import apply_batches
+from crewledger.streaming.feeds import apply_batches, employee_bucket
 from crewledger.tables import DEPARTMENT
 
 HEADCOUNTS = "department_headcount"
@@ -30,8 +30,8 @@ def track_headcount(
     _start(db, output)
 
     def recount(draft: Draft, batch: DataFrame) -> None:
-        news = checkpoint(_news_per_employee(batch, departments))
-        before = checkpoint(draft.read(PLACEMENTS, news.select("emp_id")).join(news, "emp_id"))
+        news = freeze(_news_per_employee(batch, departments))
+        before = freeze(draft.read(PLACEMENTS, news.select("emp_id")).join(news, "emp_id"))
         after = before.select(
             "emp_id",
             F.greatest("place", "new_place").alias("place"),
@@ -62,7 +62,9 @@ def _start(db: Database, output: str) -> None:
     current = employees_with_service(db).where("open_periods > 0")
     stored_place = _place(F.lit(None).cast("long")).alias("place")
     placements = draft.replace(
-        PLACEMENTS, current.select("emp_id", stored_place, F.lit(False).alias("has_left"))
+        PLACEMENTS,
+        current.select("emp_id", stored_place, F.lit(False).alias("has_left")),
+        bucket=employee_bucket(db.spark),
     )
     sizes = db.read(DEPARTMENT).join(placements.groupBy("place.dept_id").count(), "dept_id", "left")
     draft.replace(

@@ -12,7 +12,7 @@ from crewledger.plans.staging import rules
 from crewledger.plans.staging.intake import REJECTED_LINES, split_lines
 from crewledger.runtime import concurrently
 from crewledger.sources.database import Database, Draft
-from crewledger.streaming.feeds import apply_batches
+from crewledger.streaming.feeds import apply_batches, employee_bucket
 from crewledger.tables import STAGING
 
 NAME_COUNTS = "staged_name_counts"
@@ -88,7 +88,7 @@ def upsert_records(staged: DataFrame, output: str, every: str | None = None) ->
         concurrently(
             draft.spark,
             [
-                lambda: draft.upsert(RECORDS, records, ["emp_id"]),
+                lambda: draft.upsert(RECORDS, records, ["emp_id"], employee_bucket(draft.spark)),
                 lambda: draft.append(RECORD_QUARANTINE, rejected),
             ],
         )

@@ -106,6 +106,7 @@ EMPLOYEE = TableSpec(
     ),
     key="emp_id",
     parents=(DEPARTMENT, OFFICE, EDUCATION),
+    retained=True,
 )
 
 # Salary is stored here and nowhere else, so that withholding one column protects it.
@@ -122,6 +123,8 @@ HISTORY = TableSpec(
     key="history_id",
     generated=True,
     parents=(EMPLOYEE, JOB_TITLE),
+    retained=True,
+    skewed_key="emp_id",
 )
 
 LOOKUPS = (DEPARTMENT, JOB_TITLE, OFFICE, EDUCATION)

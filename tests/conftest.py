@@ -12,6 +12,12 @@ from tests.odd_firm import write_odd_firm
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
@@ -29,13 +35,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_firm() -> str:
     """A generated firm of a few hundred employees."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_firm() -> str:
     """A generated firm of a few thousand employees, enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +87,16 @@ def small_groups(configure) -> None:
     """Make small tables take the paths of large ones."""
     for key, value in AS_IF_LARGE.items():
         configure(key, value)
+
+
+@pytest.fixture
+def count_jobs(spark) -> Callable[[Callable[[], object]], int]:
+    """Run an action, and tell how many Spark jobs it started."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def count(action: Callable[[], object]) -> int:
+        before = scheduler.numTotalJobs()
+        action()
+        return scheduler.numTotalJobs() - before
+
+    return count

@@ -28,6 +28,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         runtime.shared_folder(session_with(master, {}))
 
 
+def test_a_local_path_on_a_cluster_gives_a_warning():
+    with pytest.warns(UserWarning, match="mounted"):
+        runtime.shared_folder(session_with("yarn", {runtime.CHECKPOINT_DIR: "file:///scratch"}))
+
+
 def test_a_local_session_gets_one_temporary_folder():
     session = session_with("local[2]", {})
     assert runtime.shared_folder(session) == runtime.shared_folder(session)

@@ -76,7 +76,7 @@ def test_a_copied_database_uses_its_own_files(spark, tmp_path):
 
 
 def test_upserts_keep_the_latest_row_per_key_through_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr("crewledger.sources.database._PARTS_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr("crewledger.sources.database._PARTS_PER_TIER", 3)
     expected = {}
     for step, keys in enumerate([["a", None], ["a", "b"], [None], ["c"], ["b"], ["a"]]):
         expected |= dict.fromkeys(keys, step)
@@ -113,6 +113,19 @@ def test_spreadsheet_program_output_is_read(spark, tmp_path, line_breaks_in_cell
     ]
 
 
+@pytest.mark.parametrize("header", ["NO,FREE TEXT", '"NO","FREE TEXT"'])
+def test_both_kinds_of_line_break_survive_in_a_crlf_file(spark, tmp_path, header):
+    text = f'{header}\r\n1,"x\r\ny"\r\n"2\r\n","x\ny"\r\n3,plain\r\n4,\r\n5,last'
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    assert tuples(read_delimited(spark.read, str(tmp_path), HEADERS, crlf=True)) == [
+        ("1", "x\r\ny", None),
+        ("2\r\n", "x\ny", None),
+        ("3", "plain", None),
+        ("4", None, None),
+        ("5", "last", None),
+    ]
+
+
 @pytest.mark.parametrize("header", ["NO,TEXT", "FREE TEXT,NO", "NO", "NO,FREE TEXT,MORE"])
 def test_a_file_with_other_headers_is_refused(spark, tmp_path, header):
     (tmp_path / "sound.csv").write_text("NO,FREE TEXT\n1,a\n")

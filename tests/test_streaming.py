@@ -1,13 +1,16 @@
 """The streaming jobs, fed file by file and restarted after every one."""
 
+import re
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from crewledger import Database, streaming
 from crewledger.plans.loading.lookups import staged_names
+from crewledger.runtime import shared_folder
 from crewledger.sources.database import Draft, open_output, read_table
 from crewledger.tables import CHANGES, HISTORY, REQUESTS, SHEET, STAGING
 from tests.builders import (
@@ -15,6 +18,7 @@ from tests.builders import (
     catalog,
     change,
     employee,
+    frame,
     grant_log,
     period,
     read_rows,
@@ -84,7 +88,7 @@ def test_lookup_ids_never_change(spark, deliver, odd_firm):
     assert tuples(usage, *counted) == tuples(at_once, *counted)
 
 
-def test_a_late_older_row_replaces_nothing(deliver):
+def test_a_late_older_row_replaces_nothing(spark, deliver):
     feed = partial(deliver, streaming.upsert_records, STAGING)
     later = date(2022, 1, 1)
     feed([staged(start_dt=later, location=" Mill "), staged("E2"), staged("E3", email=None)])
@@ -95,6 +99,7 @@ def test_a_late_older_row_replaces_nothing(deliver):
         ("E2", "Quay", None),
     ]
     assert tuples(db.read("record_quarantine"), "emp_id", "reasons") == [("E3", "missing_email")]
+    assert_reads_only_buckets(db, "employee_record", frame(spark, "emp_id string", [("E1",)]))
 
 
 def test_a_change_is_audited_once_however_often_it_comes(deliver):
@@ -152,3 +157,42 @@ def test_an_output_without_its_checkpoint_is_refused(spark, deliver, output):
     draft.publish()
     with pytest.raises(RuntimeError, match="_stream"):
         deliver(streaming.audit_changes, CHANGES, [change(1, "NOTE")])
+
+
+def test_many_small_batches_leave_few_parts_and_no_frozen_rows(spark, tiny_firm, tmp_path, output):
+    people = [f"E{n}" for n in range(10)]
+    folder = tiny_firm(
+        employee=map(employee, people),
+        employee_job_history=[period(n, emp_id) for n, emp_id in enumerate(people)],
+    )
+    for n, emp_id in enumerate(people):
+        moved = change(n, "TRANSFER", emp_id=emp_id, dept_id=5)
+        write_table(tmp_path / "inbox" / f"{n}.parquet", CHANGES, [moved])
+    feed = streaming.read_feed(spark, str(tmp_path / "inbox"), CHANGES, files_per_batch=1)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    frozen_before = set(shared.iterdir())
+    streaming.track_headcount(feed, output, Database.open(spark, folder)).awaitTermination()
+
+    db = Database.open(spark, output)
+    assert tuples(streaming.current_headcounts(db)) == [("Fleet", 0, 0, 10), ("Sales", 10, 0, 0)]
+    assert db.version == 11 and len(db.paths("employee_placement")) == 4
+    assert tuples(db.read("employee_placement").groupBy("place.dept_id").count()) == [(5, 10)]
+    assert set(shared.iterdir()) <= frozen_before
+    assert_reads_only_buckets(db, "employee_placement", frame(spark, "emp_id string", [("E1",)]))
+
+
+def test_state_is_read_by_the_buckets_of_a_batch(spark, deliver, tiny_firm):
+    job = partial(streaming.count_denials, db=Database.open(spark, tiny_firm()))
+    requests = [{"request_id": n * 10**9, "requested_at": NOON - timedelta(n)} for n in range(3)]
+    db = deliver(job, REQUESTS, requests)
+    ids = frame(spark, "request_id bigint", [(0,), (2 * 10**9,)])
+    assert_reads_only_buckets(db, "seen_requests", ids)
+    assert_reads_only_buckets(db, "hourly_requests", frame(spark, "hour_start timestamp", [(NOON,)]))
+
+
+def assert_reads_only_buckets(db, table, keys):
+    rows = db.read(table, keys)
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+    assert filters and all("_bucket" in one for one in filters)
+    assert rows.count() == keys.count()
