@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.frames import union_all
 from crewledger.operators.joins import join_salted
 from crewledger.runtime import freeze
 
@@ -95,7 +96,7 @@ def nearest_source(sources: DataFrame, edges: DataFrame, topic: str) -> DataFram
 
     ``sources`` has a node and a topic, and ``edges`` lead from ``tail`` to ``head`` and may loop.
     The nearest source wins, then the smallest. The search goes breadth first among the nodes that
-    have outgoing edges; all the others, usually most, are added by one last join.
+    have outgoing edges, writing only each new level; the others, usually most, take one last join.
     """
     edges = freeze(edges.select("tail", "head"))
     found = freeze(
@@ -106,16 +107,48 @@ def nearest_source(sources: DataFrame, edges: DataFrame, topic: str) -> DataFram
 
     def step(reached: DataFrame, along: DataFrame) -> DataFrame:
         taken = join_salted(along, reached.withColumnRenamed("node", "tail"), ["tail"], "inner")
-        return taken.select("head", topic, F.col("hops") + 1, "source")
+        return taken.select("head", topic, F.col("hops") + 1, "source").toDF(*found.columns)
 
     def nearest(routes: DataFrame) -> DataFrame:
         best = F.min(F.struct("hops", "source")).alias("_best")
         return routes.groupBy("node", topic).agg(best).select("node", topic, "_best.*")
 
-    hops, inner = 0, freeze(found.join(tails.toDF("node"), "node", "left_semi"))
-    while not (frontier := inner.where(F.col("hops") == hops)).isEmpty():
-        hops, inner = hops + 1, freeze(nearest(inner.union(step(frontier, inner_edges))))
-    return nearest(found.union(step(inner, edges)))
+    levels = [freeze(nearest(found.join(tails.toDF("node"), "node", "left_semi")))]
+    while not levels[-1].isEmpty():
+        further = nearest(step(levels[-1], inner_edges))
+        levels.append(freeze(further.join(union_all(levels), ["node", topic], "left_anti")))
+    return nearest(found.union(step(union_all(levels), edges)))
+
+
+def inherit_periods(held: DataFrame, edges: DataFrame, topic: str) -> DataFrame:
+    """Hand what nodes hold for a time down ``edges`` that exist for a time, and may loop.
+
+    ``held`` has a ``node`` and a topic, ``edges`` a ``tail`` and a ``head``, and both last from
+    ``since`` to just before ``until``. Returns, like ``held``, the periods in which a chain of one
+    or more edges connects a node to a holder. They may overlap. Only nodes with outgoing edges are
+    iterated over, and each pass writes only the periods that no known one contains.
+    """
+    edges = freeze(edges.select("tail", "head", "since", "until"))
+    tails = edges.select("tail").distinct()
+    inner_edges = freeze(join_salted(edges, tails.toDF("head"), ["head"], "left_semi"))
+    columns = ["node", topic, "since", "until"]
+
+    def step(periods: DataFrame, along: DataFrame) -> DataFrame:
+        offered = periods.toDF("tail", topic, "_since", "_until")
+        return (
+            join_salted(along, offered, ["tail"], "inner")
+            .groupBy(F.col("head").alias("node"), topic, F.greatest("since", "_since").alias("since"))
+            .agg(F.max(F.least("until", "_until")).alias("until"))
+            .where(F.col("since") < F.col("until"))
+        )
+
+    contained = F.expr(f"node = _node AND `{topic}` = _topic AND _since <= since AND until <= _until")
+    inner = join_salted(held, tails.toDF("node"), ["node"], "left_semi")
+    levels = [freeze(inner.select(columns))]
+    while not levels[-1].isEmpty():
+        known = union_all(levels).toDF("_node", "_topic", "_since", "_until")
+        levels.append(freeze(step(levels[-1], inner_edges).join(known, contained, "left_anti")))
+    return step(union_all(levels), edges)
 
 
 def _keep_doubling(

@@ -1,11 +1,11 @@
 """Joins of many rows to few partners, where one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.skew import find_hot_keys
+from crewledger.operators.skew import HotKeys, find_hot_keys
 from crewledger.runtime import fits_broadcast
 
 
@@ -15,6 +15,7 @@ def join_salted(
     keys: Sequence[str],
     how: str = "left",
     row_id: str | None = None,
+    find: Callable[[DataFrame, Sequence[str]], HotKeys | None] = find_hot_keys,
 ) -> DataFrame:
     """Join rows to their partners without sending all the rows of a hot key to one task.
 
@@ -23,8 +24,9 @@ def join_salted(
     execution alone isn't enough: it splits no key next to an aggregate on that key, and it goes by
     bytes, which the similar rows of a hot key compress away.
 
-    ``how`` is inner, left, left_semi or left_anti. ``rows`` is sampled and should be cheap to read.
-    Name its unique column as ``row_id``, if it has one, and filters and pruning reach its scan.
+    ``how`` is inner, left, left_semi or left_anti. ``rows`` is sampled and should be cheap to read,
+    unless ``find`` knows its hot keys. Name its unique column as ``row_id``, if it has one, and
+    filters and pruning reach its scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
@@ -33,7 +35,7 @@ def join_salted(
         raise ValueError("Hot keys are known by their hash, so both sides need the same key types")
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), list(keys), how)
-    hot = find_hot_keys(rows, keys)
+    hot = find(rows, keys)
     if hot is None:
         return rows.join(partners, list(keys), how)
 
@@ -56,4 +58,4 @@ def resolve_id(
 ) -> DataFrame:
     """Add the id of the lookup row whose ``name`` equals ``text``, or null. No row is doubled."""
     ids = lookup.groupBy(F.col(name).alias("_name")).agg(F.min(id_column).alias(id_column))
-    return rows.join(ids, text == F.col("_name"), "left").drop("_name")
+    return join_salted(rows.withColumn("_name", text), ids, ["_name"]).drop("_name")

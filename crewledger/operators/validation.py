@@ -106,11 +106,22 @@ def violation_counts(checks: Sequence[Check]) -> DataFrame:
 
 def enforce(checks: Sequence[Check]) -> None:
     """Raise ``ConstraintViolation`` if any check finds a violation."""
-    broken = violation_counts(checks).where("violating_rows > 0").collect()
-    if broken:
+    if _any_broken(checks):
+        broken = violation_counts(checks).where("violating_rows > 0").collect()
         raise ConstraintViolation({f"{table}.{name} {rule}": n for table, name, rule, n in broken})
 
 
+def _any_broken(checks: Sequence[Check]) -> bool:
+    """Numeric keys are shuffled as bitmaps of 64 values, which must have a bit for every row."""
+    number, limit = F.col("number"), F.col("limit")
+    in_bitmap = (limit == 1) & number.isNotNull()
+    bit = F.when(in_bitmap, F.expr("shiftleft(1L, int(number & 63))"))
+    value = F.when(in_bitmap, F.shiftright(number, 6)).otherwise(number)
+    allowed = F.coalesce(F.bit_count(F.bit_or(bit)), F.max(limit))
+    judged = _entries(checks).groupBy("check", value, "text").agg(F.sum("weight") > allowed)
+    return not judged.where(judged[-1]).isEmpty()
+
+
 def _entries(checks: Sequence[Check]) -> DataFrame:
     """Read each table once, and turn each of its rows into an entry per tally that concerns it."""
     by_source: dict[DataFrame, list[Column]] = {}

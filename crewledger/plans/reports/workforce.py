@@ -147,9 +147,15 @@ def workforce_subtotals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distribution(db: Database, lookup: TableSpec) -> DataFrame:
+    """History is reduced per employee before the join, which also leaves it without a hot key."""
+    own_keys = [lookup.key] if lookup in HISTORY.parents else []
+    measures = {"positions": F.count("*"), "current_positions": F.count_if(is_open())}
     counts = (
-        positions(db)
+        db.read(HISTORY)
+        .groupBy("emp_id", *own_keys)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(db.read(EMPLOYEE), "emp_id")
         .groupBy(lookup.key)
-        .agg(F.count("*").alias("positions"), F.count_if(is_open()).alias("current_positions"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
     return db.read(lookup).join(counts, lookup.key).drop(lookup.key)

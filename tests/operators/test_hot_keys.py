@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger.functions.ordering import nulls_last
-from crewledger.operators.joins import join_salted
+from crewledger.operators.joins import join_salted, resolve_id
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.ranking import top_values, value_standings
 from crewledger.operators.running import max_before, rows_before, sum_before, with_running
@@ -116,3 +116,14 @@ def test_standings_match_sorted_lists(spark):
         values = groups[row.g]
         assert row.rows_below == sum(value < row.v for value in values)
         assert (row.group_rows, row.median) == (len(values), statistics.median(values))
+
+
+@pytest.mark.usefixtures("fixed_tasks")
+def test_resolving_names_spreads_a_name_that_most_rows_have(spark, configure):
+    configure(GROUP_ROWS, 100)
+    name = F.when(F.col("id") % 5 > 0, "n0").otherwise(F.concat(F.lit("n"), F.col("id") % 1000))
+    rows = spark.range(10_000).select("id", name.alias("text"))
+    lookup = spark.range(1000).select(F.concat(F.lit("n"), "id"), "id").toDF("name", "name_id")
+    resolved = resolve_id(rows, F.trim("text"), lookup, "name", "name_id")
+    assert resolved.where("text = concat('n', name_id)").count() == resolved.count() == 10_000
+    assert largest_task_share(resolved.where("name_id >= 0")) < 0.4
