@@ -8,6 +8,17 @@ so here the first is simply that character, and the second matches nothing.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In order: spell the escaped characters by number, escape the regex syntax, replace the wildcards.
+_LIKE_TO_REGEX = (
+    (r"\\\\", r"\\x5c"),
+    (r"\\%", r"\\x25"),
+    (r"\\_", r"\\x5f"),
+    (r"[.^$*+?()\[\]{}|]", r"\\$0"),
+    ("_", "."),
+    ("%++([^%]++)(?=%)", "(?>.*?$1)"),
+    ("%++", ".*"),
+)
+
 
 def like_pattern_sql(pattern: str) -> str:
     """Return SQL that turns the SQL expression ``pattern`` into a safe, lower-case LIKE pattern.
@@ -24,6 +35,33 @@ def like_pattern(column: str) -> Column:
     return F.expr(like_pattern_sql(f"`{column}`"))
 
 
+def regex_sql(like: str) -> str:
+    """Return SQL that turns a safe LIKE pattern into a regex that never backtracks over a ``%``.
+
+    The stretch between two ``%`` is best matched as far left as it can be, so each becomes an
+    atomic group. Matching then takes at most the text's length times the pattern's.
+    """
+    for old, new in _LIKE_TO_REGEX:
+        like = f"regexp_replace({like}, r'{old}', r'{new}')"
+    return rf"concat(r'(?s)\A', {like}, r'\z')"
+
+
+def is_simple_sql(like: str) -> str:
+    """Return SQL that tells whether a LIKE pattern is plain text, with at most a ``%`` at its ends."""
+    return rf"{like} RLIKE r'\A%?+[^%_\\]++%?\z'"
+
+
+def matches_sql(text: str, pattern: str) -> str:
+    """Return SQL that matches text against a pattern, both given as SQL expressions.
+
+    For a constant pattern Spark keeps one branch, and makes a simple one a plain text comparison.
+    """
+    like = like_pattern_sql(pattern)
+    return f"""
+        CASE WHEN {is_simple_sql(like)} THEN lower({text}) LIKE {like}
+             ELSE lower({text}) RLIKE {regex_sql(like)} END"""
+
+
 def literal_runs(like: Column) -> Column:
     """List the stretches of a LIKE pattern between its wildcards, with escapes resolved."""
     runs = F.regexp_extract_all(like, F.lit(r"(?s)((?:\\.|[^\\%_])++)"), 1)

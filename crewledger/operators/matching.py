@@ -7,7 +7,13 @@ No match is missed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.patterns import like_pattern, literal_runs, wildcards
+from crewledger.functions.patterns import (
+    is_simple_sql,
+    like_pattern,
+    literal_runs,
+    regex_sql,
+    wildcards,
+)
 from crewledger.operators.frames import union_all
 from crewledger.operators.joins import join_salted
 from crewledger.runtime import freeze, measured
@@ -22,22 +28,16 @@ def match_patterns(patterns: DataFrame, pattern: str, texts: DataFrame, text: st
     offer: a few of its letters in a row, or its length if it consists of ``_`` alone. What is left
     asks only for a least length, and has the empty anchor, which every text offers.
     """
-    like, folded = F.col("_like"), F.col("_folded")
-    longest = F.array_max(
-        F.transform(literal_runs(like), lambda run: F.struct(F.length(run), run.alias("run")))
-    )
-    run, wild = F.coalesce(longest["run"], F.lit("")), wildcards(like)
-    anchor = F.when((run == "") & ~wild.contains("%"), _length_anchor(wild)).otherwise(
-        F.right(run, F.lit(_ANCHOR_LENGTH))
-    )
-    patterns = patterns.select(pattern).distinct().withColumn("_like", like_pattern(pattern))
-    plain = patterns.where(wild == "").select(pattern, run.alias("_folded"))
-    anchored = measured(patterns.where(wild != "").withColumn("_anchor", anchor))
+    return _matches(patterns, pattern, texts, text, all_pairs=True)
 
-    texts = freeze(texts.select(text).distinct().withColumn("_folded", F.lower(text)))
-    met = join_salted(_offered_anchors(texts), anchored, ["_anchor"], "inner")
-    found = [texts.join(plain, "_folded"), met.where(F.like(folded, like))]
-    return union_all(pairs.select(pattern, text) for pairs in found)
+
+def patterns_with_a_match(patterns: DataFrame, pattern: str, texts: DataFrame, text: str) -> DataFrame:
+    """List each distinct ``pattern`` that matches some ``text``, without pairing it with them all.
+
+    A pattern that asks for nothing but its anchor or a least length, as the broadest do, meets only
+    the longest text that offers the anchor.
+    """
+    return _matches(patterns, pattern, texts, text, all_pairs=False).select(pattern).distinct()
 
 
 def nearest_spelling(
@@ -85,6 +85,52 @@ def nearest_spelling(
     )
 
 
+def _matches(
+    patterns: DataFrame, pattern: str, texts: DataFrame, text: str, all_pairs: bool
+) -> DataFrame:
+    like, folded = F.col("_like"), F.col("_folded")
+    longest = F.array_max(
+        F.transform(literal_runs(like), lambda run: F.struct(F.length(run), run.alias("run")))
+    )
+    run, wild = F.coalesce(longest["run"], F.lit("")), wildcards(like)
+    anchor = F.when((run == "") & ~wild.contains("%"), _length_anchor(wild)).otherwise(
+        F.right(run, F.lit(_ANCHOR_LENGTH))
+    )
+    patterns = patterns.select(pattern).distinct().withColumn("_like", like_pattern(pattern))
+    plain = patterns.where(wild == "").select(pattern, run.alias("_folded"))
+    details = {
+        "_anchor": anchor,
+        "_run": F.when(F.expr(is_simple_sql("_like")), run),
+        "_regex": F.expr(regex_sql("_like")),
+        "_any_will_do": (run == "") | (like == F.concat(F.lit("%"), anchor, F.lit("%"))),
+    }
+    anchored = measured(patterns.where(wild != "").withColumns(details))
+    texts = freeze(texts.select(text).distinct().withColumn("_folded", F.lower(text)))
+    offers = _offered_anchors(texts)
+    if all_pairs:
+        met = join_salted(offers, anchored, ["_anchor"], "inner")
+    else:
+        easy, others = anchored.where("_any_will_do"), anchored.where("NOT _any_will_do")
+        wanted = join_salted(offers, easy.select("_anchor"), ["_anchor"], "left_semi")
+        longest_text = F.max_by(F.struct(*texts.columns), F.length(folded)).alias("_text")
+        witnesses = wanted.groupBy("_anchor").agg(longest_text).select("_anchor", "_text.*")
+        met = join_salted(offers, others, ["_anchor"], "inner")
+        met = met.unionByName(easy.join(witnesses, "_anchor"))
+    found = [texts.join(plain, "_folded"), met.where(_verified(folded, like))]
+    return union_all(pairs.select(pattern, text) for pairs in found)
+
+
+def _verified(folded: Column, like: Column) -> Column:
+    """A regex is compiled for every pair, so the simple shapes are compared as plain text."""
+    run, open_start, open_end = F.col("_run"), like.startswith("%"), like.endswith("%")
+    return (
+        F.when(run.isNull(), F.rlike(folded, "_regex"))
+        .when(open_start & open_end, folded.contains(run))
+        .when(open_start, folded.endswith(run))
+        .otherwise(folded.startswith(run))
+    )
+
+
 def _length_anchor(text: Column) -> Column:
     """Padding makes it longer than any anchor of letters, so the two kinds never meet."""
     return F.lpad(F.length(text).cast("string"), _ANCHOR_LENGTH + 10, "0")

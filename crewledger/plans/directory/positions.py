@@ -1,9 +1,12 @@
 """The join that views and reports share: positions with their employee and lookup names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from crewledger.operators.joins import join_salted
 from crewledger.operators.periods import is_open
+from crewledger.operators.skew import HotKeys, hot_keys_from, hot_keys_when_run
 from crewledger.sources.database import Database
 from crewledger.spec import TableSpec
 from crewledger.tables import EDUCATION, EMPLOYEE, HISTORY
@@ -35,7 +38,8 @@ def positions(
 
     Department, office and manager are the employee's present ones, also for a past period.
     ``employees`` narrows the join to some rows of that table. Without ``with_salary`` the column is
-    gone before the join, beyond the reach of a later filter.
+    gone before the join, beyond the reach of a later filter. Building the join runs no job: its hot
+    keys were stored with the table's version, or else are sampled when it is run.
     """
     periods = db.read(HISTORY)
     if current:
@@ -44,5 +48,11 @@ def positions(
         periods = periods.drop("salary")
     if employees is None:
         employees = db.read(EMPLOYEE)
-    held = join_salted(periods, employees, ["emp_id"], "inner", row_id="history_id")
+
+    def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        if (sample := db.hot_keys(HISTORY)) is None:
+            return hot_keys_when_run(rows, keys)
+        return hot_keys_from(db.spark, keys, sample)
+
+    held = join_salted(periods, employees, ["emp_id"], "inner", "history_id", hot_keys)
     return with_names(held, db, *lookups)

@@ -1,12 +1,14 @@
 """Job history by name: for one exact name, for one pattern, or for a whole table of patterns."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.cleansing import period_status
-from crewledger.functions.patterns import like_pattern, like_pattern_sql
+from crewledger.functions.patterns import matches_sql
 from crewledger.operators.joins import join_salted
-from crewledger.operators.matching import match_patterns
+from crewledger.operators.matching import match_patterns, patterns_with_a_match
 from crewledger.plans.directory.positions import positions, with_names
 from crewledger.runtime import freeze, measured
 from crewledger.sources.database import Database
@@ -16,7 +18,16 @@ from crewledger.tables import DEPARTMENT, EMPLOYEE, HISTORY, JOB_TITLE, REQUESTS
 HISTORY_FUNCTION = "sp_get_employee_job_history"
 NOT_FOUND_NOTICE = "No employee found matching name: "
 
-_SEARCHED_VIEW = "vw_job_history"
+# The view that the function searches, and the stored columns that its caller must be able to read.
+SEARCHED_VIEW = "vw_job_history"
+SEARCHED_COLUMNS = {
+    DEPARTMENT.name: DEPARTMENT.columns,
+    JOB_TITLE.name: JOB_TITLE.columns,
+    EMPLOYEE.name: ["emp_id", "emp_nm", "manager_nm", "dept_id"],
+    HISTORY.name: ["emp_id", "title_id", "start_dt", "end_dt"],
+}
+
+_log = logging.getLogger(__name__)
 
 
 def named_history(db: Database, employees: DataFrame, *leading: str) -> DataFrame:
@@ -36,7 +47,7 @@ def named_history(db: Database, employees: DataFrame, *leading: str) -> DataFram
 def history_matching(db: Database, pattern: str) -> DataFrame:
     """The positions of everyone whose name matches a pattern, by start date."""
     employees = db.read(EMPLOYEE).withColumn("pattern", F.lit(pattern).cast("string"))
-    return _by_start_date(db, employees.where(F.like(F.lower("emp_nm"), like_pattern("pattern"))))
+    return _by_start_date(db, employees.where(F.expr(matches_sql("emp_nm", "pattern"))))
 
 
 def search_history(db: Database, patterns: DataFrame) -> DataFrame:
@@ -52,25 +63,41 @@ def unmatched_patterns(db: Database, patterns: DataFrame) -> DataFrame:
     patterns = patterns.select("pattern").dropna().distinct()
     with_history = with_names(db.read(HISTORY), db, JOB_TITLE).select("emp_id").distinct()
     findable = with_names(db.read(EMPLOYEE), db, DEPARTMENT).join(with_history, "emp_id")
-    matches = match_patterns(patterns, "pattern", findable, "emp_nm")
-    unmatched = patterns.join(matches.select("pattern").distinct(), "pattern", "left_anti")
+    matched = patterns_with_a_match(patterns, "pattern", findable, "emp_nm")
+    unmatched = patterns.join(matched, "pattern", "left_anti")
     return unmatched.withColumn("notice", F.concat(F.lit(NOT_FOUND_NOTICE), "pattern"))
 
 
 def register_history_function(db: Database) -> None:
-    """Offer ``sp_get_employee_job_history(pattern)`` to the session's SQL users."""
-    named_history(db, db.read(EMPLOYEE)).createOrReplaceTempView(_SEARCHED_VIEW)
+    """Offer ``sp_get_employee_job_history(pattern)`` to SQL users. It follows the database."""
+    db.follow(HISTORY_FUNCTION, define_history_function)
+
+
+def define_history_function(db: Database) -> None:
+    """Define the history function over one version."""
+    # The tie breaker lets the sort spread the positions of one day over several tasks.
+    searched = named_history(db, db.read(EMPLOYEE), "history_id")
+    spread = searched.withColumn("tie_breaker", F.hash("history_id") % 2**16).drop("history_id")
+    spread.createOrReplaceTempView(SEARCHED_VIEW)
     db.spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {HISTORY_FUNCTION}(name_pattern STRING)
         RETURNS TABLE
-        RETURN SELECT * FROM {_SEARCHED_VIEW}
-               WHERE lower(employee_name) LIKE {like_pattern_sql("name_pattern")}
-               ORDER BY start_date
+        RETURN SELECT * EXCEPT (tie_breaker) FROM {SEARCHED_VIEW}
+               WHERE {matches_sql("employee_name", "name_pattern")}
+               ORDER BY start_date, tie_breaker
         """
     )
 
 
+def call_history_function(spark: SparkSession, pattern: str) -> DataFrame:
+    """Search through the session's history function, and log the notice if it finds nothing."""
+    found = spark.sql(f"SELECT * FROM {HISTORY_FUNCTION}(:pattern)", {"pattern": pattern})
+    if found.isEmpty():
+        _log.warning("%s%s", NOT_FOUND_NOTICE, pattern)
+    return found
+
+
 def job_history_by_name(
     spark: SparkSession, folder: str, name: str = "Orvella Quindemar"
 ) -> DataFrame:

@@ -1,19 +1,48 @@
 """Making a database usable from ``spark.sql``."""
 
-from crewledger.plans.directory.search import register_history_function
+from pyspark.sql import DataFrame, SparkSession
+
+from crewledger.plans.directory.search import (
+    HISTORY_FUNCTION,
+    SEARCHED_VIEW,
+    register_history_function,
+)
 from crewledger.plans.directory.views import VIEWS, register_view
-from crewledger.sources.database import Database
+from crewledger.sources.database import Database, stop_following
 from crewledger.tables import NORMALIZED, OFFICE, STAGING
 
+# The tables that SQL users also know by a shorter name.
+SHORT_NAMES = {OFFICE.name: "location"}
+
+_TABLES = (STAGING, *NORMALIZED)
+
 
 def register_database(db: Database) -> None:
-    """Offer this version's tables, three views and history function to the session's SQL users.
+    """Offer the tables, three views and history function to the session's SQL users.
 
-    The office lookup also answers to the short name ``location``.
+    That runs no job. They follow the versions that this application publishes later; to see those
+    of another application, register ``db.latest()``.
     """
-    for spec in (STAGING, *NORMALIZED) if db.has(STAGING) else NORMALIZED:
-        db.read(spec).createOrReplaceTempView(spec.name)
-    db.read(OFFICE).createOrReplaceTempView("location")
+    stop_following(db.spark)
+    db.follow("tables", _offer_tables)
     for name in VIEWS:
         register_view(db, name)
     register_history_function(db)
+
+
+def offer_table(name: str, rows: DataFrame) -> None:
+    """Offer rows to SQL users under a table's name, and under its short one."""
+    for known_as in {name, SHORT_NAMES.get(name, name)}:
+        rows.createOrReplaceTempView(known_as)
+
+
+def withdraw_objects(spark: SparkSession) -> None:
+    """Take from a session every table, view and function that a database may have offered it."""
+    for name in (*(spec.name for spec in _TABLES), *SHORT_NAMES.values(), *VIEWS, SEARCHED_VIEW):
+        spark.catalog.dropTempView(name)
+    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {HISTORY_FUNCTION}")
+
+
+def _offer_tables(db: Database) -> None:
+    for spec in filter(db.has, _TABLES):
+        offer_table(spec.name, db.read(spec))

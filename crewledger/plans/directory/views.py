@@ -73,8 +73,11 @@ VIEWS = {PUBLIC_VIEW: public_view, FULL_VIEW: full_view, REPLICA_VIEW: replica_v
 
 
 def register_view(db: Database, name: str) -> DataFrame:
-    """Offer one of the ``VIEWS`` to the session's SQL users, and return it as they see it."""
-    VIEWS[name](db).createOrReplaceTempView(name)
+    """Offer one of the ``VIEWS`` to the session's SQL users, and return it as they see it.
+
+    The view follows the versions that this application publishes later.
+    """
+    db.follow(name, lambda version: VIEWS[name](version).createOrReplaceTempView(name))
     return db.spark.table(name)
 
 
@@ -109,16 +112,23 @@ def employee_roster(spark: SparkSession, folder: str) -> DataFrame:
     return roster(Database.open(spark, folder))
 
 
+def write_export(db: Database, output: str) -> None:
+    """Write all positions to a new folder, as delimited files in the spreadsheet layout.
+
+    Whole salaries are written without decimals, as the spreadsheet has them.
+    """
+    salary = F.regexp_replace(F.col("salary").cast("string"), r"\.00$", "")
+    write_delimited(flat_positions(db).withColumn("salary", salary), output, SHEET_HEADERS)
+
+
 def export_spreadsheet(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all positions as delimited files in the spreadsheet layout; return the written cells.
 
-    Whole salaries are written without decimals, as the spreadsheet has them, so that ``install``
-    can read the files. ``output`` must be a new folder.
+    ``restore`` rebuilds the database from them exactly. ``install`` is for typed spreadsheets, and
+    would set aside cents and missing cities. ``output`` must be a new folder.
     """
     output = output or scratch_folder(spark)
-    salary = F.regexp_replace(F.col("salary").cast("string"), r"\.00$", "")
-    rows = flat_positions(Database.open(spark, folder)).withColumn("salary", salary)
-    write_delimited(rows, output, SHEET_HEADERS)
+    write_export(Database.open(spark, folder), output)
     return read_delimited(spark.read, output, SHEET_HEADERS).drop(MALFORMED_LINE)
 
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from crewledger.operators.matching import match_patterns, nearest_spelling
+from crewledger.operators.matching import match_patterns, nearest_spelling, patterns_with_a_match
 from tests.brute_force import matches_pattern, nearest_name
 from tests.builders import frame, tuples
 from tests.odd_firm import NAMES, PATTERNS
@@ -14,15 +14,17 @@ def words(alphabet, count, longest, seed):
 
 
 def test_pattern_matching_misses_nothing(spark):
-    patterns = {*PATTERNS, *words("aaBb😀%%_\\", 600, 7, seed=1)}
-    texts = {*NAMES, *words("aaAbb😀%_\\", 400, 8, seed=2)}
-    found = match_patterns(
+    patterns = {*PATTERNS, *words("aaBb😀%%_\\", 600, 7, seed=1), *words("%%_.*[(?$\n", 200, 4, 3)}
+    texts = {*NAMES, *words("aaAbb😀%_\\", 400, 8, seed=2), *words("a.*[(?$\n", 100, 4, seed=4)}
+    arguments = (
         frame(spark, "p string", zip([*patterns, "%", None])),
         "p",
         frame(spark, "t string", zip([*texts, "", None])),
         "t",
     )
-    assert tuples(found) == sorted((p, t) for p in patterns for t in texts if matches_pattern(p, t))
+    expected = sorted((p, t) for p in patterns for t in texts if matches_pattern(p, t))
+    assert tuples(match_patterns(*arguments)) == expected
+    assert tuples(patterns_with_a_match(*arguments)) == sorted({(p,) for p, _ in expected})
 
 
 @pytest.mark.parametrize("limit", [1, 2])

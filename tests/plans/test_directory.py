@@ -1,15 +1,16 @@
+import time
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from crewledger import Database
-from crewledger.plans import access, directory, reports
+from crewledger.plans import access, directory, maintenance, reports
 from crewledger.plans.directory import search
 from crewledger.plans.directory.sql_objects import register_database
-from crewledger.tables import EMPLOYEE
+from crewledger.tables import EMPLOYEE, HISTORY
 from tests.brute_force import matches_pattern
-from tests.builders import employee, period, tuples
+from tests.builders import NOON, change, employee, period, tuples
 
 
 @pytest.mark.parametrize(
@@ -78,3 +79,54 @@ def test_sql_users_can_join_the_tables_themselves(spark, sample_firm):
     )
     report = reports.location_distribution(spark, sample_firm).drop("city", "state")
     assert tuples(offices) == tuples(report)
+
+
+def test_patterns_full_of_wildcards_do_not_stall_a_search(spark, tiny_firm):
+    missing, matching = ["%" * 30 + "z_", "%a" * 15 + "%z"], "%a" * 15 + "%_"
+    folder = tiny_firm(
+        employee=[employee(emp_nm="a" * 100), employee("E2", emp_nm="z" + "a" * 99)],
+        employee_job_history=[period(1), period(2, "E2")],
+        access_request=[
+            {"request_id": key, "requested_at": NOON, "name_pattern": pattern}
+            for key, pattern in enumerate([*missing, matching])
+        ],
+    )
+    started = time.monotonic()
+    assert tuples(directory.job_history_not_found(spark, folder), "pattern") == list(zip(missing))
+    assert tuples(directory.job_history_batch_search(spark, folder), "pattern") == [(matching,)] * 2
+    for pattern in missing:
+        assert directory.job_history_function(spark, folder, pattern).isEmpty()
+        assert search.call_history_function(spark, pattern).isEmpty()
+    # Backtracking over these would take years.
+    assert time.monotonic() - started < 120
+
+
+def test_a_leaver_disappears_from_views_that_were_already_registered(spark, tiny_firm):
+    ending = change(1, "END_EMPLOYMENT", emp_id="E1", effective_dt=date(2025, 1, 1))
+    folder = tiny_firm(employee=[employee()], employee_job_history=[period(1)], hr_change=[ending])
+    register_database(Database.open(spark, folder))
+    assert spark.table("vw_employee_public").count() == 1
+
+    maintenance.soft_delete_employees(spark, folder, folder)
+    assert spark.table("vw_employee_public").isEmpty()
+    assert tuples(search.call_history_function(spark, "%"), "position_status") == [("Past",)]
+
+    register_database(Database.open(spark, folder, version=0))
+    Database.open(spark, folder).draft().publish()
+    assert spark.table("vw_employee_public").count() == 1
+
+
+@pytest.mark.usefixtures("small_groups")
+def test_registering_runs_no_job_even_if_history_needs_salting(spark, odd_firm, output, count_jobs):
+    plain = Database.open(spark, odd_firm)
+    draft = plain.draft(output)
+    draft.replace(HISTORY, plain.read(HISTORY))
+    draft.publish()
+    written = Database.open(spark, output)
+    assert written.hot_keys(HISTORY)
+
+    shown = []
+    for db in (plain, written):
+        assert count_jobs(lambda: register_database(db)) == 0
+        shown.append(tuples(spark.table("vw_excel_replica")))
+    assert shown[0] == shown[1]
