@@ -1,6 +1,7 @@
 """Building the six normalized tables from staging, and merging later loads into them."""
 
 from crewledger.plans.loading.database import (
+    enforce_record_retention,
     normalize_staging,
     refresh_hr_database,
     resume_interrupted_load,
@@ -15,8 +16,10 @@ from crewledger.plans.loading.lookups import (
     load_location,
     merge_lookups,
 )
+from crewledger.plans.loading.restoring import restore_from_export
 
 __all__ = [
+    "enforce_record_retention",
     "load_department",
     "load_education_level",
     "load_employee",
@@ -28,6 +31,7 @@ __all__ = [
     "merge_lookups",
     "normalize_staging",
     "refresh_hr_database",
+    "restore_from_export",
     "resume_interrupted_load",
     "verify_installation",
 ]

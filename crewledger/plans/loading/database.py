@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.frames import row_counts
+from crewledger.operators.frames import labelled_rows, row_counts, union_all
 from crewledger.operators.periods import is_open
 from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.access.policy import set_up_access
@@ -14,6 +14,7 @@ from crewledger.plans.directory.views import VIEWS, register_view
 from crewledger.plans.loading.employees import latest_employees, upsert_employees
 from crewledger.plans.loading.history import upsert_history, write_history
 from crewledger.plans.loading.lookups import build_lookups, extend_lookups, staged_names
+from crewledger.plans.loading.safeguards import lost_records, refuse_losses
 from crewledger.plans.staging import rules
 from crewledger.plans.staging.intake import stage_files
 from crewledger.runtime import concurrently, scratch_folder
@@ -31,6 +32,7 @@ from crewledger.tables import (
 )
 
 QUARANTINE = "quarantine"
+RELOAD_BLOCKERS = "reload_blockers"
 
 _COMPLETE_TABLES = "complete_tables"
 _PUBLISHED_LOADS = "published_loads"
@@ -41,7 +43,7 @@ def install(spark: SparkSession, exports: str, output: str, **dialect) -> Databa
 
     Lines that don't fit the staging types go to ``rejected_lines``, and staged rows that lack a
     required value to ``quarantine``. A new database gets the standard roles. Installing again gives
-    the same tables as a new version.
+    the same tables as a new version, and is refused if that would lose a stored record.
     """
     draft = open_output(spark, output)
     staging, _ = concurrently(
@@ -54,7 +56,7 @@ def install(spark: SparkSession, exports: str, output: str, **dialect) -> Databa
 
 
 def normalize(draft: Draft, staging: DataFrame) -> None:
-    """Write the six tables afresh from staging, and check their constraints."""
+    """Write the six tables afresh from staging; check their constraints, and that nothing is lost."""
     valid, rejected = rules.split_valid(staging)
     concurrently(
         draft.spark,
@@ -64,6 +66,7 @@ def normalize(draft: Draft, staging: DataFrame) -> None:
         draft.spark, [lambda: _build_employee(draft, valid), lambda: _build_history(draft, valid)]
     )
     enforce(table_checks(NORMALIZED, draft.read))
+    refuse_losses(draft)
 
 
 def normalize_resumably(
@@ -96,6 +99,7 @@ def normalize_resumably(
     published_loads = draft.notes.get(_PUBLISHED_LOADS, [])
     if load_name not in published_loads:
         draft.adopt(work)
+        refuse_losses(draft)
         draft.replace(QUARANTINE, rejected)
         draft.notes[_PUBLISHED_LOADS] = [*published_loads, load_name]
         draft.publish()
@@ -143,6 +147,28 @@ def normalize_staging(
     return row_counts(_tables(db) | {QUARANTINE: db.read(QUARANTINE)}, "table_name")
 
 
+def enforce_record_retention(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Reload a live database from staging unless that loses a record; list those that it would.
+
+    They are kept in ``reload_blockers``. While there are any, the six tables stay as they are.
+    """
+    draft = open_draft(spark, folder, output)
+    staging = draft.read(STAGING)
+    offered = staging.select(
+        "emp_id",
+        "start_dt",
+        rules.cleansed("job_title").alias("title_nm"),
+        rules.why_invalid().isNull().alias("valid"),
+    )
+    blockers = draft.replace(RELOAD_BLOCKERS, lost_records(draft, offered, offered))
+    if blockers.isEmpty():
+        normalize(draft, staging)
+    draft.publish()
+    return blockers
+
+
 def resume_interrupted_load(
     spark: SparkSession, folder: str, output: str | None = None, stop_after: str = EMPLOYEE.name
 ) -> DataFrame:
@@ -182,14 +208,15 @@ def verify_installation(spark: SparkSession, folder: str) -> DataFrame:
     The views are queried by name, as a SQL user would.
     """
     db = Database.open(spark, folder)
-    checks = {
-        STAGING.name: db.read(STAGING),
-        **_tables(db),
-        "current_positions": db.read(HISTORY).where(is_open()),
-        "past_positions": db.read(HISTORY).where(~is_open()),
-        **{name: register_view(db, name) for name in VIEWS},
+    tables = {STAGING.name: db.read(STAGING), **_tables(db)}
+    counts = {
+        HISTORY.name: {"row_count": F.count("*")},
+        "current_positions": {"row_count": F.count_if(is_open())},
+        "past_positions": {"row_count": F.count_if(~is_open())},
     }
-    return row_counts(checks, "check_name")
+    periods = tables.pop(HISTORY.name).select(labelled_rows("check_name", counts))
+    views = {name: register_view(db, name) for name in VIEWS}
+    return union_all([row_counts(tables, "check_name"), periods, row_counts(views, "check_name")])
 
 
 def _tables(db: Database) -> dict[str, DataFrame]:

@@ -1,13 +1,11 @@
 """The employee table: one row per id, taken from the person's most recent staged row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crewledger.functions.cleansing import reasons
 from crewledger.operators.changes import upsert
 from crewledger.operators.dedupe import first_per_key
-from crewledger.operators.frames import split_by_reason
 from crewledger.operators.validation import enforce, table_checks
+from crewledger.plans.loading.safeguards import check_replacement
 from crewledger.plans.staging import rules
 from crewledger.runtime import concurrently
 from crewledger.sources.database import Database, Draft, open_draft
@@ -16,21 +14,6 @@ from crewledger.tables import EMPLOYEE, STAGING
 EMPLOYEE_QUARANTINE = "employee_quarantine"
 
 
-def split_employee_rows(staging: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
-    """Split staged rows into those that can describe an employee, with lookup ids, and the rest.
-
-    This comes before the choice of the most recent row, so that a newer row that can't be resolved
-    yields to an older one and doesn't cost the employee.
-    """
-    faults = rules.missing(["emp_id", "emp_nm", "email", "hire_dt"]) | {
-        "unknown_department": F.col("dept_id").isNull(),
-        "unknown_location": F.col("location_id").isNull(),
-    }
-    resolved = rules.with_lookup_ids(staging, db, *EMPLOYEE.parents)
-    usable, rejected = split_by_reason(resolved, reasons(faults))
-    return usable, rejected.select(*STAGING.columns, "reasons")
-
-
 def latest_employees(staged: DataFrame, *tie_breakers: str) -> DataFrame:
     """Reduce staged rows to the most recent one of each employee, cleansed."""
     latest = first_per_key(staged, ["emp_id"], rules.most_recent_first(*tie_breakers))
@@ -44,9 +27,13 @@ def upsert_employees(draft: Draft, employees: DataFrame) -> DataFrame:
 
 
 def load_employee(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build the employee table from staging, with names resolved to the stored lookup ids."""
+    """Build the employee table from staging, with names resolved to the stored lookup ids.
+
+    Periods that lose their employee are listed in ``orphaned_history``. Over a live database, such
+    a load is refused, as is one that loses an employee; ``merge_employees`` does neither.
+    """
     draft = open_draft(spark, folder, output)
-    usable, rejected = split_employee_rows(draft.read(STAGING), draft)
+    usable, rejected = rules.split_employee_rows(draft.read(STAGING), draft)
     concurrently(
         spark,
         [
@@ -54,14 +41,20 @@ def load_employee(spark: SparkSession, folder: str, output: str | None = None) -
             lambda: draft.replace(EMPLOYEE_QUARANTINE, rejected),
         ],
     )
-    enforce(table_checks([EMPLOYEE], draft.read))
+    concurrently(
+        spark,
+        [
+            lambda: enforce(table_checks([EMPLOYEE], draft.read)),
+            lambda: check_replacement(Database.open(spark, folder), draft),
+        ],
+    )
     return draft.publish().read(EMPLOYEE)
 
 
 def merge_employees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert each employee's most recent staged row, and tell each stored row's outcome."""
     draft = open_draft(spark, folder, output)
-    usable, rejected = split_employee_rows(draft.read(STAGING), draft)
+    usable, rejected = rules.split_employee_rows(draft.read(STAGING), draft)
     merged, _ = concurrently(
         spark,
         [

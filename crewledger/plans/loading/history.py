@@ -8,11 +8,12 @@ from crewledger.functions.ordering import nulls_last
 from crewledger.operators.dedupe import first_per_key
 from crewledger.operators.frames import split_by_reason
 from crewledger.operators.joins import join_salted, mark_known
-from crewledger.operators.numbering import number_rows
+from crewledger.operators.numbering import number_rows_and_last
 from crewledger.operators.validation import enforce, table_checks
+from crewledger.plans.loading.safeguards import check_replacement
 from crewledger.plans.staging import rules
 from crewledger.runtime import concurrently, freeze
-from crewledger.sources.database import Draft, open_draft
+from crewledger.sources.database import Database, Draft, open_draft
 from crewledger.tables import EMPLOYEE, HISTORY, JOB_TITLE, STAGING
 
 HISTORY_QUARANTINE = "history_quarantine"
@@ -26,7 +27,8 @@ def write_history(draft: Draft, resolved: DataFrame) -> DataFrame:
     """Write one history row, numbered from 1, for every staged row; these have a ``title_id``."""
     positions = rules.cleanse(resolved.select(*_POSITION, *_TERMS))
     order = nulls_last(*_POSITION, *_TERMS)
-    return draft.replace(HISTORY, number_rows(positions, "history_id", order))
+    numbered, last_id = number_rows_and_last(positions, "history_id", order)
+    return draft.replace(HISTORY, numbered, highest_id=last_id)
 
 
 def upsert_history(draft: Draft, resolved: DataFrame) -> DataFrame:
@@ -48,15 +50,17 @@ def upsert_history(draft: Draft, resolved: DataFrame) -> DataFrame:
         | {"outcome": F.when(terms != stored_terms, "updated").otherwise("unchanged")}
     )
     new = staged.join(stored.select(*_POSITION).distinct(), _POSITION, "left_anti")
-    numbered = number_rows(new, "history_id", _POSITION, after=draft.highest_id(HISTORY))
-    inserted = numbered.withColumn("outcome", F.lit("inserted"))
-    return draft.replace(HISTORY, corrected.drop("terms").unionByName(inserted), ["outcome"])
+    numbered, last_id = number_rows_and_last(new, "history_id", _POSITION, draft.highest_id(HISTORY))
+    merged = corrected.drop("terms").unionByName(numbered.withColumn("outcome", F.lit("inserted")))
+    return draft.replace(HISTORY, merged, ["outcome"], highest_id=last_id)
 
 
 def load_job_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build job history from staging: one row per staged position, repeats included.
 
-    Employees are not looked at, so it may run before they are loaded.
+    It may run before the employees are loaded. If they are, the periods of unknown ones are listed
+    in ``orphaned_history``. Over a live database, such a load is refused, as is one that loses a
+    stored period; ``merge_job_history`` does neither.
     """
     draft = open_draft(spark, folder, output)
     usable, rejected = _split_positions(draft, draft.read(STAGING), {})
@@ -67,6 +71,7 @@ def load_job_history(spark: SparkSession, folder: str, output: str | None = None
             lambda: draft.replace(HISTORY_QUARANTINE, rejected),
         ],
     )
+    check_replacement(Database.open(spark, folder), draft)
     return draft.publish().read(HISTORY)
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from crewledger.functions.cleansing import any_null
 from crewledger.operators.dedupe import most_frequent
 from crewledger.operators.frames import labelled_rows, union_all
-from crewledger.operators.running import rows_before, with_running
+from crewledger.operators.numbering import number_rows
 from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.staging.rules import NAME_SOURCES, cleansed, education_rank
-from crewledger.runtime import concurrently, freeze
+from crewledger.runtime import concurrently
 from crewledger.sources.database import Database, Draft, open_draft, open_output, read_table
 from crewledger.spec import TableSpec
 from crewledger.tables import (
@@ -56,7 +56,12 @@ def stored_names(db: Database) -> DataFrame:
 
 def build_lookups(draft: Draft, staging: DataFrame, lookups: Sequence[TableSpec] = LOOKUPS) -> None:
     """Write lookups afresh from staging, with ids from 1."""
-    _write_numbered(staged_names(staging, lookups), lookups, draft.replace, lambda spec: 0)
+    write_lookups(draft, staged_names(staging, lookups), lookups)
+
+
+def write_lookups(draft: Draft, names: DataFrame, lookups: Sequence[TableSpec] = LOOKUPS) -> None:
+    """Write lookups afresh, with ids from 1, from rows like those of ``staged_names``."""
+    _write_numbered(names, lookups, draft.replace, lambda spec: 0)
 
 
 def extend_lookups(draft: Draft, names: DataFrame) -> None:
@@ -112,16 +117,21 @@ def _offer(spec: TableSpec) -> dict[str, Column]:
 def _write_numbered(
     names: DataFrame,
     lookups: Sequence[TableSpec],
-    write: Callable[[TableSpec, DataFrame], DataFrame],
+    write: Callable[..., DataFrame],
     ids_after: Callable[[TableSpec], int],
 ) -> None:
+    """Number the names of all lookups in one sort, in which each lookup has a stretch."""
     table, name = F.col("table_name"), F.col("lookup_name")
-    order = [F.when(table == EDUCATION.name, education_rank(name)), name]
-    numbered = with_running(freeze(names), ["table_name"], order, {"earlier": rows_before()})
+    order = [table, F.when(table == EDUCATION.name, education_rank(name)), name]
+    numbered = number_rows(names, "place", order)
+    stretches = numbered.groupBy(table).agg(F.min("place") - 1, F.max("place")).collect()
+    bounds = {lookup: (before, last) for lookup, before, last in stretches}
 
     def write_lookup(spec: TableSpec) -> None:
-        columns = {spec.key: F.col("earlier") + ids_after(spec) + 1, spec.unique[0]: name}
-        write(spec, numbered.where(table == spec.name).withColumns(columns))
+        before, last = bounds.get(spec.name, (0, 0))
+        shift = ids_after(spec) - before
+        columns = {spec.key: F.col("place") + shift, spec.unique[0]: name}
+        write(spec, numbered.where(table == spec.name).withColumns(columns), highest_id=last + shift)
 
     concurrently(names.sparkSession, [partial(write_lookup, spec) for spec in lookups])
 

@@ -26,27 +26,25 @@ def split_lines(lines: DataFrame, *extra: Field) -> tuple[DataFrame, DataFrame]:
     """
     fields = (*extra, *STAGING.fields)
     accepted, rejected = split_by_reason(lines, _line_faults(lines, fields))
-    typed = {field.name: parse_cell(F.col(field.name), field) for field in fields}
-    return accepted.withColumns(typed).drop(MALFORMED_LINE), rejected
+    return accepted.withColumns(_typed_cells(fields)).drop(MALFORMED_LINE), rejected
 
 
 def stage_files(draft: Draft, path: str, numbered: bool = False, **dialect) -> DataFrame:
     """Make the delimited exports under ``path`` the staging table, and return it.
 
     The files have the 15 spreadsheet headers, after a ``line_id`` if they are ``numbered``. Invalid
-    lines go to the table ``rejected_lines``. ``dialect`` is as for ``read_delimited``.
+    lines go to the table ``rejected_lines``. ``dialect`` is as for ``read_delimited``. Every file is
+    parsed once.
     """
     extra = [SHEET.field("line_id")] if numbered else []
     headers = {field.name: field.name for field in extra} | SHEET_HEADERS
     lines = read_delimited(draft.spark.read, path, headers, **dialect)
-    accepted, rejected = split_lines(lines, *extra)
-    staged, _ = concurrently(
-        draft.spark,
-        [
-            lambda: draft.replace(STAGING, accepted, [field.name for field in extra]),
-            lambda: draft.replace(REJECTED_LINES, rejected),
-        ],
-    )
+    fields = (*extra, *STAGING.fields)
+    judged = lines.withColumn("reasons", _line_faults(lines, fields))
+    raw = F.when(F.isnotnull("reasons"), F.struct(*judged.columns))
+    typed = judged.withColumns(_typed_cells(fields) | {"raw": raw})
+    staged, rejected = draft.replace_sifted(STAGING, typed, "raw", [field.name for field in extra])
+    draft.replace(REJECTED_LINES, rejected)
     return staged.select(*headers)
 
 
@@ -85,6 +83,10 @@ def stage_append_batches(spark: SparkSession, folder: str, output: str | None =
     return ledger
 
 
+def _typed_cells(fields: tuple[Field, ...]) -> dict[str, Column]:
+    return {field.name: parse_cell(F.col(field.name), field) for field in fields}
+
+
 def _line_faults(lines: DataFrame, fields: tuple[Field, ...]) -> Column:
     faults = [
         F.concat(F.lit(f"{field.name}:"), cell_fault(F.col(field.name), field)) for field in fields

@@ -50,9 +50,10 @@ def resolve_staged_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the most recent staged row of each employee id, as it was typed."""
-    staging = read_table(spark, folder, STAGING).dropna(subset=["emp_id"])
-    return first_per_key(staging, ["emp_id"], rules.most_recent_first())
+    """Show, as it was typed, the staged row from which ``load_employee`` takes each employee."""
+    db = Database.open(spark, folder)
+    usable, _ = rules.split_employee_rows(db.read(STAGING), db)
+    return first_per_key(usable.select(*STAGING.columns), ["emp_id"], rules.most_recent_first())
 
 
 def number_rows_by_education(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from crewledger.operators.frames import split_by_reason
 from crewledger.operators.joins import resolve_id
 from crewledger.sources.database import Database
 from crewledger.spec import TableSpec
-from crewledger.tables import DEPARTMENT, EDUCATION, JOB_TITLE, MONEY, OFFICE, STAGING
+from crewledger.tables import DEPARTMENT, EDUCATION, EMPLOYEE, JOB_TITLE, MONEY, OFFICE, STAGING
 
 # What the spreadsheet shows for someone without a manager.
 MISSING_MANAGER_TOKENS = ("#N/A",)
@@ -94,11 +94,16 @@ def missing(columns: Iterable[str]) -> dict[str, Column]:
     return {f"missing_{name}": F.col(name).isNull() for name in columns}
 
 
-def split_valid(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split staged rows into those that can fill all six tables and the rest, with ``reasons``."""
+def why_invalid() -> Column:
+    """Name what keeps a staged row from filling all six tables, or give null."""
     faults = missing(name for name in STAGING.columns if name not in _OPTIONAL_COLUMNS)
     faults["salary_overflow"] = salary_overflows(F.col("salary"))
-    return split_by_reason(staging, reasons(faults))
+    return reasons(faults)
+
+
+def split_valid(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split staged rows into those that can fill all six tables and the rest, with ``reasons``."""
+    return split_by_reason(staging, why_invalid())
 
 
 def with_lookup_ids(staging: DataFrame, db: Database, *lookups: TableSpec) -> DataFrame:
@@ -107,3 +112,18 @@ def with_lookup_ids(staging: DataFrame, db: Database, *lookups: TableSpec) -> Da
         name = cleansed(NAME_SOURCES[spec])
         staging = resolve_id(staging, name, db.read(spec), spec.unique[0], spec.key)
     return staging
+
+
+def split_employee_rows(staging: DataFrame, db: Database) -> tuple[DataFrame, DataFrame]:
+    """Split staged rows into those that can describe an employee, with lookup ids, and the rest.
+
+    This comes before the choice of the most recent row, so that a newer row that can't be resolved
+    yields to an older one and doesn't cost the employee.
+    """
+    faults = missing(["emp_id", "emp_nm", "email", "hire_dt"]) | {
+        "unknown_department": F.col("dept_id").isNull(),
+        "unknown_location": F.col("location_id").isNull(),
+    }
+    resolved = with_lookup_ids(staging, db, *EMPLOYEE.parents)
+    usable, rejected = split_by_reason(resolved, reasons(faults))
+    return usable, rejected.select(*STAGING.columns, "reasons")
