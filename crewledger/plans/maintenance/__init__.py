@@ -5,6 +5,7 @@ from crewledger.plans.maintenance.people import (
     apply_transfers,
     soft_delete_employees,
 )
+from crewledger.plans.maintenance.personnel import apply_personnel_changes
 from crewledger.plans.maintenance.replay import replay_title_changes
 from crewledger.plans.maintenance.titles import (
     delete_titles_restricted,
@@ -15,6 +16,7 @@ from crewledger.plans.maintenance.titles import (
 )
 
 __all__ = [
+    "apply_personnel_changes",
     "apply_position_changes",
     "apply_transfers",
     "delete_titles_restricted",

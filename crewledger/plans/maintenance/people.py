@@ -13,6 +13,7 @@ from crewledger.operators.frames import split_by_reason
 from crewledger.operators.joins import join_salted, mark_known
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.periods import close_periods, is_open
+from crewledger.operators.validation import enforce, table_checks
 from crewledger.plans.maintenance.change_log import (
     END_EMPLOYMENT,
     NEW_POSITION,
@@ -35,7 +36,8 @@ def transfer_employees(draft: Draft, log: DataFrame) -> DataFrame:
     """Write the employee table after the log's transfers, with their number as ``transfers``.
 
     Department, office and manager each take the latest value that an accepted transfer gives; a
-    null means no change. A transfer with an unknown employee, department or office is refused.
+    null means no change. A transfer with an unknown employee, department or office is refused. The
+    key, and the references that were set, are checked.
     """
     transfers = changes_of(log, TRANSFER, "emp_id", *_TRANSFERRED)
     marked = transfers
@@ -59,14 +61,19 @@ def transfer_employees(draft: Draft, log: DataFrame) -> DataFrame:
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in _TRANSFERRED})
         .withColumn("transfers", or_zero("transfers"))
     )
+    references = {spec.key: f"new_{spec.key}" for spec in (DEPARTMENT, OFFICE)}
     written, _ = concurrently(
         draft.spark,
         [
-            lambda: draft.replace(EMPLOYEE, moved, ["transfers"]),
+            lambda: draft.replace(EMPLOYEE, moved, ["transfers", *references.values()]),
             lambda: draft.replace(REFUSED_TRANSFERS, refused.select(*transfers.columns, "reasons")),
         ],
     )
-    return written
+    newly_set = written.select(*references.values()).toDF(*references)
+    wanted = {(EMPLOYEE.key, "primary_key"), *((name, "foreign_key") for name in references)}
+    checks = table_checks([EMPLOYEE], draft.read, {EMPLOYEE: newly_set})
+    enforce([check for check in checks if (check.field.name, check.rule) in wanted])
+    return written.drop(*references.values())
 
 
 def end_employments(draft: Draft, log: DataFrame) -> DataFrame:
@@ -88,11 +95,11 @@ def end_employments(draft: Draft, log: DataFrame) -> DataFrame:
     )
     why_idle = F.coalesce(reasons(missing(["emp_id", "effective_dt"])), F.lit("nothing_open"))
     idle = endings.join(acting, "change_id", "left_anti").withColumn("reasons", why_idle)
-    closed = close_periods(history, acting, "emp_id")
+    closed, highest_id = close_periods(history, acting, "emp_id"), draft.highest_id(HISTORY)
     written, _ = concurrently(
         draft.spark,
         [
-            lambda: draft.replace(HISTORY, closed, ["closed_now"]),
+            lambda: draft.replace(HISTORY, closed, ["closed_now"], highest_id=highest_id),
             lambda: draft.replace(IDLE_ENDINGS, idle),
         ],
     )
@@ -106,7 +113,7 @@ def start_positions(draft: Draft, log: DataFrame) -> DataFrame:
     stored ones, which also keeps a log that is applied twice from adding anything. Of several for
     one day, the last change wins.
     """
-    accepted, refused = _split_new_positions(draft, log)
+    accepted, refused = split_new_positions(draft, log)
     # One row per employee and day is left, so the calendar bounds this window.
     next_start = F.lead("start_dt").over(Window.partitionBy("emp_id").orderBy("start_dt"))
     periods = (
@@ -158,7 +165,8 @@ def apply_position_changes(
     return history
 
 
-def _split_new_positions(draft: Draft, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_new_positions(draft: Draft, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the log's new positions into those that the stored tables allow, and the refused."""
     changes = freeze(changes_of(log, NEW_POSITION, "emp_id", "effective_dt", "title_id", "salary"))
     last_starts = draft.read(HISTORY).groupBy("emp_id").agg(F.max("start_dt").alias("last_start"))
     employees = (

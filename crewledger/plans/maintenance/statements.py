@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.ordering import nulls_last
 from crewledger.operators.changes import delete_where, update_where, without_conflicts
 from crewledger.operators.joins import join_salted
-from crewledger.operators.numbering import number_rows
+from crewledger.operators.numbering import number_rows_and_last
 from crewledger.operators.validation import ConstraintViolation, enforce, table_checks
 from crewledger.runtime import freeze
 from crewledger.sources.database import Draft
@@ -27,24 +27,22 @@ def insert(draft: Draft, spec: TableSpec, rows: DataFrame, skip_conflicts: bool
     With ``skip_conflicts``, a row whose name or natural key is stored already, or repeats among the
     rows, is passed over and doesn't refuse the statement.
     """
-    given = [name for name in spec.columns if not (spec.generated and name == spec.key)]
-    unexpected = sorted(set(rows.columns) - set(given))
-    if unexpected:
-        raise ValueError(f"Can't insert into these columns of {spec.name}: {unexpected}")
-    absent = (spec.field(name) for name in given if name not in rows.columns)
-    rows = rows.withColumns({field.name: F.lit(None).cast(field.type) for field in absent})
-
-    stored = draft.read(spec)
+    rows = _completed(spec, rows)
     identity = spec.unique if spec.generated else (spec.key,)
     if skip_conflicts and identity:
-        rows = without_conflicts(rows, stored, identity)
+        rows = without_conflicts(rows, draft.read(spec), identity)
+    last_id = None
     if spec.generated:
-        rows = number_rows(rows, spec.key, nulls_last(*given), after=draft.highest_id(spec))
-    else:
-        rows = freeze(rows)
-    rows = rows.select(*spec.typed_columns())
-    _check(draft, spec, stored.unionByName(rows), rows)
-    draft.append(spec, rows)
+        order = nulls_last(*rows.columns)
+        rows, last_id = number_rows_and_last(rows, spec.key, order, draft.highest_id(spec))
+    _add(draft, spec, rows if spec.generated else freeze(rows), last_id)
+
+
+def insert_one(draft: Draft, spec: TableSpec, values: Mapping[str, Column]) -> None:
+    """Add one row of constants, which needs no sorting or counting to get its id."""
+    row = _completed(spec, draft.spark.range(1, numPartitions=1).select().withColumns(dict(values)))
+    new_id = draft.highest_id(spec) + 1 if spec.generated else None
+    _add(draft, spec, row.withColumn(spec.key, F.lit(new_id)) if spec.generated else row, new_id)
 
 
 def update(draft: Draft, spec: TableSpec, where: Column, assignments: Mapping[str, Column]) -> None:
@@ -54,18 +52,46 @@ def update(draft: Draft, spec: TableSpec, where: Column, assignments: Mapping[st
     stored = draft.read(spec)
     updated = update_where(stored, where, assignments)
     _check(draft, spec, updated, stored.where(where).withColumns(dict(assignments)))
-    draft.replace(spec, updated)
+    _rewrite(draft, spec, updated)
+
 
+def delete(draft: Draft, spec: TableSpec, where: Column, despite_retention: bool = False) -> None:
+    """Remove the rows where the condition is true, or none if another table refers to any.
 
-def delete(draft: Draft, spec: TableSpec, where: Column) -> None:
-    """Remove the rows where the condition is true, or none if another table refers to any."""
+    Employees and their job history are retained. Removing one, say by a court's order, takes
+    ``despite_retention``.
+    """
     stored = draft.read(spec)
     targets = stored.where(where).select(spec.key)
+    if spec.retained and not despite_retention and (retained := targets.count()):
+        raise ConstraintViolation({f"{spec.name} retention": retained})
     for child in filter(draft.has, children_of(spec)):
         referring = draft.read(child).select(spec.key)
         if blockers := join_salted(referring, targets, [spec.key], "left_semi").count():
             raise ConstraintViolation({f"{child.name}.{spec.key} restrict": blockers})
-    draft.replace(spec, delete_where(stored, where))
+    _rewrite(draft, spec, delete_where(stored, where))
+
+
+def _completed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Give new rows all the table's columns but a generated key, in their order."""
+    given = [name for name in spec.columns if not (spec.generated and name == spec.key)]
+    unexpected = sorted(set(rows.columns) - set(given))
+    if unexpected:
+        raise ValueError(f"Can't insert into these columns of {spec.name}: {unexpected}")
+    absent = (spec.field(name) for name in given if name not in rows.columns)
+    rows = rows.withColumns({field.name: F.lit(None).cast(field.type) for field in absent})
+    return rows.select(*given)
+
+
+def _add(draft: Draft, spec: TableSpec, rows: DataFrame, highest_id: int | None) -> None:
+    rows = rows.select(*spec.typed_columns())
+    _check(draft, spec, draft.read(spec).unionByName(rows), rows)
+    draft.append(spec, rows, highest_id=highest_id)
+
+
+def _rewrite(draft: Draft, spec: TableSpec, rows: DataFrame) -> None:
+    """Replace a table by rows that have no new id."""
+    draft.replace(spec, rows, highest_id=draft.highest_id(spec) if spec.generated else None)
 
 
 def _check(draft: Draft, spec: TableSpec, table: DataFrame, changed: DataFrame) -> None:

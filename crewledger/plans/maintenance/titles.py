@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.arithmetic import or_zero
-from crewledger.operators.frames import constant_rows, union_all
+from crewledger.operators.frames import union_all
 from crewledger.operators.joins import join_salted, mark_known
 from crewledger.operators.numbering import number_rows
 from crewledger.operators.validation import ConstraintViolation, enforce, table_checks
@@ -39,12 +39,12 @@ def job_title_lifecycle(
     Every accepted statement is a published version. The second insert gets a new id.
     """
     name = F.col("title_nm")
-    new_title = constant_rows(spark, [{"title_nm": title}], "title_nm string")
+    new_title = {"title_nm": F.lit(title)}
     steps = (
-        (statements.insert, [new_title]),
+        (statements.insert_one, [new_title]),
         (statements.update, [name == title, {"title_nm": F.lit(corrected_title)}]),
         (statements.delete, [name == corrected_title]),
-        (statements.insert, [new_title]),
+        (statements.insert_one, [new_title]),
     )
     draft, states = open_draft(spark, folder, output), []
     for step, (statement, arguments) in enumerate(steps, 1):

@@ -9,6 +9,7 @@ from crewledger import Database
 from crewledger.operators.validation import ConstraintViolation
 from crewledger.plans import directory, loading, quality, staging
 from crewledger.plans.loading import database
+from crewledger.plans.staging import rules
 from crewledger.sources.database import open_output, read_table
 from crewledger.sources.delimited import write_delimited
 from crewledger.tables import (
@@ -210,3 +211,9 @@ def test_sound_and_faulty_rows_together_are_the_input(spark, odd_firm, output):
     faulty = staging.quarantine_staged_rows(spark, odd_firm, output).drop("reasons")
     sound = read_table(spark, output, "sound_staged_rows")
     assert tuples(sound.union(faulty)) == tuples(read_table(spark, odd_firm, STAGING))
+
+
+def test_the_latest_staged_rows_are_those_that_the_load_keeps(spark, sample_firm):
+    previewed = rules.cleanse(staging.latest_staged_rows(spark, sample_firm))
+    columns = ("emp_id", "emp_nm", "email", "hire_dt", "address", "city", "state")
+    assert tuples(previewed, *columns) == tuples(loading.load_employee(spark, sample_firm), *columns)
