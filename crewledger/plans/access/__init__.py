@@ -4,6 +4,7 @@ These jobs report and publish. They are no security boundary: whoever can read a
 read all its columns, so give each role access to its own extract folder and to nothing else.
 """
 
+from crewledger.plans.access.authority import audit_change_authority
 from crewledger.plans.access.decisions import access_decisions, access_decisions_at_request_time
 from crewledger.plans.access.exposure import salary_exposure_audit
 from crewledger.plans.access.extracts import history_extract_without_salary, publish_role_extracts
@@ -13,15 +14,20 @@ from crewledger.plans.access.grants import (
     effective_grants,
     table_privileges,
 )
+from crewledger.plans.access.roles import role_sql_session
+from crewledger.plans.access.rollout import apply_access_policy
 
 __all__ = [
     "access_decisions",
     "access_decisions_at_request_time",
     "access_matrix",
+    "apply_access_policy",
+    "audit_change_authority",
     "column_privileges",
     "effective_grants",
     "history_extract_without_salary",
     "publish_role_extracts",
+    "role_sql_session",
     "salary_exposure_audit",
     "table_privileges",
 ]

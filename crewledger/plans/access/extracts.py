@@ -18,7 +18,7 @@ from crewledger.plans.access.policy import HISTORY_WITHOUT_SALARY, STANDARD_ROLE
 from crewledger.plans.access.roles import read_object, readable_columns, restrict
 from crewledger.plans.directory.views import REPLICA_VIEW, VIEW_COLUMNS, flat_positions
 from crewledger.runtime import concurrently, freeze, scratch_folder
-from crewledger.sources.database import Database, Draft, read_table
+from crewledger.sources.database import LATEST_ONLY, Database, Draft, read_table
 from crewledger.tables import HISTORY
 
 _SUMMARY = "grantee string, table_name string, column_list string, row_count bigint"
@@ -29,26 +29,29 @@ def publish_extracts(
 ) -> dict[str, Database]:
     """Make each role's extracts, given by table name, the whole next version of its folder.
 
-    The files of earlier versions are not deleted, but closed to everyone except their owner.
+    Earlier versions can no longer be opened. No file is deleted, but every extract that a folder's
+    latest version doesn't list is closed to everyone except its owner, whether this run succeeds or
+    fails. That includes what a killed run left behind. Storage that can't close one is an error.
     """
-    previous = {role: Database.open(spark, f"{output}/{_folder_name(role)}") for role in extracts}
-    drafts = {role: db.draft() for role, db in previous.items()}
+    folders = {role: f"{output}/{_folder_name(role)}" for role in extracts}
+    drafts = {role: Database.open(spark, folder).draft() for role, folder in folders.items()}
     for draft in drafts.values():
+        draft.notes[LATEST_ONLY] = True
         for name in draft.table_names():
             draft.withdraw(name)
-    concurrently(
-        spark,
-        [
-            partial(_write_extract, drafts[role], name, rows)
-            for role, tables in extracts.items()
-            for name, rows in tables.items()
-        ],
-    )
-    published = {role: draft.publish() for role, draft in drafts.items()}
-    for db in previous.values():
-        for path in (path for name in db.table_names() for path in db.paths(name)):
-            db.folder.restrict_to_owner(path)
-    return published
+    writes = [
+        partial(_write_extract, drafts[role], name, rows)
+        for role, tables in extracts.items()
+        for name, rows in tables.items()
+    ]
+    try:
+        concurrently(spark, writes)
+        return {role: draft.publish() for role, draft in drafts.items()}
+    finally:
+        for folder in folders.values():
+            latest = Database.open(spark, folder)
+            for path in latest.unlisted_paths():
+                latest.folder.restrict_to_owner(path)
 
 
 def publish_role_extracts(

@@ -1,18 +1,31 @@
 """A database as one role sees it, by that role's own grants."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.operators.frames import constant_rows
 from crewledger.plans.access.decisions import ALL_COLUMNS
 from crewledger.plans.access.grants import SELECT, coverage
-from crewledger.plans.access.policy import OBJECT_COLUMNS
+from crewledger.plans.access.policy import HISTORY_WITHOUT_SALARY, OBJECT_COLUMNS, STANDARD_ROLES
+from crewledger.plans.directory.search import (
+    SEARCHED_COLUMNS,
+    call_history_function,
+    define_history_function,
+)
+from crewledger.plans.directory.sql_objects import SHORT_NAMES, offer_table, withdraw_objects
 from crewledger.plans.directory.views import VIEWS
-from crewledger.sources.database import Database
-from crewledger.tables import CATALOG, NORMALIZED
+from crewledger.runtime import separate_session
+from crewledger.sources.database import Database, stop_following
+from crewledger.tables import CATALOG, HISTORY, NORMALIZED
 
 _TABLES = {spec.name: spec for spec in NORMALIZED}
+_OUTCOME = "grantee string, probe string, allowed boolean, row_count bigint"
+# How Spark says that a statement names something that the session doesn't have.
+_NOT_OFFERED = ("TABLE_OR_VIEW_NOT_FOUND", "UNRESOLVABLE_TABLE_VALUED", "UNRESOLVED_COLUMN")
 
 
 class AccessDenied(PermissionError):
@@ -68,6 +81,67 @@ def read_as(db: Database, role: str, name: str, columns: Sequence[str] | None =
 
 
 def register_for_role(db: Database, role: str) -> None:
-    """Offer the SQL users of a new session only the tables, views and columns of one role."""
-    for name, columns in readable_columns(db, [role])[role].items():
-        restrict(read_object(db, name), columns).createOrReplaceTempView(name)
+    """Offer a session's SQL users what one role may read, and withdraw all that they had before.
+
+    The role gets the history function if it may read all the columns that this searches. A view
+    needs no grant on its tables. The offer follows later versions, their grants included.
+    """
+
+    def offer(version: Database) -> None:
+        withdraw_objects(version.spark)
+        readable = readable_columns(version, [role])[role]
+        for name, columns in readable.items():
+            offer_table(name, restrict(read_object(version, name), columns))
+        if all({*needed} <= {*readable.get(name, ())} for name, needed in SEARCHED_COLUMNS.items()):
+            define_history_function(version)
+
+    stop_following(db.spark)
+    db.follow("role", offer)
+
+
+def role_sql_session(
+    spark: SparkSession,
+    folder: str,
+    roles: Sequence[str] = tuple(STANDARD_ROLES),
+    pattern: str = "%quindemar%",
+) -> DataFrame:
+    """Try every table and view, salary and the history function in SQL, as each role in turn.
+
+    A ``probe`` is ``allowed`` if its statement resolves for the role, and then has a ``row_count``.
+    It all happens in a session of its own.
+    """
+    session = separate_session(spark)
+    db = Database.open(session, folder)
+    probes = {name: partial(session.sql, sql) for name, sql in _probe_statements(db).items()}
+    probes["history_function"] = partial(call_history_function, session, pattern)
+
+    allowed, denied = [], []
+    for role in roles:
+        register_for_role(db, role)
+        for name, run in probes.items():
+            try:
+                rows = run()
+            except AnalysisException as refusal:
+                if not refusal.getCondition().startswith(_NOT_OFFERED):
+                    raise
+                denied.append({"grantee": role, "probe": name, "allowed": False})
+            else:
+                allowed.append(rows.agg(F.lit(role), F.lit(name), F.lit(True), F.count("*")))
+    stop_following(session)
+    return reduce(DataFrame.union, allowed, constant_rows(session, denied, _OUTCOME))
+
+
+def _probe_statements(db: Database) -> dict[str, str]:
+    """Select each object's catalog columns. One without any gets a statement that nobody may run."""
+    catalog = db.read(CATALOG).where(F.col("table_name").isin(*OBJECT_COLUMNS))
+    listed = {(row.table_name, row.column_name) for row in catalog.collect()}
+    selections = {
+        SHORT_NAMES.get(table, table): (table, [name for name in names if (table, name) in listed])
+        for table, names in OBJECT_COLUMNS.items()
+    }
+    selections["salary"] = (HISTORY.name, ["salary"])
+    selections["no_salary"] = (HISTORY.name, HISTORY_WITHOUT_SALARY)
+    return {
+        probe: f"SELECT `{'`, `'.join(columns)}` FROM {SHORT_NAMES.get(table, table)}"
+        for probe, (table, columns) in selections.items()
+    }

@@ -1,5 +1,7 @@
 import stat
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,8 @@ from crewledger import Database
 from crewledger.plans import access
 from crewledger.plans.access import policy
 from crewledger.plans.access.roles import AccessDenied, read_as, register_for_role
-from crewledger.sources.database import open_draft
+from crewledger.sources.database import Draft, VersionWithdrawn, open_draft, read_table
+from crewledger.sources.files import Folder
 from crewledger.tables import CATALOG, DEPARTMENT, GRANT_LOG, HISTORY
 from tests.builders import NOON, catalog, employee, grant_log, period, tuples, write_table
 
@@ -75,6 +78,51 @@ def test_a_new_run_withdraws_what_is_no_longer_granted(spark, tiny_firm, output)
     assert spark.read.parquet(*extracts.paths(HISTORY)).columns == ["emp_id"]
     assert stat.S_IMODE(Path(with_salary.removeprefix("file:")).stat().st_mode) == 0o700
     assert not list(Path(output, "hr_staff").rglob("*.parquet"))
+    with pytest.raises(VersionWithdrawn):
+        Database.open(spark, f"{output}/NoMgr", 1)
+
+
+def open_extracts(output):
+    """List the columns of each history extract of the non-managers that others can enter."""
+    folders = (path for path in Path(output, "NoMgr", HISTORY.name).iterdir() if path.is_dir())
+    return [pq.read_table(path).column_names for path in folders if path.stat().st_mode & 0o077]
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_what_a_killed_run_left_open_is_closed_by_the_next(
+    spark, sample_firm, output, monkeypatch, published
+):
+    run = partial(access.history_extract_without_salary, spark, sample_firm, output)
+
+    def die(*_):
+        raise ConnectionError("the application was lost")
+
+    run(readable=["salary"])
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Folder, "restrict_to_owner", die)
+        if not published:
+            patched.setattr(Draft, "publish", die)
+        run(readable=["emp_id", "salary"])
+    assert len(open_extracts(output)) == 2
+    run(readable=["emp_id"])
+    assert open_extracts(output) == [["emp_id"]]
+
+
+def test_a_failing_run_closes_what_it_could_not_publish(spark, sample_firm, output, monkeypatch):
+    monkeypatch.setattr(Draft, "publish", lambda draft: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        access.history_extract_without_salary(spark, sample_firm, output)
+    assert open_extracts(output) == []
+
+
+def test_storage_that_ignores_permissions_is_an_error(spark, tmp_path):
+    (tmp_path / "extract").mkdir(0o755)
+    folder = Folder(spark, str(tmp_path))
+    folder._file_system = SimpleNamespace(
+        setPermission=lambda *_: None, getFileStatus=folder._file_system.getFileStatus
+    )
+    with pytest.raises(PermissionError, match="still open"):
+        folder.restrict_to_owner("extract")
 
 
 def test_a_role_name_cannot_leave_the_output_folder(spark, sample_firm, output):
@@ -134,3 +182,49 @@ def test_grants_and_revokes_take_effect_in_order(spark, output):
     assert read_as(db, "auditor", HISTORY.name).columns == ["emp_id"]
     through_roles = access.salary_exposure_audit(spark, output).where("hops > 0")
     assert set(tuples(through_roles, "grantee", "granted_to")) == {("intern", "hr_staff")}
+
+
+@pytest.mark.usefixtures("with_standard_roles")
+def test_changing_roles_leaves_nothing_behind_and_revokes_reach_the_session(spark, output):
+    session = spark.newSession()
+    db, search = Database.open(session, output), "SELECT * FROM sp_get_employee_job_history('ada%')"
+    register_for_role(db, "hr_staff")
+    register_for_role(db, "NoMgr")
+    assert session.sql(search).count() == session.table("location").count() == 1
+
+    draft = open_draft(spark, output, output)
+    policy.revoke(draft, "NoMgr", policy.reading("employee"))
+    draft.publish()
+    assert session.table("vw_employee_public").count() == 1
+    blocked = ("employee", "vw_employee_full", "vw_job_history", f"{HISTORY.name} WHERE salary > 0")
+    for statement in (search, *(f"SELECT 1 FROM {source}" for source in blocked)):
+        with pytest.raises(AnalysisException):
+            session.sql(statement)
+
+
+def test_the_policy_gives_six_tables_and_37_columns_and_reports_who_keeps_salary(spark, tiny_firm):
+    (whole_history,) = grant_log(("GRANT", "ann", HISTORY.name, None))
+    joins = {"seq": 2, "table_name": None, "privilege_type": "MEMBER", "role_name": "NoMgr"}
+    columns = [
+        {"table_name": table, "column_name": name, "ordinal_position": place}
+        for table, names in policy.OBJECT_COLUMNS.items()
+        for place, name in enumerate(names, 1)
+    ]
+    folder = tiny_firm(grant_log=[whole_history, whole_history | joins], catalog_column=columns)
+
+    listing = access.apply_access_policy(spark, folder, folder)
+    counts = listing.groupBy("grantee", "outcome", listing.column_name.isNull()).count()
+    assert tuples(counts) == [
+        ("NoMgr", "added", False, 37),
+        ("NoMgr", "added", True, 6),
+        ("ann", "added", False, 32),
+        ("ann", "added", True, 6),
+        ("ann", "kept", False, 6),
+        ("ann", "kept", True, 1),
+    ]
+    exposed = read_table(spark, folder, "still_reading_salary")
+    assert tuples(exposed) == [("ann", HISTORY.name, "salary")]
+
+    again = access.apply_access_policy(spark, folder, folder)
+    assert tuples(again.groupBy("outcome").count()) == [("kept", 88)]
+    assert tuples(read_table(spark, folder, GRANT_LOG), "seq") == list(zip(range(1, 55)))
