@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from crewledger import plans, streaming
 from crewledger.operators.validation import ConstraintViolation
+from crewledger.plans.access import policy
+from crewledger.plans.access.grants import SELECT, TABLE_OPERATIONS
 from crewledger.plans.access.roles import register_for_role
+from crewledger.plans.directory.search import call_history_function
 from crewledger.plans.directory.sql_objects import register_database
 from crewledger.plans.loading.database import install, refresh, verify_installation
+from crewledger.plans.loading.restoring import restore
 from crewledger.plans.maintenance import statements
 from crewledger.plans.staging.intake import stage_files
+from crewledger.runtime import separate_session
 from crewledger.session import build_session
 from crewledger.sources.database import Database, Draft
 from crewledger.sources.delimited import read_delimited
@@ -39,7 +44,10 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except ConstraintViolation as violation:
+        raise SystemExit(f"Refused, and nothing was changed: {violation}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list)
 
-    for name, command in (("install", _install), ("refresh", _refresh)):
+    for name, command in (("install", _install), ("refresh", _refresh), ("restore", _restore)):
         loader = add(name, command)
         loader.add_argument("exports", help="folder of delimited files with the 15 headers")
         loader.add_argument("database")
@@ -66,23 +74,39 @@ def _parser() -> argparse.ArgumentParser:
             action="store_true",
             help="read each file with many tasks; only if no cell holds a line break",
         )
+        loader.add_argument(
+            "--crlf", action="store_true", help="all lines end with CR LF; keep it inside cells"
+        )
 
     runner = add("run", _run, result)
     runner.add_argument("job", choices=plans.all_jobs(), metavar="job")
     runner.add_argument("database")
     runner.add_argument("parameters", nargs="*", metavar="NAME=VALUE")
 
-    querier = add("sql", _sql, result)
-    querier.add_argument("database")
-    querier.add_argument("query")
-    querier.add_argument("--version", type=int, help="an earlier version of the database")
-    querier.add_argument("--role", help="see only the tables and columns that this role may read")
+    reader = argparse.ArgumentParser(add_help=False)
+    reader.add_argument("database")
+    reader.add_argument("--version", type=int, help="an earlier version of the database")
+    reader.add_argument("--role", help="see only the tables and columns that this role may read")
+    add("sql", _sql, reader, result).add_argument("query")
+    add("history", _history, reader, result).add_argument("pattern")
+
+    for name, command in (("grant", _grant), ("revoke", _revoke)):
+        granter = add(name, command)
+        granter.add_argument("database")
+        granter.add_argument("grantee")
+        granter.add_argument("table", choices=policy.OBJECT_COLUMNS)
+        granter.add_argument("columns", nargs="*", help="only these, and not the whole table")
+        granter.add_argument("--privilege", choices=TABLE_OPERATIONS, default=SELECT)
 
     table = argparse.ArgumentParser(add_help=False)
     table.add_argument("database")
     table.add_argument("table", choices=_TABLES)
     add("insert", _insert, table).add_argument("values", nargs="+", metavar="COLUMN=VALUE")
-    add("delete", _delete, table).add_argument("--where", required=True, help="a SQL condition")
+    deleter = add("delete", _delete, table)
+    deleter.add_argument("--where", required=True, help="a SQL condition")
+    deleter.add_argument(
+        "--despite-retention", action="store_true", help="delete employees or job history"
+    )
     updater = add("update", _update, table)
     updater.add_argument("values", nargs="+", metavar="COLUMN=VALUE")
     updater.add_argument("--where", required=True, help="a SQL condition")
@@ -121,6 +145,12 @@ def _refresh(options: argparse.Namespace) -> None:
     verify_installation(draft.spark, options.database).show(truncate=False)
 
 
+def _restore(options: argparse.Namespace) -> None:
+    """rebuild a database, value for value, from the files of export_spreadsheet"""
+    db = restore(_session(), options.exports, options.database, **_dialect(options))
+    print(f"Published version {db.version}")
+
+
 def _run(options: argparse.Namespace) -> None:
     """run a job; one that writes changes nothing unless it is given output=FOLDER"""
     job = plans.all_jobs()[options.job]
@@ -132,21 +162,30 @@ def _run(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """run Spark SQL on the tables, the views and the history function"""
-    spark = _session().newSession()
-    spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
-    db = Database.open(spark, options.database, options.version)
-    if options.role:
-        register_for_role(db, options.role)
-    else:
-        register_database(db)
-    _deliver(spark.sql(options.query), options)
+    _deliver(_sql_session(options).sql(options.query), options)
+
+
+def _history(options: argparse.Namespace) -> None:
+    """show the positions of everyone whose name matches a pattern"""
+    _deliver(call_history_function(_sql_session(options), options.pattern), options)
+
+
+def _grant(options: argparse.Namespace) -> None:
+    """grant a privilege on a table, a view or some of its columns"""
+    with _next_version(options) as draft:
+        policy.grant(draft, options.grantee, _privileges(options))
+
+
+def _revoke(options: argparse.Namespace) -> None:
+    """cancel earlier grants; revoking columns doesn't narrow a grant on their whole table"""
+    with _next_version(options) as draft:
+        policy.revoke(draft, options.grantee, _privileges(options))
 
 
 def _insert(options: argparse.Namespace) -> None:
     """insert one row"""
     with _next_version(options) as draft:
-        row = draft.spark.range(1, numPartitions=1).withColumns(_values(options)).drop("id")
-        statements.insert(draft, _TABLES[options.table], row)
+        statements.insert_one(draft, _TABLES[options.table], _values(options))
 
 
 def _update(options: argparse.Namespace) -> None:
@@ -156,9 +195,10 @@ def _update(options: argparse.Namespace) -> None:
 
 
 def _delete(options: argparse.Namespace) -> None:
-    """delete the rows that satisfy a condition, unless another table refers to one"""
+    """delete the rows that satisfy a condition, unless they are retained or referred to"""
     with _next_version(options) as draft:
-        statements.delete(draft, _TABLES[options.table], F.expr(options.where))
+        where = F.expr(options.where)
+        statements.delete(draft, _TABLES[options.table], where, options.despite_retention)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -180,13 +220,28 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _sql_session(options: argparse.Namespace) -> SparkSession:
+    spark = separate_session(_session())
+    spark.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    db = Database.open(spark, options.database, options.version)
+    if options.role:
+        register_for_role(db, options.role)
+    else:
+        register_database(db)
+    return spark
+
+
+def _privileges(options: argparse.Namespace) -> list[policy.Privilege]:
+    if unknown := set(options.columns) - set(policy.OBJECT_COLUMNS[options.table]):
+        raise SystemExit(f"{options.table} has no column {', '.join(sorted(unknown))}")
+    columns = options.columns or [None]
+    return [policy.Privilege(options.privilege, options.table, name) for name in columns]
+
+
 @contextmanager
 def _next_version(options: argparse.Namespace) -> Iterator[Draft]:
     draft = Database.open(_session(), options.database).draft()
-    try:
-        yield draft
-    except ConstraintViolation as violation:
-        raise SystemExit(f"Refused, and nothing was changed: {violation}") from None
+    yield draft
     print(f"Published version {draft.publish().version}")
 
 
@@ -204,7 +259,11 @@ def _values(options: argparse.Namespace) -> dict[str, Column]:
 
 
 def _dialect(options: argparse.Namespace) -> dict[str, Any]:
-    return {"separator": options.separator, "line_breaks_in_cells": not options.split_files}
+    return {
+        "separator": options.separator,
+        "line_breaks_in_cells": not options.split_files,
+        "crlf": options.crlf,
+    }
 
 
 def _defaults(job: plans.Job) -> dict[str, Any]:

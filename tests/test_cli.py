@@ -1,11 +1,12 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from crewledger import Database, plans
 from crewledger.cli import main
 from crewledger.tables import JOB_TITLE, SHEET_HEADERS, STAGING
-from tests.builders import employee, period, staged, tuples
+from tests.builders import catalog, employee, period, staged, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -75,3 +76,25 @@ def test_delimited_exports_can_be_followed(spark, tmp_path, output):
     db = Database.open(spark, output)
     assert tuples(db.read(STAGING), "emp_id", "salary") == [("E1", 50_000)]
     assert tuples(db.read("rejected_lines"), "reasons") == [("salary:bad_integer",)]
+
+
+def test_a_search_without_a_match_gives_the_notice(tiny_firm, caplog):
+    main(["history", tiny_firm(), "nobody%"])
+    assert "No employee found matching name: nobody%" in caplog.text
+
+
+def test_a_granted_column_is_readable_until_it_is_revoked(tiny_firm, capsys):
+    folder = tiny_firm(catalog_column=catalog(JOB_TITLE))
+    query = ["sql", folder, "SELECT * FROM job_title", "--role", "auditor"]
+    main(["grant", folder, "auditor", "job_title", "title_nm"])
+    main(query)
+    assert "\n|title_nm|\n" in capsys.readouterr().out
+    main(["revoke", folder, "auditor", "job_title"])
+    with pytest.raises(AnalysisException):
+        main(query)
+
+
+def test_job_history_is_not_deleted_by_default(tiny_firm):
+    folder = tiny_firm(employee_job_history=[period(1)])
+    with pytest.raises(SystemExit, match="retention"):
+        main(["delete", folder, "employee_job_history", "--where", "true"])

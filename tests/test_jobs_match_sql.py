@@ -13,9 +13,13 @@ WITH_SQL = [name for name, job in JOBS.items() if plans.duckdb_sql(job)]
 # Jobs that still have something to say about empty tables, or that take decisions on counts.
 SENSITIVE_TO_EMPTY = [
     "access_matrix",
+    "apply_access_policy",
+    "apply_personnel_changes",
+    "audit_change_authority",
     "check_not_null",
     "dataset_profile",
     "duplicate_person_clusters",
+    "enforce_record_retention",
     "monthly_headcount",
     "normalization_loss",
     "normalize_staging",
@@ -23,6 +27,8 @@ SENSITIVE_TO_EMPTY = [
     "publish_role_extracts",
     "refresh_hr_database",
     "replica_reconcile",
+    "restore_from_export",
+    "role_sql_session",
     "salary_exposure_audit",
     "verify_installation",
     "workforce_subtotals",
