@@ -29,5 +29,7 @@ def all_jobs() -> dict[str, Job]:
 
 def duckdb_sql(job: Job) -> str | None:
     """Return the DuckDB query that states a job's result for its default parameters, if any."""
-    file = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    if not (package := sys.modules[job.__module__].__package__):
+        return None
+    file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
