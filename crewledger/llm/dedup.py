@@ -9,7 +9,8 @@ without listing the pairs of any bucket:
 3. Every other node is compared with one anchor, the most central node in its buckets. That settles
    a group of near copies of any size with one comparison each.
 4. What the anchors leave open is compared in tiles of two bounded blocks, which emit only the links
-   that join something new.
+   that join something new. If that is many blocks, neighbouring ones go first, and all that they
+   connect counts as settled too.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from crewledger.runtime import freeze
 
 # What a node costs a block beside its shingles, which limits the number of short texts in one.
 _NODE_OVERHEAD = 64
+_MANY_BLOCKS = 8
 _ROUNDING = 1e-9
 
 
@@ -87,8 +89,7 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     vectors = freeze(_with_vectors(_candidates(nodes), texts, weighting))
     anchored = freeze(_anchor(vectors, similarity.threshold))
-    links = anchored.where("settled").select("node", "anchor")
-    components = connected_components(links.union(_open_links(anchored, similarity)))
+    components = connected_components(_links(anchored, similarity))
 
     members = freeze(nodes.join(components, "node").select("digest", "document", "component"))
     firsts = members.groupBy("component").agg(_first(F.col("document")).alias("leader"))
@@ -105,12 +106,12 @@ def _first(document: Column) -> Column:
 
 def _sign(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
     """Replace each text by its ``digest`` and its ``buckets``, of which a wordless one has none."""
-    bands = similarity.bands
+    bands, samples = similarity.bands, similarity.bands * similarity.band_samples
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, weights = weighting.weigh(batch["text"].to_pylist())
-            drawn = draw_samples(shingles, weights, bands * similarity.band_samples, similarity.seed)
+            drawn = draw_samples(shingles, weights, samples, similarity.seed)
             worded = np.diff(shingles.bounds) > 0
             flat = band_buckets(drawn[worded], bands).ravel()
             buckets = list_array(flat, bounds_of(worded * bands))
@@ -188,7 +189,7 @@ def _anchor(vectors: DataFrame, threshold: float) -> DataFrame:
     theirs = vectors.select("node", "shingles", "weights").toDF("anchor", "others", "other_weights")
     pairs = join_salted(vectors.join(anchors, "node"), theirs, ["anchor"], "inner", "node")
     settled = jaccard("shingles", "weights", "others", "other_weights") >= threshold - _ROUNDING
-    return pairs.select("node", "anchor", settled.alias("settled"), "buckets", "shingles", "weights")
+    return pairs.withColumn("settled", settled).drop("mates", "others", "other_weights")
 
 
 def weighted_jaccard(
@@ -200,17 +201,53 @@ def weighted_jaccard(
     return overlap / (weights.sum(dtype=float) + other_weights.sum(dtype=float) - overlap)
 
 
-def _open_links(anchored: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(anchored: DataFrame, similarity: Similarity) -> DataFrame:
+    """List enough links to connect all that the full set of links would."""
+    links = anchored.where("settled").select("node", "anchor")
+    sizes = _group_sizes(anchored, similarity)
+    if not sizes.where(~F.col("group.settled") & (F.col("blocks") > _MANY_BLOCKS)).isEmpty():
+        nearby = _open_links(anchored, sizes, similarity, neighbours_only=True)
+        links = connected_components(links.union(nearby))
+        anchored = freeze(_settle_large_components(anchored, links, similarity))
+        sizes = _group_sizes(anchored, similarity)
+    return links.union(_open_links(anchored, sizes, similarity))
+
+
+def _blocks(similarity: Similarity) -> Column:
+    """Aggregate the number of blocks that some nodes fill."""
+    size = F.sum(F.size("weights") + _NODE_OVERHEAD)
+    return F.least(F.ceil(size / similarity.block_shingles), F.count("*")).alias("blocks")
+
+
+def _group_sizes(anchored: DataFrame, similarity: Similarity) -> DataFrame:
+    groups = anchored.groupBy(F.struct("anchor", "settled").alias("group"))
+    return freeze(groups.agg(_blocks(similarity)))
+
+
+def _settle_large_components(
+    anchored: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Make the nodes of each component of more than a block one settled group."""
+    nodes = anchored.join(components, "node", "left")
+    sizes = nodes.dropna(subset=["component"]).groupBy("component").agg(_blocks(similarity))
+    large = F.isnotnull("blocks")
+    return (
+        join_salted(nodes, freeze(sizes.where(F.col("blocks") > 1)), ["component"], row_id="node")
+        .withColumn("anchor", F.when(large, F.col("component")).otherwise(F.col("anchor")))
+        .withColumn("settled", large | F.col("settled"))
+        .select(anchored.columns)
+    )
+
+
+def _open_links(
+    anchored: DataFrame, sizes: DataFrame, similarity: Similarity, neighbours_only: bool = False
+) -> DataFrame:
     """Link the nodes that share a bucket and weren't settled by the same anchor.
 
     An anchor's settled nodes are one group and its others a second, and each is cut into blocks.
     A node goes to a tile with every block of the groups that it meets in a bucket.
     """
     grouped = anchored.withColumn("group", F.struct("anchor", "settled"))
-    size = F.sum(F.size("weights") + _NODE_OVERHEAD)
-    blocks = F.ceil(size / similarity.block_shingles)
-    sizes = freeze(grouped.groupBy("group").agg(blocks.alias("blocks")))
-
     members = _memberships(grouped, "group")
     present = members.select("bucket", F.col("group").alias("other")).distinct()
     meetings = freeze(
@@ -221,8 +258,10 @@ def _open_links(anchored: DataFrame, similarity: Similarity) -> DataFrame:
     )
     meetings = join_salted(meetings, sizes, ["group"], "inner")
     meetings = join_salted(meetings, sizes.toDF("other", "other_blocks"), ["other"], "inner")
-    meetings = meetings.withColumn("block", F.explode(F.sequence(F.lit(1), "other_blocks")))
-    own = F.struct("group", (F.pmod(F.xxhash64("node"), "blocks") + 1).alias("block"))
+    home = F.pmod(F.xxhash64("node"), "blocks") + 1
+    first, last = (home - 1, home + 1) if neighbours_only else (F.lit(1), F.col("other_blocks"))
+    meetings = meetings.withColumn("block", F.explode(F.sequence(first, last)))
+    own = F.struct("group", home.alias("block"))
     met = F.struct(F.col("other").alias("group"), "block")
     tile = F.struct(F.least(own, met).alias("low"), F.greatest(own, met).alias("high"))
     placed = meetings.select(

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from crewledger.llm import dedup
 from crewledger.llm.batches import mix
 from crewledger.llm.dedup import (
     Similarity,
@@ -30,7 +31,7 @@ def tf_idf(texts: list[str], table_size: int) -> list[dict]:
         return 1 + math.log10(len(texts) / max(frequency, floor))
 
     return [
-        {shingle: (1 + math.log(tf)) * idf(frequencies[shingle]) / idf(0) for shingle, tf in one.items()}
+        {key: (1 + math.log(tf)) * idf(frequencies[key]) / idf(0) for key, tf in one.items()}
         for one in counts
     ]
 
@@ -48,7 +49,7 @@ def classes_by_comparing_all_pairs(texts: list[str], table_size: int) -> dict[in
 @pytest.mark.parametrize("spread", [0, 0.3, 2])
 def test_samples_agree_as_often_as_the_weighted_jaccard_says(spread):
     chance = np.random.default_rng(0)
-    first, second = mix(np.arange(1, 101, dtype=np.uint64)), mix(np.arange(11, 111, dtype=np.uint64))
+    first, second = (mix(np.arange(start, start + 100, dtype=np.uint64)) for start in (1, 11))
     weights = np.exp(chance.normal(0, spread, 200) * (chance.random(200) < 0.5)).astype(np.float32)
     shingles = Shingles(np.concatenate([first, second]), np.ones(200), np.array([0, 100, 200]))
     samples = draw_samples(shingles, weights, 20_000, seed=1)
@@ -58,7 +59,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(spread):
 
 @pytest.mark.parametrize("table_size", [300, 1 << 18])
 def test_weights_come_from_exact_frequencies(spark, table_size):
-    texts = [f"{prose(n)} {prose(1000 + n % 2, 12)} {prose(2000 + n % 30, 12) * 3}" for n in range(90)]
+    texts = [
+        f"{prose(n)} {prose(1000 + n % 2, 12)} {prose(2000 + n % 30, 12) * 3}" for n in range(90)
+    ]
     weighting = fit_weighting(documents(spark, texts).repartition(7), 5, table_size)
     shingles, weights = weighting.weigh(texts)
     assert 0 < len(weighting.idf) <= table_size
@@ -86,10 +89,29 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, small_groups):
     assert len({expected[key] for key in range(90, 103)}) == 1 < len(set(expected.values())) - 60
 
 
+def test_a_large_group_that_its_anchor_misses_is_settled_by_neighbours(spark, monkeypatch):
+    open_blocks, group_sizes = [], dedup._group_sizes
+
+    def recorded(*arguments):
+        sizes = group_sizes(*arguments)
+        open_blocks.append(sum(row.blocks for row in sizes.collect() if not row.group.settled))
+        return sizes
+
+    monkeypatch.setattr(dedup, "_group_sizes", recorded)
+    first = prose(0, 300)
+    second = edited(first, 1000, 9)
+    texts = [edited(first if n < 200 else second, n, 1) for n in range(300)]
+    similarity = Similarity(bands=48, band_samples=3, idf_table_size=100, block_shingles=3000)
+    found = near_duplicate_classes(documents(spark, texts), similarity).collect()
+    assert Counter(row.class_id for row in found) == {0: 200, 200: 100}
+    assert open_blocks[0] > 8 and open_blocks[1:] == [0]
+
+
 def test_odd_rows(spark):
     start = prose(1, 20_000)
     rows = [
-        *[(1, None), (2, ""), (3, "?!"), (4, "..."), (5, "Two words"), (6, "two WORDS!"), (7, "two")],
+        *[(1, None), (2, ""), (3, "?!"), (4, "...")],
+        *[(5, "Two words"), (6, "two WORDS!"), (7, "two")],
         *[(None, prose(0)), (8, prose(0)), (8, prose(0)), (8, prose(3)), (None, prose(4))],
         *[(9, f"{start} {prose(5, 40_000)}"), (10, f"{start} {prose(6, 40_000)}")],
         (11, edited(f"{start} {prose(6, 40_000)}", 0, 50)),
@@ -101,7 +123,8 @@ def test_odd_rows(spark):
 
     kept = remove_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 5, 7, 8, 8, None, 9, 10])
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert ids == Counter([1, 3, 4, 5, 7, 8, 8, None, 9, 10])
 
 
 def test_an_empty_table(spark):
