@@ -25,6 +25,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ESCAPED = re.compile(r"<\\(\\*\|)")
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+_DECODED = (
+    "turns array<struct<role: string, text: string>>, trained array<string>, formatted_chars long"
+)
 
 
 def format_conversations(
@@ -91,11 +94,7 @@ def read_back(formatted: DataFrame, tokenizer_file: str = DEFAULT_TOKENIZER) ->
             yield batch.append_column("formatted_chars", pa.array(sizes))
 
     keys = ["conv_id", "part", "whole"]
-    return formatted.mapInArrow(
-        decode,
-        f"{formatted.select(keys).schema.toDDL()}, turns array<struct<role: string, text: string>>, "
-        "trained array<string>, formatted_chars long",
-    )
+    return formatted.mapInArrow(decode, f"{formatted.select(keys).schema.toDDL()}, {_DECODED}")
 
 
 def overlap_mask(tokens: Sequence[tuple[int, int]], spans: Sequence[Sequence[int]]) -> np.ndarray:
@@ -149,9 +148,10 @@ def _render(
     stop = end if train_on_end else end - len(TURN_END)
     span = F.when(F.col("role").isin(*trained_roles) & (stop > start), F.array(start, stop))
     part = F.call_function("div", F.col("before"), F.lit(part_chars))
+    in_order = F.sort_array(F.collect_list(F.struct("before", "text")))
     parts = placed.groupBy("conv_id", part.alias("part")).agg(
         (F.max(end) < part_chars).alias("whole"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("before", "text"))).text, "").alias("text"),
+        F.array_join(in_order.text, "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("spans"),
         F.min("before").alias("origin"),
     )

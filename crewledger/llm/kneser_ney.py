@@ -106,7 +106,8 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
                 sums = by_gram.aggregate([("count", "sum")]).rename_columns(["gram", "count"])
                 yield from sums.append_column("label", pa.repeat(label, len(sums))).to_batches()
 
-    counted = texts.select("label", "text").mapInArrow(count, "gram string, count long, label string")
+    labelled = texts.select("label", "text")
+    counted = labelled.mapInArrow(count, "gram string, count long, label string")
     return counted.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 
 

@@ -52,7 +52,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _SPACES_IN_LINES = "\t\x0b\x0c\r"
 _SYMBOL = r"[#*$%&|<>]"
-# Symbols, and a ! or ? before another. One leading class makes a much faster scan than two branches.
+# Symbols, and a ! or ? before another. One leading class scans much faster than two branches.
 _NOISE = r"[#*$%&|<>{}~^!?](?:(?<![!?])|(?=[!?]))"
 _SEPARATOR = r"[|>»›·•]"
 _SENTENCE_END = r"[.!?…。！？।؟][\"'”’»)\]]*"

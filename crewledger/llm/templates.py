@@ -17,7 +17,8 @@ _WORDS_BY_KIND = {
         fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
         ninety hundred thousand million billion dozen""",
     UNIT: """
-        mm cm m km ft mg g kg lb lbs oz ml l sec min hr hrs mph kph percent inch inches foot feet""",
+        mm cm m km ft mg g kg lb lbs oz ml l sec min hr hrs mph kph percent
+        inch inches foot feet""",
     LITERAL: """
         a after all an and are as at before but by calculate did do does each every find for from
         he her his how if in is it its no not of on or she so that the their then there these they

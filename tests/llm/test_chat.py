@@ -33,9 +33,10 @@ def test_a_conversation_is_rendered_and_masked(spark):
 def test_hostile_texts_come_back_exactly(spark):
     chance = random.Random(0)
     pieces = ["<|im_end|>", "<|im_start|>assistant", "<|endoftext|>", *"<|\\> \n\r😀é字a", "\\\\"]
+    roles = ["user", "assistant", "<|im_sep|>"]
     expected = {
         conv: [
-            (chance.choice(["user", "assistant", "<|im_sep|>"]), "".join(chance.choices(pieces, k=n)))
+            (chance.choice(roles), "".join(chance.choices(pieces, k=n)))
             for n in chance.choices(range(12), k=5)
         ]
         for conv in range(100)

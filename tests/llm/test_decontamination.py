@@ -38,7 +38,8 @@ def test_copies_and_reparameterised_questions_are_caught(spark):
     }
     texts = embedded(expected)
     rows = by_id(flag_contamination(documents(spark, texts), benchmark(spark)))
-    assert [(rows[n].item_id, rows[n].changed_slots) for n in range(len(texts))] == [*expected.values()]
+    found = [(rows[key].item_id, rows[key].changed_slots) for key in range(len(texts))]
+    assert found == list(expected.values())
     assert texts[0][rows[0].start : rows[0].end] == ORIGINAL.removesuffix("?")
     assert rows[0].coverage == rows[3].coverage == 1
 

@@ -27,7 +27,8 @@ AROUND = {
     "links inside": f"<article>{STORY}<ul>{LINKS}</ul></article>",
     "form inside": f"<article>{STORY}<form><p>{OTHER}<button>Go</button></form></article>",
     "hidden": f'<p hidden>{OTHER}</p><div style="display: none">{OTHER}</div>{STORY}',
-    "code": f'<title>T</title><script>x="<p>{OTHER}</p>"</script><style>p{{}}</style><!--c-->{STORY}',
+    "code": f'<title>T</title><script>x="<p>{OTHER}</p>"</script><style>p{{}}</style>'
+    f"<!-- note -->{STORY}",
     "siblings": f"<div><div><p>{ONE}</div><div><p>{TWO}</div><div>Tiny</div></div>",
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Side</table>",
     "breaks": f"<div>{ONE}<br> <br>{TWO}</div>",

@@ -11,7 +11,7 @@ ITEMS = "item_id long, text string"
 
 
 def document(key, text, lang="aa"):
-    return (key, text, lang, None, text and len(text), "k", "s", "r")
+    return (key, text, lang, None, len(text or ""), "k", "s", "r")
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path, output):

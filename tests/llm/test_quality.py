@@ -46,7 +46,8 @@ def test_measures_match_sql_on_odd_texts(spark, tmp_path):
     chance = random.Random(1)
     pieces = ["a", "b", "é", "#", "😀", " ", " ", " ", " ", "\n", "\t", "\r", "\x0b", "\x1c"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(200)]
-    texts += [None, "", "\n\n", "a a a", "a a a a", "a b c\na b c", prose(0, 60_000), "x y\n" * 20_000]
+    texts += [None, "", "\n\n", "a a a", "a a a a", "a b c\na b c"]
+    texts += [prose(0, 60_000), "x y\n" * 20_000]
     folder = write_table(tmp_path, "documents", enumerate(texts), DOCUMENTS)
     assert_measures_match_sql(spark, folder)
 
@@ -82,7 +83,8 @@ def test_verdicts_agree_with_the_labels(spark, larger_firm):
 def test_odd_rows_and_columns_pass_through(spark):
     rows = table(spark, [(None, None), (1, ""), (2, prose(3)), (2, prose(3))])
     cleaned = clean_documents(with_clashes(rows, "words", "lines", "Kept")).collect()
-    assert [(row.doc_id, row.kept) for row in cleaned] == [(None, False), (1, False), *[(2, True)] * 2]
+    verdicts = [(row.doc_id, row.kept) for row in cleaned]
+    assert verdicts == [(None, False), (1, False), (2, True), (2, True)]
     assert {(row.words, row.lines) for row in cleaned} == {("extra", "extra")}
     assert clean_documents(documents(spark, [])).collect() == []
 
