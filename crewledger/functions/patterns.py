@@ -47,7 +47,7 @@ def regex_sql(like: str) -> str:
 
 
 def is_simple_sql(like: str) -> str:
-    """Return SQL that tells whether a LIKE pattern is plain text, with at most a ``%`` at its ends."""
+    """Return SQL that tells whether a LIKE pattern is plain text but for a ``%`` at its ends."""
     return rf"{like} RLIKE r'\A%?+[^%_\\]++%?\z'"
 
 

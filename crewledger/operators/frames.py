@@ -22,10 +22,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Give one row per frame, also an empty one: its name in ``label``, and ``row_count``."""
-    return union_all(
-        frame.agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
-        for name, frame in frames.items()
-    )
+    origins = union_all(rows.select(F.lit(name).alias("origin")) for name, rows in frames.items())
+    counts = {name: {"row_count": F.count_if(F.col("origin") == name)} for name in frames}
+    return origins.select(labelled_rows(label, counts))
 
 
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:

@@ -137,12 +137,14 @@ def inherit_periods(held: DataFrame, edges: DataFrame, topic: str) -> DataFrame:
         offered = periods.toDF("tail", topic, "_since", "_until")
         return (
             join_salted(along, offered, ["tail"], "inner")
-            .groupBy(F.col("head").alias("node"), topic, F.greatest("since", "_since").alias("since"))
+            .withColumns({"node": F.col("head"), "since": F.greatest("since", "_since")})
+            .groupBy("node", topic, "since")
             .agg(F.max(F.least("until", "_until")).alias("until"))
             .where(F.col("since") < F.col("until"))
         )
 
-    contained = F.expr(f"node = _node AND `{topic}` = _topic AND _since <= since AND until <= _until")
+    same_holding = (F.col("node") == F.col("_node")) & (F.col(topic) == F.col("_topic"))
+    contained = same_holding & F.expr("_since <= since AND until <= _until")
     inner = join_salted(held, tails.toDF("node"), ["node"], "left_semi")
     levels = [freeze(inner.select(columns))]
     while not levels[-1].isEmpty():

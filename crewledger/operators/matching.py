@@ -31,7 +31,9 @@ def match_patterns(patterns: DataFrame, pattern: str, texts: DataFrame, text: st
     return _matches(patterns, pattern, texts, text, all_pairs=True)
 
 
-def patterns_with_a_match(patterns: DataFrame, pattern: str, texts: DataFrame, text: str) -> DataFrame:
+def patterns_with_a_match(
+    patterns: DataFrame, pattern: str, texts: DataFrame, text: str
+) -> DataFrame:
     """List each distinct ``pattern`` that matches some ``text``, without pairing it with them all.
 
     A pattern that asks for nothing but its anchor or a least length, as the broadest do, meets only

@@ -24,7 +24,8 @@ WITH targets AS (
     WHERE action = 'GRANT' AND coalesce(g.column_name = c.column_name, true) AND NOT EXISTS (
         FROM logs r
         WHERE r.action = 'REVOKE' AND r.later = g.later AND r.seq > g.seq AND r.grantee = g.grantee
-          AND r.table_name = g.table_name AND (r.column_name IS NULL OR r.column_name = g.column_name))
+          AND r.table_name = g.table_name
+          AND (r.column_name IS NULL OR r.column_name = g.column_name))
 )
 SELECT grantee, table_name, column_name,
        CASE WHEN bool_and(later) THEN 'added' WHEN bool_or(later) THEN 'kept' ELSE 'removed' END

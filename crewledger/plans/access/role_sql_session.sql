@@ -34,7 +34,8 @@ WITH searched AS (
     WHERE action = 'GRANT' AND NOT EXISTS (
         FROM reads r
         WHERE r.action = 'REVOKE' AND r.seq > g.seq AND r.grantee = g.grantee
-          AND r.table_name = g.table_name AND (r.column_name IS NULL OR r.column_name = g.column_name))
+          AND r.table_name = g.table_name
+          AND (r.column_name IS NULL OR r.column_name = g.column_name))
 ), judged AS (
     SELECT grantee, probe, row_count, bool_and(EXISTS (
         FROM in_force g

@@ -1,9 +1,10 @@
 """A database as one role sees it, by that role's own grants."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,11 +120,7 @@ def role_sql_session(
     for role in roles:
         register_for_role(db, role)
         for name, run in probes.items():
-            try:
-                rows = run()
-            except AnalysisException as refusal:
-                if not refusal.getCondition().startswith(_NOT_OFFERED):
-                    raise
+            if (rows := _unless_denied(run)) is None:
                 denied.append({"grantee": role, "probe": name, "allowed": False})
             else:
                 allowed.append(rows.agg(F.lit(role), F.lit(name), F.lit(True), F.count("*")))
@@ -131,8 +128,22 @@ def role_sql_session(
     return reduce(DataFrame.union, allowed, constant_rows(session, denied, _OUTCOME))
 
 
+def _unless_denied(statement: Callable[[], DataFrame]) -> DataFrame | None:
+    """A refusal is an outcome here, and Spark is kept from logging it as an error."""
+    log = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, log.disabled = log.disabled, True
+    try:
+        return statement()
+    except AnalysisException as refusal:
+        if not refusal.getCondition().startswith(_NOT_OFFERED):
+            raise
+        return None
+    finally:
+        log.disabled = was_disabled
+
+
 def _probe_statements(db: Database) -> dict[str, str]:
-    """Select each object's catalog columns. One without any gets a statement that nobody may run."""
+    """Select each object's catalog columns. Without any, nobody can run its statement."""
     catalog = db.read(CATALOG).where(F.col("table_name").isin(*OBJECT_COLUMNS))
     listed = {(row.table_name, row.column_name) for row in catalog.collect()}
     selections = {

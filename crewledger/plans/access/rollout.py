@@ -61,8 +61,8 @@ def apply_access_policy(
     """Put a role and its direct members under the salary policy, and list what that changes.
 
     They are granted what non-managers may read, and lose the full view and the salary column. Each
-    of their table and column privileges is ``added``, ``removed`` or ``kept``. A column revoke can't
-    narrow a grant on a whole table, so ``still_reading_salary`` lists who needs more revoked.
+    of their table and column privileges is ``added``, ``removed`` or ``kept``. A column revoke
+    can't narrow a table grant, so ``still_reading_salary`` lists who needs more revoked.
     """
     draft = open_draft(spark, folder, output)
     members = memberships(draft.read(GRANT_LOG).where(F.col("role_name") == role)).select("grantee")

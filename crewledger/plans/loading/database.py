@@ -56,7 +56,7 @@ def install(spark: SparkSession, exports: str, output: str, **dialect) -> Databa
 
 
 def normalize(draft: Draft, staging: DataFrame) -> None:
-    """Write the six tables afresh from staging; check their constraints, and that nothing is lost."""
+    """Write the six tables afresh from staging; check constraints and the retention rule."""
     valid, rejected = rules.split_valid(staging)
     concurrently(
         draft.spark,

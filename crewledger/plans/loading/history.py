@@ -50,7 +50,8 @@ def upsert_history(draft: Draft, resolved: DataFrame) -> DataFrame:
         | {"outcome": F.when(terms != stored_terms, "updated").otherwise("unchanged")}
     )
     new = staged.join(stored.select(*_POSITION).distinct(), _POSITION, "left_anti")
-    numbered, last_id = number_rows_and_last(new, "history_id", _POSITION, draft.highest_id(HISTORY))
+    highest_id = draft.highest_id(HISTORY)
+    numbered, last_id = number_rows_and_last(new, "history_id", _POSITION, after=highest_id)
     merged = corrected.drop("terms").unionByName(numbered.withColumn("outcome", F.lit("inserted")))
     return draft.replace(HISTORY, merged, ["outcome"], highest_id=last_id)
 

@@ -131,7 +131,8 @@ def _write_numbered(
         before, last = bounds.get(spec.name, (0, 0))
         shift = ids_after(spec) - before
         columns = {spec.key: F.col("place") + shift, spec.unique[0]: name}
-        write(spec, numbered.where(table == spec.name).withColumns(columns), highest_id=last + shift)
+        rows = numbered.where(table == spec.name).withColumns(columns)
+        write(spec, rows, highest_id=last + shift)
 
     concurrently(names.sparkSession, [partial(write_lookup, spec) for spec in lookups])
 

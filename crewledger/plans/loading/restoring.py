@@ -45,7 +45,8 @@ def restore(spark: SparkSession, exports: str, output: str, **dialect) -> Databa
     draft = open_output(spark, output)
     with releasing_frozen(spark):
         rows = _typed_lines(spark, exports, dialect)
-        concurrently(spark, [lambda: write_lookups(draft, _names(rows)), lambda: set_up_access(draft)])
+        names = _names(rows)
+        concurrently(spark, [lambda: write_lookups(draft, names), lambda: set_up_access(draft)])
         concurrently(spark, [lambda: _employees(draft, rows), lambda: _history(draft, rows)])
     enforce(table_checks(NORMALIZED, draft.read))
     refuse_losses(draft)

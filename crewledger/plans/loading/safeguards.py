@@ -4,7 +4,6 @@ No stored employee or period may ever be lost, and no period may lose its employ
 """
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ def lost_records(db: Database, employees: DataFrame | None, periods: DataFrame |
 
 
 def refuse_losses(draft: Draft) -> None:
-    """Raise ``ConstraintViolation`` if a draft lacks a record of the version that it would follow."""
+    """Raise ``ConstraintViolation`` if a draft lacks a record of the version before it."""
     live = Database.open(draft.spark, draft.folder.uri)
     stored = filter(live.has, (EMPLOYEE, HISTORY))
     replaced = [spec for spec in stored if live.paths(spec) != draft.paths(spec)]
@@ -85,7 +84,7 @@ def _named_periods(db: Database) -> DataFrame:
     return join_salted(periods, db.read(JOB_TITLE), ["title_id"], row_id="history_id")
 
 
-def _unmatched(spec: TableSpec, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _unmatched(spec: TableSpec, stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     offers = rows.groupBy(*keys).agg(F.bool_or("valid").alias("valid"))
     cause = F.when(F.isnull("valid"), "not_staged").otherwise("invalid_row")
     return (

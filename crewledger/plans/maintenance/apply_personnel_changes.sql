@@ -1,7 +1,8 @@
 WITH changes AS (
     SELECT DISTINCT * FROM hr_change SEMI JOIN employee USING (emp_id)
 ), moves AS (
-    SELECT emp_id, arg_max(dept_id, change_id) AS new_dept, arg_max(location_id, change_id) AS new_office,
+    SELECT emp_id, arg_max(dept_id, change_id) AS new_dept,
+           arg_max(location_id, change_id) AS new_office,
            arg_max(manager_nm, change_id) AS new_manager
     FROM changes
     WHERE action = 'TRANSFER' AND (dept_id IS NULL OR dept_id IN (SELECT dept_id FROM department))
@@ -30,8 +31,8 @@ WITH changes AS (
     FROM started s
 )
 SELECT emp_id, dept_nm AS department, location_nm AS location,
-       coalesce(new_manager, manager_nm) AS manager_nm, title_nm AS job_title, salary, start_dt, end_dt,
-       bool_or(end_dt IS NULL) OVER (PARTITION BY emp_id) AS in_directory
+       coalesce(new_manager, manager_nm) AS manager_nm, title_nm AS job_title, salary, start_dt,
+       end_dt, bool_or(end_dt IS NULL) OVER (PARTITION BY emp_id) AS in_directory
 FROM periods
 JOIN job_title USING (title_id)
 JOIN employee e USING (emp_id)

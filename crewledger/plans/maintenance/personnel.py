@@ -60,7 +60,7 @@ def replay_personnel_changes(draft: Draft, log: DataFrame) -> None:
 def apply_personnel_changes(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Replay transfers, new positions and endings together; return the positions that SQL users see.
+    """Replay transfers, new positions and endings together; return the resulting positions.
 
     The three views are offered before the changes, and follow them.
     """
@@ -100,11 +100,12 @@ def _accepted_events(draft: Draft, log: DataFrame) -> DataFrame:
         reasons({"unknown_employee": ~F.col("employed"), **missing(["effective_dt"])}),
     )
     started = positions.select(*_EVENT, "title_id", "salary")
+    refused = unsound.union(backdated.select(unsound.columns))
     accepted, *_ = concurrently(
         draft.spark,
         [
             lambda: freeze(started.unionByName(endings.select(_EVENT), allowMissingColumns=True)),
-            lambda: draft.replace(REFUSED_POSITIONS, unsound.union(backdated.select(unsound.columns))),
+            lambda: draft.replace(REFUSED_POSITIONS, refused),
             lambda: draft.replace(REFUSED_ENDINGS, unfounded.drop("employed")),
         ],
     )
@@ -112,7 +113,7 @@ def _accepted_events(draft: Draft, log: DataFrame) -> DataFrame:
 
 
 def _change_periods(draft: Draft, events: DataFrame) -> None:
-    # Backwards through the log, the change just before is the next one. Inverting ids reverses them.
+    # Of all later changes, the next one has the highest inverted id.
     following = {"next": max_before(F.struct(F.bitwise_not("change_id"), "effective_dt"))}
     periods = (
         with_running(events, ["emp_id"], [F.desc("change_id")], following)

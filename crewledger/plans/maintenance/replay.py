@@ -3,8 +3,8 @@
 That is sequential by definition, but a change depends only on who holds the one or two names that
 it touches. So the log is cut into blocks of bounded size that are all replayed at once, each from
 a guess of who holds its names when it begins. The first guess is the stored table, and the next is
-what the earlier blocks then left. Only blocks whose guess changed are replayed again, and once there
-are none, the result is exactly the sequential one.
+what the earlier blocks then left. Only blocks whose guess changed are replayed again, and once
+there are none, the result is exactly the sequential one.
 
 The first block is right at once and each pass settles at least one more; in practice the passes
 number about the longest chain of changes that depend on each other across blocks.

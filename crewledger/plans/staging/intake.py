@@ -33,8 +33,8 @@ def stage_files(draft: Draft, path: str, numbered: bool = False, **dialect) -> D
     """Make the delimited exports under ``path`` the staging table, and return it.
 
     The files have the 15 spreadsheet headers, after a ``line_id`` if they are ``numbered``. Invalid
-    lines go to the table ``rejected_lines``. ``dialect`` is as for ``read_delimited``. Every file is
-    parsed once.
+    lines go to the table ``rejected_lines``. ``dialect`` is as for ``read_delimited``. Every file
+    is parsed once.
     """
     extra = [SHEET.field("line_id")] if numbered else []
     headers = {field.name: field.name for field in extra} | SHEET_HEADERS

@@ -93,7 +93,9 @@ class Database:
     def open(spark: SparkSession, path: str, version: int | None = None) -> Database:
         """Open the latest version, or the given one. Version 0 is the plain tables alone."""
         folder = Folder(spark, path)
-        return Database._load(spark, folder, _latest_version(folder) if version is None else version)
+        if version is None:
+            version = _latest_version(folder)
+        return Database._load(spark, folder, version)
 
     @staticmethod
     def _load(spark: SparkSession, folder: Folder, version: int) -> Database:
@@ -136,9 +138,10 @@ class Database:
 
     def unlisted_paths(self) -> list[str]:
         """Find the rows that jobs wrote into this folder and that this version doesn't list."""
-        listed = {path.partition(f"/{_ASIDE}=")[0] for e in self._entries.values() for path in e.paths}
-        written = (f"{top}/{name}" for top in self.folder.names() for name in self.folder.names(top))
-        return [path for path in written if _WRITTEN_PATH.fullmatch(path) and path not in listed]
+        paths = (path for entry in self._entries.values() for path in entry.paths)
+        listed = {path.partition(f"/{_ASIDE}=")[0] for path in paths}
+        found = (f"{top}/{name}" for top in self.folder.names() for name in self.folder.names(top))
+        return [path for path in found if _WRITTEN_PATH.fullmatch(path) and path not in listed]
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """Read a table with its declared schema, or by name with the schema it was written in.
@@ -326,7 +329,8 @@ class Draft(Database):
         stored = rows.withColumn(_PART, F.lit(len(kept.paths))) if kept.upsert_keys else rows
         if kept.bucket:
             bucketed = stored.withColumn(_BUCKET, _bucket_of(kept.bucket))
-            bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(self.folder / path)
+            writer = bucketed.hint("rebalance", _BUCKET).write
+            writer.partitionBy(_BUCKET).parquet(self.folder / path)
         else:
             stored.write.parquet(self.folder / path)
         written = self.spark.read.schema(rows.schema).parquet(self.folder / path).drop(_BUCKET)

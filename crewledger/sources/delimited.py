@@ -1,8 +1,8 @@
 """Delimited exports of a spreadsheet, quoted as RFC 4180 describes.
 
 Commas, quotes, backslashes, line breaks and outer white space survive in both directions. An empty
-cell reads as null. Null is written as nothing and empty text as ``""``, so that an exact reading can
-tell them apart.
+cell reads as null. Null is written as nothing and empty text as ``""``, so that an exact reading
+can tell them apart.
 """
 
 import uuid
@@ -54,7 +54,7 @@ def read_delimited(
     if keep_empty_text:
         options["nullValue"] = uuid.uuid4().hex
     expected, last = list(headers.values()), list(headers)[-1]
-    # The parser rewrites its line end even inside quotes. So lines end at LF, and lose their CR here.
+    # The parser rewrites its line end even inside quotes. So split at LF, and strip the CR here.
     if strips_return := crlf and line_breaks_in_cells:
         options["lineSep"] = "\n"
         expected[-1] += "" if _has_quoted_header(path) else "\r"

@@ -79,7 +79,8 @@ def test_the_stored_sample_is_restored_with_every_position_and_cent(spark, large
     exports, restored = str(tmp_path / "exports"), str(tmp_path / "restored")
     directory.export_spreadsheet(spark, larger_firm, exports)
     stored = flat_positions(Database.open(spark, larger_firm))
-    assert not stored.where("salary % 1 > 0").isEmpty() and not stored.where("city IS NULL").isEmpty()
+    assert not stored.where("salary % 1 > 0").isEmpty()
+    assert not stored.where("city IS NULL").isEmpty()
     assert tuples(flat_positions(restore(spark, exports, restored))) == tuples(stored)
 
 

@@ -216,4 +216,5 @@ def test_sound_and_faulty_rows_together_are_the_input(spark, odd_firm, output):
 def test_the_latest_staged_rows_are_those_that_the_load_keeps(spark, sample_firm):
     previewed = rules.cleanse(staging.latest_staged_rows(spark, sample_firm))
     columns = ("emp_id", "emp_nm", "email", "hire_dt", "address", "city", "state")
-    assert tuples(previewed, *columns) == tuples(loading.load_employee(spark, sample_firm), *columns)
+    loaded = loading.load_employee(spark, sample_firm)
+    assert tuples(previewed, *columns) == tuples(loaded, *columns)

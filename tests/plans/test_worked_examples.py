@@ -137,7 +137,8 @@ def test_only_differences_that_survive_cleansing_are_lost(spark, tiny_firm):
         start_dt=None, emp_nm=" Ada Venn", manager="#N/A", city="Minnapolis", location="quay"
     )
     kept = staged(manager=None, city="Minneapolis", address=None)
-    folder = tiny_firm(hr_staging=[older, older, kept, staged("E2"), staged(hire_dt=None, email="")])
+    ignored = staged(hire_dt=None, email="")
+    folder = tiny_firm(hr_staging=[older, older, kept, staged("E2"), ignored])
     losses = quality.normalization_loss(spark, folder)
     assert losses.count() == 10
     assert tuples(losses.where("rows_changed > 0")) == [("address", 2, 1), ("location", 2, 1)]

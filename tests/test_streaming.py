@@ -187,7 +187,8 @@ def test_state_is_read_by_the_buckets_of_a_batch(spark, deliver, tiny_firm):
     db = deliver(job, REQUESTS, requests)
     ids = frame(spark, "request_id bigint", [(0,), (2 * 10**9,)])
     assert_reads_only_buckets(db, "seen_requests", ids)
-    assert_reads_only_buckets(db, "hourly_requests", frame(spark, "hour_start timestamp", [(NOON,)]))
+    hours = frame(spark, "hour_start timestamp", [(NOON,)])
+    assert_reads_only_buckets(db, "hourly_requests", hours)
 
 
 def assert_reads_only_buckets(db, table, keys):
