@@ -1,22 +1,29 @@
 """Loading tokenizers, and turning documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from crewledger.llm.batches import bounds_of, ranges, slices
+from crewledger.llm.batches import slices
 from crewledger.llm.columns import or_empty
 
+# How ids are stored, as NumPy names it.
 ID_TYPE = "<u4"
 
+_ID_BYTES = 4
 _VOCABULARY_BYTES = 1 << 25
-_WORDS_PER_CALL = 512
-_PROBE = " It's  a probe,\n\n(of 12 3) -\t- naïve 字 text.\r\n"
+_VALUES_AT_ONCE = 1 << 12
+
+# Latin or Cyrillic letters that normalising only lower-cases, then any ASCII punctuation but "'".
+_PLAIN_WORD = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-įА-я]*)(?P<marks>[!-&(-/:-@]*)\z"
+# A byte-level vocabulary spells its unprintable bytes, in order, by the characters from U+0100 on.
+_BYTE_SPELLINGS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_PROBE = " It's  a PROBE,\n\n(of 12 3) -\t- naïve Straße?! Índigo#$%& Щи; camelCase: 字 text...\r\n"
 
 
 def load_tokenizer(file: str) -> Tokenizer:
@@ -39,70 +46,92 @@ def tokenize_pieces(
     ``end_id``, an empty table gives no rows, and other columns are ignored.
     """
     tokenizer = load_tokenizer(tokenizer_file)
-    encode = _encode_by_words if _ignores_white_space(tokenizer) else _encode_whole
+    encode = _encode_by_words if _suits_words(tokenizer) else _encode_whole
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=_VOCABULARY_BYTES):
-            for part, ids, bounds in encode(shared.value, batch):
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(part["doc_id"], ended, np.diff(bounds) + 1, max_tokens)
+            for part, ids in encode(shared.value, batch):
+                yield _pieces(part["doc_id"], [one + _packed([end_id]) for one in ids], max_tokens)
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     columns = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, columns)
 
 
-_Encoded = Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
+_Encoded = Iterator[tuple[pa.RecordBatch, list[bytes]]]
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    return _ids(tokenizer, _PROBE) == [i for word in _PROBE.split() for i in _ids(tokenizer, word)]
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _encode_whole(tokenizer: Tokenizer, batch: pa.RecordBatch) -> _Encoded:
     for part in slices([batch]):
-        ids = [np.array(_ids(tokenizer, text), ID_TYPE) for text in part["text"].to_pylist()]
-        yield part, np.concatenate(ids), bounds_of([len(one) for one in ids])
+        yield part, [_encode(tokenizer, text) for text in part["text"].to_pylist()]
+
+
+def _suits_words(tokenizer: Tokenizer) -> bool:
+    """Tell by a probe whether a tokenizer ignores case and white space, and works on bytes."""
+    ((_, ids),) = _encode_by_words(tokenizer, pa.record_batch({"text": [_PROBE]}))
+    return ids == [_encode(tokenizer, _PROBE)]
 
 
 def _encode_by_words(tokenizer: Tokenizer, batch: pa.RecordBatch) -> _Encoded:
     """Encode each distinct word of a batch once, and put the texts together from their ids."""
     parts = list(slices([batch]))
     texts = [pc.ascii_split_whitespace(part["text"]) for part in parts]
-    first_words = [text.offsets.to_numpy() for text in texts]
+    first_words = [text.offsets for text in texts]
     coded = pa.chunked_array([text.values for text in texts]).dictionary_encode().chunks
     del texts
+    word_ids = _encode_words(tokenizer, coded[0].dictionary)
+    for part, words, firsts in zip(parts, coded, first_words, strict=True):
+        by_text = pa.ListArray.from_arrays(firsts, word_ids.take(words.indices))
+        yield part, pc.binary_join(by_text, b"").to_pylist()
 
-    vocabulary, ids, counts = coded[0].dictionary, [], []
-    for at in range(0, len(vocabulary), _WORDS_PER_CALL):
-        words = vocabulary.slice(at, _WORDS_PER_CALL).to_pylist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words)))
-    ids, counts = np.concatenate(ids), np.concatenate(counts)
-    starts = bounds_of(counts)
 
-    for part, words, firsts in zip(parts, coded, first_words, strict=True):
-        words = words.indices.to_numpy()
-        yield part, ids[ranges(starts[words], counts[words])], bounds_of(counts[words])[firsts]
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Normalising and splitting cost most of the time, so plain words go straight to the model."""
+    model = tokenizer.model
+
+    def merged(run: str) -> bytes:
+        if not run.isascii():
+            run = run.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+        return _packed([token.id for token in model.tokenize(run)])
+
+    letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    runs = (_once_per_value(merged, run) for run in (pc.utf8_lower(letters), marks))
+    others = pc.if_else(letters.is_null(), words, None)
+    return pc.coalesce(
+        pc.binary_join_element_wise(*runs, b""),
+        _once_per_value(lambda word: _encode(tokenizer, word), others),
+    )
+
+
+def _once_per_value(encode: Callable[[str], bytes], values: pa.Array) -> pa.Array:
+    coded = values.dictionary_encode()
+    starts = range(0, len(coded.dictionary), _VALUES_AT_ONCE)
+    distinct = (v for at in starts for v in coded.dictionary.slice(at, _VALUES_AT_ONCE).to_pylist())
+    return pa.array(map(encode, distinct), pa.binary()).take(coded.indices)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:
-    counts = -(-sizes // limit)
-    owners = np.repeat(np.arange(len(sizes)), counts)
-    numbers = ranges(np.zeros_like(counts), counts)
-    lengths = np.minimum(sizes[owners] - numbers * limit, limit)
+def _pieces(doc_ids: pa.Array, ids: list[bytes], limit: int) -> pa.RecordBatch:
+    cuts = [
+        (owner, start, whole[_ID_BYTES * start : _ID_BYTES * (start + limit)])
+        for owner, whole in enumerate(ids)
+        for start in range(0, len(whole) // _ID_BYTES, limit)
+    ]
+    owners, starts, pieces = map(list, zip(*cuts))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
-            "piece": numbers.astype(np.int32),
-            "start": numbers * limit,
-            "length": lengths,
-            "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
+            "piece": pa.array([start // limit for start in starts], pa.int32()),
+            "start": starts,
+            "length": [len(piece) // _ID_BYTES for piece in pieces],
+            "ids": pieces,
         }
     )

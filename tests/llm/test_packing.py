@@ -42,6 +42,7 @@ def sequences_of(rows, capacity) -> int:
 @pytest.mark.parametrize("file", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_whole_texts(spark, file):
     texts = [*ODD_TEXTS, prose(0, 60_000, "cc"), *(prose(seed, seed) for seed in range(1, 40))]
+    texts += [f"{sign} a{sign} {sign}. .{sign}A, a.{sign}" for sign in map(chr, range(0x500))]
     pieces = tokenize_pieces(with_clashes(documents(spark, texts), "ids"), file, 64).collect()
     tokenizer = load_tokenizer(file)
     expected = []
