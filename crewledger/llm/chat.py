@@ -23,6 +23,8 @@ from crewledger.operators.running import sum_before, with_running
 TURN_START, TURN_TEXT, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+_CHARS_AT_ONCE = 1 << 20
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _ESCAPED = re.compile(r"<\\(\\*\|)")
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _DECODED = (
@@ -55,11 +57,8 @@ def format_conversations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, masks = [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-                encoding = shared.value.encode(text, add_special_tokens=False)
-                ids.append(np.array(encoding.ids, np.int32))
-                masks.append(overlap_mask(encoding.offsets, spans))
+            rows = zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
+            ids, masks = map(list, zip(*(_encode(shared.value, *row) for row in rows)))
             batch = batch.drop_columns("spans").append_column("input_ids", pa.array(ids))
             yield batch.append_column("loss_mask", pa.array(masks))
 
@@ -120,6 +119,19 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in turns]
 
 
+def _encode(tokenizer: Tokenizer, text: str, spans: list) -> tuple[np.ndarray, np.ndarray]:
+    """Return ids and mask. To bound memory, a huge turn is taken in stretches of whole words."""
+    ids, masks, start = [], [], 0
+    while start < len(text):
+        gap = _BETWEEN_WORDS.search(text, start + _CHARS_AT_ONCE)
+        end = gap.start() if gap else len(text)
+        encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
+        ids.append(np.array(encoding.ids, np.int32))
+        masks.append(overlap_mask(encoding.offsets, np.array(spans, np.int64) - start))
+        start = end
+    return np.concatenate(ids), np.concatenate(masks)
+
+
 def _chat_tokenizer(file: str) -> Tokenizer:
     tokenizer = load_tokenizer(file)
     tokenizer.add_special_tokens([TURN_START, TURN_TEXT, TURN_END])

@@ -1,16 +1,19 @@
 """Column helpers that the text operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import join_salted
+from crewledger.operators.skew import HotKeys, find_hot_keys
+
 _HIDDEN = "_given_"
 
 
 def or_empty(text: Column | str) -> Column:
-    """Read a null text as the empty one."""
-    return F.coalesce(text, F.lit(""))
+    """Read a null text as the empty one, and bytes that aren't UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def document_key() -> Column:
@@ -18,6 +21,15 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def join_documents(rows: DataFrame, partners: DataFrame, how: str) -> DataFrame:
+    """Join on the ``document`` key. Hot ones are found by their ids, without reading the texts."""
+
+    def hot_ids(keyed: DataFrame, _keys: Sequence[str]) -> HotKeys | None:
+        return find_hot_keys(keyed, ["document.doc_id"])
+
+    return join_salted(rows, partners, ["document"], how, find=hot_ids)
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``use``; named inside a lambda, it would be once per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import Words, bounds_of, list_array, slices, window_hashes
-from crewledger.llm.columns import document_key, or_empty, unwrapped, wrapped
+from crewledger.llm.columns import document_key, join_documents, or_empty, unwrapped, wrapped
 from crewledger.llm.templates import KIND_MASK, LITERAL, NAME, Canonicaliser, Tokens
 from crewledger.operators.joins import join_salted
 from crewledger.runtime import freeze
@@ -79,15 +79,18 @@ def find_contamination(
         F.max("end").alias("end"),
     )
 
-    changed = F.filter("slots", lambda slot: slot.old != slot.new)
+    # A slot at the edge of an exact copy may have merged with a neighbour, which is no change.
+    words = F.size(F.collect_set("word"))
+    exact = words == F.size(F.collect_set(F.when(~F.col("templated"), F.col("word"))))
+    changed = F.max(F.size(F.filter("slots", lambda slot: slot.old != slot.new)))
     matched, coverage = F.col("matched_words"), F.col("matched_words") / F.col("words")
     return (
         alignments.where(_consistent(F.col("slots")))
         .withColumn("word", F.explode("covered"))
         .groupBy("document", "source", "words")
         .agg(
-            F.size(F.collect_set("word")).alias("matched_words"),
-            F.max(F.size(changed)).alias("changed_slots"),
+            words.alias("matched_words"),
+            F.when(exact, 0).otherwise(changed).alias("changed_slots"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
@@ -113,7 +116,7 @@ def flag_contamination(
         F.count("*").alias("items"), F.min_by(F.struct(*details), rank).alias("best")
     )
     keyed = wrapped(docs, document=document_key())
-    flagged = join_salted(keyed, freeze(best), ["document"]).select(
+    flagged = join_documents(keyed, freeze(best), "left").select(
         "*",
         F.isnotnull("items").alias("contaminated"),
         F.coalesce("items", F.lit(0)).alias("n_items"),
@@ -128,7 +131,7 @@ def decontaminate(
     """Keep the rows, with all their columns, in which ``find_contamination`` finds no item."""
     leaks = freeze(find_contamination(docs, benchmark, matching).select("document").distinct())
     keyed = wrapped(docs, document=document_key())
-    return unwrapped(join_salted(keyed, leaks, ["document"], "left_anti"))
+    return unwrapped(join_documents(keyed, leaks, "left_anti"))
 
 
 def _union(arrays: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import bounds_of, list_array, ranges, slices
-from crewledger.llm.columns import document_key, or_empty, unwrapped, wrapped
+from crewledger.llm.columns import document_key, join_documents, or_empty, unwrapped, wrapped
 from crewledger.llm.shingles import Weighting, fit_weighting
 from crewledger.llm.weighted_minhash import band_buckets, draw_samples
 from crewledger.operators.graphs import connected_components
@@ -73,7 +73,7 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     """Keep one row of each class, with all its columns: the representative, and that only once."""
     leaders = _leaders(docs, similarity).where(F.col("document") == F.col("leader"))
     keyed = wrapped(docs, document=document_key())
-    kept = join_salted(keyed, freeze(leaders.select("document")), ["document"], "left_semi")
+    kept = join_documents(keyed, freeze(leaders.select("document").distinct()), "left_semi")
     return unwrapped(kept.dropDuplicates(["document"]))
 
 
@@ -145,7 +145,7 @@ def _with_vectors(candidates: DataFrame, texts: DataFrame, weighting: Weighting)
             batch = batch.select(["node", "mates", "buckets"]).append_column("shingles", hashes)
             yield batch.append_column("weights", list_array(weights, shingles.bounds))
 
-    fetched = join_salted(texts, candidates, ["document"], "inner").dropDuplicates(["document"])
+    fetched = join_documents(texts, candidates, "inner").dropDuplicates(["document"])
     return fetched.mapInArrow(
         weigh,
         "node long, mates long, buckets array<long>, shingles array<long>, weights array<float>",

@@ -73,7 +73,7 @@ def train_identifier(
     """
     if order < 2 or min_margin <= 0:
         raise ValueError("The order must be at least 2 and the margin positive")
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.select("lang", or_empty("text").alias("text")).dropna()
     held = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
     label = F.concat(F.when(held, _HELD).otherwise(_TRIAL), "lang")
     counts = freeze(count_ngrams(labelled.withColumn("label", label), order))

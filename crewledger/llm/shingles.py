@@ -74,9 +74,8 @@ def fit_weighting(docs: DataFrame, width: int = 5, table_size: int = 1 << 18) ->
     # A task needs enough text to tell which of its shingles are rare.
     tasks = 1 + estimated_bytes(docs) // (_TASK_BYTES_PER_ENTRY * table_size)
     texts = docs.select(or_empty("text").alias("text")).coalesce(min(tasks, 2**31 - 1))
-    total, suspects = _possibly_common(texts, width, table_size)
-    floor, documents = max(total / table_size, 1), max(docs.count(), 1)
-    frequencies = _document_frequencies(texts, width, suspects)
+    floor, suspects = _possibly_common(texts, width, table_size)
+    documents, frequencies = max(docs.count(), 1), _document_frequencies(texts, width, suspects)
     common = frequencies > floor
     idf = (1 + np.log10(documents / frequencies[common])) / (1 + np.log10(documents / floor))
     return Weighting(width, HashIndex(suspects[common]), idf.astype(np.float32))
@@ -86,8 +85,8 @@ def _hashes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarra
     return (Shingles.of(batch["text"].to_pylist(), width).hashes for batch in slices(batches))
 
 
-def _possibly_common(texts: DataFrame, width: int, table_size: int) -> tuple[int, np.ndarray]:
-    """Return the sum of all frequencies, and at most ``2 * table_size`` shingles that may matter.
+def _possibly_common(texts: DataFrame, width: int, table_size: int) -> tuple[float, np.ndarray]:
+    """Return the floor, and at most ``2 * table_size`` shingles among which are all above it.
 
     A block of shingles reports those above half of its share of the floor. So a shingle loses at
     most half the floor in all blocks together, and if it is above the floor, the other half shows.
@@ -113,8 +112,9 @@ def _possibly_common(texts: DataFrame, width: int, table_size: int) -> tuple[int
     reports = texts.mapInArrow(summarise, "hash long, count long")
     sums = freeze(reports.groupBy("hash").agg(F.sum("count").alias("count")))
     total = sums.where(F.isnull("hash")).agg(F.sum("count")).first()[0] or 0
-    suspects = sums.dropna().where(F.col("count") > total / (2 * table_size)).select("hash")
-    return total, np.sort(suspects.toArrow()[0].to_numpy().view(np.uint64))
+    floor, most_lost = max(total / table_size, 1), total // (2 * table_size)
+    suspects = sums.dropna().where(F.col("count") + most_lost > floor).select("hash")
+    return floor, np.sort(suspects.toArrow()[0].to_numpy().view(np.uint64))
 
 
 def _document_frequencies(texts: DataFrame, width: int, suspects: np.ndarray) -> np.ndarray:

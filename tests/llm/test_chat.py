@@ -1,6 +1,8 @@
 """All conversations here are made up, and some try to forge the template's markers."""
 
 import random
+from hashlib import sha256
+from itertools import groupby
 
 import pytest
 
@@ -12,11 +14,22 @@ from crewledger.llm.chat import (
     read_back,
 )
 from crewledger.llm.tokens import load_tokenizer
+from crewledger.llm.transcripts import transcript_digests
+from tests.builders import tuples
 from tests.llm.corpus import by_id, prose, table, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+def expected_digests(rows):
+    for conv_id, turns in groupby(sorted(rows), lambda row: row[0]):
+        turns = [(role, text or "") for _, _, role, text in turns]
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (transcript, trained)]
+        yield conv_id, len(turns), digests[0], len(trained), digests[1]
+
+
 def test_a_conversation_is_rendered_and_masked(spark):
     rows = [(1, 1, "assistant", "\n Hi there "), (1, 0, "user", "Hello"), (1, 2, "user", "Bye")]
     row = format_conversations(table(spark, rows, TURNS)).first()
@@ -75,7 +88,7 @@ def test_a_huge_conversation_is_split_without_changing_its_tokens(spark, small_g
 
 
 def test_odd_rows(spark):
-    long = prose(0, 100_000)
+    long = prose(0, 200_000)
     rows = [
         *[(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")],
         *[(None, 0, "assistant", "twice")] * 2,
@@ -86,3 +99,10 @@ def test_odd_rows(spark):
     assert [turn.text for turn in found[1].turns] == ["", "a", "b", "last"]
     assert [found[key].trained for key in (1, None, 2)] == [[], ["twice", "twice"], [long]]
     assert read_back(format_conversations(table(spark, [], TURNS))).collect() == []
+
+
+def test_a_conversation_in_parts_has_the_digests_of_the_whole(spark):
+    rows = [(n % 3 // 2, n, ["user", "assistant"][n % 2], f"é <|{n}" * 9) for n in range(60)]
+    rows += [(2, 0, "user", None)]
+    found = transcript_digests(format_conversations(table(spark, rows, TURNS), part_chars=500))
+    assert tuples(found.drop("formatted_chars")) == list(expected_digests(rows))

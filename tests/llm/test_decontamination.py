@@ -28,6 +28,8 @@ def embedded(passages):
 def test_copies_and_reparameterised_questions_are_caught(spark):
     expected = {
         ORIGINAL: (1, 0),
+        f"Exercise {ORIGINAL}": (1, 0),
+        f"Quiz {SHORT}": (2, 0),
         ORIGINAL.upper(): (1, 0),
         ORIGINAL.lower().replace(" ", "\n  ").replace(".", ";"): (1, 0),
         QUESTION(a="Zoë", b="Li Wei", c="Zoë", d="Li Wei", n="3.5", m="two", unit="pounds"): (1, 5),

@@ -1,6 +1,9 @@
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from crewledger.llm.jobs import read_table
-from tests.llm.corpus import by_id, edited, prose, write_table
+from tests.llm.corpus import by_id, edited, prose, table, write_table
 
 # The last three columns have the names of operators' results.
 DOCUMENTS = (
@@ -41,6 +44,16 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, output):
     assert {piece.doc_id for piece in pieces} == left and len(pieces) > len(left)
 
 
+@pytest.mark.parametrize(("stage", "rows_out"), [*zip(corpus_pipeline.STAGES, [3, 3, 3, 5, 5])])
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, rows_out):
+    rows = [(None,) * 8, document(1, ""), *[document(2, prose(2))] * 2, document(3, prose(3))]
+    # The last text is corrupted on purpose, by a byte that isn't UTF-8.
+    damaged = F.expr("if(doc_id = 3, concat(string(x'ff'), text), text)")
+    docs = table(spark, rows, DOCUMENTS).withColumn("text", damaged)
+    folder = write_table(tmp_path, "benchmark", [(None, None), (1, prose(9, 30))], ITEMS)
+    assert len(stage[1](spark, docs, folder).collect()) == rows_out
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     folder = write_table(tmp_path, "documents", [], DOCUMENTS)
     write_table(tmp_path, "benchmark", [], ITEMS)
