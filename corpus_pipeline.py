@@ -4,9 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 columns they came with. Each result is written as Parquet and read again, so a stage never repeats
 an earlier one's work, and a lost executor costs only its running tasks.
 
-Null, empty and very short texts leave in the first stage, and repeated rows in the third. A null
-``lang`` is predicted; nulls in other columns and further columns pass through. Texts of any length
-count whole, and an empty table stays empty.
+In every stage texts count whole, an empty table stays empty, a null ``doc_id`` is an id like any
+other, and further columns pass through, null or not and whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +21,45 @@ from crewledger.runtime import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the failing lines of the others."""
+    """Drop the documents that the quality rules reject, and the failing lines of the others.
+
+    Null and empty texts are rejected. Repeated rows stay repeated.
+    """
     kept = clean_documents(wrapped(docs, text=F.col("text"))).where("kept")
     return unwrapped(kept, text=F.col("clean_text"), n_chars=F.length("clean_text").cast("long"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, drop what fits none, and set ``lang`` to the prediction."""
+    """Learn the labelled languages, drop what fits none, and set ``lang`` to the prediction.
+
+    Null, empty and letterless texts are dropped. A null ``lang`` is predicted but teaches nothing,
+    and of languages that tie the first by name wins. Repeated rows stay repeated.
+    """
     judged = identify_languages(wrapped(docs, text=F.col("text")), train_identifier(docs))
     return unwrapped(judged.where(~F.col("rejected")), lang=F.col("lang_pred"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    Null and empty texts are one class. Repeated rows become one, and tied ids go by text hash.
+    """
     return remove_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts are clean. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the remaining documents in a training sequence."""
+    """Place every piece of the remaining documents in a training sequence.
+
+    A null or empty text is one end token. Repeated rows and pieces of one length get a place each.
+    """
     return packing_plan(docs)
 
 
