@@ -1,5 +1,7 @@
 """The main text of web pages, found by scoring the tree of their elements."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from crewledger.llm.page_tree import COMPOUNDS, PARAGRAPHS, Block, Element, pars
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
-_SIBLING_SHARE = 0.2
+_LIKE_SIBLING_SHARE = 0.2
+_OTHER_SIBLING_SHARE = 0.75
 _MAX_LINK_DENSITY = 0.5
 _PARTS_OF_TEXT = PARAGRAPHS | COMPOUNDS | {"tbody", "tr"}
 
@@ -45,27 +48,18 @@ def main_text(html: str) -> str:
     links = _subtree_sums(elements, blocks, [block.link_chars for block in blocks])
     density = [linked / max(total, 1) for linked, total in zip(links, chars)]
     points = [_points(block.text) for block in blocks]
-
-    scores = [_CONTENT_BONUS * (one.content and size > 0) for one, size in zip(elements, chars)]
-    for block, earned in zip(blocks, points):
-        own = elements[block.element]
-        at = own.parent if own.tag in PARAGRAPHS else block.element
-        for share in _ANCESTOR_SHARES:
-            if at >= 0:
-                scores[at] += share * earned
-                at = elements[at].parent
+    scores = _scores(elements, blocks, points)
     best = max(range(len(elements)), key=lambda at: scores[at] * (1 - density[at]))
     best = _whole_container(elements, chars, best)
 
     totals = _subtree_sums(elements, blocks, points)
-    needed = _SIBLING_SHARE * totals[best] * (1 - density[best])
+    worth = [total * (1 - linked) for total, linked in zip(totals, density)]
     prose = _subtree_sums(elements, blocks, list(map(_is_prose, blocks)))
     kept: list[bool] = []
     for at, element in enumerate(elements):
         only_links = density[at] > _MAX_LINK_DENSITY and not prose[at]
         if element.parent == elements[best].parent:
-            strong = totals[at] * (1 - density[at]) >= needed
-            wanted = at == best or _continues(element, elements[best], strong)
+            wanted = at == best or worth[at] >= worth[best] * _needed_share(element, elements[best])
             kept.append(wanted and not only_links)
         else:
             inside = at > 0 and kept[element.parent]
@@ -83,6 +77,24 @@ def _points(text: str) -> float:
     return min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
 
 
+def _scores(elements: list[Element], blocks: list[Block], points: list[float]) -> list[float]:
+    """Pass each block's points to its ancestors, and favour those that are named as content."""
+    scores = [0.0] * len(elements)
+    for block, earned in zip(blocks, points):
+        own = elements[block.element]
+        at = own.parent if own.tag in PARAGRAPHS else block.element
+        for share in _ANCESTOR_SHARES:
+            if at >= 0:
+                scores[at] += share * earned
+                at = elements[at].parent
+    for at, element in enumerate(elements):
+        if element.tag == "article" and scores[at]:
+            scores[at] += _CONTENT_BONUS
+        elif element.content:
+            scores[at] += min(_CONTENT_BONUS, 3 * scores[at])
+    return scores
+
+
 def _subtree_sums(elements: list[Element], blocks: list[Block], values: list) -> list:
     """Sum one value per block over each element and everything inside it."""
     sums = [0] * len(elements)
@@ -97,12 +109,12 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     """Prune what surrounds an article.
 
     A form or a class name may also wrap the whole page. Such an element stays if it holds the
-    ``main`` element, or all the top headings and most of the plain text.
+    ``main`` element, or a top heading and most of the plain text.
     """
     titled = [elements[block.element].tag == "h1" for block in blocks]
     plain = [0 if title else len(b.text) - b.link_chars for b, title in zip(blocks, titled)]
     titles, text = _subtree_sums(elements, blocks, titled), _subtree_sums(elements, blocks, plain)
-    wrappers = [0 < own == titles[0] and 2 * size > text[0] for own, size in zip(titles, text)]
+    wrappers = [own > 0 and 2 * size > text[0] for own, size in zip(titles, text)]
     at = next((at for at, element in enumerate(elements) if element.tag == "main"), 0)
     while at > 0:
         wrappers[at], at = True, elements[at].parent
@@ -129,8 +141,11 @@ def _whole_container(elements: list[Element], chars: list[int], best: int) -> in
     return best
 
 
-def _continues(sibling: Element, best: Element, strong: bool) -> bool:
-    """Tell whether a sibling is more of the article. One that says where it ends is believed."""
+def _needed_share(sibling: Element, best: Element) -> float:
+    """Tell what share of the winner's points shows that a sibling is more of the article."""
+    alike = (sibling.tag, sibling.name) == (best.tag, best.name)
     if best.tag in ("article", "main"):
-        return strong and sibling.tag == best.tag
-    return strong or sibling.tag in _PARTS_OF_TEXT or sibling.tag == best.tag == "section"
+        return _LIKE_SIBLING_SHARE if alike else math.inf
+    if sibling.tag in _PARTS_OF_TEXT or (alike and (best.name or best.tag == "section")):
+        return 0
+    return _LIKE_SIBLING_SHARE if alike or sibling.content else _OTHER_SIBLING_SHARE

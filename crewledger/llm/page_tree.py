@@ -39,7 +39,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
 # Class names that describe an element's state or topic, and not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -50,10 +51,11 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(slots=True)
 class Element:
-    """An element, which follows its ``parent`` in the page's list."""
+    """An element, which follows its ``parent`` in the page's list. ``name`` is its class or id."""
 
     tag: str
     parent: int
+    name: str = ""
     furniture: bool = False
     content: bool = False
 
@@ -151,14 +153,15 @@ class _TreeBuilder(HTMLParser):
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         outer, words = self._stack[-1], _name_words(attributes)
         marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if self._open["article"]:
+        if self._open["article"] or words & _ARTICLE_WORDS:
             marks.discard("header")
         unread = outer.unread or tag in _UNREAD or _is_hidden(attributes)
         element = outer.element
         if tag in _BLOCKS:
             element = len(self.elements)
             content = tag in _CONTENT_WORDS or not words.isdisjoint(_CONTENT_WORDS)
-            self.elements.append(Element(tag, outer.element, bool(marks), content))
+            name = attributes.get("class") or attributes.get("id", "")
+            self.elements.append(Element(tag, outer.element, name, bool(marks), content))
         elif marks and not (self._open["pre"] or self._open["code"]):
             unread = True
         linked = outer.linked or (tag == "a" and "href" in attributes)

@@ -57,6 +57,8 @@ _NOISE = r"[#*$%&|<>{}~^!?](?:(?<![!?])|(?=[!?]))"
 _SEPARATOR = r"[|>»›·•]"
 _SENTENCE_END = r"[.!?…。！？।؟][\"'”’»)\]]*"
 _LAST_CHARACTER = r"[.!?…。！？।؟:;\"'”’»)\]]\s*+$"
+# Scripts without spaces make a whole line one word, so its size stands in for its word count.
+_BYTES_PER_UNSPACED_WORD = 15
 _WINDOW = 3
 
 
@@ -167,7 +169,8 @@ def _judged(line: Column, rules: QualityRules) -> Column:
     notice = bind(F.lower(text), lambda low: any_of(map(low.contains, rules.boilerplate_phrases)))
     short = words <= rules.max_notice_words
     repeat = line.repeated & (words >= rules.min_repeated_line_words)
-    noisy = F.regexp_count(text, F.lit(_NOISE)) > rules.max_noise_per_word * words
+    weight = F.greatest(words, F.octet_length(text) / _BYTES_PER_UNSPACED_WORD)
+    noisy = F.regexp_count(text, F.lit(_NOISE)) > rules.max_noise_per_word * weight
     prose = text.rlike(rf"{_SENTENCE_END}\s") | text.rlike(_LAST_CHARACTER)
     fault = (
         F.when(words == 0, None)

@@ -30,6 +30,8 @@ AROUND = {
     "code": f'<title>T</title><script>x="<p>{OTHER}</p>"</script><style>p{{}}</style>'
     f"<!-- note -->{STORY}",
     "siblings": f"<div><div><p>{ONE}</div><div><p>{TWO}</div><div>Tiny</div></div>",
+    "opaque names": f'<div class="c1"><p>{OTHER}</div><div class="c2">{STORY}</div>',
+    "false hint": f'<div><div class="text">Hello</div><hr>Shop</div><div>{STORY}</div>',
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Side</table>",
     "breaks": f"<div>{ONE}<br> <br>{TWO}</div>",
     "state class": f'<div class="page has-sidebar">{STORY}<div class="sidebar">{OTHER}</div></div>',
@@ -54,6 +56,11 @@ def test_nothing_of_the_article_is_lost():
     assert main_text(page).split("\n\n") == [*blocks, "Last"]
 
 
+def test_parts_of_one_class_are_kept_however_short():
+    page = f'<div class="c1">{STORY}</div><div class="c2">Buy</div><div class="c1"><p>End.</div>'
+    assert main_text(page).split("\n\n") == [ONE, TWO, "End."]
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p>\n A&amp;B &lt;b&gt;\t&#233;&#x1F600; &amp;lt; un<i>believ</i>able<br>too&nbsp;</p>"
     assert main_text(page) == "A&B <b> é😀 &lt; unbelievable too"

@@ -28,7 +28,7 @@ LINES = {
     "It cost $5, or 10% more than last year!": None,
     "He said: “That will do.”": None,
     "The first sentence ends. The second was cut": None,
-    "これは文です。": None,
+    "今年の売上は去年より10%増えました。": None,
     " \t": None,
 }
 
