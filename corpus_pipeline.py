@@ -8,9 +8,12 @@ In every stage texts count whole, an empty table stays empty, a null ``doc_id``
 other, and further columns pass through, null or not and whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import build_session
 from crewledger.llm.columns import unwrapped, wrapped
 from crewledger.llm.decontamination import decontaminate
 from crewledger.llm.dedup import remove_near_duplicates
@@ -83,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.output)
