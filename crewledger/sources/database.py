@@ -18,6 +18,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -45,6 +46,7 @@ _MAX_LISTED_BUCKETS = 10_000
 
 # Per session and name: the folder that is followed, and what to do with each new version.
 _followers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
+_followers_lock = Lock()
 
 
 class VersionConflict(RuntimeError):
@@ -121,7 +123,8 @@ class Database:
         earlier version was opened on purpose, and is not moved on from.
         """
         use(self)
-        followed = _followers.setdefault(self.spark, {})
+        with _followers_lock:
+            followed = _followers.setdefault(self.spark, {})
         followed.pop(name, None)
         if not self.folder.holds(_version_file(self.version + 1)):
             followed[name] = (self.folder.uri, use)
@@ -285,7 +288,9 @@ class Draft(Database):
         except FileExistsError as taken:
             raise VersionConflict(f"{taken} was published by another writer") from None
         published = (self.folder, self.version, self._entries, self.notes)
-        for session, followed in list(_followers.items()):
+        with _followers_lock:
+            followers = list(_followers.items())
+        for session, followed in followers:
             for uri, use in list(followed.values()):
                 if uri == self.folder.uri:
                     use(Database(session, *published))
@@ -351,7 +356,8 @@ class Draft(Database):
 
 def stop_following(spark: SparkSession) -> None:
     """End everything that ``Database.follow`` has begun for a session."""
-    _followers.pop(spark, None)
+    with _followers_lock:
+        _followers.pop(spark, None)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
