@@ -45,7 +45,6 @@ _CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -72,8 +71,9 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """Return the block elements, the root first, and the visible blocks, both in page order."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", _CUT_OFF_TAG.sub("", html)))
-    builder.close()
+    # The space flushes the last text. Closing the parser would turn a tag or comment that never
+    # ends into text, in quadratic time; a browser drops it.
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html) + " ")
     builder.end_block()
     return builder.elements, builder.blocks
 

@@ -74,6 +74,8 @@ def test_a_page_without_an_article_is_empty(page):
 def test_deep_and_damaged_pages_are_read():
     assert main_text("<div>" * 20_000 + ONE) == ONE
     assert main_text(f'<p>{ONE}<a href="/cut') == main_text(f"<p>{ONE}<![bad") == ONE
+    assert main_text(ONE + "<a " * 50_000) == main_text(ONE + "<!--" * 50_000) == ONE
+    assert main_text(f"{ONE} 1 < 2 &amp") == f"{ONE} 1 < 2 &"
     assert main_text(f"<p>{ONE} &#{'9' * 5000};") == f"{ONE} �"
 
 
