@@ -20,7 +20,8 @@ from crewledger.plans.directory.search import (
 from crewledger.plans.directory.sql_objects import SHORT_NAMES, offer_table, withdraw_objects
 from crewledger.plans.directory.views import VIEWS
 from crewledger.runtime import separate_session
-from crewledger.sources.database import Database, stop_following
+from crewledger.sources.database import Database
+from crewledger.sources.following import stop_following
 from crewledger.tables import CATALOG, HISTORY, NORMALIZED
 
 _TABLES = {spec.name: spec for spec in NORMALIZED}

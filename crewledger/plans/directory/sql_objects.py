@@ -8,7 +8,8 @@ from crewledger.plans.directory.search import (
     register_history_function,
 )
 from crewledger.plans.directory.views import VIEWS, register_view
-from crewledger.sources.database import Database, stop_following
+from crewledger.sources.database import Database
+from crewledger.sources.following import stop_following
 from crewledger.tables import NORMALIZED, OFFICE, STAGING
 
 # The tables that SQL users also know by a shorter name.

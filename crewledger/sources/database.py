@@ -18,9 +18,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from threading import Lock
 from typing import Any, NamedTuple
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +28,7 @@ from crewledger.operators.frames import union_all
 from crewledger.operators.skew import KeySample, sample_hot_keys
 from crewledger.runtime import fits_broadcast, scratch_folder
 from crewledger.sources.files import Folder
+from crewledger.sources.following import followers_of, start_following, stop_following
 from crewledger.spec import TableSpec
 
 Table = TableSpec | str
@@ -44,10 +43,6 @@ _WRITTEN_PATH = re.compile(r"[^/]+/\d{8}-[0-9a-f]{12}")
 _PARTS_PER_TIER = 8
 _MAX_LISTED_BUCKETS = 10_000
 
-# Per session and name: the folder that is followed, and what to do with each new version.
-_followers: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable]]] = WeakKeyDictionary()
-_followers_lock = Lock()
-
 
 class VersionConflict(RuntimeError):
     """Another writer published a version after this draft was begun."""
@@ -123,11 +118,10 @@ class Database:
         earlier version was opened on purpose, and is not moved on from.
         """
         use(self)
-        with _followers_lock:
-            followed = _followers.setdefault(self.spark, {})
-        followed.pop(name, None)
-        if not self.folder.holds(_version_file(self.version + 1)):
-            followed[name] = (self.folder.uri, use)
+        if self.folder.holds(_version_file(self.version + 1)):
+            stop_following(self.spark, name)
+        else:
+            start_following(self.spark, name, self.folder.uri, use)
 
     def table_names(self) -> list[str]:
         plain = (name for name in self.folder.names() if name.endswith(_PLAIN_SUFFIX))
@@ -288,12 +282,8 @@ class Draft(Database):
         except FileExistsError as taken:
             raise VersionConflict(f"{taken} was published by another writer") from None
         published = (self.folder, self.version, self._entries, self.notes)
-        with _followers_lock:
-            followers = list(_followers.items())
-        for session, followed in followers:
-            for uri, use in list(followed.values()):
-                if uri == self.folder.uri:
-                    use(Database(session, *published))
+        for session, use in followers_of(self.folder.uri):
+            use(Database(session, *published))
         return Database(self.spark, *published)
 
     def _stored(self, table: Table, bucket: str | None) -> _Entry:
@@ -354,12 +344,6 @@ class Draft(Database):
         return written
 
 
-def stop_following(spark: SparkSession) -> None:
-    """End everything that ``Database.follow`` has begun for a session."""
-    with _followers_lock:
-        _followers.pop(spark, None)
-
-
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table from the latest version of a database."""
     return Database.open(spark, folder).read(table)
