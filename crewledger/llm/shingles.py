@@ -86,18 +86,40 @@ def _hashes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarra
 
 
 def _possibly_common(texts: DataFrame, width: int, table_size: int) -> tuple[float, np.ndarray]:
-    """Return the floor, and at most ``2 * table_size`` shingles among which are all above it.
+    """Return the floor, and at most ``4 * table_size`` shingles among which are all above it.
 
-    A block of shingles reports those above half of its share of the floor. So a shingle loses at
-    most half the floor in all blocks together, and if it is above the floor, the other half shows.
+    Blocks of shingles withhold their low counts, and say how much that may cost one shingle. While
+    those losses sum to less than the floor, every shingle above it shows. Single occurrences are
+    withheld too, unless so many blocks are tiny that this would cost too much.
+    """
+    for always_withheld in (1, 0):
+        reports = _block_reports(texts, width, table_size, always_withheld)
+        sums = freeze(reports.groupBy("hash").sum("count", "loss").toDF(*reports.columns))
+        _, total, loss = sums.where(F.isnull("hash")).first() or (None, 0, 0)
+        floor = max(total / table_size, 1)
+        if loss <= max(0.75 * floor, 1):
+            break
+    suspects = sums.where(F.isnotnull("hash") & (F.col("count") + loss > floor)).select("hash")
+    return floor, np.sort(suspects.toArrow()[0].to_numpy().view(np.uint64))
+
+
+def _block_reports(texts: DataFrame, width: int, table_size: int, withheld: int) -> DataFrame:
+    """Let each block report the counts above ``withheld`` and above half its share of the floor.
+
+    A row without a hash holds the block's size, and as ``loss`` its highest unreported count.
     """
 
     def summary(block: list[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(block), return_counts=True)
-        reported = counts > counts.sum() / (2 * table_size)
-        # The row without a hash holds the size of the block.
-        hashes = pa.concat_arrays([pa.array(hashes[reported].view(np.int64)), pa.nulls(1, "int64")])
-        return pa.record_batch({"hash": hashes, "count": np.append(counts[reported], counts.sum())})
+        shown = counts > max(counts.sum() / (2 * table_size), withheld)
+        last = np.arange(shown.sum() + 1) == shown.sum()
+        return pa.record_batch(
+            {
+                "hash": pa.array(np.append(hashes[shown].view(np.int64), 0), mask=last),
+                "count": np.append(counts[shown], counts.sum()),
+                "loss": last * counts[~shown].max(initial=0),
+            }
+        )
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
@@ -109,12 +131,7 @@ def _possibly_common(texts: DataFrame, width: int, table_size: int) -> tuple[flo
         if block:
             yield summary(block)
 
-    reports = texts.mapInArrow(summarise, "hash long, count long")
-    sums = freeze(reports.groupBy("hash").agg(F.sum("count").alias("count")))
-    total = sums.where(F.isnull("hash")).agg(F.sum("count")).first()[0] or 0
-    floor, most_lost = max(total / table_size, 1), total // (2 * table_size)
-    suspects = sums.dropna().where(F.col("count") + most_lost > floor).select("hash")
-    return floor, np.sort(suspects.toArrow()[0].to_numpy().view(np.uint64))
+    return texts.mapInArrow(summarise, "hash long, count long, loss long")
 
 
 def _document_frequencies(texts: DataFrame, width: int, suspects: np.ndarray) -> np.ndarray:

@@ -57,12 +57,13 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(spread):
     assert np.mean(samples[0] == samples[1]) == pytest.approx(expected, abs=0.012)
 
 
-@pytest.mark.parametrize("table_size", [300, 1 << 18])
-def test_weights_come_from_exact_frequencies(spark, table_size):
+@pytest.mark.parametrize(("table_size", "tasks"), [(300, 7), (1 << 18, 1), (1 << 18, 7)])
+def test_weights_come_from_exact_frequencies(spark, monkeypatch, table_size, tasks):
+    monkeypatch.setattr("crewledger.llm.shingles.estimated_bytes", lambda docs: 10**12)
     texts = [
         f"{prose(n)} {prose(1000 + n % 2, 12)} {prose(2000 + n % 30, 12) * 3}" for n in range(90)
     ]
-    weighting = fit_weighting(documents(spark, texts).repartition(7), 5, table_size)
+    weighting = fit_weighting(documents(spark, texts).repartition(tasks), 5, table_size)
     shingles, weights = weighting.weigh(texts)
     assert 0 < len(weighting.idf) <= table_size
     for found, expected in zip(np.split(weights, shingles.bounds[1:-1]), tf_idf(texts, table_size)):
