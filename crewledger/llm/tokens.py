@@ -53,6 +53,8 @@ def tokenize_pieces(
         for batch in slices(batches, size=_VOCABULARY_BYTES):
             for part, ids in encode(shared.value, batch):
                 yield _pieces(part["doc_id"], [one + _packed([end_id]) for one in ids], max_tokens)
+        # The worker process lives on, and would keep the memory of the last vocabulary.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     columns = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
