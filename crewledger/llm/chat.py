@@ -7,16 +7,17 @@ added between every ``<`` and a ``|`` that follows it, directly or after other b
 
 import re
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from tokenizers.processors import ByteLevel
 
-from crewledger.llm.batches import run_starts, slices
+from crewledger.llm.batches import bounds_of, list_array, run_starts, slices
 from crewledger.llm.columns import or_empty
+from crewledger.llm.offsets import OffsetEncoder, offset_encoder
 from crewledger.llm.tokens import load_tokenizer
 from crewledger.operators.running import sum_before, with_running
 
@@ -53,14 +54,16 @@ def format_conversations(
     repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. An empty
     table gives no rows, and other columns are ignored.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(_chat_tokenizer(tokenizer_file))
+    shared = turns.sparkSession.sparkContext.broadcast(_chat_encoder(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # What the task's own copy builds is freed with the task, although its worker lives on.
+        encoder = copy(shared.value)
         for batch in slices(batches):
             rows = zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
-            ids, masks = map(list, zip(*(_encode(shared.value, *row) for row in rows)))
-            batch = batch.drop_columns("spans").append_column("input_ids", pa.array(ids))
-            yield batch.append_column("loss_mask", pa.array(masks))
+            ids, masks = map(_as_lists, zip(*(_encode(encoder, *row) for row in rows)))
+            batch = batch.drop_columns("spans").append_column("input_ids", ids)
+            yield batch.append_column("loss_mask", masks)
 
     rendered = _render(turns, trained_roles, train_on_end, part_chars)
     kept = rendered.drop("spans").schema.toNullable().toDDL()
@@ -73,12 +76,10 @@ def read_back(formatted: DataFrame, tokenizer_file: str = DEFAULT_TOKENIZER) ->
     Returns ``conv_id``, ``part``, ``whole``, the ``turns`` (role and text, unescaped), the
     ``trained`` stretches under the mask, and ``formatted_chars``. It takes a lossless tokenizer.
     """
-    shared = formatted.sparkSession.sparkContext.broadcast(_chat_tokenizer(tokenizer_file))
-
-    def text_of(ids: np.ndarray) -> str:
-        return shared.value.decode(ids.tolist(), skip_special_tokens=False)
+    shared = formatted.sparkSession.sparkContext.broadcast(_chat_encoder(tokenizer_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_of = copy(shared.value).decode
         for batch in slices(batches):
             turns, trained, sizes = [], [], []
             for ids, mask in zip(batch["input_ids"], batch["loss_mask"]):
@@ -119,25 +120,29 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in turns]
 
 
-def _encode(tokenizer: Tokenizer, text: str, spans: list) -> tuple[np.ndarray, np.ndarray]:
+def _encode(encoder: OffsetEncoder, text: str, spans: list) -> tuple[np.ndarray, np.ndarray]:
     """Return ids and mask. To bound memory, a huge turn is taken in stretches of whole words."""
     ids, masks, start = [], [], 0
     while start < len(text):
         gap = _BETWEEN_WORDS.search(text, start + _CHARS_AT_ONCE)
         end = gap.start() if gap else len(text)
-        encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        masks.append(overlap_mask(encoding.offsets, np.array(spans, np.int64) - start))
+        tokens, offsets = encoder.encode(text[start:end])
+        ids.append(tokens)
+        masks.append(overlap_mask(offsets, np.array(spans, np.int64) - start))
         start = end
     return np.concatenate(ids), np.concatenate(masks)
 
 
-def _chat_tokenizer(file: str) -> Tokenizer:
+def _as_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    return list_array(np.concatenate(rows), bounds_of([len(row) for row in rows]))
+
+
+def _chat_encoder(file: str) -> OffsetEncoder:
     tokenizer = load_tokenizer(file)
     tokenizer.add_special_tokens([TURN_START, TURN_TEXT, TURN_END])
     # Trimmed offsets would leave tokens of white space without a span.
     tokenizer.post_processor = ByteLevel(trim_offsets=False)
-    return tokenizer
+    return offset_encoder(tokenizer)
 
 
 def _render(

@@ -22,7 +22,7 @@ _VALUES_AT_ONCE = 1 << 12
 # Latin or Cyrillic letters that normalising only lower-cases, then any ASCII punctuation but "'".
 _PLAIN_WORD = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-įА-я]*)(?P<marks>[!-&(-/:-@]*)\z"
 # A byte-level vocabulary spells its unprintable bytes, in order, by the characters from U+0100 on.
-_BYTE_SPELLINGS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+BYTE_SPELLINGS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 _PROBE = " It's  a PROBE,\n\n(of 12 3) -\t- naïve Straße?! Índigo#$%& Щи; camelCase: 字 text...\r\n"
 
 
@@ -102,7 +102,7 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
 
     def merged(run: str) -> bytes:
         if not run.isascii():
-            run = run.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+            run = run.encode().decode("latin-1").translate(BYTE_SPELLINGS)
         return _packed([token.id for token in model.tokenize(run)])
 
     letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
