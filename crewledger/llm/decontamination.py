@@ -18,6 +18,7 @@ _WINDOW = (
     "hash long, templated boolean, width int, position long, tokens long, slots array<long>, "
     "first_word long, last_word long, words long, start long, end long"
 )
+_KEYS = ("hash", "templated")
 _MAX_FILTER_BITS = 22
 _FILTER_PROBES = 4
 
@@ -29,6 +30,9 @@ class Matching:
     Windows have ``window`` tokens, or all those of a shorter item. An item of under
     ``shortest_item`` tokens proves nothing, nor does a window of under ``min_literals`` ordinary
     words. Together the windows must cover ``min_words`` of the item, or ``min_coverage`` of it.
+
+    A window that the benchmark has over ``stock_uses`` times is a stock phrase. That decides how it
+    is joined, and never changes a result.
     """
 
     window: int = 8
@@ -36,6 +40,11 @@ class Matching:
     min_literals: int = 3
     min_words: int = 13
     min_coverage: float = 0.7
+    stock_uses: int = 16
+
+    def enough(self, matched: Column, words: Column) -> Column:
+        """Tell whether so many matched words count as the appearance of an item of ``words``."""
+        return (matched >= self.min_words) | (matched / words >= self.min_coverage)
 
 
 def find_contamination(
@@ -64,14 +73,12 @@ def find_contamination(
     counts = dict(wanted.groupBy("width").count().collect())
     found = freeze(_windows(docs, list(counts), _bloom_filter(wanted, sum(counts.values()))))
 
-    in_item = F.struct("document", "position", "slots", "first_word", "last_word", "words")
-    keys = ["hash", "templated"]
-    hits = join_salted(found, wanted.select(*keys, in_item.alias("item")), keys, "inner")
+    hits = _hits(found, wanted, matching)
     distance = F.col("position") - F.col("item.position")
     replaced = F.zip_with(
         "item.slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))
     )
-    pair = ["document", F.col("item.document").alias("source"), F.col("item.words").alias("words")]
+    pair = ["document", "source", F.col("item.words").alias("words")]
     alignments = hits.groupBy(*pair, "templated", distance).agg(
         _union(F.sequence("item.first_word", "item.last_word")).alias("covered"),
         _union(replaced).alias("slots"),
@@ -94,7 +101,7 @@ def find_contamination(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
-        .where((matched >= matching.min_words) | (coverage >= matching.min_coverage))
+        .where(matching.enough(matched, F.col("words")))
         .withColumns({"item_id": F.col("source.doc_id"), "coverage": coverage})
         .select("document", "item_id", matched, "coverage", "changed_slots", "start", "end")
     )
@@ -134,6 +141,31 @@ def decontaminate(
     return unwrapped(join_documents(keyed, leaks, "left_anti"))
 
 
+def _hits(found: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Pair each window of a document with the equal ones, as ``item``, of any likely ``source``.
+
+    A stock phrase would pair all its documents with all its items. Where an item's stock phrases
+    together are not enough, a match needs one of its other windows too. They are then looked up
+    only in the documents that have such a window.
+    """
+    item = F.struct("position", "slots", "first_word", "last_word", "words")
+    windows = wanted.select(*_KEYS, F.col("document").alias("source"), item.alias("item"))
+    phrases = windows.groupBy(*_KEYS).count().where(F.col("count") > matching.stock_uses)
+    if phrases.isEmpty():
+        return join_salted(found, windows, _KEYS, "inner")
+
+    stock = join_salted(windows, phrases, _KEYS, "left_semi")
+    covered = F.size(_union(F.sequence("item.first_word", "item.last_word")))
+    items = stock.groupBy("source").agg(matching.enough(covered, F.max("item.words")).alias("told"))
+    deferred = freeze(stock.join(items.where(~F.col("told")), "source", "left_semi"))
+    telling = freeze(windows.join(deferred, ["source", *_KEYS], "left_anti"))
+
+    seeds = join_salted(found, telling, _KEYS, "inner")
+    pairs = freeze(seeds.select("document", "source").distinct())
+    asked = join_salted(pairs, deferred, ["source"], "inner")
+    return seeds.unionByName(join_salted(found, asked, ["document", *_KEYS], "inner"))
+
+
 def _union(arrays: Column) -> Column:
     """Aggregate the distinct elements. One alignment has no more arrays than its item has words."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -2,7 +2,8 @@
 
 import re
 
-from crewledger.llm.decontamination import decontaminate, flag_contamination
+from crewledger.llm import decontamination
+from crewledger.llm.decontamination import Matching, decontaminate, flag_contamination
 from crewledger.llm.jobs import benchmark_leaks
 from tests.llm.corpus import by_id, documents, prose, table, with_clashes
 
@@ -69,6 +70,30 @@ def test_a_hot_item_and_the_end_of_a_long_text(spark, small_groups):
     assert [row.doc_id for row in kept.collect()] == [41]
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    opening = "which of the following statements is most likely true about"
+    preamble = "read this passage with great care and then choose the one best answer below it"
+    texts = [f"{opening} topic{n} and its kin {prose(n + 500, 20)}" for n in range(100)]
+    texts += [f"{preamble} {prose(n + 700, 20)}" for n in range(20)]
+    items = table(spark, enumerate(texts), ITEMS)
+    # The second passage is long enough only together with the stock phrase.
+    passages = [texts[3], f"{opening} topic7 and its kin", preamble, *[opening] * 50]
+    docs = documents(spark, embedded(passages))
+
+    join, joined = decontamination._hits, []
+
+    def recorded(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "_hits", recorded)
+    rows = by_id(flag_contamination(docs, items))
+    assert rows == by_id(flag_contamination(docs, items, Matching(stock_uses=len(texts))))
+    assert [(rows[key].item_id, rows[key].matched_words) for key in (0, 1)] == [(3, 34), (7, 14)]
+    assert [rows[key].n_items for key in sorted(rows)] == [1, 1, 20, *[0] * 50]
+    assert 20 * joined[0].count() < joined[1].count()
+
+
 def test_odd_rows(spark):
     rows = [(None, ORIGINAL), (None, "clean"), (1, None), (2, ""), *[(3, ORIGINAL)] * 2, (3, "x")]
     docs = with_clashes(table(spark, rows), "item_id", "hash")
