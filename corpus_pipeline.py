@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import build_session
+from crewledger.llm.batches import small_batches
 from crewledger.llm.columns import unwrapped, wrapped
 from crewledger.llm.decontamination import decontaminate
 from crewledger.llm.dedup import remove_near_duplicates
@@ -63,7 +64,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one end token. Repeated rows and pieces of one length get a place each.
     """
-    return packing_plan(docs)
+    # The earlier stages have grown the heaps, which leaves little room beside them.
+    with small_batches(spark):
+        return packing_plan(docs)
 
 
 STAGES = [

@@ -2,16 +2,30 @@
 
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Limit the Arrow batches of the jobs that run in this block, as they lie outside the heap."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

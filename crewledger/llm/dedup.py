@@ -14,15 +14,14 @@ without listing the pairs of any bucket:
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.batches import bounds_of, list_array, ranges, slices
+from crewledger.llm.batches import bounds_of, list_array, ranges, slices, small_batches
 from crewledger.llm.columns import document_key, join_documents, or_empty, unwrapped, wrapped
 from crewledger.llm.shingles import Weighting, fit_weighting
 from crewledger.llm.weighted_minhash import band_buckets, draw_samples
@@ -32,7 +31,6 @@ from crewledger.runtime import freeze
 
 # What a node costs a block beside its shingles, which limits the number of short texts in one.
 _NODE_OVERHEAD = 64
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MANY_BLOCKS = 8
 _ROUNDING = 1e-9
 
@@ -81,7 +79,7 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the ``document`` key of every row with that of its class's ``leader``."""
-    with _small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession):
         weighting = fit_weighting(docs, similarity.shingle_words, similarity.idf_table_size)
         texts = docs.select(document_key().alias("document"), or_empty("text").alias("text"))
         signed = freeze(_sign(texts, weighting, similarity))
@@ -103,17 +101,6 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return join_salted(signed.select("document", "digest"), by_text, ["digest"]).drop("digest")
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Arrow batches lie outside the heap, which the joins here fill, and gain nothing by size."""
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, "4m")
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
-
-
 def _first(document: Column) -> Column:
     return F.min_by(document, F.struct(F.isnull(document.doc_id), document))
 
