@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import bounds_of, list_array, ranges, slices, small_batches
-from crewledger.llm.columns import document_key, join_documents, or_empty, unwrapped, wrapped
-from crewledger.llm.shingles import Weighting, fit_weighting
+from crewledger.llm.columns import document_key, join_documents, unwrapped, wrapped
+from crewledger.llm.shingles import Shingles, Weighting, fit_weighting
 from crewledger.llm.weighted_minhash import band_buckets, draw_samples
 from crewledger.operators.graphs import connected_components
 from crewledger.operators.joins import join_salted
@@ -40,7 +40,8 @@ class Similarity:
     """What makes near duplicates, and how they are searched.
 
     With the default bands, a pair at 0.8 shares a bucket with a probability of 0.9993, and one at
-    0.85 with 0.99999. ``block_shingles`` sizes the work of one task and never changes a result.
+    0.85 with 0.99999. ``idf_table_size`` bounds what all tasks receive and ``block_shingles`` the
+    work of one; neither changes a result.
     """
 
     threshold: float = 0.8
@@ -80,15 +81,14 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the ``document`` key of every row with that of its class's ``leader``."""
     with small_batches(docs.sparkSession):
-        weighting = fit_weighting(docs, similarity.shingle_words, similarity.idf_table_size)
-        texts = docs.select(document_key().alias("document"), or_empty("text").alias("text"))
+        weighting, texts = fit_weighting(docs, similarity.shingle_words, similarity.idf_table_size)
         signed = freeze(_sign(texts, weighting, similarity))
         nodes = freeze(
             signed.groupBy("digest")
             .agg(_first(F.col("document")).alias("document"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        vectors = freeze(_with_vectors(_candidates(nodes), texts, weighting))
+        vectors = freeze(_with_vectors(_candidates(nodes), signed))
         anchored = freeze(_anchor(vectors, similarity.threshold))
         components = connected_components(_links(anchored, similarity))
 
@@ -106,21 +106,40 @@ def _first(document: Column) -> Column:
 
 
 def _sign(texts: DataFrame, weighting: Weighting, similarity: Similarity) -> DataFrame:
-    """Replace each text by its ``digest`` and its ``buckets``, of which a wordless one has none."""
+    """Replace each text by its ``digest``, its ``buckets``, its ``shingles`` and their ``weights``.
+
+    The lists are empty if its shared shingles weigh too little to reach the threshold with anyone.
+    """
     bands, samples = similarity.bands, similarity.bands * similarity.band_samples
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            shingles, weights = weighting.weigh(batch["text"].to_pylist())
-            drawn = draw_samples(shingles, weights, samples, similarity.seed)
-            worded = np.diff(shingles.bounds) > 0
-            flat = band_buckets(drawn[worded], bands).ravel()
-            buckets = list_array(flat, bounds_of(worded * bands))
-            yield batch.drop_columns("text").append_column("buckets", buckets)
-
-    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    columns = f"document {texts.dtypes[0][1]}, digest binary, buckets array<long>"
-    return digested.mapInArrow(sign, columns)
+            shingles, weights, frequencies = weighting.weigh(batch)
+            lengths = np.diff(shingles.bounds)
+            text = np.repeat(np.arange(len(batch)), lengths)
+            total = np.bincount(text, weights, len(batch))
+            shared = np.bincount(text, weights * (frequencies > 1), len(batch))
+            live = (lengths > 0) & (shared >= total * (similarity.threshold - 2 * _ROUNDING))
+
+            kept, bounds = live[text], bounds_of(lengths * live)
+            shingles = Shingles(shingles.hashes[kept], shingles.counts[kept], bounds)
+            drawn = draw_samples(shingles, weights[kept], samples, similarity.seed)
+            flat = band_buckets(drawn[live], bands).ravel()
+            yield pa.record_batch(
+                {
+                    "document": batch["document"],
+                    "digest": batch["digest"],
+                    "buckets": list_array(flat, bounds_of(live * bands)),
+                    "shingles": list_array(shingles.hashes.view(np.int64), bounds),
+                    "weights": list_array(weights[kept], bounds),
+                }
+            )
+
+    return texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
+        sign,
+        f"document {texts.dtypes[0][1]}, digest binary, buckets array<long>, "
+        "shingles array<long>, weights array<float>",
+    )
 
 
 def _memberships(nodes: DataFrame, *columns: str) -> DataFrame:
@@ -136,21 +155,11 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return nodes.join(mates, "node").drop("digest")
 
 
-def _with_vectors(candidates: DataFrame, texts: DataFrame, weighting: Weighting) -> DataFrame:
-    """Fetch the text of each candidate, and add its ``shingles`` and their ``weights``."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, weights = weighting.weigh(batch["text"].to_pylist())
-            hashes = list_array(shingles.hashes.view(np.int64), shingles.bounds)
-            batch = batch.select(["node", "mates", "buckets"]).append_column("shingles", hashes)
-            yield batch.append_column("weights", list_array(weights, shingles.bounds))
-
-    fetched = join_documents(texts, candidates, "inner").dropDuplicates(["document"])
-    return fetched.mapInArrow(
-        weigh,
-        "node long, mates long, buckets array<long>, shingles array<long>, weights array<float>",
-    )
+def _with_vectors(candidates: DataFrame, signed: DataFrame) -> DataFrame:
+    """Add to each candidate its ``shingles`` and their ``weights``."""
+    vectors = signed.select("document", "shingles", "weights")
+    fetched = join_documents(vectors, candidates, "inner").dropDuplicates(["document"])
+    return fetched.select("node", "mates", "buckets", "shingles", "weights")
 
 
 def _loners(vectors: DataFrame, threshold: float) -> DataFrame:

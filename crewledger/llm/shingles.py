@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import Characters, HashIndex, Words, bounds_of, slices, window_hashes
-from crewledger.llm.columns import or_empty
-from crewledger.runtime import estimated_bytes, freeze
+from crewledger.llm.columns import document_key, or_empty
+from crewledger.operators.joins import join_salted
+from crewledger.runtime import estimated_bytes, freeze, shuffle_partitions
 
 _BLOCKS_PER_TABLE = 8
 _TASK_BYTES_PER_ENTRY = 16
+_PART_SHINGLES = 1 << 19
+_PARTS_PER_TASK = 4
+_UNIQUE_OVER_MEDIAN = 2
 
 
 @dataclass(frozen=True)
@@ -49,36 +53,108 @@ class Shingles:
 
 @dataclass(frozen=True)
 class Weighting:
-    """TF-IDF weights, scaled so that a rare shingle that a text has once weighs exactly 1."""
+    """The weights ``(1 + ln tf) * (1 + log10(N / df))``, over the IDF of a unique shingle.
+
+    A shingle that no other document has gets at most twice the median IDF of its text's shingles.
+    Otherwise the few edits in a much-copied text would outweigh all that its copies share. That
+    touches only texts of which most is in over ``sqrt(10 N)`` documents.
+    """
 
     width: int
+    documents: int
     common: HashIndex
-    idf: np.ndarray
-
-    def weigh(self, texts: Sequence[str]) -> tuple[Shingles, np.ndarray]:
-        shingles = Shingles.of(texts, self.width)
-        weights = 1 + np.log(shingles.counts.astype(np.float32))
-        which, at = self.common.find(shingles.hashes)
-        weights[which] *= self.idf[at]
-        return shingles, weights
-
-
-def fit_weighting(docs: DataFrame, width: int = 5, table_size: int = 1 << 18) -> Weighting:
-    """Count over all documents for the weights ``(1 + ln tf) * (1 + log10(N / max(df, floor)))``.
-
-    The floor is the sum of all document frequencies over ``table_size``, and at least 1. Shingles
-    below it are equally rare; otherwise the few edits in a much-copied text, each one unique, would
-    outweigh all that its copies share. It also means that at most ``table_size`` frequencies
-    matter, at any corpus size. Two scans find those exactly, without shuffling the other shingles.
+    frequencies: np.ndarray
+
+    def weigh(self, batch: pa.RecordBatch) -> tuple[Shingles, np.ndarray, np.ndarray]:
+        """Return the shingles of rows from ``fit_weighting``, their weights and frequencies."""
+        shingles = Shingles.of(batch["text"].to_pylist(), self.width)
+        hashes, counts = (field.to_numpy() for field in batch["repeated"].flatten().flatten())
+        hashes, firsts = np.unique(hashes.view(np.uint64), return_index=True)
+        frequencies = np.ones(len(shingles.hashes), np.int64)
+        for index, known in ((self.common, self.frequencies), (HashIndex(hashes), counts[firsts])):
+            which, at = index.find(shingles.hashes)
+            frequencies[which] = known[at]
+
+        idf = 1 - np.log10(frequencies) / (1 + np.log10(self.documents))
+        light = np.diff(bounds_of(idf * _UNIQUE_OVER_MEDIAN < 1)[shingles.bounds])
+        for text in np.flatnonzero(2 * light >= np.diff(shingles.bounds).clip(min=1)):
+            own = slice(*shingles.bounds[text : text + 2])
+            idf[own][frequencies[own] == 1] = min(_UNIQUE_OVER_MEDIAN * np.median(idf[own]), 1)
+        return shingles, ((1 + np.log(shingles.counts)) * idf).astype(np.float32), frequencies
+
+
+def fit_weighting(
+    docs: DataFrame, width: int = 5, table_size: int = 1 << 18
+) -> tuple[Weighting, DataFrame]:
+    """Count the exact document frequency of every shingle. Returns the rows to weigh as well.
+
+    At most ``table_size`` frequencies go to all tasks: those above a floor, the sum of all
+    frequencies over ``table_size``. The others above 1 are joined to each ``document`` and its
+    ``text`` as ``repeated``. So the size decides how a frequency travels, and changes no weight.
     """
+    keyed = docs.select(document_key().alias("document"), or_empty("text").alias("text"))
     # A task needs enough text to tell which of its shingles are rare.
     tasks = 1 + estimated_bytes(docs) // (_TASK_BYTES_PER_ENTRY * table_size)
-    texts = docs.select(or_empty("text").alias("text")).coalesce(min(tasks, 2**31 - 1))
+    texts = keyed.select("text").coalesce(min(tasks, 2**31 - 1))
     floor, suspects = _possibly_common(texts, width, table_size)
     documents, frequencies = max(docs.count(), 1), _document_frequencies(texts, width, suspects)
     common = frequencies > floor
-    idf = (1 + np.log10(documents / frequencies[common])) / (1 + np.log10(documents / floor))
-    return Weighting(width, HashIndex(suspects[common]), idf.astype(np.float32))
+    weighting = Weighting(width, documents, HashIndex(suspects[common]), frequencies[common])
+
+    # Documents with the same owner get each other's frequencies too, which does no harm.
+    owned = keyed.withColumn("owner", F.hash("document"))
+    least_parts = _PARTS_PER_TASK * shuffle_partitions(docs.sparkSession)
+    parts = max(int(floor * table_size) // _PART_SHINGLES, least_parts)
+    repeated = freeze(_repeated(owned, weighting, parts))
+    return weighting, join_salted(owned, repeated, ["owner"]).drop("owner")
+
+
+def _repeated(owned: DataFrame, weighting: Weighting, parts: int) -> DataFrame:
+    """List per ``owner`` the shingles that are neither common nor unique, with their frequencies.
+
+    Shingles are dealt by hash into ``parts``, packed many to a row, and each part is counted alone.
+    As the common ones stay behind, the parts are even.
+    """
+    entry = np.dtype([("hash", "<i8"), ("owner", "<i4")])
+
+    def dealt(block: list[np.ndarray]) -> pa.RecordBatch:
+        entries = np.concatenate(block)
+        part = (entries["hash"] % parts).astype(np.min_scalar_type(parts))
+        entries, sizes = entries[np.argsort(part, kind="stable")], np.bincount(part)
+        filled = np.flatnonzero(sizes)
+        packed = [entries[start:end].tobytes() for start, end in pairwise(bounds_of(sizes[filled]))]
+        return pa.record_batch({"part": filled, "entries": pa.array(packed, pa.binary())})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for batch in slices(batches):
+            shingles = Shingles.of(batch["text"].to_pylist(), weighting.width)
+            entries = np.empty(len(shingles.hashes), entry)
+            entries["hash"] = shingles.hashes.view(np.int64)
+            entries["owner"] = np.repeat(batch["owner"].to_numpy(), np.diff(shingles.bounds))
+            block.append(np.delete(entries, weighting.common.find(shingles.hashes)[0]))
+            if (size := size + len(entries)) >= _PART_SHINGLES:
+                yield dealt(block)
+                block, size = [], 0
+        if block:
+            yield dealt(block)
+
+    def count(part: pa.Table) -> pa.Table:
+        entries = np.frombuffer(b"".join(part["entries"].to_pylist()), entry)
+        _, which, counts = np.unique(entries["hash"], return_inverse=True, return_counts=True)
+        kept = np.flatnonzero(counts[which] > 1)
+        columns = {name: entries[name][kept] for name in entry.names}
+        return pa.table(columns | {"count": counts[which[kept]]})
+
+    return (
+        owned.select("owner", "text")
+        .mapInArrow(deal, "part long, entries binary")
+        .groupBy("part")
+        .applyInArrow(count, "hash long, owner int, count long")
+        .repartition("owner")
+        .groupBy("owner")
+        .agg(F.collect_list(F.struct("hash", "count")).alias("repeated"))
+    )
 
 
 def _hashes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:

@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 from itertools import combinations
+from statistics import median
 
 import numpy as np
 import pytest
@@ -19,25 +20,25 @@ from crewledger.llm.weighted_minhash import draw_samples
 from tests.llm.corpus import documents, edited, prose, table, with_clashes
 
 
-def tf_idf(texts: list[str], table_size: int) -> list[dict]:
+def tf_idf(texts: list[str]) -> list[dict]:
     counts = []
     for text in texts:
         words = re.findall(r"\w+", text.lower())
         counts.append(Counter(zip(*(words[at:] for at in range(min(5, len(words)))))))
     frequencies = Counter(shingle for one in counts for shingle in one)
-    floor = max(frequencies.total() / table_size, 1)
 
-    def idf(frequency):
-        return 1 + math.log10(len(texts) / max(frequency, floor))
+    def weights(one):
+        idf = {key: 1 + math.log10(len(texts) / frequencies[key]) for key in one}
+        most = 2 * median(idf.values())
+        idf |= {key: min(idf[key], most) for key in one if frequencies[key] == 1}
+        unit = 1 + math.log10(len(texts))
+        return {key: (1 + math.log(tf)) * idf[key] / unit for key, tf in one.items()}
 
-    return [
-        {key: (1 + math.log(tf)) * idf(frequencies[key]) / idf(0) for key, tf in one.items()}
-        for one in counts
-    ]
+    return [weights(one) for one in counts]
 
 
-def classes_by_comparing_all_pairs(texts: list[str], table_size: int) -> dict[int, int]:
-    vectors, classes = tf_idf(texts, table_size), list(range(len(texts)))
+def classes_by_comparing_all_pairs(texts: list[str]) -> dict[int, int]:
+    vectors, classes = tf_idf(texts), list(range(len(texts)))
     for (i, a), (j, b) in combinations(enumerate(vectors), 2):
         overlap = sum(min(a[shingle], b[shingle]) for shingle in a.keys() & b.keys())
         if overlap >= 0.8 * (sum(a.values()) + sum(b.values()) - overlap):
@@ -63,13 +64,26 @@ def test_weights_come_from_exact_frequencies(spark, monkeypatch, table_size, tas
     texts = [
         f"{prose(n)} {prose(1000 + n % 2, 12)} {prose(2000 + n % 30, 12) * 3}" for n in range(90)
     ]
-    weighting = fit_weighting(documents(spark, texts).repartition(tasks), 5, table_size)
-    shingles, weights = weighting.weigh(texts)
-    assert 0 < len(weighting.idf) <= table_size
-    for found, expected in zip(np.split(weights, shingles.bounds[1:-1]), tf_idf(texts, table_size)):
+    weighting, rows = fit_weighting(documents(spark, texts).repartition(tasks), 5, table_size)
+    (batch,) = rows.orderBy("document").toArrow().combine_chunks().to_batches()
+    shingles, weights, _ = weighting.weigh(batch)
+    assert 0 < len(weighting.frequencies) <= table_size
+    for found, expected in zip(np.split(weights, shingles.bounds[1:-1]), tf_idf(texts)):
         assert sorted(found) == pytest.approx(sorted(expected.values()), rel=1e-5)
 
 
+def test_a_passage_too_rare_for_the_table_still_counts_for_less(spark):
+    texts = [f"{prose(0, 100)} {prose(1 + n, 10)}" for n in range(10)]
+    found = near_duplicate_classes(documents(spark, texts), Similarity(idf_table_size=50))
+    assert {row.doc_id: row.class_id for row in found.collect()} == {n: n for n in range(10)}
+
+
+def test_unique_edits_do_not_break_up_a_large_group(spark):
+    texts = [f"{prose(0, 24)} edit{n}" for n in range(400)]
+    found = near_duplicate_classes(documents(spark, texts)).collect()
+    assert Counter(row.class_id for row in found) == {0: 400}
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark, small_groups):
     hot, chain = prose(0, 200), [prose(1, 300)]
     for step in range(12):
@@ -84,7 +98,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, small_groups):
     ]
     similarity = Similarity(bands=48, band_samples=4, idf_table_size=500, block_shingles=3000)
     found = near_duplicate_classes(documents(spark, texts), similarity).collect()
-    expected = classes_by_comparing_all_pairs(texts, 500)
+    expected = classes_by_comparing_all_pairs(texts)
     assert {row.doc_id: row.class_id for row in found} == expected
     assert all(row.representative == (row.doc_id == row.class_id) for row in found)
     assert len({expected[key] for key in range(90, 103)}) == 1 < len(set(expected.values())) - 60
