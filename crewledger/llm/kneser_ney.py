@@ -115,8 +115,9 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[str,
     """Smooth the ``counts`` of each ``label`` into a model.
 
     A shorter n-gram counts the different symbols seen before it. ``max_ngrams`` bounds what is
-    collected: each level of each model has an equal quota, and keeps the n-grams that hold at least
-    one such part of its count. Totals and discounts are taken before that.
+    collected, and nothing is pruned while all n-grams fit. Beyond that, small levels stay whole and
+    the others share the rest equally, each keeping its most frequent n-grams. Totals and discounts
+    are taken before that.
     """
     gram, count = F.col("gram"), F.col("count")
     suffixes = F.array(*(F.substr(gram, F.lit(start)) for start in range(1, order)))
@@ -131,18 +132,19 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[str,
     once, twice = F.count_if(count == 1) + 1, F.count_if(count == 2) + 1
     levels = freeze(
         grams.groupBy("label", "length").agg(
-            F.sum(count).alias("total"), (once / (once + 2 * twice)).alias("discount")
+            F.count("*").alias("size"), (once / (once + 2 * twice)).alias("discount")
         )
     )
-    quota = max_ngrams / max(levels.count(), 1)
+    quota = _quota([size for (size,) in levels.select("size").collect()], max_ngrams)
     context = Window.partitionBy("label", F.left(gram, F.col("length") - 1))
-    kept = (
-        join_salted(grams, levels, ["label", "length"], "inner")
-        .withColumn("share", (count - F.col("discount")) / F.sum(count).over(context))
-        .where(count * quota >= F.col("total"))
-        .select("label", "length", "gram", "share")
-        .toArrow()
+    shares = join_salted(grams, levels, ["label", "length"], "inner").withColumn(
+        "share", (count - F.col("discount")) / F.sum(count).over(context)
     )
+    if quota is not None:
+        by_count = Window.partitionBy("label", "length").orderBy(count.desc(), gram)
+        ranked = shares.withColumn("rank", F.row_number().over(by_count))
+        shares = ranked.where(F.col("rank") <= quota)
+    kept = shares.select("label", "length", "gram", "share").toArrow()
 
     models: dict[str, CharacterModel] = {}
     listed = kept.group_by(["label", "length"]).aggregate([("gram", "list"), ("share", "list")])
@@ -153,6 +155,15 @@ def estimate_models(counts: DataFrame, order: int, max_ngrams: int) -> dict[str,
     return models
 
 
+def _quota(sizes: Sequence[int], room: int) -> int | None:
+    """Return the highest limit per level at which all fit the room, or None if they fit whole."""
+    for whole, size in enumerate(sorted(sizes)):
+        if size > (quota := room // (len(sizes) - whole)):
+            return quota
+        room -= size
+    return None
+
+
 def _symbol(character: str) -> int:
     if unicodedata.category(character)[0] in "LM":
         return fold_case(character)

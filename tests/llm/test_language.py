@@ -61,6 +61,19 @@ def test_models_follow_the_textbook_formula(spark):
     assert pruned.probabilities(after_sc).sum() == pytest.approx(1)
 
 
+def test_only_what_exceeds_the_limit_is_pruned(spark):
+    texts = documents(spark, [prose(0, 200, "bb")]).withColumn("label", F.lit("x"))
+    counts = spark.createDataFrame(count_ngrams(texts, 3).toArrow())
+
+    def sizes(max_ngrams):
+        levels = estimate_models(counts, 3, max_ngrams)["x"].levels
+        return [len(levels[length].grams) for length in (1, 2, 3)]
+
+    whole = sizes(10**9)
+    assert sizes(sum(whole)) == whole
+    assert sizes(sum(whole) - 5) == [*whole[:2], whole[2] - 5]
+
+
 def test_new_texts_are_identified_and_unknown_languages_rejected(spark, identifier):
     langs = [*LANGUAGES, "unseen"] * 20
     texts = [prose(1000 + n, 15, lang) for n, lang in enumerate(langs)]
