@@ -13,6 +13,12 @@ from pyspark.sql import SparkSession
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
+# How the Unicode names begin in scripts that put no spaces between words.
+_UNSPACED = (
+    *("CJK ", "IDEOGRAPHIC ", "BOPOMOFO ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "YI "),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TIBETAN ", "TAI ", "NEW TAI LUE "),
+    *("JAVANESE ", "BALINESE "),
+)
 
 
 @contextmanager
@@ -131,10 +137,17 @@ class Words:
     origins: np.ndarray
 
     @classmethod
-    def of(cls, characters: Characters) -> "Words":
+    def of(cls, characters: Characters, split_unspaced: bool = False) -> "Words":
+        """With ``split_unspaced``, each letter of an unspaced script is a word, with its marks."""
         folded = characters.table(_word_character, np.uint64).take(characters.points)
         edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
         starts, ends = edges[::2], edges[1::2]
+        if split_unspaced and (unspaced := characters.table(_is_unspaced, bool)).any():
+            bases = np.flatnonzero(~characters.table(_is_mark, bool).take(characters.points))
+            alone = unspaced.take(characters.points[bases])
+            cuts = bases[1:][alone[1:] | alone[:-1]]
+            cuts = cuts[(folded[cuts] != 0) & (folded[cuts - 1] != 0)]
+            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
         # A polynomial over the whole array; the last factor moves each word's terms to one place.
         powers = np.cumprod(np.broadcast_to(np.uint64(_BASE), len(folded)))
         folded *= powers
@@ -147,5 +160,14 @@ def _word_character(character: str) -> int:
     return fold_case(character) if unicodedata.category(character)[0] in "LMN" else 0
 
 
+def _is_unspaced(character: str) -> bool:
+    is_letter = unicodedata.category(character) in ("Lo", "Lm", "Nl")
+    return is_letter and unicodedata.name(character, "").startswith(_UNSPACED)
+
+
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character)[0] == "M"
+
+
 def _undo(exponent: int) -> np.uint64:
     return np.uint64(pow(_BASE, -exponent, 2**64))

@@ -1,5 +1,6 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed."""
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ class Matching:
     Windows have ``window`` tokens, or all those of a shorter item. An item of under
     ``shortest_item`` tokens proves nothing, nor does a window of under ``min_literals`` ordinary
     words. Together the windows must cover ``min_words`` of the item, or ``min_coverage`` of it.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter counts as a word.
 
     A window that the benchmark has over ``stock_uses`` times is a stock phrase. That decides how it
     is joined, and never changes a result.
@@ -61,7 +63,8 @@ def find_contamination(
     Returns per document and item the ``document`` (``doc_id`` and a hash of its text), ``item_id``,
     ``matched_words``, ``coverage``, ``changed_slots``, and the ``start`` and ``end`` of the
     matched characters. Null and empty texts match nothing, texts are searched whole, repeated rows
-    count once, and a null id is an id like any other. Other columns are ignored.
+    count once, and a null id is an id like any other. Other columns are ignored. A warning tells
+    how many items were too short to search.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     widths = range(matching.shortest_item, matching.window + 1)
@@ -70,6 +73,12 @@ def find_contamination(
         .where(F.col("width") == F.least("tokens", F.lit(matching.window)))
         .where(F.col("width") - F.size("slots") >= matching.min_literals)
     )
+    keys = items.select(document_key().alias("document")).distinct()
+    if too_short := keys.count() - wanted.select("document").distinct().count():
+        warnings.warn(
+            f"{too_short} benchmark items have fewer than {matching.shortest_item} tokens "
+            "and are not searched"
+        )
     counts = dict(wanted.groupBy("width").count().collect())
     found = freeze(_windows(docs, list(counts), _bloom_filter(wanted, sum(counts.values()))))
 

@@ -64,7 +64,7 @@ class Canonicaliser:
     def read(self, texts: Sequence[str]) -> tuple[Words, Tokens, Tokens]:
         """Return the words of the texts, their tokens as written, and their templates."""
         characters = Characters(texts)
-        words = Words.of(characters)
+        words = Words.of(characters, split_unspaced=True)
         every = np.arange(len(words.hashes) + 1)
         verbatim = Tokens(words.hashes, np.zeros_like(words.hashes), every, words.bounds)
 

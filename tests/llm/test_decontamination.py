@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from crewledger.llm import decontamination
 from crewledger.llm.decontamination import Matching, decontaminate, flag_contamination
 from crewledger.llm.jobs import benchmark_leaks
@@ -59,6 +61,21 @@ def test_inconsistent_slots_and_small_overlaps_are_left_alone(spark):
     assert [(row.contaminated, row.n_items, row.item_id) for row in rows] == [(False, 0, None)] * 5
 
 
+def test_items_in_scripts_without_spaces_are_caught(spark):
+    chinese = "小明在市场买了{}个苹果，送给朋友{}个，他还剩下多少个苹果".format
+    items = [chinese(12, 5), "世界でいちばん長い川の名前は何ですか", "แม่น้ำที่ยาวที่สุดในโลกชื่ออะไร"]
+    texts = [f"前文{passage}后文" for passage in (*items, chinese(30, 7), "市场里没有苹果")]
+    rows = by_id(flag_contamination(documents(spark, texts), table(spark, enumerate(items), ITEMS)))
+    found = [(rows[key].item_id, rows[key].changed_slots) for key in range(5)]
+    assert found == [(0, 0), (1, 0), (2, 0), (0, 2), (None, None)]
+    assert [texts[key][rows[key].start : rows[key].end] for key in range(3)] == items
+
+
+def test_items_too_short_to_search_are_reported(spark):
+    with pytest.warns(UserWarning, match="^2 benchmark items have fewer than 5 tokens"):
+        decontamination.find_contamination(documents(spark, ["Yes."]), benchmark(spark))
+
+
 def test_a_window_never_spans_two_documents(spark):
     docs = documents(spark, ["Name the longest", "river on earth."]).coalesce(1)
     assert decontaminate(docs, benchmark(spark)).count() == 2
