@@ -1,5 +1,7 @@
 """The built-in licence catalog: public standard wordings, by SPDX identifier."""
 
+from importlib import resources
+
 # Spellings that mean the same in a licence, each with the one that stands for both.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -155,6 +157,18 @@ LICENSE_TEXTS = {
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# What follows this line tells how to apply a licence, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> dict[str, str]:
+    """Read the texts of the long licences, which lie in ``license_texts`` beside this module."""
+    files = (resources.files("crewledger.llm") / "license_texts").iterdir()
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in sorted(files, key=lambda file: file.name)
+    }
+
 
 def known_wordings() -> list[tuple[str, str]]:
     """List (identifier, wording): texts with and without a title, and one-line notices."""
@@ -162,6 +176,9 @@ def known_wordings() -> list[tuple[str, str]]:
     for name, text in LICENSE_TEXTS.items():
         titles = ("", f"{name} License", f"The {name} License", f"The {name} License ({name})")
         wordings += [(name, f"{title}\n{text}") for title in titles]
+    for name, text in full_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        wordings += [(name, wording) for wording in dict.fromkeys([text, terms + end, terms])]
 
     names = {name: (name, *others) for name, others in _PLAIN_NAMES.items()}
     for family, (title, versions) in _FAMILIES.items():

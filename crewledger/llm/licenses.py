@@ -45,7 +45,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     A text's canonical form ignores case, punctuation, wrapping, list markers, copyright lines and
     equivalent spellings. Its SHA-256 is joined to those of the ``catalog``, and so is that of each
-    entire paragraph and line. One changed word is no match. Only digests are shuffled.
+    entire paragraph and line. A wording of several paragraphs is found in a longer text that has
+    them all, unless they are all part of a longer wording found there, as BSD-2-Clause is of
+    BSD-3-Clause. One changed word is no match. Only digests are shuffled.
 
     Returns ``doc_id``, the canonical ``digest``, ``text_license`` (the licence that the entire text
     is, or null) and ``licenses`` (all that were found, sorted). Of catalog entries with one
@@ -56,14 +58,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     gives no rows, and other columns are ignored.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    wordings = with_evaluated(
-        catalog.select("license_id", "text"), wording=bind(_canonical_lines("text"), _entire)
-    )
-    known = freeze(
-        wordings.where(F.col("wording") != "")
-        .groupBy(_digest(F.col("wording")).alias("digest"))
-        .agg(F.min("license_id").alias("license_id"))
-    )
+    known = freeze(_known_digests(catalog))
 
     lines = F.col("lines")
     texts = docs.select(document_key().alias("key"), "text")
@@ -74,19 +69,65 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         "key", (F.col("pos") == 0).alias("entire"), _digest(F.col("col")).alias("digest")
     )
     entire, license_id = F.col("entire"), F.col("license_id")
+    paragraph = F.when(F.isnotnull("part_of"), F.struct("digest", "part_of"))
+    licenses = F.sort_array(F.array_union("whole", _assembled(F.col("paragraphs"))))
     return (
         join_salted(digests, known, ["digest"])
-        .where(entire | license_id.isNotNull())
+        .where(entire | license_id.isNotNull() | F.isnotnull("part_of"))
         .groupBy("key")
         .agg(
             F.max(F.when(entire, F.col("digest"))).alias("digest"),
             F.max(F.when(entire, license_id)).alias("text_license"),
-            F.sort_array(F.collect_set(license_id)).alias("licenses"),
+            F.collect_set(license_id).alias("whole"),
+            F.collect_set(paragraph).alias("paragraphs"),
         )
-        .select("key.doc_id", "digest", "text_license", "licenses")
+        .select("key.doc_id", "digest", "text_license", licenses.alias("licenses"))
     )
 
 
+def _known_digests(catalog: DataFrame) -> DataFrame:
+    """Give each ``digest`` the ``license_id`` that it is, and the wordings it is ``part_of``."""
+    lines, digests = F.col("lines"), F.col("digests")
+    paragraphs = F.array_remove(F.transform(_paragraphs(lines), _unwrapped), "")
+    distinct = F.array_distinct(F.transform(F.array_remove(paragraphs, _RESERVATION), _digest))
+    wordings = with_evaluated(
+        with_evaluated(catalog.select("license_id", "text"), lines=_canonical_lines("text")),
+        wording=_entire(lines),
+        digests=F.sort_array(distinct),
+    )
+    first = F.min("license_id").alias("license_id")
+    worded = wordings.where(F.col("wording") != "")
+    whole = worded.groupBy(_digest(F.col("wording")).alias("digest")).agg(first)
+    wording = F.struct("license_id", F.xxhash64(digests).alias("id"), F.size(digests).alias("size"))
+    parts = (
+        wordings.where(F.size(digests) > 1)
+        .groupBy(digests)
+        .agg(first)
+        .select(wording.alias("wording"), F.explode(digests).alias("digest"))
+        .groupBy("digest")
+        .agg(F.collect_list("wording").alias("part_of"))
+    )
+    return whole.join(parts, "digest", "full")
+
+
+def _assembled(paragraphs: Column) -> Column:
+    """Name the wordings that these paragraphs complete, except those within a longer one."""
+
+    def found(wording: Column) -> Column:
+        return F.filter(paragraphs, lambda one: F.array_contains(one.part_of, wording))
+
+    def within(wording: Column, other: Column) -> Column:
+        shared = F.forall(found(wording), lambda one: F.array_contains(one.part_of, other))
+        return (other["size"] > wording["size"]) & shared
+
+    def outermost(complete: Column) -> Column:
+        return F.filter(complete, lambda one: ~F.exists(complete, lambda other: within(one, other)))
+
+    begun = F.array_distinct(F.flatten(paragraphs.part_of))
+    complete = F.filter(begun, lambda one: F.size(found(one)) == one["size"])
+    return bind(complete, outermost).license_id
+
+
 def _canonical_lines(text: str) -> Column:
     """Reduce each line to its words in their standard spelling, with one space between them."""
     standard = constant(EQUIVALENT_SPELLINGS, "map<string, string>")
@@ -114,10 +155,17 @@ def _parts(lines: Column) -> Column:
 
     def wrapped_paragraphs(paragraphs: Column) -> Column:
         long = F.filter(paragraphs, lambda one: (F.size(paragraphs) > 1) & one.contains("\n"))
-        return F.transform(long, lambda one: F.trim(F.replace(one, F.lit("\n"), F.lit(" "))))
+        return F.transform(long, _unwrapped)
+
+    return F.concat(F.array_remove(lines, ""), bind(_paragraphs(lines), wrapped_paragraphs))
+
+
+def _paragraphs(lines: Column) -> Column:
+    return F.split(F.array_join(lines, "\n"), "\n\n")
+
 
-    paragraphs = bind(F.split(F.array_join(lines, "\n"), "\n\n"), wrapped_paragraphs)
-    return F.concat(F.array_remove(lines, ""), paragraphs)
+def _unwrapped(paragraph: Column) -> Column:
+    return F.trim(F.replace(paragraph, F.lit("\n"), F.lit(" ")))
 
 
 def _digest(wording: Column) -> Column:

@@ -2,7 +2,7 @@ import hashlib
 import textwrap
 
 from crewledger.llm.jobs import document_licenses
-from crewledger.llm.known_licenses import LICENSE_TEXTS, RIGHTS_RESERVED, known_wordings
+from crewledger.llm.known_licenses import LICENSE_TEXTS, RIGHTS_RESERVED, full_texts, known_wordings
 from crewledger.llm.licenses import read_catalog, scan_licenses
 from tests.llm.corpus import by_id, documents, prose, table, with_clashes
 
@@ -51,6 +51,30 @@ def test_notices_are_found_as_whole_lines_and_paragraphs(spark):
     assert all(row.text_license is None for row in rows.values())
 
 
+def test_entire_long_licenses_are_known(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [textwrap.indent(full_texts()[name].upper(), "# ") for name in names]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [rows[key].text_license for key in range(len(texts))] == names
+
+
+def test_wordings_of_several_paragraphs_are_found_in_longer_files(spark):
+    # The altered and shortened wordings are made up.
+    wordings = {
+        MIT: ["MIT"],
+        BSD: ["BSD-3-Clause"],
+        LICENSE_TEXTS["BSD-2-Clause"] + MIT: ["BSD-2-Clause", "MIT"],
+        textwrap.indent(LICENSE_TEXTS["Apache-2.0"], "// "): ["Apache-2.0"],
+        full_texts()["LGPL-3.0"]: ["LGPL-3.0"],
+        MIT.replace("free of charge", "for a fee"): [],
+        MIT[:-200]: [],
+    }
+    texts = [f"{prose(0)}\n\n{wording}\n\n{prose(1)}" for wording in wordings]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [rows[key].licenses for key in range(len(texts))] == list(wordings.values())
+    assert all(row.text_license is None for row in rows.values())
+
+
 def test_a_catalog_of_ones_own_is_joined_without_a_broadcast(spark, tmp_path, small_groups):
     for name, text in {"B": "Do as you please.", "A": "do as you please", "Blank": "..."}.items():
         (tmp_path / f"{name}.txt").write_text(text)
