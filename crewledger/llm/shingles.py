@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.batches import Characters, HashIndex, Words, bounds_of, slices, window_hashes
+from crewledger.llm.batches import (
+    Characters,
+    HashIndex,
+    Words,
+    bounds_of,
+    ranges,
+    slices,
+    window_hashes,
+)
 from crewledger.llm.columns import document_key, or_empty
 from crewledger.operators.joins import join_salted
 from crewledger.runtime import estimated_bytes, freeze, shuffle_partitions
@@ -19,6 +27,7 @@ _TASK_BYTES_PER_ENTRY = 16
 _PART_SHINGLES = 1 << 19
 _PARTS_PER_TASK = 4
 _UNIQUE_OVER_MEDIAN = 2
+_PASSAGE_WIDTHS = 2
 
 
 @dataclass(frozen=True)
@@ -35,14 +44,11 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: Sequence[str], width: int) -> "Shingles":
-        words = Words.of(Characters(texts))
-        windows = window_hashes(words.hashes, width)
-        per_text = [
-            np.sort(windows[start : end - width + 1])
-            if end - start >= width
-            else window_hashes(words.hashes[start:end], max(end - start, 1))
-            for start, end in pairwise(words.bounds.tolist())
-        ]
+        return cls.from_sequences(_sequences(texts, width))
+
+    @classmethod
+    def from_sequences(cls, sequences: Sequence[np.ndarray]) -> "Shingles":
+        per_text = [np.sort(sequence) for sequence in sequences]
         hashes, bounds = np.concatenate(per_text), bounds_of([len(one) for one in per_text])
         fresh = np.ones(len(hashes) + 1, bool)
         fresh[1:-1] = hashes[1:] != hashes[:-1]
@@ -55,9 +61,14 @@ class Shingles:
 class Weighting:
     """The weights ``(1 + ln tf) * (1 + log10(N / df))``, over the IDF of a unique shingle.
 
-    A shingle that no other document has gets at most twice the median IDF of its text's shingles.
-    Otherwise the few edits in a much-copied text would outweigh all that its copies share. That
-    touches only texts of which most is in over ``sqrt(10 N)`` documents.
+    Every copy of a text lowers the IDF of what the copies share, but not that of their edits. So
+    the shingles of an edit get the median IDF of their text, and cost as much among thousands of
+    copies as among two. An edit has fewer words than two shingles, and at most half the text's
+    median frequency.
+
+    A longer passage keeps its IDF, which holds texts apart that only share a template. Its unique
+    shingles get at most twice the median, which touches only texts of which most is in over
+    ``sqrt(10 N)`` documents.
     """
 
     width: int
@@ -67,7 +78,8 @@ class Weighting:
 
     def weigh(self, batch: pa.RecordBatch) -> tuple[Shingles, np.ndarray, np.ndarray]:
         """Return the shingles of rows from ``fit_weighting``, their weights and frequencies."""
-        shingles = Shingles.of(batch["text"].to_pylist(), self.width)
+        sequences = _sequences(batch["text"].to_pylist(), self.width)
+        shingles = Shingles.from_sequences(sequences)
         hashes, counts = (field.to_numpy() for field in batch["repeated"].flatten().flatten())
         hashes, firsts = np.unique(hashes.view(np.uint64), return_index=True)
         frequencies = np.ones(len(shingles.hashes), np.int64)
@@ -76,13 +88,39 @@ class Weighting:
             frequencies[which] = known[at]
 
         idf = 1 - np.log10(frequencies) / (1 + np.log10(self.documents))
-        light = np.diff(bounds_of(idf * _UNIQUE_OVER_MEDIAN < 1)[shingles.bounds])
-        for text in np.flatnonzero(2 * light >= np.diff(shingles.bounds).clip(min=1)):
+        shared = np.diff(bounds_of(frequencies > 1)[shingles.bounds])
+        for text in np.flatnonzero(2 * shared >= np.diff(shingles.bounds).clip(min=1)):
             own = slice(*shingles.bounds[text : text + 2])
-            idf[own][frequencies[own] == 1] = min(_UNIQUE_OVER_MEDIAN * np.median(idf[own]), 1)
+            median, rare = np.median(idf[own]), 2 * frequencies[own] <= np.median(frequencies[own])
+            idf[own][frequencies[own] == 1] = min(_UNIQUE_OVER_MEDIAN * median, 1)
+            if rare.any():
+                order = np.searchsorted(shingles.hashes[own], sequences[text])
+                idf[own][order[_edits(rare[order], self.width)]] = median
         return shingles, ((1 + np.log(shingles.counts)) * idf).astype(np.float32), frequencies
 
 
+def _sequences(texts: Sequence[str], width: int) -> list[np.ndarray]:
+    """Hash the shingles of each text, in the order in which they stand there."""
+    words = Words.of(Characters(texts))
+    windows = window_hashes(words.hashes, width)
+    return [
+        windows[start : end - width + 1]
+        if end - start >= width
+        else window_hashes(words.hashes[start:end], max(end - start, 1))
+        for start, end in pairwise(words.bounds.tolist())
+    ]
+
+
+def _edits(rare: np.ndarray, width: int) -> np.ndarray:
+    """Return the places in a text's runs of ``rare`` shingles that are too short for a passage."""
+    edges = np.flatnonzero(np.diff(rare, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    # Inside a text, changed words also change the shingles that lead up to them.
+    words = ends - starts - (width - 1) * ((starts > 0) & (ends < len(rare)))
+    short = words < _PASSAGE_WIDTHS * width
+    return ranges(starts[short], (ends - starts)[short])
+
+
 def fit_weighting(
     docs: DataFrame, width: int = 5, table_size: int = 1 << 18
 ) -> tuple[Weighting, DataFrame]:

@@ -1,7 +1,7 @@
 import math
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 from statistics import median
 
 import numpy as np
@@ -21,20 +21,30 @@ from tests.llm.corpus import documents, edited, prose, table, with_clashes
 
 
 def tf_idf(texts: list[str]) -> list[dict]:
-    counts = []
+    sequences = []
     for text in texts:
         words = re.findall(r"\w+", text.lower())
-        counts.append(Counter(zip(*(words[at:] for at in range(min(5, len(words)))))))
-    frequencies = Counter(shingle for one in counts for shingle in one)
-
-    def weights(one):
+        sequences.append(list(zip(*(words[at:] for at in range(min(5, len(words)))))))
+    frequencies = Counter(shingle for one in sequences for shingle in set(one))
+
+    def edits(sequence):
+        copies = median(frequencies[key] for key in set(sequence))
+        runs = groupby(enumerate(sequence), lambda entry: 2 * frequencies[entry[1]] <= copies)
+        for run in (dict(entries) for rare, entries in runs if rare):
+            at_an_end = 0 in run or len(sequence) - 1 in run
+            if len(run) < (10 if at_an_end else 14):
+                yield from run.values()
+
+    def weights(sequence):
+        one = Counter(sequence)
         idf = {key: 1 + math.log10(len(texts) / frequencies[key]) for key in one}
-        most = 2 * median(idf.values())
-        idf |= {key: min(idf[key], most) for key in one if frequencies[key] == 1}
+        usual = median(idf.values())
+        idf |= {key: min(idf[key], 2 * usual) for key in one if frequencies[key] == 1}
+        idf |= dict.fromkeys(edits(sequence), usual)
         unit = 1 + math.log10(len(texts))
         return {key: (1 + math.log(tf)) * idf[key] / unit for key, tf in one.items()}
 
-    return [weights(one) for one in counts]
+    return [weights(one) for one in sequences]
 
 
 def classes_by_comparing_all_pairs(texts: list[str]) -> dict[int, int]:
@@ -84,6 +94,16 @@ def test_unique_edits_do_not_break_up_a_large_group(spark):
     assert Counter(row.class_id for row in found) == {0: 400}
 
 
+@pytest.mark.parametrize(("variants", "repeats"), [(2, 1), (300, 1), (100, 3)])
+def test_near_copies_are_found_whatever_the_size_of_their_group(spark, variants, repeats):
+    original = prose(0, 200)
+    group = [original, *[edited(original, seed, 4) for seed in range(variants)] * repeats]
+    texts = [*group, *(prose(1 + n) for n in range(20))]
+    found = near_duplicate_classes(documents(spark, texts)).collect()
+    expected = {n: 0 if n < len(group) else n for n in range(len(texts))}
+    assert {row.doc_id: row.class_id for row in found} == expected
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark, small_groups):
     hot, chain = prose(0, 200), [prose(1, 300)]
     for step in range(12):
