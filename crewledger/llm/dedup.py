@@ -27,7 +27,7 @@ from crewledger.llm.shingles import Shingles, Weighting, fit_weighting
 from crewledger.llm.weighted_minhash import band_buckets, draw_samples
 from crewledger.operators.graphs import connected_components
 from crewledger.operators.joins import join_salted
-from crewledger.runtime import freeze
+from crewledger.runtime import freeze, releasing_shuffles
 
 # What a node costs a block beside its shingles, which limits the number of short texts in one.
 _NODE_OVERHEAD = 64
@@ -80,7 +80,7 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the ``document`` key of every row with that of its class's ``leader``."""
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession), releasing_shuffles(docs.sparkSession):
         weighting, texts = fit_weighting(docs, similarity.shingle_words, similarity.idf_table_size)
         signed = freeze(_sign(texts, weighting, similarity))
         nodes = freeze(

@@ -19,13 +19,15 @@ from crewledger.llm.batches import (
     window_hashes,
 )
 from crewledger.llm.columns import document_key, or_empty
+from crewledger.operators.frames import union_all
 from crewledger.operators.joins import join_salted
-from crewledger.runtime import estimated_bytes, freeze, shuffle_partitions
+from crewledger.runtime import estimated_bytes, freeze, releasing_shuffles, shuffle_partitions
 
 _BLOCKS_PER_TABLE = 8
 _TASK_BYTES_PER_ENTRY = 16
 _PART_SHINGLES = 1 << 19
 _PARTS_PER_TASK = 4
+_COUNTING_PASSES = 2
 _UNIQUE_OVER_MEDIAN = 2
 _PASSAGE_WIDTHS = 2
 
@@ -142,22 +144,26 @@ def fit_weighting(
     # Documents with the same owner get each other's frequencies too, which does no harm.
     owned = keyed.withColumn("owner", F.hash("document"))
     least_parts = _PARTS_PER_TASK * shuffle_partitions(docs.sparkSession)
-    parts = max(int(floor * table_size) // _PART_SHINGLES, least_parts)
-    repeated = freeze(_repeated(owned, weighting, parts))
+    parts = max(int(floor * table_size) // (_PART_SHINGLES * _COUNTING_PASSES), least_parts)
+    # Shuffled shingles take more disk than their texts, so only one share is there at a time.
+    with releasing_shuffles(docs.sparkSession):
+        shares = [freeze(_repeated(owned, weighting, parts, n)) for n in range(_COUNTING_PASSES)]
+    by_owner = union_all(shares).repartition("owner").groupBy("owner")
+    repeated = by_owner.agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
     return weighting, join_salted(owned, repeated, ["owner"]).drop("owner")
 
 
-def _repeated(owned: DataFrame, weighting: Weighting, parts: int) -> DataFrame:
+def _repeated(owned: DataFrame, weighting: Weighting, parts: int, share: int) -> DataFrame:
     """List per ``owner`` the shingles that are neither common nor unique, with their frequencies.
 
-    Shingles are dealt by hash into ``parts``, packed many to a row, and each part is counted alone.
-    As the common ones stay behind, the parts are even.
+    Each pass takes one ``share`` of the hashes. They are dealt into ``parts``, packed many to a
+    row, and each part is counted alone. As the common ones stay behind, the parts are even.
     """
     entry = np.dtype([("hash", "<i8"), ("owner", "<i4")])
 
     def dealt(block: list[np.ndarray]) -> pa.RecordBatch:
         entries = np.concatenate(block)
-        part = (entries["hash"] % parts).astype(np.min_scalar_type(parts))
+        part = (entries["hash"] // _COUNTING_PASSES % parts).astype(np.min_scalar_type(parts))
         entries, sizes = entries[np.argsort(part, kind="stable")], np.bincount(part)
         filled = np.flatnonzero(sizes)
         packed = [entries[start:end].tobytes() for start, end in pairwise(bounds_of(sizes[filled]))]
@@ -167,10 +173,12 @@ def _repeated(owned: DataFrame, weighting: Weighting, parts: int) -> DataFrame:
         block, size = [], 0
         for batch in slices(batches):
             shingles = Shingles.of(batch["text"].to_pylist(), weighting.width)
-            entries = np.empty(len(shingles.hashes), entry)
-            entries["hash"] = shingles.hashes.view(np.int64)
-            entries["owner"] = np.repeat(batch["owner"].to_numpy(), np.diff(shingles.bounds))
-            block.append(np.delete(entries, weighting.common.find(shingles.hashes)[0]))
+            due = np.flatnonzero(shingles.hashes % _COUNTING_PASSES == share)
+            due = np.delete(due, weighting.common.find(shingles.hashes[due])[0])
+            entries = np.empty(len(due), entry)
+            entries["hash"] = shingles.hashes[due].view(np.int64)
+            entries["owner"] = np.repeat(batch["owner"].to_numpy(), np.diff(shingles.bounds))[due]
+            block.append(entries)
             if (size := size + len(entries)) >= _PART_SHINGLES:
                 yield dealt(block)
                 block, size = [], 0

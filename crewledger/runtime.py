@@ -20,6 +20,7 @@ GROUP_ROWS = "spark.crewledger.groupRows"
 
 _DEFAULT_GROUP_ROWS = 50_000
 _CONCURRENT_JOBS = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ADDS_ROWS = re.compile(r"(Generate|InArrow|InPandas) ")
 
 # The folder of the innermost ``releasing_frozen`` block, if there is one.
@@ -96,6 +97,20 @@ def releasing_frozen(spark: SparkSession) -> Iterator[None]:
         own_folder.discard()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay on disk until a garbage collection happens to find them unused.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Freeze rows that may be few although Spark can't tell, so that a join can broadcast them.
 

@@ -1,7 +1,9 @@
 import math
 import re
 from collections import Counter
+from contextlib import suppress
 from itertools import combinations, groupby
+from pathlib import Path
 from statistics import median
 
 import numpy as np
@@ -17,6 +19,7 @@ from crewledger.llm.dedup import (
 )
 from crewledger.llm.shingles import Shingles, fit_weighting
 from crewledger.llm.weighted_minhash import draw_samples
+from crewledger.runtime import freeze
 from tests.llm.corpus import documents, edited, prose, table, with_clashes
 
 
@@ -82,6 +85,32 @@ def test_weights_come_from_exact_frequencies(spark, monkeypatch, table_size, tas
         assert sorted(found) == pytest.approx(sorted(expected.values()), rel=1e-5)
 
 
+def test_counting_keeps_only_a_share_of_the_shingles_on_disk(spark, monkeypatch, tmp_path):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def noting_disk(batches):
+        size = 0
+        for file in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                size += file.stat().st_size
+        (tmp_path / str(size)).touch()
+        yield from batches
+
+    def watched(rows):
+        return freeze(rows.mapInArrow(noting_disk, rows.schema))
+
+    earlier = shuffle_files()
+    monkeypatch.setattr("crewledger.llm.shingles.freeze", watched)
+    texts = [f"{prose(n, 1994)} {prose(1000 + n // 2, 10)}" for n in range(100)]
+    fit_weighting(documents(spark, texts), table_size=100)
+    bytes_per_shingle = max(int(note.name) for note in tmp_path.iterdir()) / 200_000
+    assert 1 < bytes_per_shingle < 8
+
+
 def test_a_passage_too_rare_for_the_table_still_counts_for_less(spark):
     texts = [f"{prose(0, 100)} {prose(1 + n, 10)}" for n in range(10)]
     found = near_duplicate_classes(documents(spark, texts), Similarity(idf_table_size=50))
